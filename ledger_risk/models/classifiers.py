@@ -1,0 +1,113 @@
+"""Supervised models of wallets: the chance of liquidation, and the chance of being a script."""
+
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledger_risk.ledger.events import action_is
+from ledger_risk.ledger.timing import gap_regularity
+from ledger_risk.rules import BORROW, FEATURES, LIQUIDATION, REPAY
+from ledger_risk.scoring.backtest import with_outcome
+from ledger_risk.scoring.features import wallet_features
+from ledger_risk.sources.scratch import checkpoint
+
+QUARTER = timedelta(days=92)
+
+# Wallets that end in one of these characters are held out of training.
+TEST_ENDINGS = ("0", "1", "2", "3")
+
+_TIMING_INPUTS = ("median_gap", "max_gap", "usual_gap", "usual_share", "variation")
+
+# Inputs are capped, or a single 78-digit amount would decide the scale of its column.
+_LARGEST_INPUT = 1e9
+
+
+def _input_vector(names: Sequence[str]) -> Column:
+    entries = [f"log1p(least(greatest({name}, 0), {_LARGEST_INPUT}D))" for name in names]
+    return array_to_vector(F.expr(f"array({', '.join(entries)})")).alias("features")
+
+
+def _train(examples: DataFrame, inputs: Sequence[str], label: str, model_dir: str) -> None:
+    """Fit a regularised logistic regression and save it."""
+    observed = examples.select(
+        _input_vector(inputs), F.col(label).cast("double").alias("label"), F.lit(1.0).alias("weight")
+    )
+    # A faint example of each class keeps the model defined when one class, or both, is missing.
+    prior = examples.sparkSession.range(2, numPartitions=1).select(
+        _input_vector(["0"] * len(inputs)), F.expr("double(id) AS label"), F.lit(0.01).alias("weight")
+    )
+    learner = LogisticRegression(weightCol="weight", regParam=0.02, family="binomial")
+    learner.fit(checkpoint(observed.unionByName(prior))).write().overwrite().save(model_dir)
+
+
+def _predict(rows: DataFrame, inputs: Sequence[str], model_dir: str) -> DataFrame:
+    rated = LogisticRegressionModel.load(model_dir).transform(rows.select("*", _input_vector(inputs)))
+    return rated.withColumn("probability", vector_to_array(F.col("probability"))[1])
+
+
+_RECENT_ACTIONS = {
+    "recent_borrows": BORROW,
+    "recent_repays": REPAY,
+    "recent_liquidations": LIQUIDATION,
+}
+_RISK_INPUTS = (*FEATURES, *_RECENT_ACTIONS, "recent_events", "num_repays / num_borrows", "num_liquidations / num_borrows")
+
+
+def _borrowers_at(events: DataFrame, moment: datetime) -> DataFrame:
+    is_recent = F.col("event_time") >= moment - QUARTER / 3
+    counters = {name: is_recent & action_is(action) for name, action in _RECENT_ACTIONS.items()}
+    known = events.where(F.col("event_time") < moment)
+    features = wallet_features(known, counters={**counters, "recent_events": is_recent})
+    return features.where("num_borrows > 0")
+
+
+def train_liquidation_model(events: DataFrame, cutoff: datetime, model_dir: str) -> None:
+    """Learn from the last quarter before `cutoff`: how borrowers stood, and who was liquidated."""
+    start = cutoff - QUARTER
+    last_quarter = events.where((F.col("event_time") >= start) & (F.col("event_time") < cutoff))
+    examples = with_outcome(_borrowers_at(events, start), last_quarter)
+    _train(examples, _RISK_INPUTS, "liquidated_later", model_dir)
+
+
+def predict_liquidations(events: DataFrame, cutoff: datetime, model_dir: str) -> DataFrame:
+    """Each borrower's `probability` of being liquidated in the quarter that starts at `cutoff`."""
+    rated = _predict(_borrowers_at(events, cutoff), _RISK_INPUTS, model_dir)
+    return rated.select("wallet", "probability")
+
+
+_BOT_INPUTS = (*FEATURES, *_TIMING_INPUTS)
+
+
+def labelled_behaviour(events: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each wallet's features and timing, its latest verdict `is_bot`, and its `split`."""
+    verdicts = (
+        labels.where("is_bot IS NOT NULL")
+        .groupBy(F.lower("wallet").alias("address"))
+        .agg(F.max(F.struct("labelled_at", "is_bot"))["is_bot"].alias("is_bot"))
+    )
+    split = (
+        F.when(F.col("is_bot").isNull(), "unlabelled")
+        .when(F.substring("wallet", -1, 1).isin(*TEST_ENDINGS), "test")
+        .otherwise("train")
+    )
+    return checkpoint(
+        wallet_features(events)
+        .join(gap_regularity(events), "wallet", "left")
+        .join(verdicts, F.lower("wallet") == F.col("address"), "left")
+        .withColumn("split", split)
+    )
+
+
+def train_bot_classifier(behaviour: DataFrame, model_dir: str) -> None:
+    """Learn from the training wallets of `labelled_behaviour`; the address is never an input."""
+    _train(behaviour.where("split = 'train'"), _BOT_INPUTS, "is_bot", model_dir)
+
+
+def predict_bots(behaviour: DataFrame, model_dir: str) -> DataFrame:
+    """Each wallet's `probability` of being run by a script, with its split and verdict."""
+    rated = _predict(behaviour, _BOT_INPUTS, model_dir)
+    return rated.select("wallet", "split", "is_bot", "probability")

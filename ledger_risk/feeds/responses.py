@@ -34,14 +34,15 @@ RECORD_KEYS = {
     "is_error": "isError",
 }
 
+_HEADER = "status string, message string"
 _RESULT = "array<struct<{}>>".format(", ".join(f"`{key}`: string" for key in RECORD_KEYS.values()))
 
 
 def _parse_body(body: Column) -> Column:
     """The body as (status, message, result), or null if it is not one complete JSON object."""
-    with_records = parse_whole_json(body, f"struct<status string, message string, result {_RESULT}>")
+    with_records = parse_whole_json(body, f"struct<{_HEADER}, result {_RESULT}>")
     # Error answers put text or other shapes into `result`. Only those are parsed a second time.
-    header = parse_whole_json(body, "struct<status string, message string>")
+    header = parse_whole_json(body, f"struct<{_HEADER}>")
     without_records = F.transform(
         F.array(header), lambda parsed: parsed.withField("result", F.lit(None).cast(_RESULT))
     )
@@ -86,7 +87,9 @@ def failed_responses(triaged: DataFrame) -> DataFrame:
     return triaged.where(has_failed()).drop("result")
 
 
-def fetch_health(triaged: DataFrame, period: str = "1 hour", every: str = "15 minutes") -> DataFrame:
+def fetch_health(
+    triaged: DataFrame, period: str = "1 hour", every: str = "15 minutes"
+) -> DataFrame:
     """The failure rate of each feed over sliding periods. `triaged` may be a stream."""
     counts = triaged.groupBy(F.window("fetched_at", period, every), "feed").agg(
         F.count("*").alias("responses"),

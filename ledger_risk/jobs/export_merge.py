@@ -29,7 +29,8 @@ class StoredLedger:
     def preload(self, ledger: DataFrame) -> None:
         """Start the table, once, from existing records. Any delivered version replaces them."""
         no_origin = {name: F.lit(None).cast(data_type) for name, data_type in _ORIGIN.items()}
-        self._table.upsert(0, ledger.distinct().withColumns({**no_origin, "preloaded": F.lit(True)}))
+        records = ledger.distinct().withColumns({**no_origin, "preloaded": F.lit(True)})
+        self._table.upsert(0, records)
 
     def apply(self, run: int, exports: DataFrame) -> None:
         """Upsert the records of `exports` whole, as run number `run`, counted from 1.

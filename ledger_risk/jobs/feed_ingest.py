@@ -50,7 +50,8 @@ class FeedIngest:
 
     def coverage(self) -> DataFrame:
         """Each stored wallet's rows, transactions and range of blocks."""
-        return self.ledger.read().groupBy(F.col("user_wallet").alias("wallet")).agg(
+        per_wallet = self.ledger.read().groupBy(F.col("user_wallet").alias("wallet"))
+        return per_wallet.agg(
             F.count("*").alias("ledger_rows"),
             F.count_distinct("tx_hash").alias("transactions"),
             F.min("block_number").alias("first_block"),
@@ -61,7 +62,10 @@ class FeedIngest:
         """Partition the input by batch, once, so that each batch reads only its own share."""
         if recorded := list_names(self._spark, f"{self._input}/_batch_count"):
             return int(recorded[0])
-        inputs = [("wallet_list", wallet_list, "wallet_id"), ("explorer_responses", responses, "address")]
+        inputs = [
+            ("wallet_list", wallet_list, "wallet_id"),
+            ("explorer_responses", responses, "address"),
+        ]
         for table, rows, address in inputs:
             divided = rows.withColumn(BATCH, F.pmod(F.xxhash64(F.lower(address)), F.lit(batches)))
             divided.write.mode("overwrite").partitionBy(BATCH).parquet(f"{self._input}/{table}")

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from ledger_risk.operators.overlap import overlapping_pairs
 from ledger_risk.sources.scratch import checkpoint
 
+# Two busy wallets also meet by chance, but only in a sliver of their slots.
+TELLING_OVERLAP = 0.1
+
 _SLOT = ("network", "block_number", "action", "asset")
 
 

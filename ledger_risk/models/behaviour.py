@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_risk.operators.moments import (
-    column_moments,
     cross_products,
     linear_combination,
+    standardize,
     symmetric_matrix,
 )
 from ledger_risk.operators.neighbours import nearest_neighbours
@@ -38,10 +38,15 @@ def segment_wallets(
 
     A few giant wallets make poor local optima likely, so the best of several starts is kept.
     """
-    if vectors.isEmpty():
-        return vectors.selectExpr("wallet", "0 AS segment", "0D AS distance")
-    points = checkpoint(vectors.withColumn("features", array_to_vector(F.array(*FEATURES))))
-    k_means = KMeans(k=segments, maxIter=60, tol=1e-3, predictionCol="segment")
+    vector = F.array(*FEATURES)
+    some_vectors = [row[0] for row in vectors.select(vector).distinct().take(segments + 1)]
+    if len(some_vectors) <= segments:
+        # Spark ML fails if it finds too few centres. Each vector is then a segment of its own.
+        place = F.array_position(F.lit(sorted(some_vectors)).cast("array<array<double>>"), vector)
+        segment = (place - 1).cast("int").alias("segment")
+        return vectors.select("wallet", segment, F.lit(0.0).alias("distance"))
+    points = checkpoint(vectors.withColumn("features", array_to_vector(vector)))
+    k_means = KMeans(k=segments, initSteps=segments, maxIter=60, tol=1e-3, predictionCol="segment")
     models = [k_means.setSeed(seed).fit(points) for seed in seeds]
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     means = ", ".join(f"avg({name}) AS {name}" for name in FEATURES)

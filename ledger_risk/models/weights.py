@@ -41,7 +41,7 @@ def _log_loss(
 def _fit_logistic(
     examples: DataFrame, terms: Sequence[str], penalties: np.ndarray, start: np.ndarray
 ) -> np.ndarray:
-    """Minimise the mean log loss plus `penalties` times the squared weights, by damped Newton steps.
+    """Minimise the mean log loss plus `penalties` times the squared weights by Newton's method.
 
     Spark ML divides each input by its deviation even when told not to standardise, and stalls on
     inputs that one giant wallet has squeezed to 1e-70.
@@ -62,10 +62,10 @@ def _fit_logistic(
 
 
 def learn_weights(borrowers: Population, penalty: float = 0.0005) -> DataFrame:
-    """The logistic weights that best tell which `past_borrowers` stayed solvent, beside the default.
+    """The logistic weights that best tell which `past_borrowers` stayed solvent.
 
-    Inputs are scaled as for the score, so the two sets of weights can be compared. There are no
-    rows unless both outcomes occur.
+    Inputs are scaled as for the score, so learned and default weights can be compared. There are
+    no rows unless both outcomes occur.
     """
     scale = borrowers.scale
     terms = [*scale.weights, INTERCEPT]
@@ -89,10 +89,9 @@ def learn_weights(borrowers: Population, penalty: float = 0.0005) -> DataFrame:
 
 
 def calibrate_scores(borrowers: Population) -> DataFrame:
-    """For each score among the `past_borrowers`, a chance of liquidation that never rises with it."""
+    """For each score of the `past_borrowers`, a chance of liquidation that never rises with it."""
     counts = outcome_counts(borrowers.scored, "credit_score")
-    observed = checkpoint(
-        counts.selectExpr("*", "double(credit_score) AS features", "liquidated / borrowers AS label")
-    )
-    isotonic = IsotonicRegression(isotonic=False, weightCol="borrowers", predictionCol="probability")
-    return isotonic.fit(observed).transform(observed).drop("features", "label")
+    inputs = ["double(credit_score) AS features", "liquidated / borrowers AS label"]
+    observed = checkpoint(counts.selectExpr("*", *inputs))
+    fitted = IsotonicRegression(isotonic=False, weightCol="borrowers").fit(observed)
+    return fitted.transform(observed).selectExpr(*counts.columns, "prediction AS probability")

@@ -37,7 +37,7 @@ def first_funders(edges: DataFrame) -> DataFrame:
 
 
 def funding_roots(edges: DataFrame) -> DataFrame:
-    """Trace each wallet's first tokens back, for as long as each funder was funded still earlier."""
+    """Trace each wallet's first tokens back, as long as each funder was funded still earlier."""
     funders = scratch_table(first_funders(edges))
     upstream = funders.selectExpr("wallet AS target", "funded_at AS target_funded_at")
     pointers = (

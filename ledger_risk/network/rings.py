@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_risk.ledger.lockstep import lockstep_pairs
+from ledger_risk.ledger.lockstep import TELLING_OVERLAP, lockstep_pairs
 from ledger_risk.network.reach import first_funders
 from ledger_risk.network.transfers import round_trips, transfer_edges
 from ledger_risk.operators.graph import both_directions, connected_components
@@ -12,7 +12,9 @@ from ledger_risk.sources.scratch import scratch_table
 _EVIDENCE = ("lockstep", "round_trip", "shared_funder")
 
 
-def suspicious_links(events: DataFrame, transfers: DataFrame, min_overlap: float = 0.1) -> DataFrame:
+def suspicious_links(
+    events: DataFrame, transfers: DataFrame, min_overlap: float = TELLING_OVERLAP
+) -> DataFrame:
     """Pairs of wallets that look run together, with a flag for each kind of evidence.
 
     Acting in lockstep is enough on its own, provided it makes up `min_overlap` of the pair's
@@ -55,12 +57,12 @@ def operator_rings(links: DataFrame, scores: DataFrame, min_size: int = 3) -> Da
     links = scratch_table(links)
     members = connected_components(both_directions(links)).toDF("wallet", "ring_id")
     scored_members = scratch_table(members.join(scores, "wallet", "left"))
-    link_counts = {f"{kind}_links": F.count_if(kind) for kind in _EVIDENCE}
-    kinds = sum((count > 0).cast("int") for count in link_counts.values())
+    link_counts = [F.count_if(kind).alias(f"{kind}_links") for kind in _EVIDENCE]
+    kinds = sum(F.bool_or(kind).cast("int") for kind in _EVIDENCE)
     evidence = (
         links.join(members, F.col("wallet_a") == F.col("wallet"))
         .groupBy("ring_id")
-        .agg(*(count.alias(name) for name, count in link_counts.items()), kinds.alias("evidence_kinds"))
+        .agg(*link_counts, kinds.alias("evidence_kinds"))
     )
     mean_score = scores.agg(F.avg("credit_score")).first()[0]
     standing = scored_members.groupBy("ring_id").agg(

@@ -22,7 +22,8 @@ def peer_transfers(kept: DataFrame, markets: DataFrame) -> DataFrame:
         .where("sender != '' AND receiver != '' AND sender != receiver")
     )
     for side in ("sender", "receiver"):
-        transfers = transfers.join(markets.select(F.col("market_address").alias(side)), side, "anti")
+        addresses = markets.select(F.col("market_address").alias(side))
+        transfers = transfers.join(addresses, side, "left_anti")
     last_time = F.max_by(number_or_zero("time_text"), F.struct(*FETCH_ORDER))
     return transfers.groupBy("tx_hash", *_ROUTE).agg(last_time.alias("seconds"))
 

@@ -111,8 +111,11 @@ def _search(visitors: DataFrame, residents: DataFrame, wanted: int) -> DataFrame
 
 def _visits(searchers: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
     """Each searcher once for every box, other than its own, that lies within its `reach`."""
-    gaps = [f"greatest(low[{i}] - vector[{i}], vector[{i}] - high[{i}], 0)" for i in range(dimensions)]
-    in_reach = F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps) + " < reach * reach")
+    squared_gaps = [
+        f"pow(greatest(low[{i}] - vector[{i}], vector[{i}] - high[{i}], 0), 2)"
+        for i in range(dimensions)
+    ]
+    in_reach = F.expr(f"sqrt({' + '.join(squared_gaps)}) < reach")
     visits = checkpoint(searchers.withColumns({"home": F.col("box"), "box": F.lit("")}))
     for level in levels:
         visits = _descend(visits, level, in_reach)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_risk.models import behaviour, classifiers, weights
+from ledger_risk.models import behaviour, bots, liquidations, weights
 from ledger_risk.plans.inputs import DEFAULT_CUTOFF, load_events
 from ledger_risk.scoring.backtest import past_borrowers, with_outcome
 from ledger_risk.scoring.features import wallet_features
@@ -55,15 +55,15 @@ def liquidation_model(
     """Each borrower's chance of liquidation after the cutoff, from a saved model, and its fate."""
     events = load_events(spark, data_dir)
     model_dir = f"{output_dir or scratch_folder(spark, 'liquidations')}/model"
-    classifiers.train_liquidation_model(events, cutoff, model_dir)
-    predicted = classifiers.predict_liquidations(events, cutoff, model_dir)
+    liquidations.train_liquidation_model(events, cutoff, model_dir)
+    predicted = liquidations.predict_liquidations(events, cutoff, model_dir)
     return with_outcome(predicted, events.where(F.col("event_time") >= cutoff))
 
 
 def bot_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each wallet's chance of being run by a script, from a saved model of labelled wallets."""
     labels = read_table(spark, data_dir, "wallet_labels")
-    wallets = classifiers.labelled_behaviour(load_events(spark, data_dir), labels)
+    wallets = bots.labelled_behaviour(load_events(spark, data_dir), labels)
     model_dir = f"{output_dir or scratch_folder(spark, 'bots')}/model"
-    classifiers.train_bot_classifier(wallets, model_dir)
-    return classifiers.predict_bots(wallets, model_dir)
+    bots.train_bot_classifier(wallets, model_dir)
+    return bots.predict_bots(wallets, model_dir)

@@ -1,5 +1,6 @@
 SELECT wallet, tx_hash, split_part(called, '(', 1) AS method, markets.asset_symbol,
-       CASE WHEN NOT regexp_matches(coalesce(call_input, ''), '^0x[0-9a-fA-F]{72}') THEN 'unreadable'
+       CASE WHEN NOT regexp_matches(coalesce(call_input, ''), '^0x[0-9a-fA-F]{72}')
+                THEN 'unreadable'
             WHEN lower(call_input[11:74]) = repeat('f', 64) THEN 'everything'
             ELSE 'decoded' END AS outcome,
        if(outcome = 'decoded',

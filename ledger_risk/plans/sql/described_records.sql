@@ -8,7 +8,8 @@ SELECT *, row_number() OVER (ORDER BY fetched_at, response_id, pos) AS recency,
        CASE WHEN NOT is_call AND receiver = wallet
                 THEN if(regexp_matches(called, 'mint|supply'), 'deposit', 'cToken_transfer_in')
             WHEN NOT is_call AND sender = wallet
-                THEN if(regexp_matches(called, 'redeem|withdraw'), 'withdraw', 'cToken_transfer_out')
+                THEN if(regexp_matches(called, 'redeem|withdraw'),
+                        'withdraw', 'cToken_transfer_out')
             WHEN NOT is_call THEN 'other'
             WHEN called LIKE '%borrow%' THEN 'borrow'
             WHEN called LIKE '%repay%' THEN 'repay'

@@ -1,5 +1,6 @@
 WITH population_events AS (
-    SELECT 1 AS population, priced.wallet, priced.action, seconds, amount_usd AS amount, price_source
+    SELECT 1 AS population, priced.wallet, priced.action, seconds, amount_usd AS amount,
+           price_source
     FROM {wallet_events} JOIN {priced_ledger} priced USING (record_id)
 )
 SELECT wallet, total_deposited, total_borrowed, total_repaid,

@@ -31,7 +31,8 @@ def past_borrowers(events: DataFrame, cutoff: datetime) -> Population:
     """
     past = Population.of(wallet_features(events.where(F.col("event_time") < cutoff)))
     later_events = events.where(F.col("event_time") >= cutoff)
-    return Population(with_outcome(past.features.where("num_borrows > 0"), later_events), past.scale)
+    borrowers = with_outcome(past.features.where("num_borrows > 0"), later_events)
+    return Population(borrowers, past.scale)
 
 
 def outcome_counts(borrowers: DataFrame, group: str) -> DataFrame:

@@ -56,7 +56,8 @@ def feature_ablation(population: Population) -> DataFrame:
         name: F.when(F.col("feature") == name, 0.0).otherwise(weight)
         for name, weight in weights.items()
     }
-    raw_scores = population.normalized.withColumn("feature", F.explode(F.lit(list(weights)))).select(
+    trials = population.normalized.withColumn("feature", F.explode(F.lit(list(weights))))
+    raw_scores = trials.select(
         "feature",
         F.col("credit_score").alias("full_score"),
         weighted_sum({name: F.col(name) for name in weights}, remaining).alias(RAW_SCORE),

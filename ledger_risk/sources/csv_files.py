@@ -32,5 +32,5 @@ def write_scores(scores: DataFrame, path: str) -> None:
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
-    """Read what `write_scores` published."""
-    return read_csv(spark, path, "wallet string, credit_score int")
+    """Read what `write_scores` published. The empty wallet exists, but a null one does not."""
+    return read_csv(spark, path, "wallet string, credit_score int").fillna({"wallet": ""})

@@ -23,7 +23,8 @@ from ledger_risk.scoring.history import month_end_scores, write_history
 from ledger_risk.scoring.scale import score_events
 from ledger_risk.session import build_session
 from ledger_risk.sources.csv_files import read_wallet_list
-from ledger_risk.sources.ledger_json import read_ledger_lines, stream_ledger_files
+from ledger_risk.sources.ledger_folder import stream_ledger_files
+from ledger_risk.sources.ledger_json import read_ledger_lines
 from ledger_risk.sources.scratch import write_table
 from ledger_risk.sources.tables import read_parquet, stream_parquet
 from ledger_risk.streaming.alerts import LiquidationAlerts

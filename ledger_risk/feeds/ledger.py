@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledger_risk.feeds.records import dedupe_transactions
 from ledger_risk.feeds.wallets import check_entries, listed_wallets
 from ledger_risk.functions import transactions as tx
+from ledger_risk.operators.lookup import lookup_join
 from ledger_risk.rules import DEFAULT_RULES, FeedRules
 from ledger_risk.sources.scratch import checkpoint
 
@@ -27,10 +28,9 @@ def listed_transactions(
 ) -> DataFrame:
     """The facts and `extra` columns of each transaction of a listed wallet, with `times_listed`."""
     transactions = dedupe_transactions(kept, *transaction_facts(rules), *extra)
-    # Spark splits a hot wallet only if nothing next to the join relies on its partitioning, so
-    # both the list and the result are cut loose.
-    listed = checkpoint(listed_wallets(wallet_list))
-    return checkpoint(transactions.drop("copies").join(listed, "wallet"))
+    return lookup_join(
+        checkpoint(transactions.drop("copies")), listed_wallets(wallet_list), ["wallet"]
+    )
 
 
 def to_ledger(transactions: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:

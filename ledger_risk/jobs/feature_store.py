@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_risk.ledger.events import clean_events
+from ledger_risk.operators.latest import latest_per_key
 from ledger_risk.scoring.features import features_from_tallies, merged_measures, tally_events
-from ledger_risk.sources.batch_tables import MergeTable, last_write_wins
-from ledger_risk.sources.scratch import checkpoint
+from ledger_risk.sources.batch_tables import BATCH, MergeTable
 
 _TALLY_SCHEMA = """
     wallet string, action string, month_start date, events bigint, timed_events bigint,
-    amount double, first_second bigint, last_second bigint, day_mask int
+    amount double, first_second bigint, last_second bigint, day_mask int,
+    last_ingested_at timestamp, last_delivery bigint
 """
 
 _FEATURE_SCHEMA = """
@@ -21,10 +22,17 @@ _FEATURE_SCHEMA = """
     last_ingested_at timestamp, deliveries int
 """
 
+_ARRIVAL = {"last_ingested_at": F.max}
+
 
 def _merge_tallies(tallies: DataFrame) -> DataFrame:
-    days = F.bit_or("day_mask").alias("day_mask")
-    return tallies.groupBy("wallet", "action", "month_start").agg(*merged_measures(), days)
+    merged = merged_measures({"day_mask": F.bit_or, "last_delivery": F.max, **_ARRIVAL})
+    return tallies.groupBy("wallet", "action", "month_start").agg(*merged)
+
+
+def _merge_features(versions: DataFrame) -> DataFrame:
+    """Each delivery writes its wallets with `deliveries` of 1, and those are added up."""
+    return latest_per_key(versions, ["wallet"], [BATCH], deliveries=F.sum("deliveries").cast("int"))
 
 
 class FeatureStore:
@@ -32,9 +40,7 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._tallies = MergeTable(spark, f"{folder}/tallies", _TALLY_SCHEMA, _merge_tallies)
-        self._features = MergeTable(
-            spark, f"{folder}/features", _FEATURE_SCHEMA, last_write_wins("wallet")
-        )
+        self._features = MergeTable(spark, f"{folder}/features", _FEATURE_SCHEMA, _merge_features)
 
     def apply(self, delivery: int, ledger: DataFrame) -> None:
         """Upsert the wallets of a delivery, which may be empty or hold events of any age.
@@ -45,17 +51,13 @@ class FeatureStore:
         if delivery in self._features.batches():
             return
         arrival = F.max("ingested_at").alias("last_ingested_at")
-        fresh = checkpoint(tally_events(clean_events(ledger), ["wallet"], arrival))
+        number = F.lit(delivery).cast("long").alias("last_delivery")
+        fresh = tally_events(clean_events(ledger), ["wallet"], arrival, number)
         self._tallies.upsert(delivery, fresh)
-        changed = fresh.groupBy("wallet").agg(F.max("last_ingested_at").alias("arrived_at"))
-        wallets = changed.select("wallet")
-        arrivals = changed.join(self._features.read(wallets), "wallet", "left").select(
-            "wallet",
-            F.greatest("arrived_at", "last_ingested_at").alias("last_ingested_at"),
-            (F.zeroifnull("deliveries") + 1).alias("deliveries"),
-        )
-        features = features_from_tallies(self._tallies.read(wallets))
-        self._features.upsert(delivery, features.join(arrivals, "wallet"))
+        tallies = self._tallies.versions()
+        changed = tallies.where(F.col("last_delivery") == delivery).select("wallet").distinct()
+        features = features_from_tallies(tallies.join(changed, "wallet"), extra=_ARRIVAL)
+        self._features.upsert(delivery, features.withColumn("deliveries", F.lit(1)))
 
     def read(self) -> DataFrame:
         """The 13 features, `last_ingested_at` and the number of `deliveries` of each wallet."""

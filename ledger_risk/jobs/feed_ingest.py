@@ -10,7 +10,7 @@ from ledger_risk.feeds.records import kept_records
 from ledger_risk.feeds.responses import triage_responses
 from ledger_risk.rules import DEFAULT_RULES, FeedRules
 from ledger_risk.sources.batch_tables import BATCH, BatchTable
-from ledger_risk.sources.filesystem import create_marker, list_names
+from ledger_risk.sources.filesystem import create_marker, list_names, set_aside
 from ledger_risk.sources.tables import LEDGER_RECORD, SCHEMAS
 
 
@@ -68,7 +68,8 @@ class FeedIngest:
         ]
         for table, rows, address in inputs:
             divided = rows.withColumn(BATCH, F.pmod(F.xxhash64(F.lower(address)), F.lit(batches)))
-            divided.write.mode("overwrite").partitionBy(BATCH).parquet(f"{self._input}/{table}")
+            set_aside(self._spark, f"{self._input}/{table}")
+            divided.write.partitionBy(BATCH).parquet(f"{self._input}/{table}")
         create_marker(self._spark, f"{self._input}/_batch_count/{batches}")
         return batches
 

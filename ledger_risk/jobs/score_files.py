@@ -12,7 +12,7 @@ from ledger_risk.rules import DEFAULT_WEIGHTS
 from ledger_risk.scoring.reports import band, score_distribution
 from ledger_risk.scoring.scale import score_events
 from ledger_risk.sources.csv_files import write_csv, write_scores
-from ledger_risk.sources.ledger_json import read_ledger_files, split_ledger_files
+from ledger_risk.sources.ledger_folder import read_ledger_folder
 
 logger = logging.getLogger(__name__)
 
@@ -36,9 +36,8 @@ def score_ledger_folder(
     A file that is not one complete JSON array of objects adds nothing. It is named in
     `<output_dir>/unsound_files`, and the run goes on.
     """
-    records, unsound = split_ledger_files(read_ledger_files(spark, input_dir))
-    report = unsound.select("file_path", F.length("file_text").alias("characters"))
-    write_csv(report, f"{output_dir}/unsound_files")
+    records, unsound = read_ledger_folder(spark, input_dir)
+    write_csv(unsound, f"{output_dir}/unsound_files")
     if skipped := unsound.count():
         logger.warning("Skipped %d unsound files; see %s/unsound_files", skipped, output_dir)
     return publish_scores(score_events(clean_events(records), weights), output_dir)

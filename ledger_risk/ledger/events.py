@@ -6,6 +6,18 @@ from pyspark.sql import functions as F
 from ledger_risk.functions.numbers import ledger_amount
 from ledger_risk.functions.times import utc_date, valid_seconds
 
+# What an event says, without its origin and its raw text.
+TYPED_COLUMNS = (
+    "record_id",
+    "wallet",
+    "seconds",
+    "event_time",
+    "event_date",
+    "action",
+    "asset",
+    "amount",
+)
+
 
 def clean_events(ledger: DataFrame) -> DataFrame:
     """Type and flatten ledger records, dropping only those without a wallet.

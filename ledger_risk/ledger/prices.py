@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledger_risk.functions.numbers import is_finite, parse_number
 from ledger_risk.functions.times import next_whole_second
+from ledger_risk.ledger.events import TYPED_COLUMNS
 from ledger_risk.operators.asof import asof_join
 
 
@@ -25,19 +26,18 @@ def latest_prices(quotes: DataFrame) -> DataFrame:
 
 
 def with_prices(events: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Add `price_usd`, `price_source` and `amount_usd` to events.
+    """The typed columns of events with their `price_usd`, `price_source` and `amount_usd`.
 
     An event's own positive price is used if it has one ('event'), or else the last quote of its
     asset at or before its time, however old ('quote'). Otherwise the price is null ('none').
     """
     stated = parse_number(F.col("action_data.asset_price_usd"))
-    own = events.withColumn("own_price", F.when(stated > 0, stated))
-    quoted = asof_join(own, _usable_quotes(quotes), ["asset"], "seconds", "quote")
-    price = F.coalesce("own_price", "quote.price_usd")
-    source = (
-        F.when(F.col("own_price").isNotNull(), "event")
-        .when(price.isNotNull(), "quote")
-        .otherwise("none")
+    has_price = (stated > 0).eqNullSafe(True)
+    self_priced = events.where(has_price).select(
+        *TYPED_COLUMNS, stated.alias("price_usd"), F.lit("event").alias("price_source")
     )
-    priced = {"price_usd": price, "price_source": source, "amount_usd": F.col("amount") * price}
-    return quoted.withColumns(priced).drop("own_price", "quote")
+    unpriced = events.where(~has_price).select(*TYPED_COLUMNS)
+    quoted = asof_join(unpriced, _usable_quotes(quotes), ["asset"], "seconds", "quote").selectExpr(
+        *TYPED_COLUMNS, "quote.price_usd", "if(quote IS NULL, 'none', 'quote') AS price_source"
+    )
+    return self_priced.unionByName(quoted).withColumn("amount_usd", F.expr("amount * price_usd"))

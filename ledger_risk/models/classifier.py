@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledger_risk.sources.filesystem import replacing
 from ledger_risk.sources.scratch import checkpoint
 
 # Inputs are capped, or a single 78-digit amount would decide the scale of its column.
@@ -44,7 +45,8 @@ class Classifier:
         )
         weighted = checkpoint(observed.union(prior).toDF("features", "label", "weight"))
         learner = LogisticRegression(weightCol="weight", regParam=self.penalty, family="binomial")
-        learner.fit(weighted).write().overwrite().save(model_dir)
+        with replacing(examples.sparkSession, model_dir) as target:
+            learner.fit(weighted).save(target)
 
     def predict(self, rows: DataFrame, model_dir: str) -> DataFrame:
         """Load the saved model and add its `probability` of the label to each row."""

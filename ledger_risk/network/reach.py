@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledger_risk.functions.scores import MAX_SCORE
 from ledger_risk.ledger.events import action_is
 from ledger_risk.operators import graph
+from ledger_risk.operators.lookup import lookup_join
 from ledger_risk.rules import LIQUIDATION
 from ledger_risk.sources.scratch import scratch_table
 
@@ -14,8 +15,8 @@ def wallet_clusters(edges: DataFrame) -> DataFrame:
     """Group wallets linked by any chain of transfers; a cluster is named after its first wallet."""
     links = graph.both_directions(edges.select("sender", "receiver"))
     members = graph.connected_components(links).toDF("wallet", "cluster_id")
-    sizes = scratch_table(members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")))
-    return members.join(sizes, "cluster_id").select("wallet", "cluster_id", "cluster_size")
+    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    return lookup_join(members, sizes, ["cluster_id"]).select("wallet", *sizes.columns)
 
 
 def liquidation_distance(edges: DataFrame, events: DataFrame) -> DataFrame:

@@ -42,18 +42,18 @@ def transfer_edges(transfers: DataFrame) -> DataFrame:
 def round_trips(transfers: DataFrame, within: int = DAY) -> DataFrame:
     """The `peer_transfers` whose token comes back `within` seconds, with the earliest return.
 
-    This is an as-of join on negated time, so two wallets that trade back and forth all day cost
-    no more than their number of transfers. `transfers` should be stored or checkpointed.
+    This is an as-of join, so two wallets that trade back and forth all day cost no more than
+    their number of transfers. `transfers` should be stored or checkpointed.
     """
-    outbound = transfers.withColumn("countdown", -F.col("seconds") - 1)
-    inbound = transfers.selectExpr(
+    # A return answers transfers up to the second before it.
+    returns = transfers.selectExpr(
         "receiver AS sender",
         "sender AS receiver",
         "token_symbol",
-        "-seconds AS countdown",
+        "seconds - 1 AS seconds",
         "struct(tx_hash, seconds) AS reply",
     )
-    answered = asof_join(outbound, inbound, _ROUTE, "countdown", "reply", on_ties=F.min)
+    answered = asof_join(transfers, returns, _ROUTE, "seconds", "reply", ahead=True)
     return answered.selectExpr(
         "tx_hash",
         *_ROUTE,

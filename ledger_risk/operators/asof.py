@@ -1,11 +1,11 @@
-"""As-of join: the last value known at each row's time."""
+"""As-of join: the value that is nearest in time to each row, looking back or ahead."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_risk.operators.ordered import OrderedRows, running_max
+from ledger_risk.operators.ordered import OrderedRows, running_max, running_min
 
 
 def asof_join(
@@ -14,22 +14,25 @@ def asof_join(
     keys: Sequence[str],
     time: str,
     value: str,
-    on_ties: Callable[[str], Column] = F.max,
+    ahead: bool = False,
 ) -> DataFrame:
-    """Give each row the `value` of its key's last `history` entry at or before its `time`.
+    """Give each row the `value` of its key's last `history` entry at or before its numeric `time`.
 
-    The value is null if there is no such entry, and `on_ties` picks among entries of equal time.
-    The search runs over the distinct `(keys, time)` moments alone; the rows themselves take part
-    in one equi-join, spread by time as well as key.
+    With `ahead`, it is the first entry at or after that time. Among entries of equal time, the
+    last is the one with the greatest value. The value is null if there is no such entry.
+
+    No row is paired with a range of entries: both are put on one timeline, along which the
+    nearest entry is carried. All columns of `rows` travel along it, so select them first.
     """
-    moment = [*keys, time]
-    asked = rows.select(*moment, F.lit(True).alias("asked"))
-    timeline = (
-        asked.unionByName(history.select(*moment, value), allowMissingColumns=True)
-        .dropna(subset=moment)
-        .groupBy(*moment)
-        .agg(F.max("asked").alias("asked"), on_ties(value).alias(value))
-    )
-    entry = F.when(F.col(value).isNotNull(), F.struct(time, value))
-    answers = OrderedRows.of(timeline, keys, [time]).running(last_entry=running_max(entry)).rows
-    return rows.join(answers.where("asked").select(*moment, f"last_entry.{value}"), moment, "left")
+    entries = history.select(*keys, time, value).dropna()
+    place = {
+        "_time": -F.col(time) if ahead else F.col(time),
+        "_is_row": F.col(value).isNull(),
+        # Rows of one key and time can then be in different slices.
+        "_origin": F.spark_partition_id(),
+    }
+    timeline = rows.unionByName(entries, allowMissingColumns=True).withColumns(place)
+    entry = F.when(~F.col("_is_row"), F.struct(time, value))
+    nearest = running_min(entry) if ahead else running_max(entry)
+    answered = OrderedRows.of(timeline, keys, list(place)).running(_nearest=nearest).rows
+    return answered.where("_is_row").select(*rows.columns, f"_nearest.{value}")

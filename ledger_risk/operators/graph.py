@@ -10,7 +10,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_risk.sources.scratch import scratch_folder, scratch_table, write_table
+from ledger_risk.sources.scratch import scratch_table
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -24,24 +24,22 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
 
     Args:
         pointers: One row per `node` with the `target` it has reached after `steps` steps, and
-            whether the walk `continues` with the target's own pointer. Walks must end.
+            whether the walk `continues` with the target's own pointer.
 
     Returns:
-        `node`, its final `target` and the total `steps`.
+        `node`, its final `target` and the total `steps`, for all walks that end.
     """
-    state = scratch_table(pointers)
-    while not state.where("continues").isEmpty():
-        # Finished walks look up their own row, which spreads them evenly over the join.
-        walks = state.withColumn("via", F.expr("if(continues, target, node)")).alias("walk")
-        state = scratch_table(
-            walks.join(state.alias("onward"), F.expr("walk.via = onward.node")).selectExpr(
-                "walk.node",
-                "onward.target",
-                "onward.steps + if(walk.continues, walk.steps, 0) AS steps",
-                "onward.continues",
-            )
+    state, unfinished = scratch_table(pointers), math.inf
+    # When a pass finishes no walk, those that are left run in circles.
+    while 0 < (left := state.where("continues").count()) < unfinished:
+        walks, unfinished = state.where("continues").alias("walk"), left
+        longer = walks.join(state.alias("onward"), F.expr("walk.target = onward.node")).selectExpr(
+            "walk.node", "onward.target", "walk.steps + onward.steps AS steps", "onward.continues"
         )
-    return state.drop("continues")
+        # Without coalescing, every pass would write more files than the one before.
+        both = state.where("NOT continues").unionByName(longer)
+        state = scratch_table(both.coalesce(state.rdd.getNumPartitions()))
+    return state.where("NOT continues").drop("continues")
 
 
 def _merge_with_least_neighbour(links: DataFrame) -> DataFrame:
@@ -78,27 +76,53 @@ def connected_components(links: DataFrame) -> DataFrame:
     return scratch_table(labelled.selectExpr("node", "coalesce(component, target) AS component"))
 
 
-def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
-    """Breadth-first search from all `sources` at once, over stored `both_directions` links.
+def _chain_shortcuts(links: DataFrame, stops: DataFrame) -> DataFrame:
+    """Links with a `length`, from each end of a chain to its other end and all nodes on it.
+
+    A chain runs through nodes that have exactly two neighbours and are not among the `stops`.
+    """
+    sides = links.groupBy("node").agg(F.min("neighbour"), F.max("neighbour"), F.count("*"))
+    passages = (
+        sides.join(stops, "node", "left_anti")
+        .toDF("neighbour", "one_side", "other_side", "degree")
+        .where("degree = 2")
+    )
+    link = F.array("node", "neighbour")
+    next_link = F.array("neighbour", F.expr("if(node = one_side, other_side, one_side)"))
+    passes = F.col("degree").isNotNull()
+    pointers = links.join(scratch_table(passages), "neighbour", "left").select(
+        link.alias("node"),
+        F.when(passes, next_link).otherwise(link).alias("target"),
+        F.lit(1).alias("steps"),
+        passes.alias("continues"),
+    )
+    walks = follow_pointers(pointers)
+    return walks.selectExpr("target[1] AS node", "node[0] AS neighbour", "steps AS length")
+
+
+def nearest_sources(links: DataFrame, sources: DataFrame, single_hops: int = 16) -> DataFrame:
+    """Search from all `sources` at once, over stored `both_directions` links.
+
+    The search spreads by one hop per pass, which settles most graphs within `single_hops` passes.
+    If it has not, it goes on over shortcuts, so that a chain of any length costs a single pass.
 
     Returns:
         Each reachable `node` with the `hops` to its nearest `source`, the least one on ties.
     """
-    spark = links.sparkSession
-    folder = scratch_folder(spark, "levels")
-    level = write_table(sources.selectExpr("node", "node AS source"), f"{folder}/hops=0")
-    previous, hops = level, 0
-    while not level.isEmpty():
-        hops += 1
-        reached = (
-            links.join(level, "node")
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.min("source").alias("source"))
+    start = sources.selectExpr("node", "0 AS hops", "node AS source", "true AS is_new")
+    best = frontier = scratch_table(start)
+    routes, passes = links.withColumn("length", F.lit(1)), 0
+    while not frontier.isEmpty():
+        if passes == single_hops:
+            routes, frontier = _chain_shortcuts(links, best.where("hops = 0")), best
+        offers = routes.join(frontier, "node").selectExpr(
+            "neighbour AS node", "hops + length AS hops", "source", "true AS is_new"
         )
-        # A level's neighbours lie in the adjacent levels, so older ones need no check.
-        fresh = reached.join(level.unionByName(previous), "node", "left_anti")
-        previous, level = level, write_table(fresh, f"{folder}/hops={hops}")
-    return spark.read.schema(level.withColumn("hops", F.lit(0)).schema).parquet(folder)
+        rivals = best.withColumn("is_new", F.lit(False)).unionByName(offers).groupBy("node")
+        winner = F.min(F.struct("hops", "source", "is_new")).alias("winner")
+        best = scratch_table(rivals.agg(winner).select("node", "winner.*"))
+        frontier, passes = best.where("is_new"), passes + 1
+    return best.drop("is_new")
 
 
 def blend_with_neighbours(links: DataFrame, bases: DataFrame, tolerance: float) -> DataFrame:
@@ -133,6 +157,6 @@ def blend_with_neighbours(links: DataFrame, bases: DataFrame, tolerance: float)
                 f"own + ((base + around) / 2 - own) / {1 - root!r}D AS value",
             )
         state = scratch_table(state)
-        # Before the last step the error was at most twice the residual; that step adds less than one.
+        # The error was at most twice the residual before the last step, which adds less than one.
         if state.where(3 * F.abs("residual") > tolerance).isEmpty():
             return state.select("node", "value")

@@ -50,15 +50,17 @@ class OrderedRows:
     """Rows in ascending `order` within `keys`, sliced and ready for running aggregates."""
 
     sliced: DataFrame
+    slices: int
     keys: Sequence[str]
     order: Sequence[str]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedRows":
-        """Slice `rows`. Keys must not be null, and `order` should tell a key's rows apart."""
+        """Slice `rows`. Rows tied in `order` share a slice, and null keys carry nothing over."""
         spread = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         # Range boundaries are sampled, so the slices are pinned before two branches read them.
-        return cls(checkpoint(spread), keys, order)
+        sliced = checkpoint(spread)
+        return cls(sliced, max(sliced.rdd.getNumPartitions(), 1), keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -75,7 +77,9 @@ class OrderedRows:
             columns[name] = measure.combine(F.col(f"_carried.{name}"), local)
         # Only one key can cross each boundary, so there are fewer carried rows than slices.
         carried = F.broadcast(self._carried(measures))
-        joined = self.sliced.join(carried, [*self.keys, _SLICE], "left")
+        # Hashing would send several slices of a hot key to one task, so each keeps its own.
+        placed = self.sliced.repartitionById(self.slices, _SLICE)
+        joined = placed.join(carried, [*self.keys, _SLICE], "left")
         return replace(self, sliced=joined.withColumns(columns).drop("_carried"))
 
     def _carried(self, measures: dict[str, Running]) -> DataFrame:

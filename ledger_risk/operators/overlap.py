@@ -1,61 +1,131 @@
-"""Exact search for pairs of sets that share several items, by prefix filtering.
+"""Exact search for pairs of sets that share k items, without pairing everyone in a crowded item.
 
-See Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning",
-ICDE 2006. Items are ranked by how many sets hold them. Two sets that share k items still share one
-after each has put its k - 1 most crowded items aside, so only the remaining items propose pairs.
-The items put aside are looked up for the proposed pairs afterwards, which keeps counts exact.
+Each set looks for partners in the cheaper of two ways, both of which miss nothing:
+
+- By prefix (Chaudhuri, Ganti and Kaushik, ICDE 2006). Two sets that share k items still share one
+  after each has put its k - 1 most crowded items aside as its tail. Only the other items propose
+  pairs, and tails are looked up for those pairs afterwards.
+- By signature (Deng, Tao and Li, SIGMOD 2018). A set with few items, even if all are crowded,
+  lists its combinations of k items. Sets that meet in a combination are certain to be a result.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_risk.operators.latest import first_per_key
+from ledger_risk.operators.lookup import lookup_join
 from ledger_risk.sources.scratch import checkpoint
 
+# Sets with more items than this always search by prefix.
+_MOST_SIGNED_ITEMS = 64
+
 
 def _shared_items(memberships: DataFrame) -> DataFrame:
     """Memberships of items that several sets hold, with `item` widened to (crowd, item)."""
     crowds = memberships.groupBy("item").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    ranked = memberships.join(checkpoint(crowds), "item")
+    ranked = lookup_join(memberships, crowds, ["item"])
     return checkpoint(ranked.select("owner", F.struct("crowd", "item").alias("item")))
 
 
-def _propose(prefixes: DataFrame, tile_size: int) -> DataFrame:
-    """Pairs that meet in a prefix item. A crowded item is cut into tiles for different tasks."""
+def _describe_owners(shared: DataFrame, min_shared: int) -> DataFrame:
+    """Each set with enough items: their number, its `tail`, and the meetings of its prefix."""
+    tails = (
+        first_per_key(shared, ["owner"], [F.desc("item")], min_shared - 1)
+        .groupBy("owner")
+        .agg(F.expr("sort_array(collect_list(item)) AS tail"), F.sum("item.crowd").alias("spared"))
+    )
+    totals = shared.groupBy("owner").agg(
+        F.count("*").alias("size"), F.sum("item.crowd").alias("meetings")
+    )
+    owners = totals.where(F.col("size") >= min_shared).join(tails, "owner")
+    return checkpoint(owners.selectExpr("owner", "size", "tail", "meetings - spared AS prefix_cost"))
+
+
+def _meetings(seekers: DataFrame, members: DataFrame, tile_size: int) -> DataFrame:
+    """Seekers `a` beside the members `b` of their item, a crowded one cut into tiles for tasks."""
     tiles = F.ceil(F.col("item.crowd") / tile_size)
-    left = prefixes.withColumn("tile", F.pmod(F.xxhash64("owner"), tiles)).alias("a")
-    right = prefixes.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))).alias("b")
-    meetings = left.hint("merge").join(right, ["item", "tile"]).where("a.owner < b.owner")
+    left = seekers.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))).alias("a")
+    right = members.withColumn("tile", F.pmod(F.xxhash64("owner"), tiles)).alias("b")
+    return left.hint("merge").join(right, ["item", "tile"])
+
+
+def _combination_counts(min_shared: int) -> list[float]:
+    """The number of signatures of a set of 1, 2, 3 and more items."""
+    return [float(math.comb(size, min_shared)) for size in range(1, _MOST_SIGNED_ITEMS + 1)]
+
+
+def _signatures(shared: DataFrame, owners: DataFrame, min_shared: int) -> DataFrame:
+    """Memberships whose items are all combinations of `min_shared` items of the given owners."""
+    own_items = lookup_join(shared, owners.select("owner"), ["owner"]).groupBy("owner")
+    chosen = own_items.agg(F.expr("sort_array(collect_list(item.item)) AS rest"))
+    chosen = chosen.withColumn("item", F.slice("rest", 1, 0))
+    for _ in range(min_shared):
+        chosen = chosen.selectExpr("*", "posexplode(rest) AS (index, next)").selectExpr(
+            "owner", "slice(rest, index + 2, size(rest)) AS rest", "item || array(next) AS item"
+        )
+    return chosen.drop("rest")
+
+
+def _pairs_by_signature(signatures: DataFrame, min_shared: int, tile_size: int) -> DataFrame:
+    """The number of signatures that two sets share tells how many items they share."""
+    meetings = _meetings(signatures, signatures, tile_size).where("a.owner < b.owner")
+    pairs = meetings.groupBy(F.col("a.owner").alias("owner_a"), F.col("b.owner").alias("owner_b"))
+    shared = F.array_position(F.lit(_combination_counts(min_shared)), F.count("*"))
+    return pairs.agg(shared.alias("shared"))
+
+
+def _pairs_by_prefix(shared: DataFrame, owners: DataFrame, tile_size: int) -> DataFrame:
+    """The candidate pairs in which at least one set is not `signed`, with exact counts."""
+    described = lookup_join(shared, owners.select("owner", "tail", "signed"), ["owner"])
+    prefixes = described.where("item < tail[0]")
+    meetings = _meetings(prefixes.where("NOT signed"), prefixes, tile_size)
     # Shared items that rank below both tails are counted here. All others are in the lower tail.
-    return meetings.groupBy(
-        F.col("a.owner").alias("owner_a"),
-        F.col("b.owner").alias("owner_b"),
-        F.least("a.tail", "b.tail").alias("tail"),
-        F.expr("if(a.tail <= b.tail, b.owner, a.owner)").alias("owner"),
-    ).agg(F.count("*").alias("in_prefixes"))
+    proposed = (
+        meetings.where("a.owner < b.owner OR b.signed")
+        .groupBy(
+            F.least("a.owner", "b.owner").alias("owner_a"),
+            F.greatest("a.owner", "b.owner").alias("owner_b"),
+            F.least("a.tail", "b.tail").alias("tail"),
+            F.expr("if(a.tail <= b.tail, b.owner, a.owner)").alias("owner"),
+        )
+        .agg(F.count("*").alias("in_prefixes"))
+    )
+    looked_up = lookup_join(
+        checkpoint(proposed.withColumn("item", F.explode("tail")).drop("tail")),
+        shared.withColumn("found", F.lit(True)),
+        ["owner", "item"],
+        "left",
+    )
+    total = (F.max("in_prefixes") + F.count("found")).alias("shared")
+    return looked_up.groupBy("owner_a", "owner_b").agg(total)
 
 
-def overlapping_pairs(memberships: DataFrame, min_shared: int, tile_size: int = 1_000) -> DataFrame:
+def overlapping_pairs(memberships: DataFrame, min_shared: int, tile_size: int = 500) -> DataFrame:
     """All `owner_a` < `owner_b` with at least `min_shared` items in common, counted in `shared`.
 
     Args:
         memberships: Distinct rows of `owner` and `item`, stored or checkpointed.
         min_shared: At least 2; with 1, the answer would be every pair within every item.
-        tile_size: How many owners of one item a task matches against the others.
+        tile_size: How many meetings are too few to be worth dividing among tasks, or avoiding.
     """
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2")
     shared = _shared_items(memberships)
-    tails = (
-        first_per_key(shared, ["owner"], [F.desc("item")], min_shared - 1)
-        .groupBy("owner")
-        .agg(F.sort_array(F.collect_list("item")).alias("tail"))
-    )
-    prefixes = shared.join(checkpoint(tails), "owner").where("item < tail[0]")
-    looked_up = (
-        _propose(prefixes, tile_size)
-        .withColumn("item", F.explode("tail"))
-        .join(shared.withColumn("found", F.lit(True)), ["owner", "item"], "left")
-    )
-    total = (F.max("in_prefixes") + F.count("found")).alias("shared")
-    return looked_up.groupBy("owner_a", "owner_b").agg(total).where(F.col("shared") >= min_shared)
+    owners = _describe_owners(shared, min_shared)
+    listing_cost = F.get(F.lit(_combination_counts(min_shared)), F.expr("try_cast(size - 1 AS int)"))
+    may_sign = (listing_cost + tile_size < F.col("prefix_cost")).eqNullSafe(True)
+    if owners.where(may_sign).isEmpty():
+        pairs = _pairs_by_prefix(shared, owners.withColumn("signed", F.lit(False)), tile_size)
+    else:
+        # Sets that share many items meet in a great many signatures, so meetings are counted first.
+        signatures = _shared_items(_signatures(shared, owners.where(may_sign), min_shared))
+        costs = signatures.groupBy("owner").agg(F.sum("item.crowd").alias("signature_cost"))
+        signed = may_sign & (F.zeroifnull("signature_cost") < F.col("prefix_cost"))
+        owners = checkpoint(owners.join(costs, "owner", "left").withColumn("signed", signed))
+        used = signatures.join(owners.where("signed"), "owner", "left_semi")
+        pairs = _pairs_by_prefix(shared, owners, tile_size).unionByName(
+            _pairs_by_signature(used, min_shared, tile_size)
+        )
+    return pairs.where(F.col("shared") >= min_shared)

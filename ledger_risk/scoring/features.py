@@ -6,7 +6,7 @@ as a handful of rows. Tallies can be merged, which lets batch scoring, monthly h
 refresh and streaming share one definition of the features.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +20,10 @@ WALLET = ("wallet",)
 # Added inside the logarithm, so one kind of action gives an entropy just below 0.
 ENTROPY_EPSILON = 1e-9
 
-# The measures of a tally, other than its day mask, and the aggregates that merge them.
-TALLY_MEASURES = {
+# Columns of tallies, each with the aggregate that merges it.
+Measures = Mapping[str, Callable[[str], Column]]
+
+TALLY_MEASURES: Measures = {
     "events": F.sum,
     "timed_events": F.sum,
     "amount": F.sum,
@@ -44,9 +46,13 @@ def tally_events(events: DataFrame, keys: Sequence[str] = WALLET, *extra: Column
     )
 
 
-def merged_measures() -> list[Column]:
-    """Aggregates that merge the `TALLY_MEASURES` of several tallies."""
-    return [merge(name).alias(name) for name, merge in TALLY_MEASURES.items()]
+def _merged(measures: Measures | None) -> list[Column]:
+    return [merge(name).alias(name) for name, merge in (measures or {}).items()]
+
+
+def merged_measures(extra: Measures | None = None) -> list[Column]:
+    """Aggregates that merge the `TALLY_MEASURES` of several tallies, and any `extra` ones."""
+    return _merged(TALLY_MEASURES) + _merged(extra)
 
 
 def with_new_days(tallies: DataFrame, keys: Sequence[str] = WALLET) -> DataFrame:
@@ -64,7 +70,7 @@ def features_from_totals(
     totals: DataFrame,
     keys: Sequence[str] = WALLET,
     liquidation_actions: Sequence[str] = (LIQUIDATION,),
-    counters: Sequence[str] = (),
+    extra: Measures | None = None,
 ) -> DataFrame:
     """Fold one row of merged measures and `new_days` per key and action into the features."""
     events, amount = F.col("events"), F.col("amount")
@@ -92,7 +98,7 @@ def features_from_totals(
         F.sum("new_days").alias("distinct_days_active"),
         F.zeroifnull(F.sum(-share * F.log2(share + ENTROPY_EPSILON))).alias("action_entropy"),
         F.count("action").alias("action_kinds"),
-        *(F.sum(name).alias(name) for name in counters),
+        *_merged(extra),
     )
 
 
@@ -100,12 +106,12 @@ def features_from_tallies(
     tallies: DataFrame,
     keys: Sequence[str] = WALLET,
     liquidation_actions: Sequence[str] = (LIQUIDATION,),
-    counters: Sequence[str] = (),
+    extra: Measures | None = None,
 ) -> DataFrame:
-    """The features over all of a key's tallies, which need not have been merged."""
-    summed = [F.sum(name).alias(name) for name in ("new_days", *counters)]
-    totals = with_new_days(tallies, keys).groupBy(*keys, "action").agg(*merged_measures(), *summed)
-    return features_from_totals(totals, keys, liquidation_actions, counters)
+    """The features and `extra` measures over a key's tallies, which need not have been merged."""
+    per_action = with_new_days(tallies, keys).groupBy(*keys, "action")
+    totals = per_action.agg(*merged_measures(extra), F.sum("new_days").alias("new_days"))
+    return features_from_totals(totals, keys, liquidation_actions, extra)
 
 
 def wallet_features(
@@ -128,4 +134,4 @@ def wallet_features(
     counters = counters or {}
     counts = [F.count_if(condition).alias(name) for name, condition in counters.items()]
     tallies = tally_events(events, keys, *counts)
-    return features_from_tallies(tallies, keys, liquidation_actions, list(counters))
+    return features_from_tallies(tallies, keys, liquidation_actions, dict.fromkeys(counters, F.sum))

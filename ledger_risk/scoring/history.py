@@ -15,16 +15,21 @@ from ledger_risk.scoring.features import (
     with_new_days,
 )
 from ledger_risk.scoring.scale import Population, score_within
+from ledger_risk.sources.filesystem import exists, set_aside
 from ledger_risk.sources.scratch import checkpoint
 
 _HISTORY_SCHEMA = "month_start date, wallet string, credit_score int, num_actions bigint"
 _HISTORY_COLUMNS = ("month_start", "wallet", "credit_score", "num_actions")
 
 
+def _months(rows: DataFrame) -> list[date]:
+    """The months that occur, in order. Valid event times span fewer than 4,000."""
+    return sorted(month for (month,) in rows.select("month_start").distinct().collect())
+
+
 def _totals_by_month(tallies: DataFrame) -> DataFrame:
     """Each wallet's totals per action up to every month, repeated through its idle months."""
-    # Valid event times span fewer than 4,000 months, which bounds this list and the window.
-    months = sorted(month for (month,) in tallies.select("month_start").distinct().collect())
+    months = _months(tallies)
     calendar = F.lit(months).cast("array<date>")
     so_far = Window.partitionBy("wallet", "action").orderBy("month_start")
     position = F.array_position(calendar, F.col("month_start"))
@@ -59,8 +64,11 @@ def month_end_scores(events: DataFrame, month: date) -> DataFrame:
 
 def write_history(history: DataFrame, path: str) -> None:
     """Store scores divided by month, replacing only the months that `history` holds."""
-    writer = history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("month_start").parquet(path)
+    spark = history.sparkSession
+    if exists(spark, path):
+        for month in _months(history):
+            set_aside(spark, f"{path}/month_start={month}")
+    history.write.mode("append").partitionBy("month_start").parquet(path)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_risk.functions.scores import CONSTANT_RANGE, min_max, to_points, weighted_sum
+from ledger_risk.operators.lookup import lookup_join
 from ledger_risk.rules import DEFAULT_WEIGHTS
 from ledger_risk.scoring.features import wallet_features
-from ledger_risk.sources.scratch import checkpoint, scratch_table
+from ledger_risk.sources.scratch import checkpoint, write_table
 
 RAW_SCORE = "raw_score"
 
@@ -84,7 +85,7 @@ class ScoreScale:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store weights and ranges, so that later runs can score on the same scale."""
-        self._as_table(spark).coalesce(1).write.mode("overwrite").parquet(path)
+        write_table(self._as_table(spark).coalesce(1), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ScoreScale":
@@ -146,8 +147,7 @@ def score_events(events: DataFrame, weights: Mapping[str, float] = DEFAULT_WEIGH
 def _with_group_ranges(rows: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
     bounds = [F.expr(f"array(min({name}), max({name})) AS {name}") for name in columns]
     ranges = rows.groupBy(*groups).agg(F.struct(F.count("*").alias("size"), *bounds).alias("group"))
-    # As a table of their own, the ranges are broadcast if small and skew-joined otherwise.
-    return rows.join(scratch_table(ranges), list(groups))
+    return lookup_join(rows, ranges, groups)
 
 
 def _on_group_range(name: str) -> Column:

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,3 +24,16 @@ def build_session(
     """Start or reuse a session; `settings` override the recommended ones."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those `settings` for which the session has no value of its own."""
+    applied = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in applied:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)

@@ -7,12 +7,12 @@ has one writer at a time. Superseded batches stay in place, since readers may st
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledger_risk.operators.latest import latest_per_key
-from ledger_risk.sources.filesystem import create_marker, list_names
+from ledger_risk.sources.filesystem import create_marker, list_names, set_aside
 
 BATCH = "batch"
 
@@ -34,11 +34,12 @@ class BatchTable:
         return sorted(self._commits())
 
     def stage(self, batch: int, rows: DataFrame) -> None:
-        """Write a batch, over whatever a stopped attempt left, without making it visible."""
+        """Write a batch, in place of what a stopped attempt left, without making it visible."""
         newest = max(self._commits(), default=-1)
         if batch <= newest:
             raise ValueError(f"batch {batch} must come after batch {newest} of {self.path}")
-        rows.select(*self.columns).write.mode("overwrite").parquet(self._folder(batch))
+        set_aside(self.spark, self._folder(batch))
+        rows.select(*self.columns).write.parquet(self._folder(batch))
 
     def commit(self, batch: int, replaces: bool = False) -> None:
         """Make a staged batch visible."""
@@ -101,16 +102,25 @@ class MergeTable(BatchTable):
 
     def upsert(self, batch: int, changes: DataFrame) -> None:
         """Apply a batch of new and changed rows, unless it has been applied before."""
-        live = self._live_batches()
-        if len(live) < self._compact_after:
+        if len(self._live_batches()) < self._compact_after:
             self.write(batch, changes)
         else:
             numbered = changes.select(*self.columns, F.lit(batch).alias(BATCH))
-            self.write(batch, self._merge(self._scan(live).unionByName(numbered)), replaces=True)
+            self.write(batch, self._merge(self.versions().unionByName(numbered)), replaces=True)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The merged rows; with `matching`, only those equal to one of its rows in its columns."""
-        versions = self._scan(self._live_batches())
+    def versions(self) -> DataFrame:
+        """The stored rows as they are, before merging."""
+        return self._scan(self._live_batches())
+
+    def read(self, matching: DataFrame | None = None, where: Column | str = "true") -> DataFrame:
+        """The merged rows, of all versions or only of some.
+
+        Args:
+            matching: Read only versions that equal one of its rows in its columns.
+            where: Read only versions that meet this condition, which can skip whole files. If a
+                version meets it, so must those that supersede it.
+        """
+        versions = self.versions().where(where)
         if matching is not None:
             versions = versions.join(matching, matching.columns, "left_semi")
         return self._merge(versions).select(*self.columns)

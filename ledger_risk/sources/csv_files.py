@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledger_risk.sources.filesystem import replacing
+
 # Quotes are doubled as in RFC 4180, and white space is part of a value.
 _DIALECT = {
     "header": True,
@@ -18,7 +20,8 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str, line_end: str = "\n") -> None:
     """Write CSV files with a header, replacing earlier output."""
-    rows.write.mode("overwrite").options(lineSep=line_end, **_DIALECT).csv(path)
+    with replacing(rows.sparkSession, path) as target:
+        rows.write.options(lineSep=line_end, **_DIALECT).csv(target)
 
 
 def read_wallet_list(spark: SparkSession, path: str) -> DataFrame:

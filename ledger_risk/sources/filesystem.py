@@ -1,7 +1,19 @@
-"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system.
+
+Nothing is ever deleted. Output that a rerun replaces is kept in a folder `_replaced` beside it,
+which Spark's readers pass over.
+"""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+REPLACED = "_replaced"
+_DRAFTS = "_drafts"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -22,7 +34,47 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def create_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they are there."""
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     file_system, location = _resolve(spark, path)
     file_system.create(location, False).close()
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, destination = _resolve(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def _unused_path_beside(spark: SparkSession, path: str, folder: str) -> str:
+    location = _resolve(spark, path)[1]
+    version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return f"{location.getParent().toString() or '.'}/{folder}/{version}-{location.getName()}"
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Free `path` for new output by moving what is there, if anything, to `_replaced`."""
+    if exists(spark, path):
+        _move(spark, path, _unused_path_beside(spark, path, REPLACED))
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give an unused path to write to, whose content ends up at `path`.
+
+    Unlike with Spark's overwrite mode, earlier output stays in place until the new is complete.
+    """
+    if exists(spark, path):
+        draft = _unused_path_beside(spark, path, _DRAFTS)
+        yield draft
+        set_aside(spark, path)
+        _move(spark, draft, path)
+    else:
+        yield path

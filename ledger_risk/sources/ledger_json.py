@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_risk.functions.text import is_array_of_objects, parse_whole_json
-from ledger_risk.sources.filesystem import exists
+from ledger_risk.sources.filesystem import exists, replacing
 from ledger_risk.sources.scratch import scratch_table
 
 # Ledger columns and the JSON keys that hold them.
@@ -50,21 +50,6 @@ def _ledger_columns() -> list[Column]:
     ]
 
 
-def _as_files(texts: DataFrame) -> DataFrame:
-    return texts.select("_metadata.file_path", F.col("value").alias("file_text"))
-
-
-def read_ledger_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of `file_path` and `file_text` per file. Spark passes over files of zero bytes."""
-    return _as_files(spark.read.text(folder, wholetext=True, recursiveFileLookup=True))
-
-
-def stream_ledger_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The rows of `read_ledger_files` as a stream, as files land in the folder."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _as_files(reader.text(folder, wholetext=True, recursiveFileLookup=True))
-
-
 def unnest_ledger_files(files: DataFrame) -> DataFrame:
     """Parse each `file_text` into ledger records, numbered by `pos`; other columns are kept.
 
@@ -115,5 +100,6 @@ def write_ledger_lines(ledger: DataFrame, path: str) -> DataFrame:
         "action",
         F.struct(*action_data).alias("actionData"),
     )
-    records.write.mode("overwrite").json(path, ignoreNullFields=False)
+    with replacing(spark, path) as target:
+        records.write.json(target, ignoreNullFields=False)
     return read_ledger_lines(spark, path)

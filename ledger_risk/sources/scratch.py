@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledger_risk.sources.filesystem import replacing
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -33,8 +35,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` as the Parquet table at `path` and return that table."""
-    rows.write.mode("overwrite").parquet(path)
+    """Write `rows` as the Parquet table at `path`, replacing an earlier one, and return it."""
+    with replacing(rows.sparkSession, path) as target:
+        rows.write.parquet(target)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -27,10 +27,21 @@ SCHEMAS = {
     "weight_profiles": "profile string, feature string, weight double",
 }
 
+# The tables that hold JSON texts, and their unique ids.
+_JSON_TABLE_IDS = {"ledger_exports": "export_id", "explorer_responses": "response_id"}
+
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a Parquet file or folder that has the schema of the named input table."""
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    """Read a Parquet file or folder that has the schema of the named input table.
+
+    Parsing JSON costs several times as much as moving it. A table of JSON texts that has fewer
+    files than there are cores is therefore spread out, since a file may be one indivisible block.
+    """
+    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if table in _JSON_TABLE_IDS and len(rows.inputFiles()) < cores:
+        return rows.repartition(max(cores, rows.rdd.getNumPartitions()), _JSON_TABLE_IDS[table])
+    return rows
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

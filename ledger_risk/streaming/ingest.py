@@ -10,8 +10,12 @@ from ledger_risk.operators.latest import latest_per_key
 from ledger_risk.rules import DEFAULT_RULES, FeedRules
 from ledger_risk.sources.batch_tables import BatchTable, MergeTable
 from ledger_risk.sources.ledger_json import unnest_ledger_files
+from ledger_risk.sources.scratch import checkpoint
 from ledger_risk.sources.tables import LEDGER_RECORD, SCHEMAS
-from ledger_risk.streaming.job import StreamingJob, cached
+from ledger_risk.streaming.job import LARGE_STATE, StreamingJob, cached, first_arrivals
+
+_EVENT_KEY = ("user_wallet", "log_id")
+_HAS_NO_KEY = "user_wallet IS NULL OR log_id IS NULL"
 
 _TRANSACTION_SCHEMA = """
     wallet string, tx_hash string, epoch_seconds bigint, block_number bigint, action string,
@@ -97,24 +101,27 @@ class FeedLedgerStream(StreamingJob):
 class LedgerDeduplicator(StreamingJob):
     """Pass on each event of a `ledger_events` stream once, however late its copies come.
 
-    An event is identified by wallet and log id, and the output table is the memory of what has
-    been seen. `dropDuplicates` would keep every key a second time in the state store, and send all
-    copies of an event to a single task.
+    An event is identified by wallet and log id. The stream's state remembers all that it has seen,
+    so the cost of a batch does not depend on how many came before.
     """
 
+    settings = LARGE_STATE
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
         self._events = BatchTable(spark, f"{folder}/events", SCHEMAS["ledger_events"])
         self.set_aside = BatchTable(spark, f"{folder}/set_aside", SCHEMAS["ledger_events"])
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The unseen events, and all rows without wallet or log id."""
+        unseen = first_arrivals(stream.dropna(subset=_EVENT_KEY), _EVENT_KEY)
+        return unseen.unionByName(stream.where(_HAS_NO_KEY))
+
     def store(self, rows: DataFrame, batch: int) -> None:
-        """Append the unseen events, and set aside rows without wallet or log id."""
-        key = ["user_wallet", "log_id"]
-        self.set_aside.write(batch, rows.where("user_wallet IS NULL OR log_id IS NULL"))
-        arrived = latest_per_key(rows.dropna(subset=key), key, ["ingested_at", "record_id"])
-        # Narrowing the history to the batch's keys first spares it a shuffle if the batch is small.
-        known = self._events.read().join(rows, key, "left_semi")
-        self._events.write(batch, arrived.join(known, key, "left_anti"))
+        """Append the events, and set the other rows aside."""
+        arrived = checkpoint(rows)
+        self.set_aside.write(batch, arrived.where(_HAS_NO_KEY))
+        self._events.write(batch, arrived.dropna(subset=_EVENT_KEY))
 
     def read(self) -> DataFrame:
         """One whole ledger row per event."""

@@ -1,16 +1,33 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledger_risk.session import default_settings
+
+# State that grows with the ledger is kept on disk, and a batch uploads only what it changed.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamingJob(ABC):
     """A job that owns `folder`, where it keeps its tables and the progress of its stream."""
 
+    output_mode: ClassVar[str] = "append"
+    settings: ClassVar[Mapping[str, str]] = {}
+
     def __init__(self, folder: str):
         self.folder = folder
 
@@ -29,14 +46,20 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at intervals such as '1 minute', or by default until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.transform(stream)
-            .writeStream.outputMode("update")
-            .foreachBatch(self.store)
-            .option("checkpointLocation", f"{self.folder}/_progress")
-            .trigger(**trigger)
-            .start()
-        )
+        with default_settings(stream.sparkSession, self.settings):
+            return (
+                self.transform(stream)
+                .writeStream.outputMode(self.output_mode)
+                .foreachBatch(self.store)
+                .option("checkpointLocation", f"{self.folder}/_progress")
+                .trigger(**trigger)
+                .start()
+            )
+
+
+def catch_up(rows: DataFrame) -> None:
+    """Compute a batch that is already stored, or the stream's state would stay behind."""
+    rows.write.format("noop").mode("append").save()
 
 
 @contextmanager
@@ -46,3 +69,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass on one row per key of a stream, however late its copies come.
+
+    On a stream, `dropDuplicates` sends all copies of a key to one task, so those that arrive close
+    together are dropped before the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table({**{key: batch[key] for key in keys}, "_at": np.arange(len(batch))})
+            firsts = places.group_by(list(keys), use_threads=False).aggregate([("_at", "min")])
+            yield batch.take(firsts["_at_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))

@@ -6,7 +6,7 @@ from ledger_risk.feeds.responses import fetch_health, triage_responses
 from ledger_risk.ledger.activity import hourly_activity
 from ledger_risk.ledger.events import clean_events
 from ledger_risk.sources.batch_tables import MergeTable, last_write_wins
-from ledger_risk.streaming.job import StreamingJob
+from ledger_risk.streaming.job import StreamingJob, catch_up
 
 _ACTIVITY_SCHEMA = """
     hour_start timestamp, asset string, events bigint, liquidations bigint,
@@ -21,6 +21,8 @@ _HEALTH_SCHEMA = """
 class _Monitor(StreamingJob):
     """Upserts the groups that each batch of a streaming aggregation changes."""
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, schema: str, *keys: str):
         super().__init__(folder)
         self._totals = MergeTable(spark, f"{folder}/totals", schema, last_write_wins(*keys))
@@ -28,8 +30,7 @@ class _Monitor(StreamingJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         """Store the changed groups, which corrects earlier periods when rows come late."""
         if batch in self._totals.batches():
-            # A repeated batch must still be computed, or the aggregation's state stays behind.
-            rows.write.format("noop").mode("append").save()
+            catch_up(rows)
         else:
             self._totals.upsert(batch, rows)
 

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from ledger_risk.rules import FEATURES
 from ledger_risk.scoring.features import wallet_features
 from ledger_risk.scoring.scale import score_events
-from ledger_risk.sources.ledger_json import stream_ledger_files
+from ledger_risk.sources.ledger_folder import stream_ledger_files
 from ledger_risk.sources.tables import stream_parquet
 from ledger_risk.streaming.alerts import LiquidationAlerts
 from ledger_risk.streaming.ingest import FeedLedgerStream, LedgerDeduplicator, LedgerFileLoader

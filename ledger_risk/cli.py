@@ -3,9 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
-from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +16,7 @@ from ledger_risk.jobs.score_files import publish_scores, score_ledger_folder
 from ledger_risk.jobs.score_table import ScoreTable
 from ledger_risk.ledger.events import clean_events
 from ledger_risk.ledger.validation import validate_ledger
-from ledger_risk.plans import feeds, ledger, models, network, reports, scores, upkeep
+from ledger_risk.plans.catalog import QUERIES
 from ledger_risk.rules import CORRECTED_RULES, DEFAULT_RULES, FeedRules
 from ledger_risk.scoring.history import month_end_scores, write_history
 from ledger_risk.scoring.scale import score_events
@@ -33,19 +32,6 @@ from ledger_risk.streaming.monitors import FetchHealthMonitor, HourlyActivityMon
 from ledger_risk.streaming.scores import FeatureStream, ScoreStream
 from ledger_risk.streaming.sessions import SessionStream
 
-
-def named_queries(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
-    """The public functions that the modules define, by name."""
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-QUERIES = named_queries(scores, reports, ledger, feeds, upkeep, network, models)
-
 # Streaming jobs that follow a folder of Parquet files, and the table that those files belong to.
 _TABLE_STREAMS = {
     "dedupe": (LedgerDeduplicator, "ledger_events"),
@@ -82,6 +68,7 @@ _ARGUMENTS = {
     "--cutoff": {"type": _utc_midnight, "help": "YYYY-MM-DD, for queries that divide time"},
     "--strict": {"action": "store_true", "help": "fail if any amount is not a number"},
     "--lines": {"action": "store_true", "help": "read JSON Lines, not one array per file"},
+    "--one-file": {"action": "store_true", "help": "write the scores as a single CSV file"},
     "--corrected": {"action": "store_true", "help": "use the corrected feed rules"},
     "--every": {"help": "keep running at an interval such as '1 minute'"},
     "--files-per-batch": {"type": int, "default": 1_000, "help": "most files in one batch"},
@@ -100,15 +87,15 @@ def _score_files(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score ledger JSON files; write the scores and their distribution as CSV."""
     if options.lines:
         events = clean_events(read_ledger_lines(spark, options.input))
-        publish_scores(score_events(events), options.output)
+        publish_scores(score_events(events), options.output, options.one_file)
     else:
-        score_ledger_folder(spark, options.input, options.output)
+        score_ledger_folder(spark, options.input, options.output, one_file=options.one_file)
 
 
 def _score_feeds(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the listed wallets' JSON ledger from explorer responses, and score it."""
     responses = read_parquet(spark, options.responses, "explorer_responses")
-    score_feeds(options.wallets, responses, options.output, _rules(options))
+    score_feeds(options.wallets, responses, options.output, _rules(options), options.one_file)
 
 
 def _ingest_feeds(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -182,8 +169,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 _STREAM_OPTIONS = ("--every", "--files-per-batch")
 _COMMANDS = {
-    "score-files": (_score_files, "input", "output", "--lines"),
-    "score-feeds": (_score_feeds, "wallets", "responses", "output", "--corrected"),
+    "score-files": (_score_files, "input", "output", "--lines", "--one-file"),
+    "score-feeds": (_score_feeds, "wallets", "responses", "output", "--corrected", "--one-file"),
     "ingest-feeds": (_ingest_feeds, "wallets", "responses", "output", "--batches", "--corrected"),
     "validate": (_validate, "ledger", "output", "--strict"),
     "merge-exports": (_merge_exports, "ledger", "exports", "output", "--run"),

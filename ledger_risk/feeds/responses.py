@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledger_risk.feeds.wallets import listed_wallets
 from ledger_risk.functions.text import is_array_of_objects, parse_whole_json
-from ledger_risk.operators.ordered import OrderedRows, running_sum
+from ledger_risk.operators.lookup import lookup_join
 from ledger_risk.rules import FEED_KINDS
 from ledger_risk.sources.scratch import checkpoint
 
@@ -108,19 +108,19 @@ def refetch_worklist(triaged: DataFrame, wallet_list: DataFrame) -> DataFrame:
 
     `failures` counts the requests since the last good one, which was made at `last_good_at`.
     """
-    feed_key, fetch_order = ["wallet", "feed"], ["fetched_at", "response_id"]
-    attempts = checkpoint(triaged.select(*feed_key, *fetch_order, "outcome"))
-    history = OrderedRows.of(attempts, feed_key, fetch_order).running(
-        failed_so_far=running_sum(has_failed().cast("int"))
-    )
-
-    def at_last_good(column: str) -> Column:
-        return F.max(F.when(~has_failed(), F.col(column)))
-
-    status = history.rows.groupBy(*feed_key).agg(
-        F.max_by("outcome", F.struct(*fetch_order)).alias("reason"),
-        (F.max("failed_so_far") - F.zeroifnull(at_last_good("failed_so_far"))).alias("failures"),
-        at_last_good("fetched_at").alias("last_good_at"),
+    feed_key = ["wallet", "feed"]
+    request = F.struct("fetched_at", "response_id").alias("request")
+    attempts = checkpoint(triaged.select(*feed_key, request, "outcome"))
+    good = attempts.where(~has_failed()).groupBy(*feed_key).agg(F.max("request").alias("last_good"))
+    status = (
+        lookup_join(attempts, good, feed_key, "left")
+        .where("last_good IS NULL OR request >= last_good")
+        .groupBy(*feed_key)
+        .agg(
+            F.max_by("outcome", "request").alias("reason"),
+            F.count_if(has_failed()).alias("failures"),
+            F.max("last_good.fetched_at").alias("last_good_at"),
+        )
     )
     feeds = F.explode(F.lit(list(FEED_KINDS))).alias("feed")
     wanted = listed_wallets(wallet_list).select("wallet", feeds)

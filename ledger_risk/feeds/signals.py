@@ -8,7 +8,8 @@ from ledger_risk.functions import transactions as tx
 from ledger_risk.functions.numbers import from_base_units, hex_to_double, sum_where
 from ledger_risk.functions.text import lower_or_empty
 from ledger_risk.operators.latest import latest_per_key
-from ledger_risk.operators.ordered import OrderedRows, running_sum
+from ledger_risk.operators.lookup import lookup_join
+from ledger_risk.sources.scratch import checkpoint
 
 _FLOWS = {
     "deposited": "deposit",
@@ -62,20 +63,20 @@ def failed_repayments(kept: DataFrame) -> DataFrame:
         (name.contains("repay") & ~name.contains("liquidate")).alias("is_repayment"),
         F.col("is_error").eqNullSafe("1").alias("failed"),
         lower_or_empty("tx_to").alias("contract"),
-        (-tx.number_or_zero("time_text")).alias("newest_first"),
+        tx.number_or_zero("time_text").alias("seconds"),
     )
-    per_second = (
-        calls.where("is_repayment")
-        .groupBy("wallet", "contract", "newest_first")
-        .agg(F.count("*").alias("calls"), F.count_if("failed").alias("failures"))
-    )
-    history = OrderedRows.of(per_second, ["wallet", "contract"], ["newest_first"]).running(
-        successes_since=running_sum(F.col("calls") - F.col("failures"))
-    )
-    return history.rows.groupBy("wallet").agg(
-        F.sum("calls").alias("repay_calls"),
-        F.sum("failures").alias("failed_calls"),
-        sum_where(F.col("successes_since") == 0, F.col("failures")).alias("unresolved_calls"),
+    account = ["wallet", "contract"]
+    repayments = checkpoint(calls.where("is_repayment").select(*account, "failed", "seconds"))
+    successes = repayments.where("NOT failed").groupBy(*account)
+    last_successes = successes.agg(F.max("seconds").alias("last_success"))
+    return (
+        lookup_join(repayments, last_successes, account, "left")
+        .groupBy("wallet")
+        .agg(
+            F.count("*").alias("repay_calls"),
+            F.count_if("failed").alias("failed_calls"),
+            F.expr("count_if(last_success IS NULL OR seconds > last_success) AS unresolved_calls"),
+        )
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_risk.operators.latest import latest_per_key
-from ledger_risk.sources.batch_tables import BatchTable, MergeTable
+from ledger_risk.sources.batch_tables import BatchTable, MergeTable, last_write_wins
 from ledger_risk.sources.ledger_json import split_ledger_files
 from ledger_risk.sources.tables import LEDGER_RECORD, SCHEMAS
 
@@ -12,17 +12,14 @@ _ORIGIN = {"landed_at": "timestamp", "export_id": "bigint", "pos": "int"}
 _DELIVERED_RECORD = ", ".join([LEDGER_RECORD, *map(" ".join, _ORIGIN.items())])
 
 
-def _latest_delivery(versions: DataFrame) -> DataFrame:
-    """The winner depends on the records alone, so files can be applied in any order, or again."""
-    return latest_per_key(versions, ["record_id"], list(_ORIGIN), preloaded=F.max("preloaded"))
-
-
 class StoredLedger:
     """A `ledger` with one row per record, and quarantines for what cannot be applied to it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{_DELIVERED_RECORD}, preloaded boolean"
-        self._table = MergeTable(spark, f"{folder}/ledger", schema, _latest_delivery)
+        # The winner depends on the records alone, so files can be applied in any order, or again.
+        latest_delivery = last_write_wins("record_id", order=list(_ORIGIN), preloaded=F.max)
+        self._table = MergeTable(spark, f"{folder}/ledger", schema, latest_delivery)
         self.unsound_files = BatchTable(spark, f"{folder}/unsound_files", SCHEMAS["ledger_exports"])
         self.records_without_id = BatchTable(spark, f"{folder}/without_id", _DELIVERED_RECORD)
 
@@ -41,7 +38,7 @@ class StoredLedger:
         self.unsound_files.write(run, unsound)
         self.records_without_id.write(run, records.where("record_id IS NULL"))
         changes = records.where("record_id IS NOT NULL").withColumn("preloaded", F.lit(False))
-        self._table.upsert(run, _latest_delivery(changes))
+        self._table.upsert(run, latest_per_key(changes, ["record_id"], list(_ORIGIN)))
 
     def read(self) -> DataFrame:
         """The current records, each with its `outcome`: 'kept', 'replaced' or 'inserted'."""

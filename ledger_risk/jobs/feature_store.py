@@ -1,12 +1,13 @@
 """A stored feature table that follows ledger deliveries without reading earlier ones again."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_risk.ledger.events import clean_events
-from ledger_risk.operators.latest import latest_per_key
 from ledger_risk.scoring.features import features_from_tallies, merged_measures, tally_events
-from ledger_risk.sources.batch_tables import BATCH, MergeTable
+from ledger_risk.sources.batch_tables import COMPACT_AFTER, MergeTable, last_write_wins
 
 _TALLY_SCHEMA = """
     wallet string, action string, month_start date, events bigint, timed_events bigint,
@@ -30,17 +31,15 @@ def _merge_tallies(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy("wallet", "action", "month_start").agg(*merged)
 
 
-def _merge_features(versions: DataFrame) -> DataFrame:
-    """Each delivery writes its wallets with `deliveries` of 1, and those are added up."""
-    return latest_per_key(versions, ["wallet"], [BATCH], deliveries=F.sum("deliveries").cast("int"))
-
-
 class FeatureStore:
     """Every wallet's `features`, and the mergeable `tallies` from which they are refreshed."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._tallies = MergeTable(spark, f"{folder}/tallies", _TALLY_SCHEMA, _merge_tallies)
-        self._features = MergeTable(spark, f"{folder}/features", _FEATURE_SCHEMA, _merge_features)
+    def __init__(self, spark: SparkSession, folder: str, compact_after: int = COMPACT_AFTER):
+        table = partial(MergeTable, spark, compact_after=compact_after)
+        self._tallies = table(f"{folder}/tallies", _TALLY_SCHEMA, _merge_tallies)
+        # Each delivery writes its wallets with `deliveries` of 1, and merging adds those up.
+        newest = last_write_wins("wallet", deliveries=F.sum)
+        self._features = table(f"{folder}/features", _FEATURE_SCHEMA, newest)
 
     def apply(self, delivery: int, ledger: DataFrame) -> None:
         """Upsert the wallets of a delivery, which may be empty or hold events of any age.

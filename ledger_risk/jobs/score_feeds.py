@@ -1,8 +1,10 @@
 """Build a ledger from explorer responses for a list of wallets, and score it."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledger_risk.feeds.ledger import build_ledger
 from ledger_risk.feeds.records import kept_records, malformed_records
@@ -12,11 +14,21 @@ from ledger_risk.rules import DEFAULT_RULES, FeedRules
 from ledger_risk.scoring.feed_scores import score_feed_ledger
 from ledger_risk.sources.csv_files import read_wallet_list, write_scores
 from ledger_risk.sources.ledger_json import write_ledger_lines
-from ledger_risk.sources.scratch import scratch_table, write_table
+from ledger_risk.sources.scratch import checkpoint, write_table
 
 logger = logging.getLogger(__name__)
 
 
+def _report(output_dir: str, **reports: DataFrame) -> None:
+    """Write each report as a table of its name, and warn of those that have rows."""
+    written = [
+        write_table(rows, f"{output_dir}/{name}").select(F.lit(name).alias("report"))
+        for name, rows in reports.items()
+    ]
+    for name, count in reduce(DataFrame.union, written).groupBy("report").count().collect():
+        logger.warning("%d %s; see %s/%s", count, name.replace("_", " "), output_dir, name)
+
+
 def write_feed_ledger(
     wallet_list: DataFrame, responses: DataFrame, output_dir: str, rules: FeedRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -25,24 +37,26 @@ def write_feed_ledger(
     Bad input never stops the run. It is reported in `skipped_addresses`, `failed_responses` and
     `malformed_records` beside the ledger.
     """
-    triaged = scratch_table(triage_responses(responses))
-    set_aside = {
-        "skipped_addresses": check_entries(wallet_list).where("NOT is_valid"),
-        "failed_responses": failed_responses(triaged),
-        "malformed_records": malformed_records(triaged, rules),
-    }
-    for name, rows in set_aside.items():
-        if count := write_table(rows, f"{output_dir}/{name}").count():
-            logger.warning("%d %s; see %s/%s", count, name.replace("_", " "), output_dir, name)
+    triaged = checkpoint(triage_responses(responses))
+    _report(
+        output_dir,
+        skipped_addresses=check_entries(wallet_list).where("NOT is_valid"),
+        failed_responses=failed_responses(triaged),
+        malformed_records=malformed_records(triaged, rules),
+    )
     ledger = build_ledger(kept_records(triaged, rules), wallet_list, rules)
     return write_ledger_lines(ledger, f"{output_dir}/ledger")
 
 
 def score_feeds(
-    wallet_csv: str, responses: DataFrame, output_dir: str, rules: FeedRules = DEFAULT_RULES
+    wallet_csv: str,
+    responses: DataFrame,
+    output_dir: str,
+    rules: FeedRules = DEFAULT_RULES,
+    one_file: bool = False,
 ) -> DataFrame:
     """Run `write_feed_ledger` for a wallet CSV, score that ledger and write `scores` as CSV."""
     wallet_list = read_wallet_list(responses.sparkSession, wallet_csv)
     scores = score_feed_ledger(write_feed_ledger(wallet_list, responses, output_dir, rules), rules)
-    write_scores(scores, f"{output_dir}/scores")
+    write_scores(scores, f"{output_dir}/scores", one_file)
     return scores

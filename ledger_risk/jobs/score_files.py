@@ -17,9 +17,9 @@ from ledger_risk.sources.ledger_folder import read_ledger_folder
 logger = logging.getLogger(__name__)
 
 
-def publish_scores(scores: DataFrame, output_dir: str) -> DataFrame:
+def publish_scores(scores: DataFrame, output_dir: str, one_file: bool = False) -> DataFrame:
     """Write `scores` and their `distribution` as CSV; return the scores with their band label."""
-    write_scores(scores, f"{output_dir}/scores")
+    write_scores(scores, f"{output_dir}/scores", one_file)
     ten_bands = score_distribution(scores).coalesce(1).sortWithinPartitions("band")
     write_csv(ten_bands, f"{output_dir}/distribution")
     return scores.withColumn("score_range", band_label(band()))
@@ -30,6 +30,7 @@ def score_ledger_folder(
     input_dir: str,
     output_dir: str,
     weights: Mapping[str, float] = DEFAULT_WEIGHTS,
+    one_file: bool = False,
 ) -> DataFrame:
     """Score the wallets of all files in `input_dir` as one population and publish the result.
 
@@ -40,4 +41,4 @@ def score_ledger_folder(
     write_csv(unsound, f"{output_dir}/unsound_files")
     if skipped := unsound.count():
         logger.warning("Skipped %d unsound files; see %s/unsound_files", skipped, output_dir)
-    return publish_scores(score_events(clean_events(records), weights), output_dir)
+    return publish_scores(score_events(clean_events(records), weights), output_dir, one_file)

@@ -21,6 +21,8 @@ class ScoreTable:
 
     def publish(self, run: int, scores: DataFrame) -> None:
         """Upsert the scores of a run and log who changed. Retrying a run changes nothing."""
+        if run in self.changes.batches():
+            return
         previous = self.scores.read().selectExpr("wallet", "credit_score AS previous_score")
         outcome = (
             F.when(F.col("previous_score").isNull(), "inserted")

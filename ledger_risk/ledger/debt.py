@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_risk.functions.numbers import exact_quantity, sum_where
-from ledger_risk.ledger.events import action_is, each_record_once
+from ledger_risk.ledger.events import action_is, each_record_once, timed
 from ledger_risk.operators.ordered import OrderedRows, running_max, running_min, running_sum
 from ledger_risk.rules import BORROW, LIQUIDATION, REPAY
 
@@ -17,29 +17,32 @@ _ACCOUNT = ("wallet", "asset")
 _EVENT_ORDER = ("seconds", "is_payment", "record_id")
 
 
-def _debt_history(events: DataFrame) -> DataFrame:
-    """Borrows and payments, with the total `borrowed`, the `debt` and any `excess` paid.
+def _signed_quantity() -> Column:
+    return F.expr("if(is_payment, -quantity, quantity)")
 
-    Debt stops at 0, which seems to need a sequential pass. But it equals the plain balance plus
-    all overpayment so far, and that overpayment is the depth of the balance's lowest point.
-    """
+
+def _balances(events: DataFrame) -> OrderedRows:
+    """Borrows and payments, with the total `borrowed` and the `balance`, which may be negative."""
     quantity = exact_quantity(F.col("action_data.amount"))
-    relevant = (
-        events.where(action_is(BORROW, REPAY, LIQUIDATION))
-        .withColumn("quantity", quantity)
-        .dropna(subset=["asset", "seconds", "quantity"])
+    relevant = timed(events).where(action_is(BORROW, REPAY, LIQUIDATION)).dropna(subset="asset")
+    moves = (
+        each_record_once(relevant, *_ACCOUNT, "seconds", "action", quantity.alias("quantity"))
+        .where("quantity IS NOT NULL")
+        .withColumn("is_payment", ~action_is(BORROW))
     )
-    moves = each_record_once(relevant, *_ACCOUNT, "seconds", "action", "quantity")
-    moves = moves.withColumn("is_payment", ~action_is(BORROW))
     is_payment, size = F.col("is_payment"), F.col("quantity")
-    history = (
-        OrderedRows.of(moves, _ACCOUNT, _EVENT_ORDER)
-        .running(
-            balance=running_sum(F.when(is_payment, -size).otherwise(size)),
-            borrowed=running_sum(F.when(~is_payment, size)),
-        )
-        .running(lowest_before=running_min("balance").before_row())
+    return OrderedRows.of(moves, _ACCOUNT, _EVENT_ORDER).running(
+        balance=running_sum(_signed_quantity()), borrowed=running_sum(F.when(~is_payment, size))
     )
+
+
+def _debt_history(events: DataFrame) -> DataFrame:
+    """The `_balances` with the `debt` after each event and any `excess` that it paid.
+
+    Debt stops at 0, which seems to need a sequential pass. But it equals the plain balance plus
+    all overpayment so far, and that overpayment is the depth of the balance's lowest point.
+    """
+    history = _balances(events).running(lowest_before=running_min("balance").before_row())
     unstopped = (F.col("balance") - F.least("lowest_before", F.lit(0))).cast(_WORKING)
     return history.rows.withColumns(
         {"debt": F.greatest(unstopped, F.lit(0)), "excess": F.greatest(-unstopped, F.lit(0))}
@@ -64,8 +67,9 @@ def running_debt(events: DataFrame) -> DataFrame:
 
 def open_debts(events: DataFrame) -> DataFrame:
     """The positive `debt` that each wallet is left with in each asset."""
-    final = F.max_by("debt", F.struct(*_EVENT_ORDER)).alias("debt")
-    return _debt_history(events).groupBy(*_ACCOUNT).agg(final).where("debt > 0")
+    overpaid = -F.least(F.min("balance"), F.lit(0))
+    debt = (F.sum(_signed_quantity()) + overpaid).cast(_WORKING).alias("debt")
+    return _balances(events).rows.groupBy(*_ACCOUNT).agg(debt).where("debt > 0")
 
 
 def _stretches(events: DataFrame) -> DataFrame:

@@ -77,4 +77,4 @@ def rate_anomalies(
 def find_similar_wallets(vectors: DataFrame, count: int = 5, slack: float = 0.15) -> DataFrame:
     """The `count` wallets that behave most like each one, within `1 + slack` of the best."""
     points = vectors.select(F.col("wallet").alias("id"), F.array(*FEATURES).alias("vector"))
-    return nearest_neighbours(points, len(FEATURES), count, slack).withColumnRenamed("id", "wallet")
+    return nearest_neighbours(points, count, slack).withColumnRenamed("id", "wallet")

@@ -3,14 +3,14 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_risk.sources.scratch import checkpoint
 
-_KEY_HASH, _PIECES, _SALT = "_key_hash", "_pieces", "_salt"
+_KEY_HASH, _PIECES, _TASK = "_key_hash", "_pieces", "_task"
 
-# Several small pieces per task even out the pieces that hash to the same task.
+# A key is cut up once it holds a quarter of the rows that one task should get.
 _PIECES_PER_TASK = 4
 
 # What a value costs in a hash table beyond its own bytes.
@@ -29,25 +29,31 @@ def _size_in_bytes(table: DataFrame) -> int:
     return table.selectExpr(size).first()[0]
 
 
-def _hot_keys(rows: DataFrame) -> DataFrame:
+def _hot_keys(rows: DataFrame, tasks: int) -> DataFrame:
     """The keys that fill more than one piece; there cannot be more of them than pieces."""
     counts = checkpoint(rows.groupBy(_KEY_HASH).count())
     total = counts.selectExpr("zeroifnull(sum(count))").first()[0]
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     piece_size = total // (tasks * _PIECES_PER_TASK) + 1
-    pieces = F.ceil(F.col("count") / piece_size).alias(_PIECES)
-    return counts.where(F.col("count") > piece_size).select(_KEY_HASH, pieces)
+    pieces = F.least(F.ceil(F.col("count") / piece_size), F.lit(tasks))
+    return counts.where(F.col("count") > piece_size).select(_KEY_HASH, pieces.alias(_PIECES))
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    rows, table = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (rows, table))
-    hot = F.broadcast(_hot_keys(rows))
-    rows, table = (side.join(hot, _KEY_HASH, "left").fillna({_PIECES: 1}) for side in (rows, table))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows, table = (side.withColumn(_KEY_HASH, F.hash(*keys)) for side in (rows, table))
+    hot = F.broadcast(_hot_keys(rows, tasks))
+
+    def place(side: DataFrame, piece: Column) -> DataFrame:
+        """Send the pieces of a key to consecutive tasks, where unlike hashes they cannot meet."""
+        cut = side.join(hot, _KEY_HASH, "left").fillna({_PIECES: 1}).withColumn(_TASK, piece)
+        task = F.pmod(F.col(_KEY_HASH) + F.col(_TASK), F.lit(tasks)).cast("int")
+        return cut.withColumn(_TASK, task).drop(_KEY_HASH, _PIECES).repartitionById(tasks, _TASK)
+
     # Unlike a hash of the row, its partition also parts exact copies. Unlike a random number, it
     # is the same when a lost task is run again.
-    salted = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), _PIECES))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_PIECES) - 1)))
-    return salted.join(copied, [*keys, _SALT], how).drop(_KEY_HASH, _PIECES, _SALT)
+    salted = place(rows, F.pmod(F.spark_partition_id(), _PIECES))
+    copied = place(table, F.explode(F.sequence(F.lit(0), F.col(_PIECES) - 1)))
+    return salted.join(copied, [_TASK, *keys], how).drop(_TASK)
 
 
 def lookup_join(

@@ -13,13 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_risk.operators.latest import first_per_key
+from ledger_risk.operators.lookup import lookup_join
 from ledger_risk.sources.scratch import checkpoint, scratch_table
 
 # A crowded box is cut into up to 2^5 smaller ones, at the medians of a sample of its points.
 _CUTS_PER_LEVEL = 5
 _SAMPLE_SIZE = 4_096
 
-_BOX_SCHEMA = "box string, part string, low array<double>, high array<double>"
+# A part of a box has one pair of walls per cut: it spans `low` to `high` along an `axis`.
+_WALLS = [(f"axis{n}", f"low{n}", f"high{n}") for n in range(_CUTS_PER_LEVEL)]
+_PART_SCHEMA = "box string, part string, " + ", ".join(
+    f"{axis} int, {low} double, {high} double" for axis, low, high in _WALLS
+)
 _MATCH_SCHEMA = "id string, neighbour string, distance double"
 
 
@@ -46,12 +51,19 @@ def _box_cutter(box_size: int, wanted: int) -> Callable[[pd.DataFrame], pd.DataF
         yield from parts(points[below], low, np.where(on_axis, level, high), *rest)
         yield from parts(points[~below], np.where(on_axis, level, low), high, *rest)
 
+    def walls(low: np.ndarray, high: np.ndarray) -> list:
+        cut_axes_first = np.argsort(np.isinf(low) & np.isinf(high))
+        axes = np.resize(cut_axes_first, _CUTS_PER_LEVEL)
+        is_spare = np.arange(_CUTS_PER_LEVEL) >= len(low)
+        lows, highs = np.where(is_spare, -np.inf, low[axes]), np.where(is_spare, np.inf, high[axes])
+        return [value for wall in zip(axes, lows, highs) for value in wall]
+
     def cut(sample: pd.DataFrame) -> pd.DataFrame:
         points, box = np.stack(sample["vector"]), sample["box"].iloc[0]
         most_points = max(wanted, 0.8 * box_size * len(points) / sample["count"].iloc[0])
         far = np.full(points.shape[1], np.inf)
         found = enumerate(parts(points, -far, far, most_points, _CUTS_PER_LEVEL))
-        return pd.DataFrame([(box, f"{box}/{number}", *bounds) for number, bounds in found])
+        return pd.DataFrame([(box, f"{box}/{n}", *walls(*bounds)) for n, bounds in found])
 
     return cut
 
@@ -66,11 +78,12 @@ def _box_searcher(wanted: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.Data
         picks = [np.argpartition(norms - 2 * block @ points.T, count - 1) for block in blocks]
         nearest = np.vstack([pick[:, :count] for pick in picks])
         distances = np.linalg.norm(points[nearest] - queries[:, None], axis=2)
+        useful = distances <= visitors["radius"].to_numpy()[:, None]
         return pd.DataFrame(
             {
-                "id": visitors["id"].to_numpy().repeat(count),
-                "neighbour": residents["id"].to_numpy()[nearest.ravel()],
-                "distance": distances.ravel(),
+                "id": visitors["id"].to_numpy().repeat(useful.sum(axis=1)),
+                "neighbour": residents["id"].to_numpy()[nearest[useful]],
+                "distance": distances[useful],
             }
         )
 
@@ -84,36 +97,37 @@ def _descend(rows: DataFrame, level: DataFrame, enters: Column) -> DataFrame:
 
 
 def _place_in_boxes(
-    points: DataFrame, dimensions: int, box_size: int, wanted: int
+    points: DataFrame, box_size: int, wanted: int
 ) -> tuple[DataFrame, list[DataFrame]]:
     """The points with their `box`, and the cuts made at each level."""
-    inside = [f"low[{i}] <= vector[{i}] AND vector[{i}] < high[{i}]" for i in range(dimensions)]
+    inside = [f"{low} <= vector[{axis}] AND vector[{axis}] < {high}" for axis, low, high in _WALLS]
     placed, levels = scratch_table(points.withColumn("box", F.lit(""))), []
     while True:
         crowded = checkpoint(placed.groupBy("box").count().where(F.col("count") > box_size))
         if crowded.isEmpty():
             return placed, levels
         is_drawn = F.pmod(F.xxhash64("id", "box"), "count") < _SAMPLE_SIZE
-        samples = placed.join(crowded, "box").where(is_drawn).groupBy("box")
+        samples = lookup_join(placed, crowded, ["box"]).where(is_drawn).groupBy("box")
         levels.append(
-            scratch_table(samples.applyInPandas(_box_cutter(box_size, wanted), _BOX_SCHEMA))
+            scratch_table(samples.applyInPandas(_box_cutter(box_size, wanted), _PART_SCHEMA))
         )
         placed = scratch_table(_descend(placed, levels[-1], F.expr(" AND ".join(inside))))
 
 
 def _search(visitors: DataFrame, residents: DataFrame, wanted: int) -> DataFrame:
-    left, right = (
-        rows.selectExpr("box AS box", "id AS id", "vector AS vector").groupBy("box")
-        for rows in (visitors, residents)
-    )
+    """Each visitor's nearest residents of its box, as far as they lie within its `radius`."""
+    # Both sides stem from one table, so they need fresh aliases to be told apart.
+    columns = ["box AS box", "id AS id", "vector AS vector"]
+    left = visitors.selectExpr(*columns, "radius").groupBy("box")
+    right = residents.selectExpr(*columns).groupBy("box")
     return left.cogroup(right).applyInPandas(_box_searcher(wanted), _MATCH_SCHEMA)
 
 
-def _visits(searchers: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
+def _visits(searchers: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """Each searcher once for every box, other than its own, that lies within its `reach`."""
     squared_gaps = [
-        f"pow(greatest(low[{i}] - vector[{i}], vector[{i}] - high[{i}], 0), 2)"
-        for i in range(dimensions)
+        f"pow(greatest({low} - vector[{axis}], vector[{axis}] - {high}, 0), 2)"
+        for axis, low, high in _WALLS
     ]
     in_reach = F.expr(f"sqrt({' + '.join(squared_gaps)}) < reach")
     visits = checkpoint(searchers.withColumns({"home": F.col("box"), "box": F.lit("")}))
@@ -123,13 +137,12 @@ def _visits(searchers: DataFrame, levels: list[DataFrame], dimensions: int) -> D
 
 
 def nearest_neighbours(
-    points: DataFrame, dimensions: int, count: int, slack: float = 0.0, box_size: int = 2_048
+    points: DataFrame, count: int, slack: float = 0.0, box_size: int = 2_048
 ) -> DataFrame:
     """The `count` nearest other points of each point: `id`, `place`, `neighbour` and `distance`.
 
     Args:
         points: A unique text `id` and a finite `vector` per row, stored or checkpointed.
-        dimensions: The length of the vectors.
         count: How many neighbours to find.
         slack: Each distance is at most `1 + slack` times the true one of its place. With 0 the
             search is exact; a little slack saves most visits to other boxes.
@@ -140,12 +153,13 @@ def nearest_neighbours(
     # Searching for one more leaves `count` after a point has crossed itself off its list.
     wanted = count + 1
     candidates = first_per_key(points, ["vector"], ["id"], wanted)
-    placed, levels = _place_in_boxes(candidates, dimensions, box_size, wanted)
+    placed, levels = _place_in_boxes(candidates, box_size, wanted)
     searchers = placed.where("place = 1")
-    at_home = checkpoint(_search(searchers, placed, wanted))
-    reach = F.when(F.count("*") < wanted, np.inf).otherwise(F.max("distance") / (1 + slack))
-    bounded = searchers.join(at_home.groupBy("id").agg(reach.alias("reach")), "id")
-    matches = at_home.unionByName(_search(_visits(bounded, levels, dimensions), placed, wanted))
+    at_home = checkpoint(_search(searchers.withColumn("radius", F.lit(np.inf)), placed, wanted))
+    radius = F.when(F.count("*") < wanted, np.inf).otherwise(F.max("distance"))
+    limits = at_home.groupBy("id").agg(radius.alias("radius"))
+    bounded = searchers.join(limits, "id").withColumn("reach", F.col("radius") / (1 + slack))
+    matches = at_home.unionByName(_search(_visits(bounded, levels), placed, wanted))
     shortlists = (
         first_per_key(matches, ["id"], ["distance", "neighbour"], wanted)
         .groupBy("id")
@@ -154,7 +168,7 @@ def nearest_neighbours(
     by_vector = searchers.join(shortlists, "id").select("vector", "shortlist")
     others = F.slice(F.filter("shortlist", lambda near: near.neighbour != F.col("id")), 1, count)
     return (
-        points.join(by_vector, "vector")
+        lookup_join(points, by_vector, ["vector"])
         .select("id", F.posexplode(others).alias("index", "near"))
         .selectExpr("id", "index + 1 AS place", "near.neighbour", "near.distance")
     )

@@ -47,10 +47,14 @@ def running_max(value: Column | str) -> Running:
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows in ascending `order` within `keys`, sliced and ready for running aggregates."""
+    """Rows in ascending `order` within `keys`, sliced and ready for running aggregates.
+
+    `sliced` and `placed` hold the same rows, but Spark knows of `placed` that each slice is in a
+    partition of its own, which windows need and totals do not.
+    """
 
     sliced: DataFrame
-    slices: int
+    placed: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
 
@@ -60,7 +64,9 @@ class OrderedRows:
         spread = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         # Range boundaries are sampled, so the slices are pinned before two branches read them.
         sliced = checkpoint(spread)
-        return cls(sliced, max(sliced.rdd.getNumPartitions(), 1), keys, order)
+        # Hashing would send several slices of a hot key to one task.
+        placed = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
+        return cls(sliced, placed, keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -77,10 +83,9 @@ class OrderedRows:
             columns[name] = measure.combine(F.col(f"_carried.{name}"), local)
         # Only one key can cross each boundary, so there are fewer carried rows than slices.
         carried = F.broadcast(self._carried(measures))
-        # Hashing would send several slices of a hot key to one task, so each keeps its own.
-        placed = self.sliced.repartitionById(self.slices, _SLICE)
-        joined = placed.join(carried, [*self.keys, _SLICE], "left")
-        return replace(self, sliced=joined.withColumns(columns).drop("_carried"))
+        joined = self.placed.join(carried, [*self.keys, _SLICE], "left")
+        extended = joined.withColumns(columns).drop("_carried")
+        return replace(self, sliced=extended, placed=extended)
 
     def _carried(self, measures: dict[str, Running]) -> DataFrame:
         """For each key that continues into a slice, its aggregates over the earlier slices."""

@@ -3,11 +3,14 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledger_risk.feeds.ledger import build_ledger
 from ledger_risk.feeds.records import kept_records
 from ledger_risk.feeds.responses import triage_responses
 from ledger_risk.ledger.events import clean_events
 from ledger_risk.ledger.prices import with_prices
+from ledger_risk.rules import DEFAULT_RULES, FeedRules
 from ledger_risk.scoring.features import wallet_features
 from ledger_risk.scoring.scale import Population
 from ledger_risk.sources.tables import read_table
@@ -26,9 +29,14 @@ def load_priced_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_prices(load_events(spark, data_dir), read_table(spark, data_dir, "price_quotes"))
 
 
-def load_population(spark: SparkSession, data_dir: str) -> Population:
-    """All wallets of the ledger, scored against each other."""
-    return Population.of(wallet_features(load_events(spark, data_dir)))
+def load_population(
+    spark: SparkSession, data_dir: str, ingested_before: datetime | None = None
+) -> Population:
+    """All wallets of the ledger, now or as it stood at some time, scored against each other."""
+    events = load_events(spark, data_dir)
+    if ingested_before:
+        events = events.where(F.col("ingested_at") < ingested_before)
+    return Population.of(wallet_features(events))
 
 
 def load_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +47,11 @@ def load_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_kept_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed records that pass screening."""
     return kept_records(load_responses(spark, data_dir))
+
+
+def load_feed_ledger(
+    spark: SparkSession, data_dir: str, rules: FeedRules = DEFAULT_RULES
+) -> DataFrame:
+    """The ledger records that the feeds of the listed wallets amount to."""
+    wallet_list = read_table(spark, data_dir, "wallet_list")
+    return build_ledger(load_kept_records(spark, data_dir), wallet_list, rules)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledger_risk.ledger.debt import open_debts
 from ledger_risk.ledger.prices import latest_prices
 from ledger_risk.plans.inputs import DEFAULT_CUTOFF, load_events, load_population
-from ledger_risk.scoring import backtest, explain, history, reports
+from ledger_risk.scoring import backtest, explain, history, reports, stability
 from ledger_risk.sources.tables import read_table
 
 
@@ -84,3 +84,26 @@ def score_separation(
 ) -> DataFrame:
     """How well the score and each feature single out the borrowers who are liquidated later."""
     return backtest.signal_separation(backtest.past_borrowers(load_events(spark, data_dir), cutoff))
+
+
+def scale_setters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wallet that sets each feature's maximum, and how far it flattens everyone else."""
+    return stability.scale_setters(load_population(spark, data_dir))
+
+
+def score_change_causes(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
+    """How much of each change of score since the cutoff is due to the wallet itself."""
+    earlier = load_population(spark, data_dir, ingested_before=cutoff)
+    return stability.score_change_causes(earlier, load_population(spark, data_dir))
+
+
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the distribution of scores shifts from each month to the next."""
+    return stability.score_drift(history.score_history(load_events(spark, data_dir)))
+
+
+def split_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses that get several scores because the ledger spells them in several cases."""
+    return stability.split_wallets(load_population(spark, data_dir).scored)

@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_risk.feeds.ledger import build_ledger
 from ledger_risk.ledger.events import clean_events
 from ledger_risk.plans.inputs import (
     DEFAULT_CUTOFF,
     load_events,
+    load_feed_ledger,
     load_kept_records,
     load_population,
     load_priced_events,
@@ -44,6 +44,12 @@ def credit_scores(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return scores
 
 
+def feed_wallet_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 13 behaviour features behind the feed score of every listed wallet."""
+    events = clean_events(load_feed_ledger(spark, data_dir))
+    return features.wallet_features(events).select("wallet", *FEATURES)
+
+
 def feeds_to_scores_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed scores that count repayments and liquidations, beside the default feed scores."""
     wallet_list = read_table(spark, data_dir, "wallet_list")
@@ -52,19 +58,16 @@ def feeds_to_scores_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listed_wallet_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger score and the feed score of every listed wallet."""
-    wallet_list = read_table(spark, data_dir, "wallet_list")
-    feed_ledger = build_ledger(load_kept_records(spark, data_dir), wallet_list)
     return feed_scores.listed_wallet_scores(
-        wallet_list,
+        read_table(spark, data_dir, "wallet_list"),
         load_population(spark, data_dir).scores,
-        feed_scores.score_feed_ledger(feed_ledger),
+        feed_scores.score_feed_ledger(load_feed_ledger(spark, data_dir)),
     )
 
 
 def cross_source_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One score per wallet from both its ledger history and its explorer feeds."""
-    wallet_list = read_table(spark, data_dir, "wallet_list")
-    feed_ledger = build_ledger(load_kept_records(spark, data_dir), wallet_list, CORRECTED_RULES)
+    feed_ledger = load_feed_ledger(spark, data_dir, CORRECTED_RULES)
     return feed_scores.cross_source_scores(load_events(spark, data_dir), clean_events(feed_ledger))
 
 
@@ -96,11 +99,10 @@ def frozen_scale_scores(
     cutoff: datetime = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Current scores on the saved scale of the rows ingested before the cutoff."""
-    events = load_events(spark, data_dir)
-    is_early = F.col("ingested_at") < cutoff
     path = f"{output_dir or scratch_folder(spark, 'scale')}/scale"
-    Population.of(features.wallet_features(events.where(is_early))).scale.save(spark, path)
-    current = features.wallet_features(events, counters={"early_rows": is_early})
+    load_population(spark, data_dir, ingested_before=cutoff).scale.save(spark, path)
+    early_rows = {"early_rows": F.col("ingested_at") < cutoff}
+    current = features.wallet_features(load_events(spark, data_dir), counters=early_rows)
     scored = Population(current, ScoreScale.load(spark, path)).scored
     return scored.selectExpr("wallet", "credit_score", "early_rows = 0 AS is_new")
 

@@ -1,6 +1,2 @@
-WITH population_events AS (
-    SELECT 1 AS population, user_wallet AS wallet, epoch_seconds AS seconds,
-           lower(action) AS action, amount
-    FROM {feeds_to_ledger}
-)
+WITH population_events AS {feed_events}
 SELECT wallet, credit_score FROM {population_scores}

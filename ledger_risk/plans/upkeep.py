@@ -11,8 +11,7 @@ from ledger_risk.jobs.export_merge import StoredLedger
 from ledger_risk.jobs.feature_store import FeatureStore
 from ledger_risk.jobs.feed_ingest import FeedIngest
 from ledger_risk.jobs.score_table import ScoreTable
-from ledger_risk.plans.inputs import DEFAULT_CUTOFF, load_events
-from ledger_risk.scoring.scale import score_events
+from ledger_risk.plans.inputs import DEFAULT_CUTOFF, load_population
 from ledger_risk.sources.scratch import scratch_folder
 from ledger_risk.sources.tables import read_table
 
@@ -22,14 +21,15 @@ DELIVERY_BREAKS = (datetime(2024, 7, 1, tzinfo=UTC), DEFAULT_CUTOFF)
 def feed_ingest_resume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Each wallet's part of a feed ledger whose ingest is stopped in batch two and resumed."""
+    """Each wallet's part of a feed ledger whose ingest is stopped, resumed and run once more."""
     folder = output_dir or scratch_folder(spark, "ingest")
     wallet_list = read_table(spark, data_dir, "wallet_list")
     responses = read_table(spark, data_dir, "explorer_responses")
     FeedIngest(spark, folder).run(wallet_list, responses, batches, lambda batch: batch == 1)
-    resumed = FeedIngest(spark, folder)
-    resumed.run(wallet_list, responses, batches)
-    return resumed.coverage()
+    FeedIngest(spark, folder).run(wallet_list, responses, batches)
+    finished = FeedIngest(spark, folder)
+    finished.run(wallet_list, responses, batches)
+    return finished.coverage()
 
 
 def ledger_export_merge(
@@ -51,15 +51,20 @@ def feature_table_refresh(
     output_dir: str | None = None,
     breaks: Sequence[datetime] = DELIVERY_BREAKS,
 ) -> DataFrame:
-    """The stored feature table after the ledger has come in deliveries, divided at `breaks`."""
+    """The stored feature table after the ledger has come in deliveries, divided at `breaks`.
+
+    The store is opened afresh for each delivery, and the first one is offered a second time.
+    """
     folder = output_dir or scratch_folder(spark, "features")
     remaining = read_table(spark, data_dir, "ledger_events")
-    for number, moment in enumerate(breaks):
-        FeatureStore(spark, folder).apply(number, remaining.where(F.col("ingested_at") < moment))
+    deliveries = []
+    for moment in breaks:
+        deliveries.append(remaining.where(F.col("ingested_at") < moment))
         remaining = remaining.where(F.col("ingested_at") >= moment)
-    store = FeatureStore(spark, folder)
-    store.apply(len(breaks), remaining)
-    return store.read()
+    deliveries.append(remaining)
+    for number in [*range(len(deliveries)), 0]:
+        FeatureStore(spark, folder).apply(number, deliveries[number])
+    return FeatureStore(spark, folder).read()
 
 
 def score_table_upsert(
@@ -68,9 +73,10 @@ def score_table_upsert(
     output_dir: str | None = None,
     cutoff: datetime = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """The score table after a run on the rows ingested before the cutoff and a run on all."""
+    """The score table after a run at the cutoff, a run on all rows, and a retry of the latter."""
     table = ScoreTable(spark, output_dir or scratch_folder(spark, "scores"))
-    events = load_events(spark, data_dir)
-    table.publish(1, score_events(events.where(F.col("ingested_at") < cutoff)))
-    table.publish(2, score_events(events))
+    table.publish(1, load_population(spark, data_dir, ingested_before=cutoff).scores)
+    rescored = load_population(spark, data_dir).scores
+    table.publish(2, rescored)
+    table.publish(2, rescored)
     return table.scores.read()

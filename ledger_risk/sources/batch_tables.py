@@ -7,14 +7,14 @@ has one writer at a time. Superseded batches stay in place, since readers may st
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledger_risk.operators.latest import latest_per_key
 from ledger_risk.sources.filesystem import create_marker, list_names, set_aside
 
 BATCH = "batch"
+COMPACT_AFTER = 16
 
 _ADDS = "adds"
 _REPLACES = "replaces"
@@ -94,7 +94,7 @@ class MergeTable(BatchTable):
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
-        compact_after: int = 16,
+        compact_after: int = COMPACT_AFTER,
     ):
         super().__init__(spark, path, schema)
         self._merge = merge
@@ -126,6 +126,24 @@ class MergeTable(BatchTable):
         return self._merge(versions).select(*self.columns)
 
 
-def last_write_wins(*keys: str) -> Callable[[DataFrame], DataFrame]:
-    """The usual merge rule: each key keeps its row from the newest batch."""
-    return lambda versions: latest_per_key(versions, keys, [BATCH])
+def last_write_wins(
+    *keys: str, order: Sequence[str] = (BATCH,), **totals: Callable[[str], Column]
+) -> Callable[[DataFrame], DataFrame]:
+    """The usual merge rule: each key keeps its last version in `order`, nulls first.
+
+    `totals` name columns that are aggregated over all versions instead. A batch must hold each key
+    once, so a key has few versions and a plain window will do. Unlike an aggregate over whole rows,
+    that lets readers skip columns.
+    """
+
+    def merge(versions: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+        whole_key = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        merged = {
+            name: total(name).over(whole_key).cast(versions.schema[name].dataType)
+            for name, total in totals.items()
+        }
+        ranked = versions.withColumns({**merged, "_age": F.row_number().over(newest_first)})
+        return ranked.where("_age = 1").drop("_age")
+
+    return merge

@@ -29,9 +29,13 @@ def read_wallet_list(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, "wallet_id string")
 
 
-def write_scores(scores: DataFrame, path: str) -> None:
-    """Publish `wallet,credit_score`. Taken in name order, the part files are sorted by wallet."""
-    write_csv(scores.select("wallet", "credit_score").orderBy("wallet"), path)
+def write_scores(scores: DataFrame, path: str, one_file: bool = False) -> None:
+    """Publish `wallet,credit_score`. Taken in name order, the part files are sorted by wallet.
+
+    `one_file` leaves all the writing to one task, so it suits small populations only.
+    """
+    in_order = scores.select("wallet", "credit_score").orderBy("wallet")
+    write_csv(in_order.coalesce(1) if one_file else in_order, path)
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:

@@ -46,7 +46,8 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def _move(spark: SparkSession, source: str, target: str) -> None:
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not in use."""
     file_system, destination = _resolve(spark, target)
     file_system.mkdirs(destination.getParent())
     if not file_system.rename(_resolve(spark, source)[1], destination):
@@ -62,7 +63,7 @@ def _unused_path_beside(spark: SparkSession, path: str, folder: str) -> str:
 def set_aside(spark: SparkSession, path: str) -> None:
     """Free `path` for new output by moving what is there, if anything, to `_replaced`."""
     if exists(spark, path):
-        _move(spark, path, _unused_path_beside(spark, path, REPLACED))
+        move(spark, path, _unused_path_beside(spark, path, REPLACED))
 
 
 @contextmanager
@@ -75,6 +76,6 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
         draft = _unused_path_beside(spark, path, _DRAFTS)
         yield draft
         set_aside(spark, path)
-        _move(spark, draft, path)
+        move(spark, draft, path)
     else:
         yield path

@@ -1,6 +1,6 @@
 """The ledger's JSON form: delivered files that hold one array each, and JSON Lines."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_risk.functions.text import is_array_of_objects, parse_whole_json
@@ -25,28 +25,38 @@ _ACTION_DATA_KEYS = {
     "user_id": "userId",
 }
 
+
+def _json_record(integer: str, action_data: str) -> str:
+    return f"""
+        _id struct<`$oid`: string>, {" string, ".join(_TEXT_KEYS.values())} string,
+        timestamp {integer}, blockNumber {integer}, action string, actionData {action_data}
+    """
+
+
+_ACTION_DATA = f"struct<{' string, '.join(_ACTION_DATA_KEYS.values())} string>"
+_WRITTEN_RECORD = _json_record("bigint", _ACTION_DATA)
+
 # Keys whose JSON type varies are variants, so one odd value never costs a record its other keys.
-_JSON_RECORD = """
-    _id struct<`$oid`: string>, userWallet string, network string, protocol string, txHash string,
-    logId string, timestamp variant, blockNumber variant, action string, actionData variant
-"""
+_DELIVERED_RECORD = _json_record("variant", "variant")
 
 
-def _json_integer(key: str) -> Column:
-    return F.when(F.schema_of_variant(key) == "BIGINT", F.try_variant_get(key, "$", "bigint"))
+def _settle_types(delivered: DataFrame) -> DataFrame:
+    """Give the variants their proper types; a value of another JSON type becomes null."""
+    integers = {
+        key: F.when(F.schema_of_variant(key) == "BIGINT", F.try_variant_get(key, "$", "bigint"))
+        for key in _INTEGER_KEYS.values()
+    }
+    action_data = F.try_variant_get("actionData", "$", _ACTION_DATA)
+    return delivered.withColumns({**integers, "actionData": action_data})
 
 
-def _ledger_columns() -> list[Column]:
-    action_data = [
-        F.try_variant_get("actionData", f"$.{key}", "string").alias(name)
-        for name, key in _ACTION_DATA_KEYS.items()
-    ]
+def _ledger_columns() -> list[str]:
+    action_data = ", ".join(f"actionData.{key} AS {name}" for name, key in _ACTION_DATA_KEYS.items())
     return [
-        F.col("_id.`$oid`").alias("record_id"),
-        *(F.col(key).alias(name) for name, key in _TEXT_KEYS.items()),
-        *(_json_integer(key).alias(name) for name, key in _INTEGER_KEYS.items()),
-        F.col("action"),
-        F.struct(*action_data).alias("action_data"),
+        "_id.`$oid` AS record_id",
+        *(f"{key} AS {name}" for name, key in (_TEXT_KEYS | _INTEGER_KEYS).items()),
+        "action",
+        f"struct({action_data}) AS action_data",
     ]
 
 
@@ -58,7 +68,7 @@ def unnest_ledger_files(files: DataFrame) -> DataFrame:
     """
     text, is_sound = F.col("file_text"), F.col("is_sound")
     judged = (
-        files.withColumn("records", parse_whole_json(text, f"array<struct<{_JSON_RECORD}>>"))
+        files.withColumn("records", parse_whole_json(text, f"array<struct<{_DELIVERED_RECORD}>>"))
         .withColumn("is_sound", is_array_of_objects(F.col("records")))
         .withColumn("file_text", F.when(~is_sound, text))
     )
@@ -66,7 +76,8 @@ def unnest_ledger_files(files: DataFrame) -> DataFrame:
     return (
         judged.select(*files.columns, is_sound, records)
         .select("*", "record.*")
-        .select(*files.columns, is_sound, "pos", *_ledger_columns())
+        .transform(_settle_types)
+        .selectExpr(*files.columns, "is_sound", "pos", *_ledger_columns())
     )
 
 
@@ -79,8 +90,8 @@ def split_ledger_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def read_ledger_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a ledger in JSON Lines, which unlike one big array is split among tasks."""
-    lines = spark.read.schema(_JSON_RECORD).json(path, mode="FAILFAST")
-    return lines.select(*_ledger_columns())
+    lines = spark.read.schema(_DELIVERED_RECORD).json(path, mode="FAILFAST")
+    return _settle_types(lines).selectExpr(*_ledger_columns())
 
 
 def write_ledger_lines(ledger: DataFrame, path: str) -> DataFrame:
@@ -102,4 +113,5 @@ def write_ledger_lines(ledger: DataFrame, path: str) -> DataFrame:
     )
     with replacing(spark, path) as target:
         records.write.json(target, ignoreNullFields=False)
-    return read_ledger_lines(spark, path)
+    written = spark.read.schema(_WRITTEN_RECORD).json(path, mode="FAILFAST")
+    return written.selectExpr(*_ledger_columns())

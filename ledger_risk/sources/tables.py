@@ -1,6 +1,7 @@
 """The input tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LEDGER_RECORD = """
     record_id string, user_wallet string, network string, protocol string, tx_hash string,
@@ -30,17 +31,30 @@ SCHEMAS = {
 # The tables that hold JSON texts, and their unique ids.
 _JSON_TABLE_IDS = {"ledger_exports": "export_id", "explorer_responses": "response_id"}
 
+# Moving JSON texts before parsing them pays off if this many times more tasks then take part.
+_SPREAD_GAIN = 4
 
-def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a Parquet file or folder that has the schema of the named input table.
 
-    Parsing JSON costs several times as much as moving it. A table of JSON texts that has fewer
-    files than there are cores is therefore spread out, since a file may be one indivisible block.
-    """
+def _spread_if_indivisible(rows: DataFrame, unique_id: str) -> DataFrame:
+    """Share out the rows of a few files whose row groups are too large to keep the cores busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files = len(rows.inputFiles())
+    if files * _SPREAD_GAIN > cores:
+        return rows
+    splits = rows.rdd.getNumPartitions()
+    if files * _SPREAD_GAIN > splits:
+        return rows
+    filled_splits = rows.select(F.spark_partition_id()).distinct().count()
+    if filled_splits * _SPREAD_GAIN > splits:
+        return rows
+    return rows.repartition(max(splits, cores), unique_id)
+
+
+def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a Parquet file or folder that has the schema of the named input table."""
     rows = spark.read.schema(SCHEMAS[table]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if table in _JSON_TABLE_IDS and len(rows.inputFiles()) < cores:
-        return rows.repartition(max(cores, rows.rdd.getNumPartitions()), _JSON_TABLE_IDS[table])
+    if table in _JSON_TABLE_IDS:
+        return _spread_if_indivisible(rows, _JSON_TABLE_IDS[table])
     return rows
 
 

@@ -7,8 +7,10 @@ from ledger_risk.functions.times import DAY, period_number
 from ledger_risk.ledger.events import action_is, clean_events
 from ledger_risk.rules import BORROW, LIQUIDATION
 from ledger_risk.sources.batch_tables import BatchTable
-from ledger_risk.streaming.job import LARGE_STATE, StreamingJob, catch_up, first_arrivals
+from ledger_risk.streaming.job import StreamingJob
+from ledger_risk.streaming.state import near_in_time
 
+_WATCHED_SCHEMA = "record_id string, wallet string, asset string, action string, seconds bigint"
 _ALERT_SCHEMA = """
     liquidation_id string, borrow_id string, wallet string, asset string,
     seconds_after_borrow bigint
@@ -16,47 +18,52 @@ _ALERT_SCHEMA = """
 _BUCKETS_PER_SPAN = 6
 
 
-def _records_of(action: str, events: DataFrame) -> DataFrame:
-    records = events.where(action_is(action)).select("record_id", "wallet", "asset", "seconds")
-    return first_arrivals(records.dropna(), ["record_id"])
+def _quick_liquidations(borrows: DataFrame, liquidations: DataFrame, within: int) -> DataFrame:
+    """Match records through time buckets, so a busy wallet meets only its nearby borrows."""
+    width = max(within // _BUCKETS_PER_SPAN, 1)
+    seconds = F.col("seconds")
+    reach = F.sequence(period_number(seconds - within, width), period_number(seconds, width))
+    loans = borrows.where(action_is(BORROW)).withColumn("bucket", period_number(seconds, width))
+    calls = liquidations.where(action_is(LIQUIDATION)).withColumn("bucket", F.explode(reach))
+    pairs = loans.alias("loan").join(calls.alias("call"), ["wallet", "asset", "bucket"])
+    return pairs.selectExpr(
+        "call.record_id AS liquidation_id",
+        "loan.record_id AS borrow_id",
+        "wallet",
+        "asset",
+        "call.seconds - loan.seconds AS seconds_after_borrow",
+    ).where(F.col("seconds_after_borrow").between(0, within))
 
 
 class LiquidationAlerts(StreamingJob):
     """Raise an alert for each liquidation `within` seconds after a borrow of the same asset.
 
-    Either record may arrive first and at any time, so the join remembers all of both kinds.
+    Either record may arrive first and at any time, so both kinds are remembered. They are kept in
+    a table, of which a batch reads only the weeks that it touches. A stream-stream join would hold
+    them all in its state, and look up each pair of a busy wallet on its own.
     """
 
-    settings = LARGE_STATE
-
     def __init__(self, spark: SparkSession, folder: str, within: int = DAY):
         super().__init__(folder)
         self._within = within
+        self._watched = BatchTable(spark, f"{folder}/watched", _WATCHED_SCHEMA)
         self._alerts = BatchTable(spark, f"{folder}/alerts", _ALERT_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """Match `ledger_events` through time buckets, so a busy wallet meets only nearby loans."""
-        events, seconds = clean_events(stream), F.col("seconds")
-        width = max(self._within // _BUCKETS_PER_SPAN, 1)
-        bucket = period_number(seconds, width)
-        reach = F.sequence(period_number(seconds - self._within, width), bucket)
-        loans = _records_of(BORROW, events).withColumn("bucket", bucket)
-        calls = _records_of(LIQUIDATION, events).withColumn("bucket", F.explode(reach))
-        pairs = loans.alias("loan").join(calls.alias("call"), ["wallet", "asset", "bucket"])
-        return pairs.selectExpr(
-            "call.record_id AS liquidation_id",
-            "loan.record_id AS borrow_id",
-            "wallet",
-            "asset",
-            "call.seconds - loan.seconds AS seconds_after_borrow",
-        ).where(F.col("seconds_after_borrow").between(0, self._within))
+        """Narrow a stream of `ledger_events` to the borrows and liquidations that can match."""
+        relevant = clean_events(stream).where(action_is(BORROW, LIQUIDATION))
+        return relevant.select(*self._watched.columns).dropna()
 
     def store(self, rows: DataFrame, batch: int) -> None:
         """Append the pairs whose later-arriving record is in this batch."""
-        if batch in self._alerts.batches():
-            catch_up(rows)
-        else:
-            self._alerts.write(batch, rows)
+        earlier = self._watched.read_batches([n for n in self._watched.batches() if n < batch])
+        known = earlier.where(near_in_time(rows.select("seconds"), self._within))
+        unseen = rows.distinct().join(known, self._watched.columns, "left_anti")
+        self._watched.write(batch, unseen.sortWithinPartitions("seconds"))
+        new = self._watched.read_batches([batch])
+        of_new_borrows = _quick_liquidations(new, known.unionByName(new), self._within)
+        of_known_borrows = _quick_liquidations(known, new, self._within)
+        self._alerts.write(batch, of_new_borrows.unionByName(of_known_borrows))
 
     def read(self) -> DataFrame:
         """All alerts so far."""

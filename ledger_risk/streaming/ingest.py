@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from ledger_risk.feeds.ledger import listed_transactions
 from ledger_risk.feeds.records import TRANSACTION_KEY, kept_records, malformed_records
 from ledger_risk.feeds.responses import RECORD_KEYS, failed_responses, triage_responses
-from ledger_risk.operators.latest import latest_per_key
 from ledger_risk.rules import DEFAULT_RULES, FeedRules
-from ledger_risk.sources.batch_tables import BatchTable, MergeTable
+from ledger_risk.sources.batch_tables import BatchTable, MergeTable, last_write_wins
 from ledger_risk.sources.ledger_json import unnest_ledger_files
 from ledger_risk.sources.scratch import checkpoint
 from ledger_risk.sources.tables import LEDGER_RECORD, SCHEMAS
-from ledger_risk.streaming.job import LARGE_STATE, StreamingJob, cached, first_arrivals
+from ledger_risk.streaming.job import StreamingJob, cached
+from ledger_risk.streaming.state import LARGE_STATE, first_arrivals
 
 _EVENT_KEY = ("user_wallet", "log_id")
 _HAS_NO_KEY = "user_wallet IS NULL OR log_id IS NULL"
@@ -59,10 +59,6 @@ class LedgerFileLoader(StreamingJob):
         return loaded.unionByName(rejected).join(counts, "file_path", "left").fillna(0)
 
 
-def _highest_precedence(versions: DataFrame) -> DataFrame:
-    return latest_per_key(versions, TRANSACTION_KEY, ["precedence"])
-
-
 class FeedLedgerStream(StreamingJob):
     """Keep one classified row per listed wallet and transaction as `explorer_responses` arrive.
 
@@ -79,9 +75,8 @@ class FeedLedgerStream(StreamingJob):
         super().__init__(folder)
         self._wallet_list = wallet_list
         self._rules = rules
-        self._ledger = MergeTable(
-            spark, f"{folder}/ledger", _TRANSACTION_SCHEMA, _highest_precedence
-        )
+        by_precedence = last_write_wins(*TRANSACTION_KEY, order=["precedence"])
+        self._ledger = MergeTable(spark, f"{folder}/ledger", _TRANSACTION_SCHEMA, by_precedence)
         self.failed = BatchTable(spark, f"{folder}/failed_responses", _FAILURE_SCHEMA)
         self.malformed = BatchTable(spark, f"{folder}/malformed_records", _RAW_RECORD_SCHEMA)
 

@@ -4,23 +4,19 @@ Spark's `session_window` can emit changes only behind a watermark, which would d
 each batch is merged with the stored sessions of its wallets in the weeks that it touches.
 """
 
-from itertools import groupby
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledger_risk.functions.times import WEEK, period_number
+from ledger_risk.functions.times import period_number
 from ledger_risk.ledger.events import action_is, clean_events, timed
 from ledger_risk.rules import BORROW
 from ledger_risk.sources.batch_tables import MergeTable, last_write_wins
 from ledger_risk.sources.scratch import checkpoint
 from ledger_risk.streaming.job import StreamingJob
+from ledger_risk.streaming.state import near_in_time
 
 _SESSION_SCHEMA = "wallet string, start bigint, end bigint, events bigint, borrows bigint"
 
-# A batch that is scattered over more periods than this reads the stored sessions of all times.
-_MOST_PERIODS = 32
-
 
 def _live_sessions(versions: DataFrame) -> DataFrame:
     """A session that was absorbed by another is overwritten with a row of no events."""
@@ -39,17 +35,6 @@ def _fragments(events: DataFrame, max_gap: int) -> DataFrame:
     ).drop("cell")
 
 
-def _within_reach(fragments: DataFrame, max_gap: int) -> str:
-    """A condition that all sessions near a fragment meet. Times span fewer than 17,000 weeks."""
-    touched = F.sequence(*(period_number(F.col(side), WEEK) for side in ("start", "end")))
-    weeks = sorted(week for (week,) in fragments.select(F.explode(touched)).distinct().collect())
-    periods = []
-    for _, run in groupby(enumerate(weeks), lambda place: place[1] - place[0]):
-        adjacent = [week * WEEK for _, week in run]
-        periods.append(f"end >= {adjacent[0] - max_gap} AND start < {adjacent[-1] + WEEK + max_gap}")
-    return " OR ".join(periods) if 0 < len(periods) <= _MOST_PERIODS else "true"
-
-
 def _changed_sessions(stored: DataFrame, fragments: DataFrame, max_gap: int) -> DataFrame:
     """The sessions that new fragments start, extend or fuse, and the stored ones they absorb."""
     pieces = stored.withColumn("is_new", F.lit(False)).unionByName(
@@ -84,10 +69,9 @@ class SessionStream(StreamingJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         """Upsert the sessions that the batch changes, and retire those it supersedes."""
         fragments = checkpoint(_fragments(clean_events(rows), self._max_gap))
-        nearby = _within_reach(fragments, self._max_gap)
+        nearby = near_in_time(fragments.select("start", "end"), self._max_gap, "start", "end")
         stored = self._sessions.read(fragments.select("wallet").distinct(), nearby)
         changes = _changed_sessions(stored, fragments, self._max_gap)
-        # In time order, later batches can skip the parts of a file that are out of their reach.
         self._sessions.upsert(batch, changes.sortWithinPartitions("start"))
 
     def read(self) -> DataFrame:

@@ -4,7 +4,6 @@ import math
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from ledger_risk.sources.tables import SCHEMAS
 
@@ -33,9 +32,9 @@ def _agree(found: object, expected: object) -> bool:
     return found == expected
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """Assert equal column names, types and rows, in any row order."""
-    found, expected = _without_zones(result.toArrow()), _without_zones(expected)
+    found, expected = _without_zones(found), _without_zones(expected)
     assert found.schema == expected.schema, f"{found.schema}\n!=\n{expected.schema}"
     assert found.num_rows == expected.num_rows, f"{found.num_rows} != {expected.num_rows} rows"
     for row, expected_row in zip(_sorted_rows(found), _sorted_rows(expected)):

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from ledger_risk.session import build_session
 from ledger_risk.sources.scratch import CHECKPOINT_SETTING
+from tests.builders import write_data_dir
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +41,18 @@ def large_data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def data_dirs(
+    spark: SparkSession, data_dir: str, tmp_path_factory: pytest.TempPathFactory
+) -> dict[str, str]:
+    """The folders that every query is checked on: 'sample', 'odd' and 'empty' tables."""
+    return {
+        "sample": data_dir,
+        "odd": write_odd_tables(tmp_path_factory.mktemp("odd")),
+        "empty": write_data_dir(tmp_path_factory.mktemp("empty")),
+    }
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for the length of one test."""

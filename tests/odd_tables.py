@@ -121,7 +121,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
     chance = random.Random(seed)
     events = [_event(chance, number) for number in range(900)]
     not_finite = [float("nan"), float("inf")]
-    entries = ['""', "a\\", "#", "\r\n", "a\r\nb", "a\rb", "\xa0", f"{ADDRESSES[3]} ", "0X" + "a" * 40]
+    entries = ['""', "a\\", "#", "\r\n", "a\r\nb", "a\rb", "\xa0", f"{MARKET} ", MARKET.upper()]
     return write_data_dir(
         folder,
         ledger_events=events + events[:40] + events[:1] * 30,

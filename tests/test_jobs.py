@@ -103,7 +103,8 @@ def test_exports_can_be_merged_in_any_order_and_again(spark, tmp_path):
     def export(number, landed, *records):
         return number, "ledger.json", instant(landed), json.dumps(records)
 
-    newer = export(1, 20, json_record("both", "first"), json_record("both", None), json_record(None))
+    versions = json_record("both", "first"), json_record("both", None)
+    newer = export(1, 20, *versions, json_record(None))
     older = export(2, 10, json_record("both", "stale"), json_record("new", "b"))
     missing = (3, "ledger.json", instant(30), None)
     stored = StoredLedger(spark, str(tmp_path))
@@ -126,13 +127,15 @@ def test_exports_can_be_merged_in_any_order_and_again(spark, tmp_path):
     assert rows_of(stored.records_without_id.read(), "export_id", "pos") == [(1, 2)]
 
 
-def test_a_delivery_is_applied_once_even_after_a_stop(spark, tmp_path):
+@pytest.mark.parametrize("compact_after", [1, 16])
+def test_a_delivery_is_applied_once_even_after_a_stop(spark, tmp_path, compact_after):
     first = [event("a", NEW_YEAR + 100), event("idle", action="borrow")]
     later = instant(NEW_YEAR + 999)
     second = [event("a", at, "repay", ingested_at=later) for at in (0, NEW_YEAR, None)]
 
     def offer(number, rows):
-        FeatureStore(spark, str(tmp_path)).apply(number, frame(spark, rows, "ledger_events"))
+        store = FeatureStore(spark, str(tmp_path), compact_after)
+        store.apply(number, frame(spark, rows, "ledger_events"))
 
     offer(1, first)
     with stopped_before_commit("features"):

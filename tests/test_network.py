@@ -66,8 +66,9 @@ def test_clusters_are_the_connected_components(spark):
     assert rows_of(found) == [(wallet, min(to), len(to)) for wallet, to in reachable.items()]
 
 
-def test_distance_to_the_nearest_liquidation(spark):
-    edges = tangled_edges(15)
+@pytest.mark.parametrize("chain_length", [15, 600])
+def test_distance_to_the_nearest_liquidation(spark, chain_length):
+    edges = tangled_edges(chain_length)
     partners = partners_in(edges)
     liquidated = [edges[0][0], edges[4][0], edges[-1][0], edges[-2][0], "not in the graph"]
     events = events_of(spark, [event(w.upper(), action="LiquidationCall") for w in liquidated])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledger_risk.operators.asof import asof_join
 from ledger_risk.operators.latest import latest_per_key
+from ledger_risk.operators.lookup import lookup_join
 from ledger_risk.operators.neighbours import nearest_neighbours
 from ledger_risk.operators.ordered import OrderedRows, running_max, running_min, running_sum
 from ledger_risk.operators.overlap import overlapping_pairs
@@ -20,6 +21,11 @@ from tests.builders import frame, rows_of
 pytestmark = pytest.mark.usefixtures("many_slices")
 
 
+def largest_partition_share(rows):
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def test_running_aggregates_equal_plain_windows(spark):
     chance = random.Random(1)
     values = [None, *range(-9, 10)]
@@ -58,6 +64,40 @@ def test_asof_join_finds_the_last_entry(spark):
     assert rows_of(joined) == [(None, 50, None), ("a", None, None), *expected]
 
 
+def test_asof_join_can_look_ahead(spark):
+    history = [("a", 5, 2), ("a", 5, 1), ("a", 7, None), ("a", 9, 0), ("b", 6, 7), (None, 9, 9)]
+    rows = [(None, 1), ("a", None), ("a", 0), ("a", 5), ("a", 6), ("a", 10)]
+    joined = asof_join(
+        frame(spark, rows, "key string, time int"),
+        frame(spark, history, "key string, time int, value int"),
+        ["key"],
+        "time",
+        "value",
+        ahead=True,
+    )
+    assert [value for *_, value in rows_of(joined)] == [None, None, 1, 1, 0, None]
+
+
+def test_asof_join_shares_out_copies_of_one_moment(spark):
+    copies = spark.range(8_000, numPartitions=8).selectExpr("'a' AS key", "5 AS time")
+    history = frame(spark, [("a", 1, 42)], "key string, time int, value int")
+    joined = asof_join(copies, history, ["key"], "time", "value").where("value = 42")
+    assert joined.count() == 8_000
+    assert largest_partition_share(joined) <= 0.25
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "1k", "-1"])
+def test_lookup_join_is_a_plain_join_without_a_hot_task(spark, configure, how, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    keys = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS key"
+    rows = spark.range(6_000, numPartitions=16).selectExpr(keys)
+    table = spark.range(0, 3_000, 2).selectExpr("id AS key", "-id AS value")
+    joined = lookup_join(rows, table, ["key"], how)
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+    assert largest_partition_share(joined) < 0.3
+
+
 def test_latest_row_is_kept_whole_and_twice_is_once(spark):
     rows = [("a", 1, "old"), ("a", 2, None), ("a", None, "oldest"), (None, 1, "x")]
     once = latest_per_key(frame(spark, rows, "key string, at int, text string"), ["key"], ["at"])
@@ -77,6 +117,7 @@ def test_overlapping_pairs_are_complete_with_crowded_items(spark, min_shared):
     chance = random.Random(min_shared)
     popularity = dict(enumerate([1.0, 0.8, 0.6, 0.5, *[0.08] * 30]))
     sets = {n: {i for i, p in popularity.items() if chance.random() < p} for n in range(60)}
+    sets |= {n: {*range(n - 60, 75), 0} for n in range(60, 63)}
     rows = [(owner, item) for owner, items in sets.items() for item in items]
     found = overlapping_pairs(frame(spark, rows, "owner int, item int"), min_shared, tile_size=7)
     overlaps = [(a, b, len(sets[a] & sets[b])) for a, b in itertools.combinations(sets, 2)]
@@ -89,6 +130,14 @@ def test_two_items_that_everyone_holds_propose_no_pairs(spark):
     assert rows_of(overlapping_pairs(memberships, 3)) == [(0, 1, 3)]
 
 
+def test_small_sets_of_crowded_items_are_not_paired_off(spark):
+    # Each item has 1,600 owners, but no two of the 64,000 have the same three.
+    owners = spark.range(64_001).withColumnRenamed("id", "owner")
+    items = "array(owner % 40, 40 + owner div 40 % 40, 80 + owner div 1600 % 40)"
+    memberships = owners.selectExpr("owner", f"explode({items}) AS item")
+    assert rows_of(overlapping_pairs(memberships, 3)) == [(0, 64_000, 3)]
+
+
 @pytest.mark.parametrize(("size", "slack"), [(1, 0), (4, 0), (900, 0), (900, 0.2)])
 def test_nearest_neighbours_keep_their_guarantee(spark, size, slack):
     vectors = np.random.default_rng(size).standard_t(3, size=(size, 4))
@@ -96,7 +145,7 @@ def test_nearest_neighbours_keep_their_guarantee(spark, size, slack):
     vectors[:, 3] = vectors[:, 3] > 1
     rows = [(str(number), vector) for number, vector in enumerate(vectors.tolist())]
     points = frame(spark, rows, "id string, vector array<double>")
-    found = rows_of(nearest_neighbours(points, 4, count=5, slack=slack, box_size=16))
+    found = rows_of(nearest_neighbours(points, count=5, slack=slack, box_size=16))
     distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
     best = np.sort(distances, axis=1)
     assert len(found) == len({(point, other) for point, _, other, _ in found})

@@ -1,25 +1,28 @@
-"""Every named query against its SQL, on the sample tables and on empty ones."""
+"""Every named query against its SQL, on sample tables, on odd ones and on empty ones."""
 
 import pytest
 
-from ledger_risk.cli import QUERIES
+from ledger_risk.plans.catalog import QUERIES
 from ledger_risk.plans.sql import SqlCatalog
-from tests.builders import write_data_dir
 from tests.compare import assert_same_table, run_sql
+from tests.sweep import TABLES, run_selected_queries
 
 CATALOG = SqlCatalog()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    yield from run_selected_queries(request, spark, QUERIES, data_dirs)
+
+
+@pytest.mark.parametrize("tables", TABLES)
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in CATALOG])
-def test_query_equals_its_sql(spark, data_dir, name):
-    assert_same_table(QUERIES[name](spark, data_dir), run_sql(CATALOG.statement(name), data_dir))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, tmp_path, name):
-    folder = write_data_dir(tmp_path)
-    result = QUERIES[name](spark, folder)
-    if name in CATALOG:
-        assert_same_table(result, run_sql(CATALOG.statement(name), folder))
-    else:
-        assert result.isEmpty()
+def test_query_equals_its_sql(results, data_dirs, name, tables):
+    expected = run_sql(CATALOG.statement(name), data_dirs[tables])
+    assert_same_table(results[name, tables].result(), expected)
+
+
+@pytest.mark.parametrize("tables", ["odd", "empty"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in CATALOG])
+def test_query_without_sql_has_rows_unless_its_tables_are_empty(results, name, tables):
+    assert (results[name, tables].result().num_rows == 0) == (tables == "empty")

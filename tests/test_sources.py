@@ -5,13 +5,16 @@ from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledger_risk.functions.numbers import ledger_amount
 from ledger_risk.sources import csv_files, ledger_json, scratch
 from ledger_risk.sources.batch_tables import BatchTable, MergeTable, last_write_wins
+from ledger_risk.sources.filesystem import REPLACED
+from ledger_risk.sources.ledger_folder import read_ledger_folder
 from ledger_risk.sources.tables import SCHEMAS, read_table
-from tests.builders import csv_lines, event, frame, json_record, rows_of
+from tests.builders import NEW_YEAR, csv_lines, event, frame, json_record, rows_of
 
 PAIR = "key string, value int"
 
@@ -22,6 +25,13 @@ def test_declared_schemas_match_the_sample_tables(spark, data_dir, table):
     assert read_table(spark, data_dir, table).dtypes == stored.dtypes
 
 
+def test_responses_in_a_single_row_group_are_parsed_by_many_tasks(spark, configure, data_dir):
+    configure("spark.sql.files.maxPartitionBytes", "16k")
+    responses = read_table(spark, data_dir, "explorer_responses")
+    busy_tasks = responses.select(F.spark_partition_id()).distinct().count()
+    assert busy_tasks > 1 or spark.sparkContext.defaultParallelism < 4
+
+
 def test_wallet_csv_is_read_by_position(spark, tmp_path):
     path = tmp_path / "wallets.csv"
     path.write_bytes('Konto,note\r\n0xAb,x\r\n\r\n" 0x1, ""ü"" ",y\r\n#2\r\n"a\nb",z\r\n'.encode())
@@ -41,6 +51,17 @@ def test_scores_are_written_in_wallet_order_and_replace_earlier_ones(spark, tmp_
     assert csv_lines(path) == ["wallet,credit_score", *(f"{w},{score}" for w, score in plain)]
 
 
+def test_replaced_output_is_kept_and_a_failed_run_replaces_nothing(spark, tmp_path):
+    path = str(tmp_path / "table")
+    scratch.write_table(spark.range(1), path)
+    with pytest.raises(PySparkException, match="halfway"):
+        scratch.write_table(spark.range(9).where("assert_true(id < 5, 'halfway') IS NULL"), path)
+    rewritten = scratch.write_table(spark.read.parquet(path).selectExpr("id + 7 AS id"), path)
+    assert rows_of(rewritten) == [(7,)]
+    (earlier,) = (tmp_path / REPLACED).iterdir()
+    assert rows_of(spark.read.parquet(str(earlier))) == [(0,)]
+
+
 def test_odd_json_values_cost_a_record_nothing_else(spark):
     cases = [
         ({"actionData": None, "timestamp": "5"}, (None, 0)),
@@ -70,6 +91,49 @@ def test_unsound_files_give_no_records(spark):
     assert Counter(text for (text,) in rows_of(unsound)) == Counter(damaged)
 
 
+def test_cutting_large_files_changes_no_result(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "1500")
+    plain = [json_record(str(n), note='}, {"_id": ]') for n in range(20)]
+    whole = json.dumps(plain)
+    sound = {
+        "indented": json.dumps(plain, indent=2),
+        "compact": json.dumps(plain, separators=(",", ":")),
+        "ids missing": json.dumps([{}, *plain, {"action": "last"}]),
+        "id not first": json.dumps([{"action": "first", **record} for record in plain]),
+        "nested ids": json.dumps([*plain, json_record("outer", parts=plain[:3]), *plain]),
+        "no records": " [ ] ",
+    }
+    # The damaged files are made up for this test.
+    unsound = {
+        "cut off": whole[:-30],
+        "cut at a record": whole[:-1] + ", {",
+        "two arrays": whole + whole,
+        "comma missing": whole.replace(']"}, {', ']"} {', 1),
+        "number among records": json.dumps([*plain, 1, *plain]),
+        "no array": whole[1:-1],
+        "text after": whole + " x",
+    }
+    for name, text in (sound | unsound).items():
+        (tmp_path / name).write_text(text)
+
+    cut, uncut = (read_ledger_folder(spark, str(tmp_path), limit) for limit in (0, 10**6))
+    assert [rows_of(part.drop("action_data")) for part in cut] == [
+        rows_of(part.drop("action_data")) for part in uncut
+    ]
+    assert cut[0].count() == sum(len(json.loads(text)) for text in sound.values())
+    assert cut[1].count() == len(unsound)
+    parts_of_one_file = cut[0].where("file_path LIKE '%indented'").select(F.spark_partition_id())
+    assert parts_of_one_file.distinct().count() > 1
+
+
+def test_delivered_json_lines_may_hold_odd_values(spark, tmp_path):
+    records = [json_record("1", amount=2.5), json_record("2", actionData=[1], timestamp="soon")]
+    (tmp_path / "ledger.jsonl").write_text("\n".join(map(json.dumps, records)))
+    ledger = ledger_json.read_ledger_lines(spark, str(tmp_path))
+    found = rows_of(ledger, "record_id", "epoch_seconds", "action_data.amount")
+    assert found == [("1", NEW_YEAR, "2.5"), ("2", None, None)]
+
+
 def test_ledger_lines_round_trip_with_nulls(spark, tmp_path):
     rows = [event('ü"\n', amount="1e-18"), event("", None, None, None, None)]
     ledger = frame(spark, rows, "ledger_events").drop("ingested_at").coalesce(1)

@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledger_risk.functions.times import WEEK
 from ledger_risk.rules import FEATURES
 from ledger_risk.scoring.features import wallet_features
 from ledger_risk.scoring.scale import score_events
@@ -17,6 +18,7 @@ from ledger_risk.streaming.ingest import FeedLedgerStream, LedgerDeduplicator, L
 from ledger_risk.streaming.monitors import FetchHealthMonitor, HourlyActivityMonitor
 from ledger_risk.streaming.scores import FeatureStream, ScoreStream
 from ledger_risk.streaming.sessions import SessionStream
+from ledger_risk.streaming.state import near_in_time
 from tests.builders import (
     ALICE,
     BOB,
@@ -24,6 +26,7 @@ from tests.builders import (
     call,
     event,
     events_of,
+    frame,
     instant,
     json_record,
     response,
@@ -126,7 +129,7 @@ def mixed_waves():
 def test_streamed_features_equal_batch_features(spark, run_in_waves):
     waves = mixed_waves()
     expected = wallet_features(events_of(spark, sum(waves, []))).select("wallet", *FEATURES)
-    assert_same_table(run_in_waves(FeatureStream, *waves).read(), expected.toArrow())
+    assert_same_table(run_in_waves(FeatureStream, *waves).read().toArrow(), expected.toArrow())
 
 
 def test_streamed_scores_equal_batch_scores(spark, run_in_waves):
@@ -178,6 +181,26 @@ def test_late_rows_extend_and_fuse_sessions(run_in_waves):
     ]
 
 
+def test_sessions_fuse_across_the_end_of_a_week(run_in_waves):
+    job = run_in_waves(
+        SessionStream,
+        [event("a", WEEK - 1800), event("b", 9 * WEEK + 1799), event("b", 9 * WEEK + 3599)],
+        [event("a", WEEK)],
+        [event("b", 9 * WEEK - 1)],
+        [event("a", WEEK + 1800), event("b", 9 * WEEK + 3600)],
+    )
+    assert rows_of(job.read(), "wallet", "events") == [("a", 3), ("b", 4)]
+
+
+@pytest.mark.parametrize("weeks", [[], [0, 2800, 2801], [n * n for n in range(40)]])
+def test_a_batch_reads_all_nearby_times_and_skips_distant_ones(spark, weeks):
+    batch = frame(spark, [(week * WEEK,) for week in weeks], "seconds bigint")
+    nearby = {week * WEEK + offset for week in weeks for offset in (-60, 0, 60)}
+    distant = {1500 * WEEK, 9000 * WEEK}
+    stored = frame(spark, [(seconds,) for seconds in nearby | distant], "seconds bigint")
+    assert {at for (at,) in rows_of(stored.where(near_in_time(batch, margin=60)))} == nearby
+
+
 def test_an_alert_is_raised_once_whichever_record_comes_first(run_in_waves):
     def record(record_id, seconds, asset="DAI"):
         action = "borrow" if record_id.startswith("loan") else "liquidationcall"

@@ -24,10 +24,10 @@ def transaction_facts(rules: FeedRules = DEFAULT_RULES) -> list[Column]:
 
 
 def listed_transactions(
-    kept: DataFrame, wallet_list: DataFrame, rules: FeedRules = DEFAULT_RULES, *extra: Column
+    kept: DataFrame, wallet_list: DataFrame, rules: FeedRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The facts and `extra` columns of each transaction of a listed wallet, with `times_listed`."""
-    transactions = dedupe_transactions(kept, *transaction_facts(rules), *extra)
+    """The `transaction_facts` of each transaction of a listed wallet, with `times_listed`."""
+    transactions = dedupe_transactions(kept, *transaction_facts(rules))
     return lookup_join(
         checkpoint(transactions.drop("copies")), listed_wallets(wallet_list), ["wallet"]
     )

@@ -27,7 +27,7 @@ _DIGITS = {
 def feed_records(triaged: DataFrame) -> DataFrame:
     """One row of unchanged text per record of either feed, with its origin and position."""
     kind = F.when(F.col("feed") == CALL_FEED, CALL).otherwise(TRANSFER).alias("kind")
-    fields = [F.col(f"record.`{key}`").alias(name) for name, key in RECORD_KEYS.items()]
+    fields = [F.expr(f"record.`{key}` AS {name}") for name, key in RECORD_KEYS.items()]
     return (
         triaged.where(F.col("feed").isin(*FEED_KINDS))
         .select("*", F.posexplode("result").alias("pos", "record"))
@@ -38,9 +38,11 @@ def feed_records(triaged: DataFrame) -> DataFrame:
 def screen_records(records: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
     """Add a `verdict`: the first reason for which a record drops out, or 'kept'."""
     is_listed_token = F.coalesce(F.col("token_symbol").isin(*rules.tokens), F.lit(False))
-    is_malformed = is_missing(F.col("tx_hash"))
-    for name, (fewest, most) in _DIGITS.items():
-        is_malformed |= ~F.col(name).rlike(rf"\A[0-9]{{{fewest},{most}}}\z")
+    bad_numbers = [
+        f"length({name}) NOT BETWEEN {fewest} AND {most} OR {name} RLIKE '[^0-9]'"
+        for name, (fewest, most) in _DIGITS.items()
+    ]
+    is_malformed = is_missing(F.col("tx_hash")) | F.expr(" OR ".join(bad_numbers))
     in_range = number_or_zero("block_text").between(rules.first_block, rules.last_block)
     verdict = (
         F.when(is_transfer() & ~is_listed_token, "foreign_token")

@@ -38,33 +38,30 @@ _HEADER = "status string, message string"
 _RESULT = "array<struct<{}>>".format(", ".join(f"`{key}`: string" for key in RECORD_KEYS.values()))
 
 
+def _parse_header(body: Column) -> Column:
+    """The body as (status, message), or null if it is not one complete JSON object."""
+    return parse_whole_json(body, f"struct<{_HEADER}>")
+
+
 def _parse_body(body: Column) -> Column:
-    """The body as (status, message, result), or null if it is not one complete JSON object."""
+    """Like `_parse_header`, with the records in `result`."""
     with_records = parse_whole_json(body, f"struct<{_HEADER}, result {_RESULT}>")
     # Error answers put text or other shapes into `result`. Only those are parsed a second time.
-    header = parse_whole_json(body, f"struct<{_HEADER}>")
+    header = _parse_header(body)
     without_records = F.transform(
         F.array(header), lambda parsed: parsed.withField("result", F.lit(None).cast(_RESULT))
     )
     return F.coalesce(with_records, without_records[0])
 
 
-def triage_responses(responses: DataFrame) -> DataFrame:
-    """Parse each response and name its `outcome`. `responses` may be a stream.
-
-    The outcome is `transport_error` if no complete answer came, `ok` on success, `empty` if the
-    wallet has no transactions, and `api_error` otherwise. `result` holds the records of an `ok`
-    response and is null for all others, so a cut-off body is never partly used.
-    """
-    answer = F.when(F.col("http_status") < 400, _parse_body(F.col("body")))
-    succeeded = F.col("answer.status") == _SUCCESS_STATUS
+def _triage(responses: DataFrame, parsed_body: Column) -> DataFrame:
     outcome = (
         F.when(F.col("answer").isNull(), TRANSPORT_ERROR)
-        .when(succeeded, OK)
+        .when(F.col("answer.status") == _SUCCESS_STATUS, OK)
         .when(F.col("answer.message") == _EMPTY_MESSAGE, EMPTY)
         .otherwise(API_ERROR)
     )
-    result = F.col("answer.result")
+    answer = F.when(F.col("http_status") < 400, parsed_body)
     # A generator keeps later filters from being rewritten into further parses of the body.
     return responses.withColumn("answer", F.explode(F.array(answer))).select(
         "response_id",
@@ -72,11 +69,30 @@ def triage_responses(responses: DataFrame) -> DataFrame:
         "feed",
         "fetched_at",
         outcome.alias("outcome"),
-        "answer.message",
-        F.when(succeeded & is_array_of_objects(result), result).alias("result"),
+        "answer.*",
     )
 
 
+def response_outcomes(responses: DataFrame) -> DataFrame:
+    """Name the `outcome` of each response, with its `message`. `responses` may be a stream.
+
+    The outcome is `transport_error` if no complete answer came, `ok` on success, `empty` if the
+    wallet has no transactions, and `api_error` otherwise.
+    """
+    return _triage(responses, _parse_header(F.col("body"))).drop("status")
+
+
+def triage_responses(responses: DataFrame) -> DataFrame:
+    """The `response_outcomes` with the records of each `ok` response, at about twice the cost.
+
+    `result` is null for all other responses, so a cut-off body is never partly used.
+    """
+    result = F.col("result")
+    usable = (F.col("outcome") == OK) & is_array_of_objects(result)
+    triaged = _triage(responses, _parse_body(F.col("body"))).drop("status")
+    return triaged.withColumn("result", F.when(usable, result))
+
+
 def has_failed() -> Column:
     """Whether a triaged response says nothing about the wallet's transactions."""
     return F.col("outcome").isin(API_ERROR, TRANSPORT_ERROR)
@@ -88,10 +104,10 @@ def failed_responses(triaged: DataFrame) -> DataFrame:
 
 
 def fetch_health(
-    triaged: DataFrame, period: str = "1 hour", every: str = "15 minutes"
+    outcomes: DataFrame, period: str = "1 hour", every: str = "15 minutes"
 ) -> DataFrame:
-    """The failure rate of each feed over sliding periods. `triaged` may be a stream."""
-    counts = triaged.groupBy(F.window("fetched_at", period, every), "feed").agg(
+    """The failure rate of each feed over sliding periods. `outcomes` may be a stream."""
+    counts = outcomes.groupBy(F.window("fetched_at", period, every), "feed").agg(
         F.count("*").alias("responses"),
         F.count_if(F.col("outcome") == API_ERROR).alias("api_errors"),
         F.count_if(F.col("outcome") == TRANSPORT_ERROR).alias("transport_errors"),
@@ -103,14 +119,14 @@ def fetch_health(
     )
 
 
-def refetch_worklist(triaged: DataFrame, wallet_list: DataFrame) -> DataFrame:
+def refetch_worklist(outcomes: DataFrame, wallet_list: DataFrame) -> DataFrame:
     """The feeds of listed wallets that were never fetched, or whose latest request failed.
 
     `failures` counts the requests since the last good one, which was made at `last_good_at`.
     """
     feed_key = ["wallet", "feed"]
     request = F.struct("fetched_at", "response_id").alias("request")
-    attempts = checkpoint(triaged.select(*feed_key, request, "outcome"))
+    attempts = checkpoint(outcomes.select(*feed_key, request, "outcome"))
     good = attempts.where(~has_failed()).groupBy(*feed_key).agg(F.max("request").alias("last_good"))
     status = (
         lookup_join(attempts, good, feed_key, "left")

@@ -1,5 +1,7 @@
 """Reading numbers from text, and arithmetic that stays defined on dirty data."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ _INFINITY = float("inf")
 _HEX_DIGITS_PER_WORD = 16
 
 
+def sql_double(value: float) -> str:
+    """SQL for exactly this double, even if it is not finite."""
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
+
+
 def is_finite(value: Column) -> Column:
     """False for NaN and both infinities."""
     return F.abs(value) < _INFINITY
@@ -47,11 +54,6 @@ def from_base_units(units: Column, decimals: Column) -> Column:
     return F.try_divide(units, F.pow(F.lit(10.0), decimals))
 
 
-def ratio_or_zero(numerator: Column, divisor: Column) -> Column:
-    """The quotient, or 0 if the divisor is not positive or the quotient is undefined."""
-    return F.when(divisor > 0, F.nanvl(numerator / divisor, F.lit(0.0))).otherwise(0.0)
-
-
 def sum_where(condition: Column, value: Column) -> Column:
     """Aggregate: the sum of `value` over matching rows, skipping nulls; 0 if there are none."""
     return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))

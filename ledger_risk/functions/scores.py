@@ -1,10 +1,16 @@
-"""The arithmetic of scores: scaling, weighting, bands and cohorts."""
+"""The arithmetic of scores: scaling, weighting, bands and cohorts.
+
+Formulas over all features are put together as SQL text. Building them operator by operator takes
+thousands of calls into the JVM, which is longer than scoring a small ledger.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledger_risk.functions.numbers import sql_double
+
 MAX_SCORE = 1000
 BAND_WIDTH = 100
 BAND_COUNT = MAX_SCORE // BAND_WIDTH
@@ -13,19 +19,20 @@ BAND_COUNT = MAX_SCORE // BAND_WIDTH
 CONSTANT_RANGE = 2.2e-15
 
 
-def min_max(value: Column, low: Column, high: Column) -> Column:
-    """Map `low`..`high` to 0..1, clipping values outside; 0 if the range is constant or null.
+def min_max(value: str, low: str, high: str) -> str:
+    """SQL that maps `low`..`high` to 0..1, clipping values outside; 0 for a constant range.
 
     Spark ML's `MinMaxScaler` is no substitute, as it maps a constant column to 0.5.
     """
-    span = high - low
-    above_low = (span >= CONSTANT_RANGE) & (value > low)
-    return F.when(above_low, F.least((value - low) / span, F.lit(1.0))).otherwise(0.0)
+    span = f"({high} - {low})"
+    above_low = f"{span} >= {CONSTANT_RANGE} AND {value} > {low}"
+    return f"if({above_low}, least(({value} - {low}) / {span}, 1), 0)"
 
 
-def weighted_sum(values: Mapping[str, Column], weights: Mapping[str, float | Column]) -> Column:
-    """The sum of each weight times the value of the same name, in the order of `weights`."""
-    return sum((values[name] * weight for name, weight in weights.items()), F.lit(0.0))
+def weighted_sum(values: Mapping[str, str], weights: Mapping[str, float]) -> str:
+    """SQL that adds up each weight times the value of the same name, in the order of `weights`."""
+    terms = [f"{values[name]} * {sql_double(weight)}" for name, weight in weights.items()]
+    return f"({' + '.join(terms)})"
 
 
 def to_points(fraction: Column) -> Column:

@@ -10,8 +10,10 @@ from ledger_risk.feeds.ledger import build_ledger
 from ledger_risk.feeds.records import kept_records, malformed_records
 from ledger_risk.feeds.responses import failed_responses, triage_responses
 from ledger_risk.feeds.wallets import check_entries
+from ledger_risk.ledger.events import clean_events
 from ledger_risk.rules import DEFAULT_RULES, FeedRules
-from ledger_risk.scoring.feed_scores import score_feed_ledger
+from ledger_risk.scoring.features import wallet_features
+from ledger_risk.scoring.scale import Population
 from ledger_risk.sources.csv_files import read_wallet_list, write_scores
 from ledger_risk.sources.ledger_json import write_ledger_lines
 from ledger_risk.sources.scratch import checkpoint, write_table
@@ -57,6 +59,8 @@ def score_feeds(
 ) -> DataFrame:
     """Run `write_feed_ledger` for a wallet CSV, score that ledger and write `scores` as CSV."""
     wallet_list = read_wallet_list(responses.sparkSession, wallet_csv)
-    scores = score_feed_ledger(write_feed_ledger(wallet_list, responses, output_dir, rules), rules)
+    events = clean_events(write_feed_ledger(wallet_list, responses, output_dir, rules))
+    features = wallet_features(events, liquidation_actions=rules.liquidation_actions)
+    scores = Population.of(features).scores
     write_scores(scores, f"{output_dir}/scores", one_file)
     return scores

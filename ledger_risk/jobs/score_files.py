@@ -4,7 +4,6 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledger_risk.functions.scores import band_label
 from ledger_risk.ledger.events import clean_events

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_risk.functions.numbers import sum_where
-from ledger_risk.ledger.events import action_is, each_record_once, timed
+from ledger_risk.ledger.events import action_is, timed
 from ledger_risk.rules import BORROW, DEPOSIT, LIQUIDATION, REPAY
 
 _VOLUMES = {"deposited": DEPOSIT, "borrowed": BORROW, "repaid": REPAY}
@@ -19,11 +19,10 @@ _QUANTILE_ACCURACY = 5_000
 _FREQUENT_ITEM_ERROR = 3.5
 
 
-def market_totals(priced_events: DataFrame) -> DataFrame:
+def market_totals(priced_records: DataFrame) -> DataFrame:
     """Dollar volumes, liquidations and exact wallet counts by asset and month, with subtotals."""
     month = F.trunc("event_date", "month").alias("month_start")
-    placed = timed(priced_events).where("asset IS NOT NULL")
-    records = each_record_once(placed, "wallet", "asset", month, "action", "amount_usd")
+    records = timed(priced_records).where("asset IS NOT NULL")
     measures = {
         "liquidations": F.count_if(action_is(LIQUIDATION)),
         **{
@@ -32,7 +31,7 @@ def market_totals(priced_events: DataFrame) -> DataFrame:
         },
     }
     # Reducing per wallet first keeps the cube from copying every event four times.
-    per_wallet = records.groupBy("asset", "month_start", "wallet").agg(
+    per_wallet = records.groupBy("asset", month, "wallet").agg(
         F.count("*").alias("events"), *(total.alias(name) for name, total in measures.items())
     )
     grains = F.lit(["asset_month", "asset", "month", "all"])

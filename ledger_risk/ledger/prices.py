@@ -8,6 +8,8 @@ from ledger_risk.functions.times import next_whole_second
 from ledger_risk.ledger.events import TYPED_COLUMNS
 from ledger_risk.operators.asof import asof_join
 
+_PRICING_INPUT = (*TYPED_COLUMNS, "action_data.asset_price_usd")
+
 
 def _usable_quotes(quotes: DataFrame) -> DataFrame:
     """Finite, positive quotes. The greatest `quote` is the latest, and on ties the highest."""
@@ -25,13 +27,8 @@ def latest_prices(quotes: DataFrame) -> DataFrame:
     return _usable_quotes(quotes).groupBy("asset").agg(latest)
 
 
-def with_prices(events: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The typed columns of events with their `price_usd`, `price_source` and `amount_usd`.
-
-    An event's own positive price is used if it has one ('event'), or else the last quote of its
-    asset at or before its time, however old ('quote'). Otherwise the price is null ('none').
-    """
-    stated = parse_number(F.col("action_data.asset_price_usd"))
+def _add_prices(events: DataFrame, quotes: DataFrame) -> DataFrame:
+    stated = parse_number(F.col("asset_price_usd"))
     has_price = (stated > 0).eqNullSafe(True)
     self_priced = events.where(has_price).select(
         *TYPED_COLUMNS, stated.alias("price_usd"), F.lit("event").alias("price_source")
@@ -41,3 +38,17 @@ def with_prices(events: DataFrame, quotes: DataFrame) -> DataFrame:
         *TYPED_COLUMNS, "quote.price_usd", "if(quote IS NULL, 'none', 'quote') AS price_source"
     )
     return self_priced.unionByName(quoted).withColumn("amount_usd", F.expr("amount * price_usd"))
+
+
+def with_prices(events: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The typed columns of events with their `price_usd`, `price_source` and `amount_usd`.
+
+    An event's own positive price is used if it has one ('event'), or else the last quote of its
+    asset at or before its time, however old ('quote'). Otherwise the price is null ('none').
+    """
+    return _add_prices(events.select(*_PRICING_INPUT), quotes)
+
+
+def priced_records(events: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Like `with_prices`, but each record once. Copies are dropped before any price is sought."""
+    return _add_prices(events.select(*_PRICING_INPUT).distinct(), quotes)

@@ -71,7 +71,7 @@ def learn_weights(borrowers: Population, penalty: float = 0.0005) -> DataFrame:
     terms = [*scale.weights, INTERCEPT]
     examples = checkpoint(
         borrowers.features.select(
-            *(value.alias(name) for name, value in scale.scaled_features.items()),
+            *scale.scaled_features,
             F.lit(1.0).alias(INTERCEPT),
             F.expr("double(NOT liquidated_later) AS target"),
         )

@@ -55,7 +55,9 @@ def funding_roots(edges: DataFrame) -> DataFrame:
     return funders.drop("funded_at").join(roots, "wallet")
 
 
-def propagate_scores(edges: DataFrame, scores: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+def propagate_scores(
+    edges: DataFrame, scores: DataFrame, tolerance: float = 1e-6, hub_piece: int = 1_000
+) -> DataFrame:
     """Blend each wallet's score, half and half, with the blended scores of its partners.
 
     A wallet without a score starts from the mean score, and so is rated by the company it keeps.
@@ -65,7 +67,7 @@ def propagate_scores(edges: DataFrame, scores: DataFrame, tolerance: float = 1e-
     own_scores = scores.selectExpr("wallet AS node", "credit_score")
     wallets = links.select("node").distinct().join(own_scores, "node", "left")
     bases = wallets.select("node", F.coalesce("credit_score", F.lit(mean_score)).alias("base"))
-    blended = graph.blend_with_neighbours(links, bases, tolerance)
+    blended = graph.blend_with_neighbours(links, bases, tolerance, hub_piece)
     return blended.join(own_scores, "node", "left").selectExpr(
         "node AS wallet", "credit_score", f"least(greatest(value, 0), {MAX_SCORE}) AS blended_score"
     )

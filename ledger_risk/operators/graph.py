@@ -1,8 +1,8 @@
 """Graph algorithms as loops of joins.
 
-Each pass writes a scratch table, so plans stay short and a lost executor costs at most one pass.
-Every join reads stored tables directly, which lets Spark broadcast a side that is really small and
-otherwise split the partition of a hub. All loops run until the answer is settled.
+Loops write scratch tables, so plans stay short and a lost executor costs little, and they run until
+the answer is settled. A join of two stored tables lets Spark broadcast a side that is really small
+and otherwise split the partition of a hub. Where joins are chained, hubs are salted instead.
 """
 
 import math
@@ -10,8 +10,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledger_risk.operators.lookup import lookup_join
 from ledger_risk.sources.scratch import scratch_table
 
+_BLEND_STATE = ("pieces", "base", "value")
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """The distinct links `node`, `neighbour` of the edges in the first two columns, both ways."""
@@ -125,7 +128,25 @@ def nearest_sources(links: DataFrame, sources: DataFrame, single_hops: int = 16)
     return best.drop("is_new")
 
 
-def blend_with_neighbours(links: DataFrame, bases: DataFrame, tolerance: float) -> DataFrame:
+def _blend_once(routes: DataFrame, state: DataFrame, step_size: float) -> DataFrame:
+    senders = state.withColumn("piece", F.explode(F.expr("sequence(0, pieces - 1)")))
+    inbox = routes.join(senders, ["node", "piece"]).groupBy("neighbour")
+    own = [f"max({name}) FILTER (WHERE node = neighbour) AS {name}" for name in _BLEND_STATE]
+    around = "avg(value) FILTER (WHERE node != neighbour) AS around"
+    gathered = inbox.agg(*map(F.expr, [*own, around]))
+    residual = F.expr("(base + around) / 2 - value")
+    return gathered.select(
+        F.col("neighbour").alias("node"),
+        "pieces",
+        "base",
+        (F.col("value") + residual * step_size).alias("value"),
+        residual.alias("residual"),
+    )
+
+
+def blend_with_neighbours(
+    links: DataFrame, bases: DataFrame, tolerance: float, hub_piece: int
+) -> DataFrame:
     """Solve `value = base / 2 + mean(value of the neighbours) / 2` for every node.
 
     Repeating the formula halves the error per pass. Step sizes taken from the roots of a Chebyshev
@@ -136,26 +157,22 @@ def blend_with_neighbours(links: DataFrame, bases: DataFrame, tolerance: float)
         links: Stored `both_directions` links.
         bases: The `base` of each `node` of the links.
         tolerance: The greatest absolute error allowed.
+        hub_piece: A hub's links are joined in pieces of about this many.
     """
     cycle = 6
     roots = [math.cos(math.pi * (index + 0.5) / cycle) / 2 for index in range(cycle)]
-    state = scratch_table(bases.selectExpr("node", "base", "base AS value"))
+    sizes = links.groupBy("node").agg(F.ceil(F.count("*") / hub_piece).alias("pieces"))
+    state = scratch_table(bases.join(sizes, "node").withColumn("value", F.col("base")))
     # A link from each node to itself carries its own row, so a pass reads the state only once.
-    routes = scratch_table(links.unionByName(state.selectExpr("node", "node AS neighbour")))
+    with_loops = links.unionByName(state.selectExpr("node", "node AS neighbour"))
+    hubs = state.where("pieces > 1").select("node", "pieces")
+    piece = F.expr("pmod(xxhash64(neighbour), coalesce(pieces, 1)) AS piece")
+    routes = scratch_table(
+        lookup_join(with_loops, hubs, ["node"], "left").select("node", "neighbour", piece)
+    )
     while True:
         for root in roots:
-            inbox = routes.join(state, "node").groupBy("neighbour")
-            gathered = inbox.agg(
-                F.expr("max(base) FILTER (WHERE node = neighbour) AS base"),
-                F.expr("max(value) FILTER (WHERE node = neighbour) AS own"),
-                F.expr("avg(value) FILTER (WHERE node != neighbour) AS around"),
-            )
-            state = gathered.selectExpr(
-                "neighbour AS node",
-                "base",
-                "(base + around) / 2 - own AS residual",
-                f"own + ((base + around) / 2 - own) / {1 - root!r}D AS value",
-            )
+            state = _blend_once(routes, state, 1 / (1 - root))
         state = scratch_table(state)
         # The error was at most twice the residual before the last step, which adds less than one.
         if state.where(3 * F.abs("residual") > tolerance).isEmpty():

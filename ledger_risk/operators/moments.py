@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledger_risk.functions.numbers import sql_double
 from ledger_risk.functions.scores import CONSTANT_RANGE
 
 
@@ -28,7 +29,7 @@ def standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give `columns` a mean of 0 and a deviation of 1; a constant column becomes null."""
     return rows.withColumns(
         {
-            name: F.expr(f"try_divide({name} - {mean!r}D, {deviation!r}D)")
+            name: F.expr(f"try_divide({name} - {sql_double(mean)}, {sql_double(deviation)})")
             for name, (mean, deviation) in column_moments(rows, columns).items()
         }
     )
@@ -50,5 +51,5 @@ def symmetric_matrix(triangle: Sequence[float], size: int) -> np.ndarray:
 
 def linear_combination(columns: Sequence[str], factors: Sequence[float]) -> Column:
     """The sum of each column times its factor."""
-    terms = [f"{name} * {float(factor)!r}D" for name, factor in zip(columns, factors, strict=True)]
-    return F.expr(" + ".join(terms))
+    terms = zip(columns, map(sql_double, factors), strict=True)
+    return F.expr(" + ".join(f"{name} * {factor}" for name, factor in terms))

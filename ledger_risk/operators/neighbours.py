@@ -20,6 +20,9 @@ from ledger_risk.sources.scratch import checkpoint, scratch_table
 _CUTS_PER_LEVEL = 5
 _SAMPLE_SIZE = 4_096
 
+# A box with more visits than this many times its capacity is searched by several tasks.
+_VISITS_PER_RESIDENT = 4
+
 # A part of a box has one pair of walls per cut: it spans `low` to `high` along an `axis`.
 _WALLS = [(f"axis{n}", f"low{n}", f"high{n}") for n in range(_CUTS_PER_LEVEL)]
 _PART_SCHEMA = "box string, part string, " + ", ".join(
@@ -123,6 +126,19 @@ def _search(visitors: DataFrame, residents: DataFrame, wanted: int) -> DataFrame
     return left.cogroup(right).applyInPandas(_box_searcher(wanted), _MATCH_SCHEMA)
 
 
+def _copy_popular_boxes(
+    visits: DataFrame, residents: DataFrame, most_visits: int
+) -> tuple[DataFrame, DataFrame]:
+    """Share a box's visits among as many copies of it as keep each near `most_visits`."""
+    demand = visits.groupBy("box").agg(F.ceil(F.count("*") / most_visits).alias("copies"))
+    one_copy = F.expr("box || '#' || pmod(xxhash64(id), copies)")
+    each_copy = F.expr("explode(transform(sequence(0, copies - 1), n -> box || '#' || n))")
+    return (
+        lookup_join(visits, demand, ["box"]).withColumn("box", one_copy),
+        residents.join(demand, "box").withColumn("box", each_copy),
+    )
+
+
 def _visits(searchers: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """Each searcher once for every box, other than its own, that lies within its `reach`."""
     squared_gaps = [
@@ -133,7 +149,7 @@ def _visits(searchers: DataFrame, levels: list[DataFrame]) -> DataFrame:
     visits = checkpoint(searchers.withColumns({"home": F.col("box"), "box": F.lit("")}))
     for level in levels:
         visits = _descend(visits, level, in_reach)
-    return visits.where("box != home")
+    return checkpoint(visits.where("box != home"))
 
 
 def nearest_neighbours(
@@ -159,7 +175,8 @@ def nearest_neighbours(
     radius = F.when(F.count("*") < wanted, np.inf).otherwise(F.max("distance"))
     limits = at_home.groupBy("id").agg(radius.alias("radius"))
     bounded = searchers.join(limits, "id").withColumn("reach", F.col("radius") / (1 + slack))
-    matches = at_home.unionByName(_search(_visits(bounded, levels), placed, wanted))
+    away = _copy_popular_boxes(_visits(bounded, levels), placed, _VISITS_PER_RESIDENT * box_size)
+    matches = at_home.unionByName(_search(*away, wanted))
     shortlists = (
         first_per_key(matches, ["id"], ["distance", "neighbour"], wanted)
         .groupBy("id")

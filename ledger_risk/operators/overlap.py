@@ -40,7 +40,7 @@ def _describe_owners(shared: DataFrame, min_shared: int) -> DataFrame:
         F.count("*").alias("size"), F.sum("item.crowd").alias("meetings")
     )
     owners = totals.where(F.col("size") >= min_shared).join(tails, "owner")
-    return checkpoint(owners.selectExpr("owner", "size", "tail", "meetings - spared AS prefix_cost"))
+    return owners.selectExpr("owner", "size", "tail", "meetings - spared AS prefix_cost")
 
 
 def _meetings(seekers: DataFrame, members: DataFrame, tile_size: int) -> DataFrame:
@@ -113,8 +113,9 @@ def overlapping_pairs(memberships: DataFrame, min_shared: int, tile_size: int =
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2")
     shared = _shared_items(memberships)
-    owners = _describe_owners(shared, min_shared)
-    listing_cost = F.get(F.lit(_combination_counts(min_shared)), F.expr("try_cast(size - 1 AS int)"))
+    owners = checkpoint(_describe_owners(shared, min_shared))
+    size = F.col("size").try_cast("int")
+    listing_cost = F.try_element_at(F.lit(_combination_counts(min_shared)), size)
     may_sign = (listing_cost + tile_size < F.col("prefix_cost")).eqNullSafe(True)
     if owners.where(may_sign).isEmpty():
         pairs = _pairs_by_prefix(shared, owners.withColumn("signed", F.lit(False)), tile_size)

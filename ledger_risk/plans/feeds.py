@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledger_risk.feeds import audits, ledger, records, responses, signals
 from ledger_risk.jobs.score_feeds import write_feed_ledger
-from ledger_risk.plans.inputs import load_kept_records, load_responses
+from ledger_risk.plans.inputs import load_feeds, load_kept_records, load_responses
 from ledger_risk.sources.scratch import checkpoint, scratch_folder, write_table
 from ledger_risk.sources.tables import read_table
 
@@ -71,16 +71,15 @@ def feeds_to_ledger(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every listed address; the run's totals are logged."""
-    wallet_list = read_table(spark, data_dir, "wallet_list")
-    counts = checkpoint(ledger.ingest_counts(load_kept_records(spark, data_dir), wallet_list))
+    counts = checkpoint(ledger.ingest_counts(*load_feeds(spark, data_dir)))
     logger.info("Feed run totals: %s", ledger.ingest_totals(counts))
     return counts
 
 
 def refetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wallet feeds to fetch again, because they are missing or their last request failed."""
-    wallet_list = read_table(spark, data_dir, "wallet_list")
-    return responses.refetch_worklist(load_responses(spark, data_dir), wallet_list)
+    outcomes = responses.response_outcomes(read_table(spark, data_dir, "explorer_responses"))
+    return responses.refetch_worklist(outcomes, read_table(spark, data_dir, "wallet_list"))
 
 
 def function_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:

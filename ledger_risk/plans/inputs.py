@@ -5,12 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_risk.feeds.ledger import build_ledger
 from ledger_risk.feeds.records import kept_records
 from ledger_risk.feeds.responses import triage_responses
 from ledger_risk.ledger.events import clean_events
-from ledger_risk.ledger.prices import with_prices
-from ledger_risk.rules import DEFAULT_RULES, FeedRules
+from ledger_risk.ledger.prices import priced_records
 from ledger_risk.scoring.features import wallet_features
 from ledger_risk.scoring.scale import Population
 from ledger_risk.sources.tables import read_table
@@ -24,9 +22,9 @@ def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_events(read_table(spark, data_dir, "ledger_events"))
 
 
-def load_priced_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned events with dollar prices."""
-    return with_prices(load_events(spark, data_dir), read_table(spark, data_dir, "price_quotes"))
+def load_priced_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned record once, with its dollar price."""
+    return priced_records(load_events(spark, data_dir), read_table(spark, data_dir, "price_quotes"))
 
 
 def load_population(
@@ -49,9 +47,6 @@ def load_kept_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept_records(load_responses(spark, data_dir))
 
 
-def load_feed_ledger(
-    spark: SparkSession, data_dir: str, rules: FeedRules = DEFAULT_RULES
-) -> DataFrame:
-    """The ledger records that the feeds of the listed wallets amount to."""
-    wallet_list = read_table(spark, data_dir, "wallet_list")
-    return build_ledger(load_kept_records(spark, data_dir), wallet_list, rules)
+def load_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The feed records that pass screening, and the wallet list."""
+    return load_kept_records(spark, data_dir), read_table(spark, data_dir, "wallet_list")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledger_risk.functions.numbers import ledger_amount
 from ledger_risk.ledger import activity, debt, events, lockstep, timing, validation
-from ledger_risk.plans.inputs import load_events, load_priced_events
+from ledger_risk.plans.inputs import load_events, load_priced_records
 from ledger_risk.sources.ledger_json import unnest_ledger_files
 from ledger_risk.sources.scratch import scratch_folder
 from ledger_risk.sources.tables import read_table
@@ -76,9 +76,7 @@ def lockstep_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priced_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record with a dollar price: its own, or the last quote known at its time."""
-    identity = ["wallet", "event_time", "action", "asset"]
-    prices = ["price_usd", "price_source", "amount_usd"]
-    return events.each_record_once(load_priced_events(spark, data_dir), *identity, *prices)
+    return load_priced_records(spark, data_dir).drop("seconds", "event_date", "amount")
 
 
 def running_debt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +91,7 @@ def repayment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_activity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dollar volumes, liquidations and active wallets by asset and month, with subtotals."""
-    return activity.market_totals(load_priced_events(spark, data_dir))
+    return activity.market_totals(load_priced_records(spark, data_dir))
 
 
 def approx_active_wallets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_risk.ledger.events import clean_events
-from ledger_risk.plans.inputs import (
-    DEFAULT_CUTOFF,
-    load_events,
-    load_feed_ledger,
-    load_kept_records,
-    load_population,
-    load_priced_events,
-)
-from ledger_risk.rules import CORRECTED_RULES, FEATURES
+from ledger_risk.ledger.prices import with_prices
+from ledger_risk.plans.inputs import DEFAULT_CUTOFF, load_events, load_feeds, load_population
+from ledger_risk.rules import FEATURES
 from ledger_risk.scoring import features, feed_scores, history, variants
 from ledger_risk.scoring.scale import Population, ScoreScale
 from ledger_risk.sources.csv_files import write_scores
@@ -46,29 +39,28 @@ def credit_scores(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def feed_wallet_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 13 behaviour features behind the feed score of every listed wallet."""
-    events = clean_events(load_feed_ledger(spark, data_dir))
-    return features.wallet_features(events).select("wallet", *FEATURES)
+    return feed_scores.feed_features(*load_feeds(spark, data_dir)).select("wallet", *FEATURES)
 
 
 def feeds_to_scores_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed scores that count repayments and liquidations, beside the default feed scores."""
-    wallet_list = read_table(spark, data_dir, "wallet_list")
-    return feed_scores.compare_corrected_scores(load_kept_records(spark, data_dir), wallet_list)
+    return feed_scores.compare_corrected_scores(*load_feeds(spark, data_dir))
 
 
 def listed_wallet_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger score and the feed score of every listed wallet."""
+    kept, wallet_list = load_feeds(spark, data_dir)
     return feed_scores.listed_wallet_scores(
-        read_table(spark, data_dir, "wallet_list"),
+        wallet_list,
         load_population(spark, data_dir).scores,
-        feed_scores.score_feed_ledger(load_feed_ledger(spark, data_dir)),
+        Population.of(feed_scores.feed_features(kept, wallet_list)).scores,
     )
 
 
 def cross_source_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One score per wallet from both its ledger history and its explorer feeds."""
-    feed_ledger = load_feed_ledger(spark, data_dir, CORRECTED_RULES)
-    return feed_scores.cross_source_scores(load_events(spark, data_dir), clean_events(feed_ledger))
+    events = load_events(spark, data_dir)
+    return feed_scores.cross_source_scores(events, *load_feeds(spark, data_dir))
 
 
 def weight_profile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +81,8 @@ def clipped_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usd_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores on dollar values instead of amounts of mixed assets."""
-    return variants.usd_scores(load_priced_events(spark, data_dir))
+    quotes = read_table(spark, data_dir, "price_quotes")
+    return variants.usd_scores(with_prices(load_events(spark, data_dir), quotes))
 
 
 def frozen_scale_scores(

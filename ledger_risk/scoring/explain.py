@@ -5,6 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledger_risk.functions.numbers import sql_double
 from ledger_risk.functions.scores import CONSTANT_RANGE, MAX_SCORE, score_band, weighted_sum
 from ledger_risk.operators.moments import column_moments, standardize
 from ledger_risk.scoring.scale import RAW_SCORE, Population, rescale_within
@@ -29,13 +30,11 @@ def score_reasons(population: Population, count: int = 3) -> DataFrame:
     weights = population.scale.weights
     moments = column_moments(population.normalized, list(weights))
     effects = [
-        F.struct(
-            ((F.col(name) - moments[name].mean) * weight).alias("effect"),
-            F.lit(name).alias("feature"),
-        )
+        f"struct(({name} - {sql_double(moments[name].mean)}) * {sql_double(weight)} AS effect,"
+        f" '{name}' AS feature)"
         for name, weight in weights.items()
     ]
-    worst = F.slice(F.sort_array(F.array(*effects)), 1, count)
+    worst = F.expr(f"slice(sort_array(array({', '.join(effects)})), 1, {count})")
     low, high = population.scale.ranges.get(RAW_SCORE, (0.0, 0.0))
     return (
         population.normalized.select("wallet", F.posexplode(worst).alias("index", "reason"))
@@ -52,20 +51,17 @@ def score_reasons(population: Population, count: int = 3) -> DataFrame:
 def feature_ablation(population: Population) -> DataFrame:
     """How far scores and bands move when everyone is rescored without one feature."""
     weights = population.scale.weights
-    remaining = {
-        name: F.when(F.col("feature") == name, 0.0).otherwise(weight)
-        for name, weight in weights.items()
-    }
-    trials = population.normalized.withColumn("feature", F.explode(F.lit(list(weights))))
-    raw_scores = trials.select(
-        "feature",
-        F.col("credit_score").alias("full_score"),
-        weighted_sum({name: F.col(name) for name in weights}, remaining).alias(RAW_SCORE),
+    as_scaled = {name: name for name in weights}
+    # Each feature's column now holds the raw score without that feature.
+    raw_scores = population.normalized.selectExpr(
+        "credit_score AS full_score",
+        *(f"{weighted_sum(as_scaled, {**weights, name: 0.0})} AS {name}" for name in weights),
     )
+    trials = raw_scores.unpivot("full_score", list(weights), "feature", RAW_SCORE)
     score, full_score = F.col("credit_score"), F.col("full_score")
     shift = F.abs(score - full_score)
     return (
-        rescale_within(raw_scores, ["feature"])
+        rescale_within(trials, ["feature"])
         .groupBy("feature")
         .agg(
             F.avg(shift).alias("mean_shift"),

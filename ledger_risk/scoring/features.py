@@ -11,8 +11,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledger_risk.functions.numbers import ratio_or_zero, sum_where
-from ledger_risk.ledger.events import action_is
 from ledger_risk.rules import BORROW, DEPOSIT, LIQUIDATION, REPAY
 
 WALLET = ("wallet",)
@@ -66,6 +64,16 @@ def with_new_days(tallies: DataFrame, keys: Sequence[str] = WALLET) -> DataFrame
     return tallies.repartition(*keys).withColumn("new_days", F.zeroifnull(F.bit_count(unseen)))
 
 
+def _total(measure: str, *actions: str) -> str:
+    chosen = ", ".join(map(repr, actions))
+    return f"zeroifnull(sum({measure}) FILTER (WHERE action IN ({chosen})))"
+
+
+def _ratio(numerator: str, divisor: str) -> str:
+    """The quotient, or 0 if the divisor is not positive or the quotient is undefined."""
+    return f"if({divisor} > 0, nanvl(({numerator}) / ({divisor}), 0), 0)"
+
+
 def features_from_totals(
     totals: DataFrame,
     keys: Sequence[str] = WALLET,
@@ -73,33 +81,29 @@ def features_from_totals(
     extra: Measures | None = None,
 ) -> DataFrame:
     """Fold one row of merged measures and `new_days` per key and action into the features."""
-    events, amount = F.col("events"), F.col("amount")
-    named_events = F.when(F.col("action").isNotNull(), events)
-    shares = totals.withColumn(
-        "share", named_events / F.sum(named_events).over(Window.partitionBy(*keys))
-    )
-    share = F.col("share")
-    deposit, borrow, repay = action_is(DEPOSIT), action_is(BORROW), action_is(REPAY)
-    deposited, borrowed, repaid = (sum_where(kind, amount) for kind in (deposit, borrow, repay))
+    deposited, borrowed, repaid = (_total("amount", kind) for kind in (DEPOSIT, BORROW, REPAY))
     # Consecutive gaps add up to the whole span, so their mean needs no sort.
-    span = F.max("last_second") - F.min("first_second")
-    return shares.groupBy(*keys).agg(
-        sum_where(deposit, events).alias("num_deposits"),
-        deposited.alias("total_deposited"),
-        sum_where(borrow, events).alias("num_borrows"),
-        borrowed.alias("total_borrowed"),
-        sum_where(repay, events).alias("num_repays"),
-        repaid.alias("total_repaid"),
-        ratio_or_zero(repaid, borrowed).alias("repay_ratio"),
-        sum_where(action_is(*liquidation_actions), events).alias("num_liquidations"),
-        ratio_or_zero(borrowed, deposited).alias("borrow_to_deposit_ratio"),
-        F.sum(events).alias("num_actions"),
-        ratio_or_zero(span, F.sum("timed_events") - 1).alias("avg_time_between_actions"),
-        F.sum("new_days").alias("distinct_days_active"),
-        F.zeroifnull(F.sum(-share * F.log2(share + ENTROPY_EPSILON))).alias("action_entropy"),
-        F.count("action").alias("action_kinds"),
-        *_merged(extra),
-    )
+    span, gaps = "max(last_second) - min(first_second)", "sum(timed_events) - 1"
+    features = {
+        "num_deposits": _total("events", DEPOSIT),
+        "total_deposited": deposited,
+        "num_borrows": _total("events", BORROW),
+        "total_borrowed": borrowed,
+        "num_repays": _total("events", REPAY),
+        "total_repaid": repaid,
+        "repay_ratio": _ratio(repaid, borrowed),
+        "num_liquidations": _total("events", *liquidation_actions),
+        "borrow_to_deposit_ratio": _ratio(borrowed, deposited),
+        "num_actions": "sum(events)",
+        "avg_time_between_actions": _ratio(span, gaps),
+        "distinct_days_active": "sum(new_days)",
+        "action_entropy": f"zeroifnull(sum(-share * log2(share + {ENTROPY_EPSILON})))",
+        "action_kinds": "count(action)",
+    }
+    named_events = F.expr("if(action IS NULL, NULL, events)")
+    share = named_events / F.sum(named_events).over(Window.partitionBy(*keys))
+    columns = [F.expr(f"{formula} AS {name}") for name, formula in features.items()]
+    return totals.withColumn("share", share).groupBy(*keys).agg(*columns, *_merged(extra))
 
 
 def features_from_tallies(

@@ -1,35 +1,66 @@
-"""Scores from explorer feeds, alone and together with the ledger's history."""
+"""Scores from explorer feeds, alone and together with the ledger's history.
 
-from pyspark.sql import DataFrame
+Transactions are tallied before they meet the wallet list. A hot wallet is then only a few rows in
+that join, and a wallet listed many times has its tallies multiplied, not its events copied.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_risk.feeds.ledger import listed_transactions, to_ledger
+from ledger_risk.feeds.records import dedupe_transactions
 from ledger_risk.feeds.wallets import listed_wallets
-from ledger_risk.functions.transactions import record_action
-from ledger_risk.ledger.events import clean_events, each_record_once
+from ledger_risk.functions import transactions as tx
+from ledger_risk.functions.times import utc_date
+from ledger_risk.ledger.events import each_record_once
 from ledger_risk.rules import CORRECTED_RULES, DEFAULT_RULES, LIQUIDATION, REDEEM, FeedRules
-from ledger_risk.scoring.features import wallet_features
+from ledger_risk.scoring.features import features_from_tallies, tally_events
 from ledger_risk.scoring.scale import Population
+from ledger_risk.sources.scratch import checkpoint
 
 # The feeds' names for actions that the ledger's history names differently.
 _LEDGER_NAMES = {"liquidate": LIQUIDATION, "withdraw": REDEEM}
 
+_ADDITIVE_MEASURES = ("events", "timed_events", "amount")
+
+
+def _listed_tallies(
+    kept: DataFrame, wallet_list: DataFrame, rules: FeedRules, **apart_by: Column
+) -> DataFrame:
+    """Tallies of the listed wallets' transactions, each counted once, with `times_listed`."""
+    transactions = dedupe_transactions(
+        kept,
+        tx.number_or_zero("time_text").alias("seconds"),
+        F.lower(tx.record_action(rules)).alias("action"),
+        tx.token_amount().alias("amount"),
+        *(column.alias(name) for name, column in apart_by.items()),
+    )
+    events = transactions.withColumn("event_date", utc_date(F.col("seconds")))
+    return tally_events(events, ["wallet", *apart_by]).join(listed_wallets(wallet_list), "wallet")
+
+
+def _features_under(rules: FeedRules, tallies: DataFrame) -> DataFrame:
+    if rules.count_every_listing:
+        repeated = {name: F.col(name) * F.col("times_listed") for name in _ADDITIVE_MEASURES}
+        tallies = tallies.withColumns(repeated)
+    return features_from_tallies(tallies, liquidation_actions=rules.liquidation_actions)
 
-def score_feed_ledger(ledger: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
-    """`wallet` and `credit_score` for a ledger that was built from feeds under `rules`."""
-    features = wallet_features(clean_events(ledger), liquidation_actions=rules.liquidation_actions)
-    return Population.of(features).scores
+
+def feed_features(
+    kept: DataFrame, wallet_list: DataFrame, rules: FeedRules = DEFAULT_RULES
+) -> DataFrame:
+    """The `wallet_features` of the ledger that `build_ledger` would make of screened records."""
+    return _features_under(rules, _listed_tallies(kept, wallet_list, rules))
 
 
 def compare_corrected_scores(kept: DataFrame, wallet_list: DataFrame) -> DataFrame:
     """Each wallet's score under the corrected rules, and how far that is from the default."""
-    corrected_action = record_action(CORRECTED_RULES).alias("corrected_action")
-    transactions = listed_transactions(kept, wallet_list, DEFAULT_RULES, corrected_action)
-    relabelled = transactions.withColumn("action", F.col("corrected_action"))
-    corrected = score_feed_ledger(to_ledger(relabelled, CORRECTED_RULES), CORRECTED_RULES)
-    default = score_feed_ledger(to_ledger(transactions)).toDF("wallet", "default_score")
-    change = F.col("credit_score") - F.col("default_score")
-    return corrected.join(default, "wallet").withColumn("score_change", change)
+    correction = F.lower(tx.record_action(CORRECTED_RULES))
+    tallies = checkpoint(_listed_tallies(kept, wallet_list, DEFAULT_RULES, correction=correction))
+    relabelled = tallies.withColumn("action", F.col("correction"))
+    corrected = Population.of(_features_under(CORRECTED_RULES, relabelled)).scores
+    default = Population.of(_features_under(DEFAULT_RULES, tallies)).scores
+    both = corrected.join(default.toDF("wallet", "default_score"), "wallet")
+    return both.withColumn("score_change", F.col("credit_score") - F.col("default_score"))
 
 
 def listed_wallet_scores(
@@ -45,12 +76,14 @@ def listed_wallet_scores(
     )
 
 
-def cross_source_scores(ledger_events: DataFrame, feed_events: DataFrame) -> DataFrame:
-    """One score per lower-cased wallet from the pooled events of both sources."""
+def cross_source_scores(events: DataFrame, kept: DataFrame, wallet_list: DataFrame) -> DataFrame:
+    """One score per lower-cased wallet from its ledger records and its corrected feed events."""
     columns = [F.lower("wallet").alias("wallet"), "seconds", "event_date", "action", "amount"]
-    history = each_record_once(ledger_events, *columns).withColumn("from_feed", F.lit(False))
-    feeds = feed_events.select(*columns).withColumn("from_feed", F.lit(True))
-    pooled = history.drop("record_id").unionByName(feeds).replace(_LEDGER_NAMES, subset="action")
-    counters = {"ledger_rows": ~F.col("from_feed"), "feed_rows": F.col("from_feed")}
-    scored = Population.of(wallet_features(pooled, counters=counters)).scored
-    return scored.select("wallet", *counters, "credit_score")
+    history = tally_events(each_record_once(events, *columns))
+    feeds = _listed_tallies(kept, wallet_list, CORRECTED_RULES).drop("times_listed")
+    pooled = history.selectExpr("*", "events AS ledger_rows", "0 AS feed_rows").unionByName(
+        feeds.selectExpr("*", "0 AS ledger_rows", "events AS feed_rows")
+    )
+    sources = {"ledger_rows": F.sum, "feed_rows": F.sum}
+    features = features_from_tallies(pooled.replace(_LEDGER_NAMES, subset="action"), extra=sources)
+    return Population.of(features).scored.select("wallet", *sources, "credit_score")

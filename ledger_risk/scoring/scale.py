@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledger_risk.functions.numbers import sql_double
 from ledger_risk.functions.scores import CONSTANT_RANGE, min_max, to_points, weighted_sum
 from ledger_risk.operators.lookup import lookup_join
 from ledger_risk.rules import DEFAULT_WEIGHTS
@@ -36,11 +37,6 @@ def column_ranges(rows: DataFrame, columns: Sequence[str]) -> Ranges:
     }
 
 
-def _on_range(value: Column, name: str, ranges: Ranges) -> Column:
-    low, high = ranges.get(name, (0.0, 0.0))
-    return min_max(value, F.lit(low), F.lit(high))
-
-
 @dataclass(frozen=True)
 class ScoreScale:
     """The weights and the fitted ranges that turn features into a score.
@@ -62,20 +58,20 @@ class ScoreScale:
         raw_scores = features.select(cls(weights, ranges).raw_score.alias(RAW_SCORE))
         return cls(weights, {**ranges, **column_ranges(raw_scores, [RAW_SCORE])})
 
-    @cached_property
-    def scaled_features(self) -> dict[str, Column]:
-        """Each feature on 0 to 1. Values outside the fitted range are clipped."""
-        return {name: _on_range(F.col(name), name, self.ranges) for name in self.weights}
+    @property
+    def scaled_features(self) -> list[Column]:
+        """Each feature on 0 to 1, under its name. Values outside the fitted range are clipped."""
+        return [F.expr(f"{self._scaled(name, name)} AS {name}") for name in self.weights]
 
-    @cached_property
+    @property
     def raw_score(self) -> Column:
         """The weighted sum of the scaled features."""
-        return weighted_sum(self.scaled_features, self.weights)
+        return F.expr(self._weighted_sum())
 
-    @cached_property
+    @property
     def credit_score(self) -> Column:
         """The integer score from 0 to 1000."""
-        return to_points(_on_range(self.raw_score, RAW_SCORE, self.ranges))
+        return to_points(F.expr(self._scaled(self._weighted_sum(), RAW_SCORE)))
 
     def range_table(self, spark: SparkSession) -> DataFrame:
         """The fitted ranges as rows of `feature`, `min_value`, `max_value` and `is_constant`."""
@@ -95,6 +91,12 @@ class ScoreScale:
         fitted = [row for row in rows if row.min_value is not None]
         return cls(weights, {row.feature: (row.min_value, row.max_value) for row in fitted})
 
+    def _scaled(self, value: str, range_name: str) -> str:
+        return min_max(value, *map(sql_double, self.ranges.get(range_name, (0.0, 0.0))))
+
+    def _weighted_sum(self) -> str:
+        return weighted_sum({name: self._scaled(name, name) for name in self.weights}, self.weights)
+
     def _as_table(self, spark: SparkSession) -> DataFrame:
         rows = [
             (name, self.weights.get(name), *self.ranges.get(name, (None, None)))
@@ -128,12 +130,12 @@ class Population:
         """`wallet` and `credit_score`."""
         return self.scored.select("wallet", "credit_score")
 
-    @property
+    @cached_property
     def normalized(self) -> DataFrame:
         """`wallet`, each feature on 0 to 1, `raw_score` and `credit_score`."""
         return self.features.select(
             "wallet",
-            *(value.alias(name) for name, value in self.scale.scaled_features.items()),
+            *self.scale.scaled_features,
             self.scale.raw_score.alias(RAW_SCORE),
             self.scale.credit_score.alias("credit_score"),
         )
@@ -150,15 +152,15 @@ def _with_group_ranges(rows: DataFrame, groups: Sequence[str], columns: Sequence
     return lookup_join(rows, ranges, groups)
 
 
-def _on_group_range(name: str) -> Column:
-    return min_max(F.col(name), F.expr(f"group.{name}[0]"), F.expr(f"group.{name}[1]"))
+def _on_group_range(name: str) -> str:
+    return min_max(name, f"group.{name}[0]", f"group.{name}[1]")
 
 
 def rescale_within(raw_scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Turn `raw_score` into a `credit_score` that spans 0 to 1000 within each group."""
     return (
         _with_group_ranges(raw_scores, groups, [RAW_SCORE])
-        .withColumn("credit_score", to_points(_on_group_range(RAW_SCORE)))
+        .withColumn("credit_score", to_points(F.expr(_on_group_range(RAW_SCORE))))
         .drop(RAW_SCORE, "group")
     )
 
@@ -170,11 +172,8 @@ def score_within(
 
     Returns `groups`, `wallet`, `num_actions`, the size of the `population` and `credit_score`.
     """
-    raw_scores = _with_group_ranges(features, groups, list(weights)).select(
-        *groups,
-        "wallet",
-        "num_actions",
-        F.col("group.size").alias("population"),
-        weighted_sum({name: _on_group_range(name) for name in weights}, weights).alias(RAW_SCORE),
+    raw_score = weighted_sum({name: _on_group_range(name) for name in weights}, weights)
+    raw_scores = _with_group_ranges(features, groups, list(weights)).selectExpr(
+        *groups, "wallet", "num_actions", "group.size AS population", f"{raw_score} AS {RAW_SCORE}"
     )
     return rescale_within(checkpoint(raw_scores), groups)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledger_risk.sources.ledger_json import split_ledger_files, unnest_ledger_files
 from ledger_risk.sources.scratch import scratch_table
+from ledger_risk.sources.tables import landing_reader
 
 LARGEST_WHOLE_FILE = 16 * 2**20
 
@@ -27,6 +28,11 @@ def _as_files(texts: DataFrame) -> DataFrame:
     return texts.select("_metadata.file_path", F.col("value").alias("file_text"))
 
 
+def _read_whole(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    records, unsound = split_ledger_files(_as_files(texts))
+    return records.drop("pos"), unsound.select("file_path")
+
+
 def _as_pieces(fragments: DataFrame) -> DataFrame:
     """Close the text between two cuts into an array, and note its `place` in the file."""
     fragment = F.col("value")
@@ -62,20 +68,16 @@ def read_ledger_folder(
     """
     is_large = F.col("_metadata.file_size") > largest_whole_file
     texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-
-    def read_whole(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-        records, unsound = split_ledger_files(_as_files(files))
-        return records.drop("pos"), unsound.select("file_path")
-
-    fragments = spark.read.text(folder, lineSep=_FIRST_KEY, recursiveFileLookup=True).where(is_large)
+    cut_texts = spark.read.text(folder, lineSep=_FIRST_KEY, recursiveFileLookup=True)
+    fragments = cut_texts.where(is_large)
     if fragments.isEmpty():
-        return read_whole(texts)
+        return _read_whole(texts)
     pieces = scratch_table(unnest_ledger_files(_as_pieces(fragments)))
     verdicts = scratch_table(_judge_cuts(pieces).where("NOT is_sound"))
     # These are fewer than the paths in the folder listing, which Spark holds in memory too.
     failed = verdicts.collect()
     doubtful = F.col("_metadata.file_path").isin([f.file_path for f in failed if not f.confirmed])
-    records, unsound = read_whole(texts.where(~is_large | doubtful))
+    records, unsound = _read_whole(texts.where(~is_large | doubtful))
     sound_pieces = pieces.where(~F.col("file_path").isin([file.file_path for file in failed]))
     return (
         records.unionByName(sound_pieces.where("pos IS NOT NULL").select(*records.columns)),
@@ -91,5 +93,5 @@ def stream_ledger_files(spark: SparkSession, folder: str, files_per_batch: int)
     """
     if spark.conf.get(_LISTING_TASKS, None) is None:
         spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = landing_reader(spark, files_per_batch)
     return _as_files(reader.text(folder, wholetext=True, recursiveFileLookup=True))

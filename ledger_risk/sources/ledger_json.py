@@ -51,12 +51,12 @@ def _settle_types(delivered: DataFrame) -> DataFrame:
 
 
 def _ledger_columns() -> list[str]:
-    action_data = ", ".join(f"actionData.{key} AS {name}" for name, key in _ACTION_DATA_KEYS.items())
+    fields = ", ".join(f"actionData.{key} AS {name}" for name, key in _ACTION_DATA_KEYS.items())
     return [
         "_id.`$oid` AS record_id",
         *(f"{key} AS {name}" for name, key in (_TEXT_KEYS | _INTEGER_KEYS).items()),
         "action",
-        f"struct({action_data}) AS action_data",
+        f"struct({fields}) AS action_data",
     ]
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 LEDGER_RECORD = """
     record_id string, user_wallet string, network string, protocol string, tx_hash string,
@@ -63,7 +64,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{table}.parquet", table)
 
 
+def landing_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A file stream that, unlike Spark's default, also takes files modified over a week ago."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_parquet(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """Follow a folder in which Parquet files with the named table's schema keep landing."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return landing_reader(spark, files_per_batch).schema(SCHEMAS[table]).parquet(folder)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_risk.feeds.responses import fetch_health, triage_responses
+from ledger_risk.feeds.responses import fetch_health, response_outcomes
 from ledger_risk.ledger.activity import hourly_activity
 from ledger_risk.ledger.events import clean_events
 from ledger_risk.sources.batch_tables import MergeTable, last_write_wins
@@ -59,4 +59,4 @@ class FetchHealthMonitor(_Monitor):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Aggregate a stream of `explorer_responses`."""
-        return fetch_health(triage_responses(stream))
+        return fetch_health(response_outcomes(stream))

@@ -64,10 +64,8 @@ def test_cohorts_include_their_thresholds(spark):
     ],
 )
 def test_min_max_clips_and_maps_constants_to_zero(spark, low, high, expected):
-    def scale(value):
-        return scores.min_max(value, F.lit(low), F.lit(high))
-
-    assert evaluate(spark, scale, expected, "double") == expected
+    scaled = F.expr(scores.min_max("value", numbers.sql_double(low), numbers.sql_double(high)))
+    assert evaluate(spark, lambda _: scaled, expected, "double") == expected
 
 
 def test_fractions_of_a_second_move_up(spark):

@@ -104,7 +104,7 @@ def test_blended_scores_solve_their_equations(spark):
     means = np.array([[(w in near) / len(near) for w in partners] for near in partners.values()])
     solution = np.linalg.solve(np.eye(len(partners)) - means / 2, bases / 2)
     found = reach.propagate_scores(
-        frame(spark, edges, EDGE_SCHEMA), frame(spark, scores.items(), SCORE_SCHEMA)
+        frame(spark, edges, EDGE_SCHEMA), frame(spark, scores.items(), SCORE_SCHEMA), hub_piece=4
     )
     assert rows_of(found) == [
         (wallet, scores.get(wallet), pytest.approx(value, abs=1e-6))

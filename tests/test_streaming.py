@@ -1,6 +1,7 @@
 """The streaming jobs with late rows, copies, restarts and a crash that repeats a batch."""
 
 import json
+import os
 import random
 from functools import partial
 
@@ -90,6 +91,11 @@ def test_each_file_is_loaded_once(spark, tmp_path):
     assert rows_of(job.quarantine.read(), "file_text") == [(texts["c"],)]
     assert job.ledger.batches() == [0, 1]
 
+    (landing / "restored").write_text("[]")
+    os.utime(landing / "restored", (0, 0))
+    job.start(stream).awaitTermination()
+    assert job.loaded_files.read().count() == 4
+
 
 def test_a_late_transfer_does_not_replace_its_call(spark, run_in_waves):
     job = run_in_waves(
@@ -104,10 +110,11 @@ def test_a_late_transfer_does_not_replace_its_call(spark, run_in_waves):
 
 
 def test_events_are_recognised_after_a_restart(run_in_waves):
+    without_key = [event(None), event("a", log_id=None)]
     job = run_in_waves(
         LedgerDeduplicator,
         [event("a", 1, log_id="x"), event("a", 1, log_id="x")],
-        [event("A", 2, log_id="x"), event("a", 9, log_id="x"), event(None), event("a", log_id=None)],
+        [event("A", 2, log_id="x"), event("a", 9, log_id="x"), *without_key],
         [event("A", 9, log_id="x"), event("a", 0, log_id="")],
     )
     passed = rows_of(job.read(), "user_wallet", "log_id", "epoch_seconds")

@@ -16,15 +16,17 @@ from ledger_risk.jobs.score_files import publish_scores, score_ledger_folder
 from ledger_risk.jobs.score_table import ScoreTable
 from ledger_risk.ledger.events import clean_events
 from ledger_risk.ledger.validation import validate_ledger
+from ledger_risk.models import bots, liquidations
 from ledger_risk.plans.catalog import QUERIES
 from ledger_risk.rules import CORRECTED_RULES, DEFAULT_RULES, FeedRules
+from ledger_risk.scoring.features import wallet_features
 from ledger_risk.scoring.history import month_end_scores, write_history
-from ledger_risk.scoring.scale import score_events
+from ledger_risk.scoring.scale import Population, ScoreScale, score_events
 from ledger_risk.session import build_session
 from ledger_risk.sources.csv_files import read_wallet_list
 from ledger_risk.sources.ledger_folder import stream_ledger_files
 from ledger_risk.sources.ledger_json import read_ledger_lines
-from ledger_risk.sources.scratch import write_table
+from ledger_risk.sources.scratch import checkpoint, write_table
 from ledger_risk.sources.tables import read_parquet, stream_parquet
 from ledger_risk.streaming.alerts import LiquidationAlerts
 from ledger_risk.streaming.ingest import FeedLedgerStream, LedgerDeduplicator, LedgerFileLoader
@@ -58,6 +60,9 @@ _ARGUMENTS = {
     "ledger": {"help": "Parquet file or folder of ledger_events"},
     "exports": {"help": "Parquet file or folder of ledger_exports"},
     "responses": {"help": "Parquet file or folder of explorer_responses"},
+    "labels": {"help": "Parquet file or folder of wallet_labels"},
+    "saved": {"help": "the scale or model folder that an earlier command saved"},
+    "day": {"type": _utc_midnight, "help": "YYYY-MM-DD; only events before that day are used"},
     "wallets": {"help": "CSV with a header and addresses in its first column"},
     "data": {"help": "folder that holds the input tables as <table>.parquet"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
@@ -83,6 +88,10 @@ def _ledger(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return read_parquet(spark, options.ledger, "ledger_events")
 
 
+def _events(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return clean_events(_ledger(spark, options))
+
+
 def _score_files(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score ledger JSON files; write the scores and their distribution as CSV."""
     if options.lines:
@@ -124,16 +133,53 @@ def _refresh_features(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _publish_scores(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rescore the ledger, upsert the score table and log the changes."""
-    rescored = score_events(clean_events(_ledger(spark, options)))
-    ScoreTable(spark, options.output).publish(options.run, rescored)
+    ScoreTable(spark, options.output).publish(options.run, score_events(_events(spark, options)))
 
 
 def _rescore_month(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace one month of the stored score history."""
-    month = month_end_scores(clean_events(_ledger(spark, options)), options.month)
+    month = month_end_scores(_events(spark, options), options.month)
     write_history(month, f"{options.output}/history")
 
 
+def _save_scale(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fit the score's scale to a ledger and save it as <output>/scale."""
+    population = Population.of(wallet_features(_events(spark, options)))
+    population.scale.save(spark, f"{options.output}/scale")
+
+
+def _score_on_scale(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Score a ledger on a saved scale, so that scores compare with those of other runs."""
+    scale = ScoreScale.load(spark, options.saved)
+    scores = Population(checkpoint(wallet_features(_events(spark, options))), scale).scores
+    publish_scores(scores, options.output, options.one_file)
+
+
+def _train_liquidations(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Learn who gets liquidated from the quarter before a day; save it as <output>/model."""
+    events = _events(spark, options)
+    liquidations.train_liquidation_model(events, options.day, f"{options.output}/model")
+
+
+def _predict_liquidations(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rate each borrower's chance of liquidation in the quarter from a day, with a saved model."""
+    rated = liquidations.predict_liquidations(_events(spark, options), options.day, options.saved)
+    write_table(rated, f"{options.output}/result")
+
+
+def _train_bots(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Learn to tell scripts from humans from labelled wallets; save it as <output>/model."""
+    labels = read_parquet(spark, options.labels, "wallet_labels")
+    wallets = bots.with_verdicts(bots.wallet_behaviour(_events(spark, options)), labels)
+    bots.train_bot_classifier(wallets, f"{options.output}/model")
+
+
+def _predict_bots(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rate each wallet's chance of being run by a script, with a saved model."""
+    rated = bots.predict_bots(bots.wallet_behaviour(_events(spark, options)), options.saved)
+    write_table(rated.select("wallet", "probability"), f"{options.output}/result")
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job on a folder in which Parquet files land."""
     job, table = _TABLE_STREAMS[options.job]
@@ -177,6 +223,12 @@ _COMMANDS = {
     "refresh-features": (_refresh_features, "ledger", "output", "--run"),
     "publish-scores": (_publish_scores, "ledger", "output", "--run"),
     "rescore-month": (_rescore_month, "ledger", "output", "--month"),
+    "save-scale": (_save_scale, "ledger", "output"),
+    "score-on-scale": (_score_on_scale, "saved", "ledger", "output", "--one-file"),
+    "train-liquidations": (_train_liquidations, "ledger", "day", "output"),
+    "predict-liquidations": (_predict_liquidations, "saved", "ledger", "day", "output"),
+    "train-bots": (_train_bots, "ledger", "labels", "output"),
+    "predict-bots": (_predict_bots, "saved", "ledger", "output"),
     "stream": (_stream, "job", "input", "output", *_STREAM_OPTIONS),
     "stream-files": (_stream_files, "input", "output", *_STREAM_OPTIONS),
     "stream-feeds": (_stream_feeds, "wallets", "input", "output", "--corrected", *_STREAM_OPTIONS),

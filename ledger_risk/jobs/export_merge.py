@@ -34,6 +34,8 @@ class StoredLedger:
 
         The last record of the latest file wins. Until the run ends, readers see the earlier table.
         """
+        if run < 1:
+            raise ValueError("runs are counted from 1")
         records, unsound = split_ledger_files(exports)
         self.unsound_files.write(run, unsound)
         self.records_without_id.write(run, records.where("record_id IS NULL"))

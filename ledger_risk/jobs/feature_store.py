@@ -46,9 +46,15 @@ class FeatureStore:
 
         Deliveries are numbered in rising order. One that is offered again is applied once, also
         if the first attempt stopped halfway.
+
+        Raises:
+            ValueError: If another delivery stopped halfway and has not been offered again.
         """
-        if delivery in self._features.batches():
+        finished = self._features.batches()
+        if delivery in finished:
             return
+        if unfinished := set(self._tallies.batches()) - {delivery, *finished}:
+            raise ValueError(f"delivery {min(unfinished)} is unfinished; offer it again first")
         arrival = F.max("ingested_at").alias("last_ingested_at")
         number = F.lit(delivery).cast("long").alias("last_delivery")
         fresh = tally_events(clean_events(ledger), ["wallet"], arrival, number)

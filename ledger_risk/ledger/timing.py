@@ -12,52 +12,24 @@ from ledger_risk.rules import BORROW, DEPOSIT, LIQUIDATION, REDEEM, REPAY
 _LOOKBACK_COUNTS = {"borrows": BORROW, "repays": REPAY, "deposits": DEPOSIT, "redeems": REDEEM}
 
 
-def _events_per_second(events: DataFrame) -> DataFrame:
-    return timed(events).groupBy("wallet", "seconds").agg(F.count("*").alias("events"))
-
-
-def _active_seconds(events: DataFrame) -> DataFrame:
-    """Each second in which a wallet acted, with the `gap` to and the count of `earlier` events."""
-    history = OrderedRows.of(_events_per_second(events), ["wallet"], ["seconds"]).running(
-        earlier=running_sum("events").before_row(), previous=running_max("seconds").before_row()
+def action_gaps(events: DataFrame) -> DataFrame:
+    """The seconds between each timed event of a wallet and the one before; ties give 0."""
+    times = OrderedRows.of(timed(events).select("wallet", "seconds"), ["wallet"], ["seconds"])
+    history = times.running(
+        gap_number=running_sum(F.lit(1)).before_row(), previous=running_max("seconds").before_row()
     )
-    return history.rows.withColumn("gap", F.col("seconds") - F.col("previous")).drop("previous")
-
-
-def action_gaps(events: DataFrame, ties_per_task: int = 10_000) -> DataFrame:
-    """The seconds between each timed event of a wallet and the one before; ties give 0.
-
-    Events that share a second are ordered as a single row and spread out again afterwards, in
-    runs of `ties_per_task`, so even a placeholder time on a third of the ledger is no bottleneck.
-    """
-    first_gap = F.greatest("earlier", F.lit(1))
-    last_gap = F.col("earlier") + F.col("events") - 1
-    runs = (
-        _active_seconds(events)
-        .where(last_gap >= first_gap)
-        .withColumn("run", F.explode(F.sequence(first_gap, last_gap, F.lit(ties_per_task))))
-        .repartition("wallet", "run")
-    )
-    numbers = F.sequence("run", F.least(F.col("run") + ties_per_task - 1, last_gap))
-    gap = F.when(F.col("gap_number") == F.col("earlier"), F.col("gap")).otherwise(0)
-    return runs.withColumn("gap_number", F.explode(numbers)).select(
+    return history.rows.where("gap_number > 0").select(
         "wallet",
         "gap_number",
         F.timestamp_seconds("seconds").alias("event_time"),
-        gap.alias("gap_seconds"),
+        (F.col("seconds") - F.col("previous")).alias("gap_seconds"),
     )
 
 
 def gap_regularity(events: DataFrame) -> DataFrame:
     """How regular each wallet's gaps are: median, longest and usual gap, and their variation."""
-    gaps = _active_seconds(events).selectExpr(
-        "wallet", "stack(2, gap, 1L, 0L, events - 1) AS (value, copies)"
-    )
-    histogram = (
-        gaps.where("value IS NOT NULL AND copies > 0")
-        .groupBy("wallet", "value")
-        .agg(F.sum("copies").alias("copies"))
-    )
+    by_length = action_gaps(events).groupBy("wallet", F.col("gap_seconds").alias("value"))
+    histogram = by_length.agg(F.count("*").alias("copies"))
     # Gaps add up to less than 10^10 seconds, so a wallet has at most 141,422 different ones.
     wallet = Window.partitionBy("wallet")
     gap, copies, total = F.col("value"), F.col("copies"), F.col("gaps")
@@ -85,7 +57,8 @@ def activity_bursts(events: DataFrame, span: int = HOUR) -> DataFrame:
     period = max(DAY, span)
     seconds = F.col("seconds")
     periods = F.sequence(period_number(seconds - span + 1, period), period_number(seconds, period))
-    per_second = _events_per_second(each_record_once(events, "wallet", "seconds"))
+    records = each_record_once(timed(events), "wallet", "seconds")
+    per_second = records.groupBy("wallet", "seconds").agg(F.count("*").alias("events"))
     in_period = Window.partitionBy("wallet", "period").orderBy(seconds)
     until_end = F.sum("events").over(in_period.rangeBetween(Window.unboundedPreceding, span - 1))
     before_start = F.sum("events").over(in_period) - F.col("events")
@@ -115,6 +88,7 @@ def liquidation_lookback(events: DataFrame, lookback: int = WEEK) -> DataFrame:
     expiry = F.when(F.col("step") < 0, lookback + 1).otherwise(0)
     steps = (
         each_record_once(relevant, "wallet", "seconds", "action")
+        .withColumn("record_id", F.when(is_liquidation, F.col("record_id")))
         .withColumn("step", F.explode(directions))
         .withColumns({"moment": F.col("seconds") + expiry, "is_liquidation": is_liquidation})
     )
@@ -122,7 +96,7 @@ def liquidation_lookback(events: DataFrame, lookback: int = WEEK) -> DataFrame:
         name: running_sum(F.when(action_is(action), F.col("step")))
         for name, action in _LOOKBACK_COUNTS.items()
     }
-    history = OrderedRows.of(steps, ["wallet"], ["moment", "is_liquidation", "record_id"]).running(
+    history = OrderedRows.of(steps, ["wallet"], ["moment", "is_liquidation"]).running(
         last_borrow=running_max(F.when(action_is(BORROW), F.col("seconds"))), **counters
     )
     return history.rows.where("is_liquidation").select(

@@ -32,34 +32,34 @@ def latest_verdicts(labels: DataFrame) -> DataFrame:
     return decided.agg(F.max(F.struct("labelled_at", "is_bot"))["is_bot"].alias("is_bot"))
 
 
-def labelled_behaviour(events: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each wallet's behaviour, its verdict, and its `split`: 'train', 'test' or 'unlabelled'."""
+def wallet_behaviour(events: DataFrame) -> DataFrame:
+    """Each wallet's features, the regularity of its gaps, and whether it acts in lockstep."""
     in_lockstep = (
         lockstep_pairs(events)
         .where(F.col("overlap") >= TELLING_OVERLAP)
         .selectExpr("explode(array(wallet_a, wallet_b)) AS wallet", "true AS in_lockstep")
         .distinct()
     )
+    with_gaps = wallet_features(events).join(gap_regularity(events), "wallet", "left")
+    return checkpoint(with_gaps.join(in_lockstep, "wallet", "left"))
+
+
+def with_verdicts(behaviour: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add each wallet's latest verdict and its `split`: 'train', 'test' or 'unlabelled'."""
     split = (
         F.when(F.col("is_bot").isNull(), "unlabelled")
         .when(F.substring("wallet", -1, 1).isin(*TEST_ENDINGS), "test")
         .otherwise("train")
     )
-    return checkpoint(
-        wallet_features(events)
-        .join(gap_regularity(events), "wallet", "left")
-        .join(in_lockstep, "wallet", "left")
-        .join(latest_verdicts(labels), F.lower("wallet") == F.col("address"), "left")
-        .withColumn("split", split)
-    )
+    judged = behaviour.join(latest_verdicts(labels), F.lower("wallet") == F.col("address"), "left")
+    return judged.withColumn("split", split).drop("address")
 
 
-def train_bot_classifier(behaviour: DataFrame, model_dir: str) -> None:
-    """Learn from the training wallets of `labelled_behaviour`."""
-    _CLASSIFIER.train(behaviour.where("split = 'train'"), model_dir)
+def train_bot_classifier(wallets: DataFrame, model_dir: str) -> None:
+    """Learn from the training wallets of `with_verdicts`, and save the model."""
+    _CLASSIFIER.train(wallets.where("split = 'train'"), model_dir)
 
 
 def predict_bots(behaviour: DataFrame, model_dir: str) -> DataFrame:
-    """Each wallet's `probability` of being run by a script, with its split and verdict."""
-    rated = _CLASSIFIER.predict(behaviour, model_dir)
-    return rated.select("wallet", "split", "is_bot", "probability")
+    """Add each wallet's `probability` of being run by a script, according to a saved model."""
+    return _CLASSIFIER.predict(behaviour, model_dir)

@@ -25,12 +25,7 @@ def asof_join(
     nearest entry is carried. All columns of `rows` travel along it, so select them first.
     """
     entries = history.select(*keys, time, value).dropna()
-    place = {
-        "_time": -F.col(time) if ahead else F.col(time),
-        "_is_row": F.col(value).isNull(),
-        # Rows of one key and time can then be in different slices.
-        "_origin": F.spark_partition_id(),
-    }
+    place = {"_time": -F.col(time) if ahead else F.col(time), "_is_row": F.col(value).isNull()}
     timeline = rows.unionByName(entries, allowMissingColumns=True).withColumns(place)
     entry = F.when(~F.col("_is_row"), F.struct(time, value))
     nearest = running_min(entry) if ahead else running_max(entry)

@@ -79,6 +79,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     return scratch_table(labelled.selectExpr("node", "coalesce(component, target) AS component"))
 
 
+def _without_leaves(links: DataFrame, kept: DataFrame) -> DataFrame:
+    """Leave out the nodes that have a single neighbour, unless they are to be `kept`."""
+    lone = links.groupBy("node").count().where("count = 1").select("node")
+    leaves = scratch_table(lone.join(kept, "node", "left_anti"))
+    inner = links.join(leaves, "node", "left_anti")
+    return scratch_table(inner.join(leaves.toDF("neighbour"), "neighbour", "left_anti"))
+
+
 def _chain_shortcuts(links: DataFrame, stops: DataFrame) -> DataFrame:
     """Links with a `length`, from each end of a chain to its other end and all nodes on it.
 
@@ -107,7 +115,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame, single_hops: int = 16)
     """Search from all `sources` at once, over stored `both_directions` links.
 
     The search spreads by one hop per pass, which settles most graphs within `single_hops` passes.
-    If it has not, it goes on over shortcuts, so that a chain of any length costs a single pass.
+    If it has not, shortcuts are added, so that a chain of any length costs a single pass, even one
+    with dead ends along it.
 
     Returns:
         Each reachable `node` with the `hops` to its nearest `source`, the least one on ties.
@@ -117,7 +126,9 @@ def nearest_sources(links: DataFrame, sources: DataFrame, single_hops: int = 16)
     routes, passes = links.withColumn("length", F.lit(1)), 0
     while not frontier.isEmpty():
         if passes == single_hops:
-            routes, frontier = _chain_shortcuts(links, best.where("hops = 0")), best
+            stops = best.where("hops = 0")
+            routes = routes.unionByName(_chain_shortcuts(_without_leaves(links, stops), stops))
+            frontier = best
         offers = routes.join(frontier, "node").selectExpr(
             "neighbour AS node", "hops + length AS hops", "source", "true AS is_new"
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledger_risk.sources.scratch import checkpoint
 
-_SLICE = "_slice"
+_SLICE, _ORIGIN = "_slice", "_origin"
 
 
 @dataclass(frozen=True)
@@ -60,10 +60,12 @@ class OrderedRows:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedRows":
-        """Slice `rows`. Rows tied in `order` share a slice, and null keys carry nothing over."""
-        spread = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+        """Slice `rows`. Ties come in any order, and a null key carries nothing between slices."""
+        # Rows that are tied, even as exact copies, are parted by the partition they come from.
+        tagged = rows.withColumn(_ORIGIN, F.spark_partition_id())
+        spread = tagged.repartitionByRange(*keys, *order, _ORIGIN).drop(_ORIGIN)
         # Range boundaries are sampled, so the slices are pinned before two branches read them.
-        sliced = checkpoint(spread)
+        sliced = checkpoint(spread.withColumn(_SLICE, F.spark_partition_id()))
         # Hashing would send several slices of a hot key to one task.
         placed = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
         return cls(sliced, placed, keys, order)

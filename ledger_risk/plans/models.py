@@ -63,7 +63,7 @@ def liquidation_model(
 def bot_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each wallet's chance of being run by a script, from a saved model of labelled wallets."""
     labels = read_table(spark, data_dir, "wallet_labels")
-    wallets = bots.labelled_behaviour(load_events(spark, data_dir), labels)
+    wallets = bots.with_verdicts(bots.wallet_behaviour(load_events(spark, data_dir)), labels)
     model_dir = f"{output_dir or scratch_folder(spark, 'bots')}/model"
     bots.train_bot_classifier(wallets, model_dir)
-    return bots.predict_bots(wallets, model_dir)
+    return bots.predict_bots(wallets, model_dir).select("wallet", "split", "is_bot", "probability")

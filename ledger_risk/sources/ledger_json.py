@@ -25,19 +25,15 @@ _ACTION_DATA_KEYS = {
     "user_id": "userId",
 }
 
-
-def _json_record(integer: str, action_data: str) -> str:
-    return f"""
-        _id struct<`$oid`: string>, {" string, ".join(_TEXT_KEYS.values())} string,
-        timestamp {integer}, blockNumber {integer}, action string, actionData {action_data}
-    """
-
-
-_ACTION_DATA = f"struct<{' string, '.join(_ACTION_DATA_KEYS.values())} string>"
-_WRITTEN_RECORD = _json_record("bigint", _ACTION_DATA)
+_RECORD = """
+    _id struct<`$oid`: string>, userWallet string, network string, protocol string, txHash string,
+    logId string, timestamp {integer}, blockNumber {integer}, action string, actionData {nested}
+"""
+_ACTION_DATA = "struct<{}>".format(", ".join(f"{key} string" for key in _ACTION_DATA_KEYS.values()))
+_WRITTEN_RECORD = _RECORD.format(integer="bigint", nested=_ACTION_DATA)
 
 # Keys whose JSON type varies are variants, so one odd value never costs a record its other keys.
-_DELIVERED_RECORD = _json_record("variant", "variant")
+_DELIVERED_RECORD = _RECORD.format(integer="variant", nested="variant")
 
 
 def _settle_types(delivered: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from ledger_risk.streaming.sessions import SessionStream
 from tests.builders import (
     ALICE,
     BOB,
+    NEW_YEAR,
     call,
     csv_lines,
     event,
@@ -38,6 +39,7 @@ def inputs(spark, tmp_path_factory):
     tables = {
         "ledger_events": [event(ALICE), event(BOB, action="liquidationcall", amount="n/a")],
         "ledger_exports": [(1, "ledger.json", instant(0), json.dumps(records))],
+        "wallet_labels": [(ALICE, False, instant(0)), (BOB, True, instant(0))],
         "explorer_responses": [
             response("txlist", call("h", "repayBorrow")),
             response("txlist", call("h", "liquidateBorrow"), address=BOB),
@@ -91,6 +93,29 @@ def test_only_queries_that_divide_time_take_a_cutoff(spark, run):
         run("query clean_ledger {data} {out} --cutoff 2020-01-01")
 
 
+def test_a_saved_scale_is_used_by_a_later_run(run, tmp_path):
+    run("save-scale {ledger_events} {out}")
+    run("score-on-scale {out}/scale {ledger_events} {out}")
+    assert csv_lines(tmp_path / "scores") == SCORES
+
+
+def test_a_saved_bot_model_needs_no_labels(spark, run):
+    run("train-bots {ledger_events} {wallet_labels} {out}")
+    out = run("predict-bots {out}/model {ledger_events} {out}")
+    chances = dict(rows_of(spark.read.parquet(f"{out}/result")))
+    assert chances[ALICE] < 0.5 < chances[BOB]
+
+
+def test_a_saved_liquidation_model_rates_a_later_quarter(spark, run, tmp_path):
+    loans = [event(ALICE, action="borrow"), event(BOB, action="borrow", amount=900)]
+    liquidation = event(BOB, NEW_YEAR + 60 * 86_400, "liquidationcall")
+    write_rows(tmp_path / "loans.parquet", [*loans, liquidation], "ledger_events")
+    run("train-liquidations {out}/loans.parquet 2024-05-01 {out}")
+    out = run("predict-liquidations {out}/model {out}/loans.parquet 2024-08-01 {out}")
+    chances = dict(rows_of(spark.read.parquet(f"{out}/result")))
+    assert chances[ALICE] < 0.5 < chances[BOB]
+
+
 def test_strict_validation(run):
     with pytest.raises(BadAmountError):
         run("validate {ledger_events} {out} --strict")

@@ -140,6 +140,8 @@ def test_a_delivery_is_applied_once_even_after_a_stop(spark, tmp_path, compact_a
     offer(1, first)
     with stopped_before_commit("features"):
         offer(2, second)
+    with pytest.raises(ValueError, match="delivery 2 is unfinished"):
+        offer(3, [])
     for number, rows in [(2, second), (1, first), (3, [])]:
         offer(number, rows)
 

@@ -133,7 +133,7 @@ def test_debt_and_matching_equal_a_loan_by_loan_replay(spark):
 
 def test_gaps_with_many_tied_times(spark):
     ledger = [*random_ledger(60), *[event("busy", 0)] * 11, event("lone")]
-    found = timing.action_gaps(events_of(spark, [*ledger, event("busy", None)]), ties_per_task=3)
+    found = timing.action_gaps(events_of(spark, [*ledger, event("busy", None)]))
     assert rows_of(found) == [
         (wallet, number, instant(times[number]), times[number] - times[number - 1])
         for wallet, times in times_by_wallet(ledger).items()

@@ -131,7 +131,7 @@ def test_held_out_verdicts_have_no_influence(spark, data_dir, tmp_path):
         return dict(rows_of(bots.predict_bots(wallets, model_dir), "wallet", "probability"))
 
     labels = read_table(spark, data_dir, "wallet_labels")
-    wallets = bots.labelled_behaviour(load_events(spark, data_dir), labels)
+    wallets = bots.with_verdicts(bots.wallet_behaviour(load_events(spark, data_dir)), labels)
     flipped = wallets.withColumn("is_bot", F.expr("is_bot != (split = 'test')"))
     assert predictions(wallets) == pytest.approx(predictions(flipped), rel=1e-9)
 

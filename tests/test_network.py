@@ -69,8 +69,9 @@ def test_clusters_are_the_connected_components(spark):
 @pytest.mark.parametrize("chain_length", [15, 600])
 def test_distance_to_the_nearest_liquidation(spark, chain_length):
     edges = tangled_edges(chain_length)
-    partners = partners_in(edges)
     liquidated = [edges[0][0], edges[4][0], edges[-1][0], edges[-2][0], "not in the graph"]
+    edges += [(sender, f"{sender} dead end", 0) for sender, *_ in edges[10:chain_length:2]]
+    partners = partners_in(edges)
     events = events_of(spark, [event(w.upper(), action="LiquidationCall") for w in liquidated])
 
     def nearest(wallet):

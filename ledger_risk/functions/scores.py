@@ -15,6 +15,10 @@ MAX_SCORE = 1000
 BAND_WIDTH = 100
 BAND_COUNT = MAX_SCORE // BAND_WIDTH
 
+# Where the low cohort ends and the high one begins.
+LOW_SCORE = 200
+HIGH_SCORE = 800
+
 # A range below ten machine epsilons is floating-point noise, so its values count as constant.
 CONSTANT_RANGE = 2.2e-15
 
@@ -52,6 +56,6 @@ def band_label(band: Column) -> Column:
     return F.concat(first.cast("string"), F.lit("-"), (band * BAND_WIDTH).cast("string"))
 
 
-def score_cohort(score: Column, low: int = 200, high: int = 800) -> Column:
+def score_cohort(score: Column, low: int = LOW_SCORE, high: int = HIGH_SCORE) -> Column:
     """'low' up to and including `low`, 'high' from `high` on, else 'middle'."""
     return F.when(score <= low, "low").when(score >= high, "high").otherwise("middle")

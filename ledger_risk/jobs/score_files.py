@@ -11,7 +11,7 @@ from ledger_risk.rules import DEFAULT_WEIGHTS
 from ledger_risk.scoring.reports import band, score_distribution
 from ledger_risk.scoring.scale import score_events
 from ledger_risk.sources.csv_files import write_csv, write_scores
-from ledger_risk.sources.ledger_folder import read_ledger_folder
+from ledger_risk.sources.ledger_folder import read_ledger_files, unnest_pieces
 
 logger = logging.getLogger(__name__)
 
@@ -36,7 +36,8 @@ def score_ledger_folder(
     A file that is not one complete JSON array of objects adds nothing. It is named in
     `<output_dir>/unsound_files`, and the run goes on.
     """
-    records, unsound = read_ledger_folder(spark, input_dir)
+    rows = unnest_pieces(read_ledger_files(spark, input_dir))
+    records, unsound = rows.where("pos IS NOT NULL"), rows.where("NOT is_sound").select("file_path")
     write_csv(unsound, f"{output_dir}/unsound_files")
     if skipped := unsound.count():
         logger.warning("Skipped %d unsound files; see %s/unsound_files", skipped, output_dir)

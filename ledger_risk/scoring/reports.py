@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledger_risk.functions.scores import BAND_COUNT, band_label, score_band, score_cohort
+from ledger_risk.functions.scores import (
+    BAND_COUNT,
+    HIGH_SCORE,
+    LOW_SCORE,
+    band_label,
+    score_band,
+    score_cohort,
+)
 from ledger_risk.ledger.debt import MONEY
 from ledger_risk.ledger.events import action_is
 from ledger_risk.operators.latest import first_per_key
@@ -67,25 +74,28 @@ def rank_wallets(scores: DataFrame) -> DataFrame:
     return scores.join(F.broadcast(standings), "credit_score").select("wallet", *standings.columns)
 
 
-def _cohort_means(scored: DataFrame, values: dict[str, Column | str]) -> DataFrame:
-    cohorts = scored.groupBy(score_cohort(F.col("credit_score")).alias("cohort"))
+def _cohort_means(
+    scored: DataFrame, low: int, high: int, values: dict[str, Column | str]
+) -> DataFrame:
+    cohorts = scored.groupBy(score_cohort(F.col("credit_score"), low, high).alias("cohort"))
     means = [F.avg(value).alias(name) for name, value in values.items()]
     return cohorts.agg(F.count("*").alias("wallets"), *means)
 
 
-def cohort_profile(scored: DataFrame) -> DataFrame:
+def cohort_profile(scored: DataFrame, low: int = LOW_SCORE, high: int = HIGH_SCORE) -> DataFrame:
     """The typical behaviour of low, middle and high scorers."""
-    return _cohort_means(scored, _COHORT_MEANS)
+    return _cohort_means(scored, low, high, _COHORT_MEANS)
 
 
-def cohort_shares(scored: DataFrame) -> DataFrame:
+def cohort_shares(scored: DataFrame, low: int = LOW_SCORE, high: int = HIGH_SCORE) -> DataFrame:
     """The share of each cohort that repays well, was never liquidated, or uses a single action."""
     claims = {
         "share_good_repayers": F.col("repay_ratio") > GOOD_REPAY_RATIO + _RATIO_NOISE,
         "share_never_liquidated": F.col("num_liquidations") == 0,
         "share_single_action": F.col("action_kinds") <= 1,
     }
-    return _cohort_means(scored, {name: holds.cast("int") for name, holds in claims.items()})
+    flags = {name: holds.cast("int") for name, holds in claims.items()}
+    return _cohort_means(scored, low, high, flags)
 
 
 def band_feature_profile(scored: DataFrame) -> DataFrame:

@@ -6,10 +6,16 @@ between two records parses only if it also ends between two, so if all pieces pa
 exactly the file's records. A file whose cuts cannot be confirmed is read whole instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Callable
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from ledger_risk.sources.ledger_json import split_ledger_files, unnest_ledger_files
+from ledger_risk.operators.lookup import lookup_join
+from ledger_risk.sources.ledger_json import unnest_ledger_files
 from ledger_risk.sources.scratch import scratch_table
 from ledger_risk.sources.tables import landing_reader
 
@@ -28,70 +34,105 @@ def _as_files(texts: DataFrame) -> DataFrame:
     return texts.select("_metadata.file_path", F.col("value").alias("file_text"))
 
 
-def _read_whole(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    records, unsound = split_ledger_files(_as_files(texts))
-    return records.drop("pos"), unsound.select("file_path")
-
-
 def _as_pieces(fragments: DataFrame) -> DataFrame:
-    """Close the text between two cuts into an array, and note its `place` in the file."""
+    """Close the text between two cuts into an array, and note where in the file it was `cut`."""
     fragment = F.col("value")
     starts_array = fragment.rlike(_ARRAY_START)
     closed = F.regexp_replace(fragment, _OPEN_RECORD, "$1$2]")
     opening = F.when(starts_array, "").otherwise(f"[{{{_FIRST_KEY}")
-    return fragments.select(
-        "_metadata.file_path",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+    cut = F.struct(
+        F.col("_metadata.file_block_start").alias("block"),
         starts_array.alias("starts_array"),
         (closed != fragment).alias("continues"),
-        F.concat(opening, closed).alias("file_text"),
     )
+    text = F.concat(opening, closed).alias("file_text")
+    return fragments.select("_metadata.file_path", text, cut.alias("cut"))
 
 
-def _judge_cuts(pieces: DataFrame) -> DataFrame:
-    """Whether all cuts of each file are `confirmed`, and whether the file then `is_sound`."""
-    breaks_off = "min(place) FILTER (WHERE NOT (is_sound AND continues))"
-    confirmed = F.expr(
-        "max(place) FILTER (WHERE starts_array) <=> min(place)"
-        f" AND coalesce({breaks_off} = max(place), true)"
-    )
-    is_sound = confirmed & F.bool_and("is_sound") & ~F.bool_and("continues")
-    return pieces.groupBy("file_path").agg(confirmed.alias("confirmed"), is_sound.alias("is_sound"))
+def _pieces_in(
+    folder: str, new_reader: Callable[[], DataFrameReader | DataStreamReader], largest_whole: int
+) -> DataFrame:
+    is_large = F.col("_metadata.file_size") > largest_whole
+    texts = new_reader().text(folder, wholetext=True, recursiveFileLookup=True)
+    fragments = new_reader().text(folder, lineSep=_FIRST_KEY, recursiveFileLookup=True)
+    small, large = _as_files(texts.where(~is_large)), _as_pieces(fragments.where(is_large))
+    return small.unionByName(large, allowMissingColumns=True)
 
 
-def read_ledger_folder(
-    spark: SparkSession, folder: str, largest_whole_file: int = LARGEST_WHOLE_FILE
-) -> tuple[DataFrame, DataFrame]:
-    """The records of a folder's sound files, and the `file_path` of each unsound one.
+def read_ledger_files(
+    spark: SparkSession, folder: str, largest_whole: int = LARGEST_WHOLE_FILE
+) -> DataFrame:
+    """The files of a folder, or a single file, as pieces for `unnest_pieces`.
 
-    `folder` may also be a single file. Spark passes over files of zero bytes.
+    A file of up to `largest_whole` bytes is one piece. Spark passes over files of zero bytes.
     """
-    is_large = F.col("_metadata.file_size") > largest_whole_file
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    cut_texts = spark.read.text(folder, lineSep=_FIRST_KEY, recursiveFileLookup=True)
-    fragments = cut_texts.where(is_large)
-    if fragments.isEmpty():
-        return _read_whole(texts)
-    pieces = scratch_table(unnest_ledger_files(_as_pieces(fragments)))
-    verdicts = scratch_table(_judge_cuts(pieces).where("NOT is_sound"))
-    # These are fewer than the paths in the folder listing, which Spark holds in memory too.
-    failed = verdicts.collect()
-    doubtful = F.col("_metadata.file_path").isin([f.file_path for f in failed if not f.confirmed])
-    records, unsound = _read_whole(texts.where(~is_large | doubtful))
-    sound_pieces = pieces.where(~F.col("file_path").isin([file.file_path for file in failed]))
-    return (
-        records.unionByName(sound_pieces.where("pos IS NOT NULL").select(*records.columns)),
-        unsound.unionByName(verdicts.where("confirmed").select("file_path")),
-    )
+    return _pieces_in(folder, lambda: spark.read, largest_whole)
 
 
-def stream_ledger_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """One row of `file_path` and `file_text` per file, as files land in the folder.
+def stream_ledger_files(
+    spark: SparkSession, folder: str, files_per_batch: int, largest_whole: int = LARGEST_WHOLE_FILE
+) -> DataFrame:
+    """The pieces of `read_ledger_files` as files land. Those of one file come in the same batch.
 
     Spark would start a task per file just to look up its size. Unless the session has its own
     limit for such tasks, it is given one.
     """
     if spark.conf.get(_LISTING_TASKS, None) is None:
         spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    reader = landing_reader(spark, files_per_batch)
-    return _as_files(reader.text(folder, wholetext=True, recursiveFileLookup=True))
+    return _pieces_in(folder, lambda: landing_reader(spark, files_per_batch), largest_whole)
+
+
+def _paths_by_verdict(cut_rows: DataFrame) -> dict[str, list[str]]:
+    """The large files that are 'sound', 'damaged' at their end, or 'doubtful' in their cuts.
+
+    They are fewer than the paths in the folder's listing, which Spark holds in memory anyway.
+    """
+    verdict = F.expr("""
+        CASE WHEN NOT max(place) FILTER (WHERE starts_array) <=> min(place)
+               OR min(place) FILTER (WHERE NOT (is_sound AND continues)) < max(place)
+             THEN 'doubtful'
+             WHEN bool_and(is_sound) AND NOT bool_and(continues) THEN 'sound'
+             ELSE 'damaged' END AS verdict
+    """)
+    placed = cut_rows.selectExpr("*", "cut.*", "struct(cut.block, piece) AS place")
+    paths = {}
+    for file in placed.groupBy("file_path").agg(verdict).collect():
+        paths.setdefault(file.verdict, []).append(file.file_path)
+    return paths
+
+
+def _numbered_through(cut_rows: DataFrame) -> DataFrame:
+    """Count `pos` from the start of the file instead of the piece, without moving any record."""
+    block = ["file_path", "block"]
+    rows = cut_rows.select("*", "cut.block").where("pos IS NOT NULL OR NOT cut.continues")
+    sizes = rows.groupBy(*block).agg(F.count("*").alias("size"), F.max("serial").alias("last"))
+    through_block = F.sum("size").over(Window.partitionBy("file_path").orderBy("block"))
+    shifts = sizes.select(*block, (through_block - 1 - F.col("last")).alias("shift"))
+    pos = F.expr("if(pos IS NULL, NULL, serial + shift)")
+    return lookup_join(rows, shifts, block).withColumn("pos", pos).select(*cut_rows.columns)
+
+
+def _read_whole(spark: SparkSession, paths: list[str]) -> DataFrame:
+    literal_paths = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(path)) for path in paths]
+    return unnest_ledger_files(_as_files(spark.read.text(literal_paths, wholetext=True)))
+
+
+def unnest_pieces(pieces: DataFrame) -> DataFrame:
+    """The rows that `unnest_ledger_files` gives for the files behind `pieces`, parsed once.
+
+    A large file that is found to be unsound does not keep its `file_text`.
+    """
+    # A task reads a block of a file from start to end, so these numbers follow the file's order.
+    in_order = unnest_ledger_files(pieces.withColumn("piece", F.monotonically_increasing_id()))
+    parsed = scratch_table(in_order.withColumn("serial", F.monotonically_increasing_id()))
+    rows, cut_rows = parsed.where("cut IS NULL"), parsed.where("cut IS NOT NULL")
+    for verdict, paths in _paths_by_verdict(cut_rows).items():
+        of_files = cut_rows.where(F.col("file_path").isin(paths))
+        if verdict == "sound":
+            more = _numbered_through(of_files)
+        elif verdict == "damaged":
+            more = of_files.selectExpr("file_path", "false AS is_sound").distinct()
+        else:
+            more = scratch_table(_read_whole(pieces.sparkSession, paths))
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    return rows.withColumn("pos", F.col("pos").cast("long")).drop("cut", "piece", "serial")

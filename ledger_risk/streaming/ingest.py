@@ -8,7 +8,7 @@ from ledger_risk.feeds.records import TRANSACTION_KEY, kept_records, malformed_r
 from ledger_risk.feeds.responses import RECORD_KEYS, failed_responses, triage_responses
 from ledger_risk.rules import DEFAULT_RULES, FeedRules
 from ledger_risk.sources.batch_tables import BatchTable, MergeTable, last_write_wins
-from ledger_risk.sources.ledger_json import unnest_ledger_files
+from ledger_risk.sources.ledger_folder import unnest_pieces
 from ledger_risk.sources.scratch import checkpoint
 from ledger_risk.sources.tables import LEDGER_RECORD, SCHEMAS
 from ledger_risk.streaming.job import StreamingJob, cached
@@ -34,7 +34,7 @@ class LedgerFileLoader(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        record_schema = f"file_path string, pos int, {LEDGER_RECORD}"
+        record_schema = f"file_path string, pos bigint, {LEDGER_RECORD}"
         self.ledger = BatchTable(spark, f"{folder}/ledger", record_schema)
         self.loaded_files = BatchTable(spark, f"{folder}/loaded_files", "file_path string")
         self.quarantine = BatchTable(
@@ -42,11 +42,11 @@ class LedgerFileLoader(StreamingJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        """Load the sound files and put the others, whole, into the quarantine."""
-        with cached(unnest_ledger_files(rows)) as parsed:
-            self.ledger.write(batch, parsed.where("pos IS NOT NULL"))
-            self.quarantine.write(batch, parsed.where("NOT is_sound"))
-            self.loaded_files.write(batch, parsed.where("is_sound AND zeroifnull(pos) = 0"))
+        """Load the sound files and put the others into the quarantine."""
+        parsed = unnest_pieces(rows)
+        self.ledger.write(batch, parsed.where("pos IS NOT NULL"))
+        self.quarantine.write(batch, parsed.where("NOT is_sound"))
+        self.loaded_files.write(batch, parsed.where("is_sound AND zeroifnull(pos) = 0"))
 
     def read(self) -> DataFrame:
         """Each file's `outcome`, 'loaded' or 'rejected', and its `records` and `wallets`."""

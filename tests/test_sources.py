@@ -12,7 +12,7 @@ from ledger_risk.functions.numbers import ledger_amount
 from ledger_risk.sources import csv_files, ledger_json, scratch
 from ledger_risk.sources.batch_tables import BatchTable, MergeTable, last_write_wins
 from ledger_risk.sources.filesystem import REPLACED
-from ledger_risk.sources.ledger_folder import read_ledger_folder
+from ledger_risk.sources.ledger_folder import read_ledger_files, unnest_pieces
 from ledger_risk.sources.tables import SCHEMAS, read_table
 from tests.builders import NEW_YEAR, csv_lines, event, frame, json_record, rows_of
 
@@ -99,7 +99,7 @@ def test_cutting_large_files_changes_no_result(spark, configure, tmp_path):
         "indented": json.dumps(plain, indent=2),
         "compact": json.dumps(plain, separators=(",", ":")),
         "ids missing": json.dumps([{}, *plain, {"action": "last"}]),
-        "id not first": json.dumps([{"action": "first", **record} for record in plain]),
+        "id not first [100%+]": json.dumps([{"action": "first", **record} for record in plain]),
         "nested ids": json.dumps([*plain, json_record("outer", parts=plain[:3]), *plain]),
         "no records": " [ ] ",
     }
@@ -116,14 +116,16 @@ def test_cutting_large_files_changes_no_result(spark, configure, tmp_path):
     for name, text in (sound | unsound).items():
         (tmp_path / name).write_text(text)
 
-    cut, uncut = (read_ledger_folder(spark, str(tmp_path), limit) for limit in (0, 10**6))
-    assert [rows_of(part.drop("action_data")) for part in cut] == [
-        rows_of(part.drop("action_data")) for part in uncut
-    ]
-    assert cut[0].count() == sum(len(json.loads(text)) for text in sound.values())
-    assert cut[1].count() == len(unsound)
-    parts_of_one_file = cut[0].where("file_path LIKE '%indented'").select(F.spark_partition_id())
-    assert parts_of_one_file.distinct().count() > 1
+    def read(largest_whole):
+        rows = unnest_pieces(read_ledger_files(spark, str(tmp_path), largest_whole))
+        return rows.select("*", "action_data.*").drop("action_data", "file_text")
+
+    cut, uncut = read(largest_whole=0), read(largest_whole=10**6)
+    assert rows_of(cut) == rows_of(uncut)
+    assert cut.where("pos >= 0").count() == sum(len(json.loads(text)) for text in sound.values())
+    assert cut.where("NOT is_sound").count() == len(unsound)
+    pieces = read_ledger_files(spark, str(tmp_path / "indented"), largest_whole=0)
+    assert pieces.select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_delivered_json_lines_may_hold_odd_values(spark, tmp_path):

@@ -73,7 +73,8 @@ def run_in_waves(spark, tmp_path):
     return run
 
 
-def test_each_file_is_loaded_once(spark, tmp_path):
+@pytest.mark.parametrize("largest_whole", [100, 10**6])
+def test_each_file_is_loaded_once(spark, tmp_path, largest_whole):
     landing = tmp_path / "landing"
     landing.mkdir()
     records = [json_record("1", "a"), json_record("1", "a"), json_record("2", None)]
@@ -81,7 +82,7 @@ def test_each_file_is_loaded_once(spark, tmp_path):
     texts = {"a": json.dumps(records), "b": "[]", "c": "[{}, {", "d": json.dumps(records[:1])}
     for name, text in texts.items():
         (landing / name).write_text(text)
-    stream = stream_ledger_files(spark, str(landing), files_per_batch=2)
+    stream = stream_ledger_files(spark, str(landing), 2, largest_whole)
     crash_after_storing(LedgerFileLoader(spark, str(tmp_path / "job")), stream)
     job = LedgerFileLoader(spark, str(tmp_path / "job"))
     job.start(stream).awaitTermination()

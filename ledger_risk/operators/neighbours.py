@@ -55,6 +55,7 @@ def _box_cutter(box_size: int, wanted: int) -> Callable[[pd.DataFrame], pd.DataF
         yield from parts(points[~below], np.where(on_axis, level, low), high, *rest)
 
     def walls(low: np.ndarray, high: np.ndarray) -> list:
+        """The values of `_WALLS`. Walls that a part does not need lie at infinity."""
         cut_axes_first = np.argsort(np.isinf(low) & np.isinf(high))
         axes = np.resize(cut_axes_first, _CUTS_PER_LEVEL)
         is_spare = np.arange(_CUTS_PER_LEVEL) >= len(low)
@@ -78,8 +79,8 @@ def _box_searcher(wanted: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.Data
         queries, points = np.stack(visitors["vector"]), np.stack(residents["vector"])
         count, norms = min(wanted, len(points)), (points**2).sum(axis=1)
         blocks = np.array_split(queries, len(queries) // 512 + 1)
-        picks = [np.argpartition(norms - 2 * block @ points.T, count - 1) for block in blocks]
-        nearest = np.vstack([pick[:, :count] for pick in picks])
+        picks = (np.argpartition(norms - 2 * block @ points.T, count - 1) for block in blocks)
+        nearest = np.vstack([pick[:, :count].copy() for pick in picks])
         distances = np.linalg.norm(points[nearest] - queries[:, None], axis=2)
         useful = distances <= visitors["radius"].to_numpy()[:, None]
         return pd.DataFrame(

@@ -39,16 +39,13 @@ _SPREAD_GAIN = 4
 def _spread_if_indivisible(rows: DataFrame, unique_id: str) -> DataFrame:
     """Share out the rows of a few files whose row groups are too large to keep the cores busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    files = len(rows.inputFiles())
-    if files * _SPREAD_GAIN > cores:
+    if len(rows.inputFiles()) * _SPREAD_GAIN > cores or rows.rdd.getNumPartitions() <= 1:
         return rows
-    splits = rows.rdd.getNumPartitions()
-    if files * _SPREAD_GAIN > splits:
+    possible_tasks = max(rows.rdd.getNumPartitions(), cores)
+    busy_tasks = rows.select(F.spark_partition_id()).distinct().count()
+    if busy_tasks * _SPREAD_GAIN > possible_tasks:
         return rows
-    filled_splits = rows.select(F.spark_partition_id()).distinct().count()
-    if filled_splits * _SPREAD_GAIN > splits:
-        return rows
-    return rows.repartition(max(splits, cores), unique_id)
+    return rows.repartition(possible_tasks, unique_id)
 
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:

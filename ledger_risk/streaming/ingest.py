@@ -12,7 +12,7 @@ from ledger_risk.sources.ledger_folder import unnest_pieces
 from ledger_risk.sources.scratch import checkpoint
 from ledger_risk.sources.tables import LEDGER_RECORD, SCHEMAS
 from ledger_risk.streaming.job import StreamingJob, cached
-from ledger_risk.streaming.state import LARGE_STATE, first_arrivals
+from ledger_risk.streaming.state import LARGE_STATE, STATE_PARTITIONS, first_arrivals
 
 _EVENT_KEY = ("user_wallet", "log_id")
 _HAS_NO_KEY = "user_wallet IS NULL OR log_id IS NULL"
@@ -97,13 +97,13 @@ class LedgerDeduplicator(StreamingJob):
     """Pass on each event of a `ledger_events` stream once, however late its copies come.
 
     An event is identified by wallet and log id. The stream's state remembers all that it has seen,
-    so the cost of a batch does not depend on how many came before.
+    so the cost of a batch does not depend on how many came before. The first start fixes the
+    number of `state_partitions` for good; by default there is one per core.
     """
 
-    settings = LARGE_STATE
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
+        partitions = state_partitions or spark.sparkContext.defaultParallelism
+        super().__init__(folder, {**LARGE_STATE, STATE_PARTITIONS: str(partitions)})
         self._events = BatchTable(spark, f"{folder}/events", SCHEMAS["ledger_events"])
         self.set_aside = BatchTable(spark, f"{folder}/set_aside", SCHEMAS["ledger_events"])
 

@@ -8,17 +8,20 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledger_risk.session import default_settings
+from ledger_risk.session import temporary_settings
 
 
 class StreamingJob(ABC):
-    """A job that owns `folder`, where it keeps its tables and the progress of its stream."""
+    """A job that owns `folder`, where it keeps its tables and the progress of its stream.
+
+    Its `settings` apply to its own stream, not to the rest of the session.
+    """
 
     output_mode: ClassVar[str] = "append"
-    settings: ClassVar[Mapping[str, str]] = {}
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, settings: Mapping[str, str] | None = None):
         self.folder = folder
+        self.settings = settings or {}
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs on the stream itself, where it can hold state."""
@@ -35,7 +38,7 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at intervals such as '1 minute', or by default until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with default_settings(stream.sparkSession, self.settings):
+        with temporary_settings(stream.sparkSession, self.settings):
             return (
                 self.transform(stream)
                 .writeStream.outputMode(self.output_mode)

@@ -7,6 +7,7 @@ from ledger_risk.ledger.activity import hourly_activity
 from ledger_risk.ledger.events import clean_events
 from ledger_risk.sources.batch_tables import MergeTable, last_write_wins
 from ledger_risk.streaming.job import StreamingJob
+from ledger_risk.streaming.state import STATE_PARTITIONS
 
 _ACTIVITY_SCHEMA = """
     hour_start timestamp, asset string, events bigint, liquidations bigint,
@@ -24,7 +25,7 @@ class _Monitor(StreamingJob):
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, *keys: str):
-        super().__init__(folder)
+        super().__init__(folder, {STATE_PARTITIONS: "8"})
         self._totals = MergeTable(spark, f"{folder}/totals", schema, last_write_wins(*keys))
 
     def store(self, rows: DataFrame, batch: int) -> None:

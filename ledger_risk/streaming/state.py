@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from ledger_risk.functions.times import WEEK, period_number
 
+# Each of these partitions has a state store, which every batch must commit.
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Settings for state that grows with the ledger: it is kept on disk, and only changes are uploaded.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (

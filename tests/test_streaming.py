@@ -224,3 +224,13 @@ def test_an_alert_is_raised_once_whichever_record_comes_first(run_in_waves):
         ("hit 2", "loan 1", 86_400),
         ("hit 2", "loan 2", 0),
     ]
+
+
+def test_job_settings_reach_the_stream_but_not_the_session(spark, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", "500")
+    write_rows(tmp_path / "landing" / "0.parquet", [event("a")], "ledger_events")
+    stream = stream_parquet(spark, str(tmp_path / "landing"), "ledger_events", files_per_batch=1)
+    query = HourlyActivityMonitor(spark, str(tmp_path / "job")).start(stream)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"

@@ -79,12 +79,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     return scratch_table(labelled.selectExpr("node", "coalesce(component, target) AS component"))
 
 
-def _without_leaves(links: DataFrame, kept: DataFrame) -> DataFrame:
-    """Leave out the nodes that have a single neighbour, unless they are to be `kept`."""
-    lone = links.groupBy("node").count().where("count = 1").select("node")
-    leaves = scratch_table(lone.join(kept, "node", "left_anti"))
-    inner = links.join(leaves, "node", "left_anti")
-    return scratch_table(inner.join(leaves.toDF("neighbour"), "neighbour", "left_anti"))
+def _without_nodes(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    gone = scratch_table(nodes.select("node"))
+    others = links.join(gone, "node", "left_anti")
+    return scratch_table(others.join(gone.toDF("neighbour"), "neighbour", "left_anti"))
 
 
 def _chain_shortcuts(links: DataFrame, stops: DataFrame) -> DataFrame:
@@ -111,12 +109,18 @@ def _chain_shortcuts(links: DataFrame, stops: DataFrame) -> DataFrame:
     return walks.selectExpr("target[1] AS node", "node[0] AS neighbour", "steps AS length")
 
 
+def _with_shortcuts(links: DataFrame, stops: DataFrame) -> DataFrame:
+    """The links with a `length` of 1, and shortcuts over chains, dead ends along them or not."""
+    dead_ends = links.groupBy("node").count().where("count = 1").join(stops, "node", "left_anti")
+    shortcuts = _chain_shortcuts(_without_nodes(links, dead_ends), stops)
+    return links.withColumn("length", F.lit(1)).unionByName(shortcuts)
+
+
 def nearest_sources(links: DataFrame, sources: DataFrame, single_hops: int = 16) -> DataFrame:
     """Search from all `sources` at once, over stored `both_directions` links.
 
     The search spreads by one hop per pass, which settles most graphs within `single_hops` passes.
-    If it has not, shortcuts are added, so that a chain of any length costs a single pass, even one
-    with dead ends along it.
+    If it has not, the rest of the graph gets shortcuts, which cross any chain in a single pass.
 
     Returns:
         Each reachable `node` with the `hops` to its nearest `source`, the least one on ties.
@@ -126,9 +130,7 @@ def nearest_sources(links: DataFrame, sources: DataFrame, single_hops: int = 16)
     routes, passes = links.withColumn("length", F.lit(1)), 0
     while not frontier.isEmpty():
         if passes == single_hops:
-            stops = best.where("hops = 0")
-            routes = routes.unionByName(_chain_shortcuts(_without_leaves(links, stops), stops))
-            frontier = best
+            routes = _with_shortcuts(_without_nodes(links, best.where("NOT is_new")), frontier)
         offers = routes.join(frontier, "node").selectExpr(
             "neighbour AS node", "hops + length AS hops", "source", "true AS is_new"
         )

@@ -53,7 +53,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     # is the same when a lost task is run again.
     salted = place(rows, F.pmod(F.spark_partition_id(), _PIECES))
     copied = place(table, F.explode(F.sequence(F.lit(0), F.col(_PIECES) - 1)))
-    return salted.join(copied, [_TASK, *keys], how).drop(_TASK)
+    return salted.join(copied, [*keys, _TASK], how).drop(_TASK)
 
 
 def lookup_join(
@@ -65,6 +65,8 @@ def lookup_join(
     that, the rows of hot keys are cut into pieces that each get a copy of their table row. This
     reads the keys of `rows` once more, so rows that are costly to compute should be checkpointed.
     """
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError("keys must have the same types on both sides, or their hashes would differ")
     table = checkpoint(table)
     if _size_in_bytes(table) <= _broadcast_limit(table.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)

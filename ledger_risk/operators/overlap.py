@@ -60,6 +60,7 @@ def _signatures(shared: DataFrame, owners: DataFrame, min_shared: int) -> DataFr
     """Memberships whose items are all combinations of `min_shared` items of the given owners."""
     own_items = lookup_join(shared, owners.select("owner"), ["owner"]).groupBy("owner")
     chosen = own_items.agg(F.expr("sort_array(collect_list(item.item)) AS rest"))
+    # A combination starts empty, and each step moves one of the later items into it.
     chosen = chosen.withColumn("item", F.slice("rest", 1, 0))
     for _ in range(min_shared):
         chosen = chosen.selectExpr("*", "posexplode(rest) AS (index, next)").selectExpr(

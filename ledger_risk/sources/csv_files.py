@@ -1,6 +1,7 @@
 """CSV in and out: the wallet list, published scores and reports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledger_risk.sources.filesystem import replacing
 
@@ -14,8 +15,13 @@ _DIALECT = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read the leading columns of CSV files by position, whatever their header calls them."""
-    return spark.read.schema(schema).options(multiLine=True, **_DIALECT).csv(path)
+    """Read the leading columns of CSV files by position, whatever their header calls them.
+
+    Files are split among tasks, unless a line ends inside quotes.
+    """
+    quotes = F.regexp_count("value", F.lit('"'))
+    spans_lines = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    return spark.read.schema(schema).options(multiLine=spans_lines, **_DIALECT).csv(path)
 
 
 def write_csv(rows: DataFrame, path: str, line_end: str = "\n") -> None:

@@ -98,6 +98,11 @@ def test_lookup_join_is_a_plain_join_without_a_hot_task(spark, configure, how, b
     assert largest_partition_share(joined) < 0.3
 
 
+def test_lookup_join_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_latest_row_is_kept_whole_and_twice_is_once(spark):
     rows = [("a", 1, "old"), ("a", 2, None), ("a", None, "oldest"), (None, 1, "x")]
     once = latest_per_key(frame(spark, rows, "key string, at int, text string"), ["key"], ["at"])

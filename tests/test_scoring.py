@@ -1,5 +1,6 @@
 """Features and scores: a worked example, odd rows, and properties of any ledger."""
 
+import math
 from datetime import date
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledger_risk.ledger.timing import action_gaps
 from ledger_risk.rules import FEATURES
-from ledger_risk.scoring import explain, history, reports, variants
+from ledger_risk.scoring import explain, history, reports, stability, variants
 from ledger_risk.scoring.features import wallet_features
 from ledger_risk.scoring.scale import Population, ScoreScale, score_events
 from tests.builders import NEW_YEAR, event, events_of, frame, rows_of
@@ -143,6 +144,26 @@ def test_rerunning_a_month_replaces_only_that_month(spark, tmp_path):
     assert january_files == sorted(tmp_path.glob("history/month_start=2024-01-01/*")) != []
 
 
+def test_a_newcomer_moves_scores_without_anyone_being_at_fault(spark, example):
+    grown = events_of(spark, [*EXAMPLE, event("whale", amount=10**6)])
+    current = Population.of(wallet_features(grown))
+    causes = stability.score_change_causes(example, current)
+    assert rows_of(causes, "wallet", "previous_score") == EXAMPLE_SCORES
+    assert rows_of(causes, "own_points") == [(0,)] * 5
+    assert not causes.where("population_points != 0").isEmpty()
+
+    setter = stability.scale_setters(current).where("feature = 'total_deposited'")
+    assert rows_of(setter) == [("total_deposited", "whale", 10**6, 1000, 5 / 6)]
+
+
+def test_drift_is_zero_until_wallets_change_bands(spark):
+    scores = {1: (0, 1000), 2: (100, 901), 4: (0, 0)}
+    rows = [(date(2024, month, 1), score) for month in scores for score in scores[month]]
+    drift = stability.score_drift(frame(spark, rows, "month_start date, credit_score int"))
+    indexes = [index for _, index in rows_of(drift, "month_start", "stability_index")]
+    assert indexes == [None, 0, pytest.approx(math.log(5) / 7)]
+
+
 any_event = st.builds(
     event,
     st.sampled_from(["a", "A", "b", "", None]),

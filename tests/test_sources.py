@@ -1,5 +1,6 @@
 """Round trips through files, and what readers of a batch table can see."""
 
+import csv
 import json
 from collections import Counter
 from types import SimpleNamespace
@@ -39,6 +40,16 @@ def test_wallet_csv_is_read_by_position(spark, tmp_path):
     assert entries == [(' 0x1, "ü" ',), ("#2",), ("0xAb",), ("a\nb",)]
 
 
+def test_a_plain_wallet_csv_is_read_by_many_tasks(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "200")
+    entries = [f' 0x{number:02}, "ü"' for number in range(50)]
+    with open(tmp_path / "wallets.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file).writerows([entry, "note"] for entry in ["address", *entries, "address"])
+    wallets = csv_files.read_wallet_list(spark, str(tmp_path / "wallets.csv"))
+    assert rows_of(wallets) == [(entry,) for entry in [*entries, "address"]]
+    assert wallets.select(F.spark_partition_id()).distinct().count() > 1
+
+
 @pytest.mark.usefixtures("many_slices")
 def test_scores_are_written_in_wallet_order_and_replace_earlier_ones(spark, tmp_path):
     path, schema = tmp_path / "scores", "wallet string, credit_score int"

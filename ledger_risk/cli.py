@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,8 +65,8 @@ _ARGUMENTS = {
     "day": {"type": _utc_midnight, "help": "YYYY-MM-DD; only events before that day are used"},
     "wallets": {"help": "CSV with a header and addresses in its first column"},
     "data": {"help": "folder that holds the input tables as <table>.parquet"},
-    "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
-    "job": {"choices": _TABLE_STREAMS},
+    "name": {"choices": QUERIES, "metavar": "name", "help": "one of the queries below"},
+    "job": {"choices": _TABLE_STREAMS, "metavar": "job", "help": "one of the jobs below"},
     "--run": {"type": int, "required": True, "help": "rising number; repeat it to retry"},
     "--batches": {"type": int, "default": 16, "help": "how many batches of wallets to form"},
     "--month": {"type": _month, "required": True, "help": "YYYY-MM"},
@@ -236,16 +236,36 @@ _COMMANDS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the command line and run the chosen command."""
+def _menu(choices: Mapping[str, object]) -> str:
+    """Each choice with the first line of its documentation."""
+    summaries = {name: inspect.getdoc(choice).splitlines()[0] for name, choice in choices.items()}
+    return "\n".join(f"  {name:27}{summary}" for name, summary in sorted(summaries.items()))
+
+
+def _parser() -> argparse.ArgumentParser:
+    menus = {
+        "query": _menu(QUERIES),
+        "stream": _menu({name: job for name, (job, _) in _TABLE_STREAMS.items()}),
+    }
     parser = argparse.ArgumentParser(prog="ledger_risk", description="Wallet credit scoring.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (handler, *arguments) in _COMMANDS.items():
-        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        command = commands.add_parser(
+            name,
+            help=handler.__doc__,
+            description=handler.__doc__,
+            epilog=menus.get(name),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(handler=handler)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
-    options = parser.parse_args(argv)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Parse the command line and run the chosen command."""
+    options = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     options.handler(SparkSession.getActiveSession() or build_session(), options)

@@ -21,6 +21,7 @@ def peer_transfers(kept: DataFrame, markets: DataFrame) -> DataFrame:
         .withColumns({"sender": F.lower("tx_from"), "receiver": F.lower("tx_to")})
         .where("sender != '' AND receiver != '' AND sender != receiver")
     )
+    # Spark broadcasts the markets if their file is small, and else splits a hot market's rows.
     for side in ("sender", "receiver"):
         addresses = markets.select(F.col("market_address").alias(side))
         transfers = transfers.join(addresses, side, "left_anti")

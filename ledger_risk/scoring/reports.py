@@ -1,6 +1,7 @@
 """Reports on a scored population: who is where, and how each part behaves."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_risk.functions.scores import (
@@ -61,17 +62,18 @@ def rank_wallets(scores: DataFrame) -> DataFrame:
 
     Wallets are never sorted: standings come from the histogram of the 1,001 possible scores.
     """
-    histogram = scores.groupBy("credit_score").count()
-    at_or_below = F.sum("count").over(Window.orderBy("credit_score"))
-    everyone = F.sum("count").over(Window.partitionBy())
-    standings = histogram.select(
+    histogram = scores.groupBy("credit_score").count().toArrow().sort_by("credit_score")
+    so_far = histogram.append_column("at_or_below", pc.cumulative_sum(histogram["count"]))
+    everyone, at_or_below = pc.sum(histogram["count"], min_count=0).as_py(), F.col("at_or_below")
+    standings = scores.sparkSession.createDataFrame(so_far)
+    return scores.join(F.broadcast(standings), "credit_score").select(
+        "wallet",
         "credit_score",
         band(),
         band_label(band()).alias("score_range"),
         (everyone - at_or_below + 1).alias("score_rank"),
         (at_or_below / everyone).alias("share_at_or_below"),
     )
-    return scores.join(F.broadcast(standings), "credit_score").select("wallet", *standings.columns)
 
 
 def _cohort_means(

@@ -39,13 +39,13 @@ _SPREAD_GAIN = 4
 def _spread_if_indivisible(rows: DataFrame, unique_id: str) -> DataFrame:
     """Share out the rows of a few files whose row groups are too large to keep the cores busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) * _SPREAD_GAIN > cores or rows.rdd.getNumPartitions() <= 1:
+    if len(rows.inputFiles()) * _SPREAD_GAIN > cores:
         return rows
-    possible_tasks = max(rows.rdd.getNumPartitions(), cores)
-    busy_tasks = rows.select(F.spark_partition_id()).distinct().count()
-    if busy_tasks * _SPREAD_GAIN > possible_tasks:
+    splits = rows.rdd.getNumPartitions()
+    busy_tasks = rows.select(F.spark_partition_id()).distinct()
+    if splits <= 1 or busy_tasks.count() * _SPREAD_GAIN > cores:
         return rows
-    return rows.repartition(possible_tasks, unique_id)
+    return rows.repartition(max(splits, cores), unique_id)
 
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:

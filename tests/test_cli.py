@@ -116,6 +116,15 @@ def test_a_saved_liquidation_model_rates_a_later_quarter(spark, run, tmp_path):
     assert chances[ALICE] < 0.5 < chances[BOB]
 
 
+@pytest.mark.parametrize(
+    ("command", "purpose"), [("query", "Each wallet's busiest hour"), ("stream", "failure rate")]
+)
+def test_help_says_what_each_choice_does(run, capsys, command, purpose):
+    with pytest.raises(SystemExit):
+        run(f"{command} --help")
+    assert purpose in capsys.readouterr().out
+
+
 def test_strict_validation(run):
     with pytest.raises(BadAmountError):
         run("validate {ledger_events} {out} --strict")

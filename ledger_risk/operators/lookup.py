@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledger_risk.session import shuffle_tasks
 from ledger_risk.sources.scratch import checkpoint
 
 _KEY_HASH, _PIECES, _TASK = "_key_hash", "_pieces", "_task"
@@ -39,7 +40,7 @@ def _hot_keys(rows: DataFrame, tasks: int) -> DataFrame:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     rows, table = (side.withColumn(_KEY_HASH, F.hash(*keys)) for side in (rows, table))
     hot = F.broadcast(_hot_keys(rows, tasks))
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledger_risk.session import shuffle_tasks
 from ledger_risk.sources.scratch import checkpoint
 
 _SLICE, _ORIGIN = "_slice", "_origin"
@@ -63,7 +64,9 @@ class OrderedRows:
         """Slice `rows`. Ties come in any order, and a null key carries nothing between slices."""
         # Rows that are tied, even as exact copies, are parted by the partition they come from.
         tagged = rows.withColumn(_ORIGIN, F.spark_partition_id())
-        spread = tagged.repartitionByRange(*keys, *order, _ORIGIN).drop(_ORIGIN)
+        # Left to itself, Spark merges slices by compressed size, which would gather those copies.
+        slices = shuffle_tasks(rows.sparkSession)
+        spread = tagged.repartitionByRange(slices, *keys, *order, _ORIGIN).drop(_ORIGIN)
         # Range boundaries are sampled, so the slices are pinned before two branches read them.
         sliced = checkpoint(spread.withColumn(_SLICE, F.spark_partition_id()))
         # Hashing would send several slices of a hot key to one task.

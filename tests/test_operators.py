@@ -78,7 +78,8 @@ def test_asof_join_can_look_ahead(spark):
     assert [value for *_, value in rows_of(joined)] == [None, None, 1, 1, 0, None]
 
 
-def test_asof_join_shares_out_copies_of_one_moment(spark):
+def test_asof_join_shares_out_copies_of_one_moment(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
     copies = spark.range(8_000, numPartitions=8).selectExpr("'a' AS key", "5 AS time")
     history = frame(spark, [("a", 1, 42)], "key string, time int, value int")
     joined = asof_join(copies, history, ["key"], "time", "value").where("value = 42")

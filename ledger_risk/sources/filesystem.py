@@ -1,7 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system.
 
-Nothing is ever deleted. Output that a rerun replaces is kept in a folder `_replaced` beside it,
-which Spark's readers pass over.
+Output is never deleted. What a rerun replaces is kept in a folder `_replaced` beside it, which
+Spark's readers pass over. Only a `TemporaryFolder` goes again, through the object that made it.
 """
 
 import uuid
@@ -79,3 +79,16 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
         move(spark, draft, path)
     else:
         yield path
+
+
+class TemporaryFolder:
+    """A new folder with a random name, made below `parent`, that its owner can remove again."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
+        self._file_system.delete(self._location, True)

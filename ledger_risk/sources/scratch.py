@@ -5,10 +5,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_risk.sources.filesystem import replacing
+from ledger_risk.session import temporary_settings
+from ledger_risk.sources.filesystem import TemporaryFolder, replacing
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Without this, the shuffle files behind a stored table stay until the next garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,10 +26,13 @@ def _shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark)}/ledger-risk-{spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, grouped by application for later clean-up."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/ledger-risk-{application}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -48,3 +55,37 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     checkpoint inherits its size estimate, which every join multiplies.
     """
     return write_table(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+class Workspace:
+    """The scratch tables of one computation, which are removed when its `with` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_failure: object) -> None:
+        self.release(*self._folders)
+
+    def _write(self, rows: DataFrame, path: str) -> DataFrame:
+        with temporary_settings(rows.sparkSession, _FREE_SHUFFLES):
+            return write_table(rows, path)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` now, as a table that can be read until it is released."""
+        folder = TemporaryFolder(self._spark, _application_folder(self._spark))
+        table = self._write(rows, f"{folder.path}/table")
+        self._folders[table] = folder
+        return table
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` now, as a result that outlives the workspace."""
+        return self._write(rows, scratch_folder(self._spark, "table"))
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that `store` returned, once nothing will read them again."""
+        for table in tables:
+            self._folders.pop(table).remove()

@@ -36,7 +36,7 @@ _JSON_TABLE_IDS = {"ledger_exports": "export_id", "explorer_responses": "respons
 _SPREAD_GAIN = 4
 
 
-def _spread_if_indivisible(rows: DataFrame, unique_id: str) -> DataFrame:
+def spread_if_indivisible(rows: DataFrame, unique_id: str) -> DataFrame:
     """Share out the rows of a few files whose row groups are too large to keep the cores busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if len(rows.inputFiles()) * _SPREAD_GAIN > cores:
@@ -52,7 +52,7 @@ def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a Parquet file or folder that has the schema of the named input table."""
     rows = spark.read.schema(SCHEMAS[table]).parquet(path)
     if table in _JSON_TABLE_IDS:
-        return _spread_if_indivisible(rows, _JSON_TABLE_IDS[table])
+        return spread_if_indivisible(rows, _JSON_TABLE_IDS[table])
     return rows
 
 

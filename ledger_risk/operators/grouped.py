@@ -30,8 +30,8 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     named = F.struct(*(total.alias(name) for name, total in totals.items()))
     groups = rows.groupBy(*keys).agg(F.when(F.count("*") > limit, named).alias(large))
     large_groups = F.broadcast(groups.where(F.col(large).isNotNull()))
-    # The partition parts even exact copies, and is the same when a lost task is run again.
-    salted = rows.withColumn(salt, F.hash(*rows.columns, F.spark_partition_id()))
+    # A stored row's position parts even exact copies, and is the same when a task is run again.
+    salted = rows.withColumn(salt, F.monotonically_increasing_id())
     is_large = F.col(large).isNotNull()
     window = Window.partitionBy(*keys, F.when(is_large, F.col(salt)))
     columns = {

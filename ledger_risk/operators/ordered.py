@@ -1,8 +1,9 @@
 """Running totals per key that do not put a key's rows into one task.
 
-A plain `Window.partitionBy(key)` sorts all rows of a key in a single task. Here the rows are cut
-into even slices along `(key, order)`, so that a hot key spans many slices. Windows run inside a
-slice, and a small table carries each key's total from one slice into the next.
+A plain `Window.partitionBy(key)` sorts all rows of a key in a single task. Here even cuts are
+placed along `(key, order)`, so that a hot key falls into many slices. Windows run inside a slice,
+and a small table carries each key's total from one slice into the next. The rows are shuffled
+once, and only those of the few keys that were cut are read again for their totals.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,7 +15,11 @@ from pyspark.sql import functions as F
 from ledger_risk.session import shuffle_tasks
 from ledger_risk.sources.scratch import checkpoint
 
-_SLICE, _ORIGIN = "_slice", "_origin"
+_KEY, _PLACE, _ORIGIN = "_key", "_place", "_origin"
+_CUTS, _SLICE, _TASK = "_cuts", "_slice", "_task"
+
+# The sample only places the cuts; no result depends on it.
+_SAMPLES_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -46,12 +51,32 @@ def running_max(value: Column | str) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def _cuts(located: DataFrame, tasks: int) -> DataFrame:
+    """Fewer than `tasks` places that divide the rows about evenly, as a sorted list for each key."""
+    share = min(_SAMPLES_PER_TASK * tasks / max(located.count(), 1), 1.0)
+    sample = located.select(_KEY, _PLACE).sample(share, seed=0)
+    in_order = sample.agg(F.sort_array(F.collect_list(F.struct(_KEY, _PLACE))).alias("sample"))
+    picks = f"transform(sequence(1, {tasks}), n -> get(sample, int(n / {tasks} * size(sample))))"
+    cuts = in_order.selectExpr(f"inline(array_compact({picks}))").groupBy(_KEY)
+    return checkpoint(cuts.agg(F.sort_array(F.collect_list(_PLACE)).alias(_CUTS)))
+
+
+def _with_slice(rows: DataFrame, tasks: int) -> DataFrame:
+    """Count the cuts at or before each row by binary search; null for a key without cuts."""
+    rows = rows.withColumn(_SLICE, F.when(F.col(_CUTS).isNotNull(), 0))
+    for bit in reversed(range(tasks.bit_length())):
+        further = f"{_SLICE} + {1 << bit}"
+        is_passed = f"get({_CUTS}, {further} - 1) <= {_PLACE}"
+        rows = rows.withColumn(_SLICE, F.expr(f"if({is_passed}, {further}, {_SLICE})"))
+    return rows
+
+
 @dataclass(frozen=True)
 class OrderedRows:
     """Rows in ascending `order` within `keys`, sliced and ready for running aggregates.
 
-    `sliced` and `placed` hold the same rows, but Spark knows of `placed` that each slice is in a
-    partition of its own, which windows need and totals do not.
+    `sliced` and `placed` hold the same rows, but `placed` has each slice in one task, which
+    windows need and totals do not.
     """
 
     sliced: DataFrame
@@ -62,39 +87,40 @@ class OrderedRows:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedRows":
         """Slice `rows`. Ties come in any order, and a null key carries nothing between slices."""
+        tasks = shuffle_tasks(rows.sparkSession)
         # Rows that are tied, even as exact copies, are parted by the partition they come from.
-        tagged = rows.withColumn(_ORIGIN, F.spark_partition_id())
-        # Left to itself, Spark merges slices by compressed size, which would gather those copies.
-        slices = shuffle_tasks(rows.sparkSession)
-        spread = tagged.repartitionByRange(slices, *keys, *order, _ORIGIN).drop(_ORIGIN)
-        # Range boundaries are sampled, so the slices are pinned before two branches read them.
-        sliced = checkpoint(spread.withColumn(_SLICE, F.spark_partition_id()))
+        tagged = checkpoint(rows.withColumn(_ORIGIN, F.spark_partition_id()))
+        located = tagged.withColumns({_KEY: F.struct(*keys), _PLACE: F.struct(*order, _ORIGIN)})
+        with_cuts = located.join(F.broadcast(_cuts(located, tasks)), _KEY, "left")
+        sliced = _with_slice(with_cuts, tasks).select(*rows.columns, _SLICE)
         # Hashing would send several slices of a hot key to one task.
-        placed = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
-        return cls(sliced, placed, keys, order)
+        task = F.pmod(F.hash(*keys) + F.zeroifnull(_SLICE).cast("long"), F.lit(tasks))
+        sliced = sliced.withColumn(_TASK, task.cast("int"))
+        return cls(sliced, sliced.repartitionById(tasks, _TASK), keys, order)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all running columns added so far."""
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(_SLICE, _TASK)
 
     def running(self, **measures: Running) -> "OrderedRows":
         """Add one column per measure."""
-        in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+        in_slice = Window.partitionBy(_TASK, *self.keys, _SLICE).orderBy(*self.order)
         columns = {}
         for name, measure in measures.items():
             frame = in_slice.rowsBetween(Window.unboundedPreceding, measure.last_row)
             local = measure.aggregate(measure.value).over(frame)
             columns[name] = measure.combine(F.col(f"_carried.{name}"), local)
-        # Only one key can cross each boundary, so there are fewer carried rows than slices.
-        carried = F.broadcast(self._carried(measures))
+        # There is at most one carried row for each cut, and so fewer than tasks.
+        carried = F.broadcast(checkpoint(self._carried(measures)))
         joined = self.placed.join(carried, [*self.keys, _SLICE], "left")
         extended = joined.withColumns(columns).drop("_carried")
         return replace(self, sliced=extended, placed=extended)
 
     def _carried(self, measures: dict[str, Running]) -> DataFrame:
         """For each key that continues into a slice, its aggregates over the earlier slices."""
-        totals = self.sliced.groupBy(*self.keys, _SLICE).agg(
+        of_cut_keys = self.sliced.where(F.col(_SLICE).isNotNull())
+        totals = of_cut_keys.groupBy(*self.keys, _SLICE).agg(
             *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
         )
         by_slice = Window.partitionBy(*self.keys).orderBy(_SLICE)

@@ -1,6 +1,7 @@
 """Text matching and strict JSON parsing."""
 
 import operator
+import secrets
 from collections.abc import Iterable
 from functools import reduce
 
@@ -13,6 +14,8 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+_SEALS = [secrets.token_hex(16) for _ in range(2)]
+
 
 def is_missing(text: Column) -> Column:
     """True for null and empty text. White space is not missing."""
@@ -29,22 +32,29 @@ def contains_any(text: Column, keywords: Iterable[str]) -> Column:
     return reduce(operator.or_, (text.contains(keyword) for keyword in keywords))
 
 
-def parse_whole_json(text: Column, data_type: str) -> Column:
+def parse_whole_json(text: Column, data_type: str, outline: str | None = None) -> Column:
     """Parse text that is exactly one JSON value of `data_type`; null for anything else.
 
     `from_json` alone ignores whatever follows the first value and returns the readable part of a
-    damaged one. Here the text is parsed inside an envelope, which closes properly only if the
-    text is complete and has nothing after it.
+    damaged one. Here the text is parsed inside an envelope, between two keys that no text can
+    know. They are neighbours only if the text is complete and has nothing after it.
+
+    Given a looser type as `outline`, the text need only be of that type, and fields that do not
+    fit `data_type` are null. Only such texts, and damaged ones, are parsed twice.
     """
+    opening, closing = _SEALS
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}')),
-        f"items array<{data_type}>, closed boolean, corrupt string",
+        F.concat(F.lit(f'{{"sealed":{{"{opening}":['), text, F.lit(f'],"{closing}":null}}}}')),
+        f"sealed map<string, array<{data_type}>>, corrupt string",
         _STRICT_JSON,
     )
 
     def unwrap(parsed: Column) -> Column:
-        whole = parsed["corrupt"].isNull() & parsed["closed"] & (F.size(parsed["items"]) == 2)
-        return F.when(whole, parsed["items"][0])
+        values, fits = parsed["sealed"][opening], parsed["corrupt"].isNull()
+        if outline:
+            fits |= parse_whole_json(text, outline).isNotNull()
+        is_sealed = F.map_keys(parsed["sealed"]) == F.lit(_SEALS)
+        return F.when(is_sealed & (F.size(values) == 1) & fits, values[0])
 
     # Binding the envelope to a lambda variable parses it once, however often `unwrap` uses it.
     return F.transform(F.array(envelope), unwrap)[0]

@@ -76,5 +76,7 @@ def test_fractions_of_a_second_move_up(spark):
 def test_only_one_complete_json_value_is_parsed(spark):
     # The damaged texts are made up for this test.
     damaged = ["", "[1, 2", "[1] x", "[1][2]", "[1],[2]", "[1]]", "[1,]", "{}", '["a"]', "null"]
+    damaged += ['[1],null],"closed":true}<html>', '[1]],"x":[[2]', '[1]]},"sealed":{"x":[[2]']
+    damaged += ["[1]]}}", '[1]]},"other":{"x":[[2]']
     expected = {" [1,\n 2] ": [1, 2], "[]": [], None: None, **dict.fromkeys(damaged)}
     assert evaluate(spark, lambda x: text.parse_whole_json(x, "array<int>"), expected) == expected

@@ -15,7 +15,7 @@ from ledger_risk.scoring.features import (
     with_new_days,
 )
 from ledger_risk.scoring.scale import Population, score_within
-from ledger_risk.sources.filesystem import exists, set_aside
+from ledger_risk.sources.filesystem import Draft, create_folder, list_names
 from ledger_risk.sources.scratch import checkpoint
 
 _HISTORY_SCHEMA = "month_start date, wallet string, credit_score int, num_actions bigint"
@@ -63,12 +63,17 @@ def month_end_scores(events: DataFrame, month: date) -> DataFrame:
 
 
 def write_history(history: DataFrame, path: str) -> None:
-    """Store scores divided by month, replacing only the months that `history` holds."""
+    """Store scores divided by month, replacing only the months that `history` holds.
+
+    The stored months stay in place until all the new ones have been written.
+    """
     spark = history.sparkSession
-    if exists(spark, path):
-        for month in _months(history):
-            set_aside(spark, f"{path}/month_start={month}")
-    history.write.mode("append").partitionBy("month_start").parquet(path)
+    with Draft(spark, path) as draft:
+        history.write.partitionBy("month_start").parquet(draft.path)
+        create_folder(spark, path)
+        for name in list_names(spark, draft.path):
+            if name.startswith("month_start="):
+                draft.publish(name)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Parquet tables that restartable jobs write in numbered batches.
 
-A batch is a partition folder, `batch=<number>`, and counts once its marker is in `_commits`.
-Readers therefore never see half a batch, and a batch that is offered again is skipped. A table
-has one writer at a time. Superseded batches stay in place, since readers may still be using them.
+A batch is written beside the table, moves in as the partition folder `batch=<number>`, and counts
+once its marker is in `_commits`. The table therefore never holds half a batch, and a batch that is
+offered again is skipped. A table has one writer at a time. Superseded batches stay in place, since
+readers may still be using them.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledger_risk.sources.filesystem import create_marker, list_names, set_aside
+from ledger_risk.sources.filesystem import Draft, create_marker, list_names
 
 BATCH = "batch"
 COMPACT_AFTER = 16
@@ -28,21 +29,20 @@ class BatchTable:
         self.path = path
         self._schema = StructType.fromDDL(f"{schema}, {BATCH} bigint")
         self.columns = self._schema.names[:-1]
+        self._drafts: dict[int, Draft] = {}
 
     def batches(self) -> list[int]:
         """The numbers of all committed batches, in order."""
         return sorted(self._commits())
 
     def stage(self, batch: int, rows: DataFrame) -> None:
-        """Write a batch, in place of what a stopped attempt left, without making it visible."""
-        newest = max(self._commits(), default=-1)
-        if batch <= newest:
-            raise ValueError(f"batch {batch} must come after batch {newest} of {self.path}")
-        set_aside(self.spark, self._folder(batch))
-        rows.select(*self.columns).write.parquet(self._folder(batch))
+        """Write a batch outside the table."""
+        rows.select(*self.columns).write.parquet(self._new_draft(batch))
 
     def commit(self, batch: int, replaces: bool = False) -> None:
-        """Make a staged batch visible."""
+        """Move a batch that this object staged into the table, and make it visible."""
+        with self._drafts.pop(batch) as draft:
+            draft.publish(f"{BATCH}={batch}")
         effect = _REPLACES if replaces else _ADDS
         create_marker(self.spark, f"{self.path}/_commits/{batch}.{effect}")
 
@@ -54,11 +54,18 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The current content of the table."""
-        return self._scan(self._live_batches()).drop(BATCH)
+        return self.read_batches(self._live_batches())
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows that the given committed batches wrote."""
-        return self._scan(batches).drop(BATCH)
+        return self._scan([self._folder(batch) for batch in batches]).drop(BATCH)
+
+    def _new_draft(self, batch: int) -> str:
+        newest = max(self._commits(), default=-1)
+        if batch <= newest:
+            raise ValueError(f"batch {batch} must come after batch {newest} of {self.path}")
+        self._drafts[batch] = Draft(self.spark, self.path)
+        return f"{self._drafts[batch].path}/{BATCH}={batch}"
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{BATCH}={batch}"
@@ -72,12 +79,12 @@ class BatchTable:
         first = max((batch for batch in commits if commits[batch] == _REPLACES), default=0)
         return sorted(batch for batch in commits if batch >= first)
 
-    def _scan(self, batches: Sequence[int]) -> DataFrame:
-        if not batches:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
             return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.schema(self._schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches))
+        return reader.parquet(*folders).select(*self._schema.names)
 
 
 class MergeTable(BatchTable):
@@ -110,7 +117,7 @@ class MergeTable(BatchTable):
 
     def versions(self) -> DataFrame:
         """The stored rows as they are, before merging."""
-        return self._scan(self._live_batches())
+        return self._scan([self._folder(batch) for batch in self._live_batches()])
 
     def read(self, matching: DataFrame | None = None, where: Column | str = "true") -> DataFrame:
         """The merged rows, of all versions or only of some.

@@ -6,13 +6,12 @@ Spark's readers pass over. Only a `TemporaryFolder` goes again, through the obje
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 REPLACED = "_replaced"
-_DRAFTS = "_drafts"
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -20,6 +19,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark reports it: absolute, and with its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _resolve(spark, path)
@@ -46,6 +51,20 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, failing if it is already there."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is not in use."""
     file_system, destination = _resolve(spark, target)
@@ -54,16 +73,52 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def _unused_path_beside(spark: SparkSession, path: str, folder: str) -> str:
-    location = _resolve(spark, path)[1]
-    version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    return f"{location.getParent().toString() or '.'}/{folder}/{version}-{location.getName()}"
+def _parent(spark: SparkSession, path: str) -> str:
+    return _resolve(spark, path)[1].getParent().toString() or "."
 
 
-def set_aside(spark: SparkSession, path: str) -> None:
-    """Free `path` for new output by moving what is there, if anything, to `_replaced`."""
+def set_aside(spark: SparkSession, path: str, beside: str | None = None) -> None:
+    """Free `path` by moving what is there, if anything, to `_replaced` beside it or another path."""
     if exists(spark, path):
-        move(spark, path, _unused_path_beside(spark, path, REPLACED))
+        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        name = _resolve(spark, path)[1].getName()
+        move(spark, path, f"{_parent(spark, beside or path)}/{REPLACED}/{version}-{name}")
+
+
+class TemporaryFolder:
+    """A new folder whose path is `prefix` and a random suffix, which its owner can remove again."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        self.path = f"{prefix}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
+        self._file_system.delete(self._location, True)
+
+
+class Draft:
+    """An unused `path` beside `target`, for output that must not be seen before it is complete.
+
+    Whatever has not been published when its `with` block ends is discarded.
+    """
+
+    def __init__(self, spark: SparkSession, target: str):
+        self._spark, self._target = spark, target
+        self._folder = TemporaryFolder(spark, f"{_parent(spark, target)}/_draft")
+        self.path = f"{self._folder.path}/output"
+
+    def __enter__(self) -> "Draft":
+        return self
+
+    def __exit__(self, *_failure: object) -> None:
+        self._folder.remove()
+
+    def publish(self, entry: str = "") -> None:
+        """Let the draft take the place of the target, or one `entry` that of its namesake."""
+        set_aside(self._spark, f"{self._target}/{entry}", beside=self._target)
+        move(self._spark, f"{self.path}/{entry}", f"{self._target}/{entry}")
 
 
 @contextmanager
@@ -73,22 +128,8 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     Unlike with Spark's overwrite mode, earlier output stays in place until the new is complete.
     """
     if exists(spark, path):
-        draft = _unused_path_beside(spark, path, _DRAFTS)
-        yield draft
-        set_aside(spark, path)
-        move(spark, draft, path)
+        with Draft(spark, path) as draft:
+            yield draft.path
+            draft.publish()
     else:
         yield path
-
-
-class TemporaryFolder:
-    """A new folder with a random name, made below `parent`, that its owner can remove again."""
-
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/temporary-{uuid.uuid4().hex}"
-        self._file_system, self._location = _resolve(spark, self.path)
-        self._file_system.mkdirs(self._location)
-
-    def remove(self) -> None:
-        """Delete the folder with all that was written to it."""
-        self._file_system.delete(self._location, True)

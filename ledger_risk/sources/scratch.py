@@ -76,7 +76,7 @@ class Workspace:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` now, as a table that can be read until it is released."""
-        folder = TemporaryFolder(self._spark, _application_folder(self._spark))
+        folder = TemporaryFolder(self._spark, f"{_application_folder(self._spark)}/work")
         table = self._write(rows, f"{folder.path}/table")
         self._folders[table] = folder
         return table

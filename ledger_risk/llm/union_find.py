@@ -54,8 +54,8 @@ def union_find(
     rooted = workspace.store(with_group_totals(forests, ["node"], root=F.min("component")))
     bridges = rooted.where("component != root").select("component", "root").distinct()
     merged = union_find(workspace.store(bridges), workspace, links_per_task)
-    own = rooted.where("component = root").select("node", "root")
+    own = workspace.store(rooted.select("node", "root").distinct())
     labelled = lookup_join(own, merged.toDF("root", "component"), ["root"], "left")
     result = workspace.store(labelled.selectExpr("node", "coalesce(component, root) AS component"))
-    workspace.release(forests, rooted, merged)
+    workspace.release(forests, rooted, own, merged)
     return result

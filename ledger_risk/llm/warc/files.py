@@ -1,26 +1,15 @@
 """Reading ranges of a file as streams."""
 
 import io
-import re
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 
 _CHUNK_BYTES = 1 << 20
 
 
-def resolve(path: str) -> tuple[FileSystem, str]:
-    """The file system and the path within it, for a path as Spark writes it."""
-    scheme, rest = re.fullmatch(r"(?:([a-z][a-z0-9]*):(?=/))?(.*)", path, re.DOTALL).groups()
-    if scheme in (None, "file"):
-        return LocalFileSystem(), re.sub("^/+", "/", rest)
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
-
-
 class _ChunkReader(io.RawIOBase):
     def __init__(self, chunks: Iterator[bytes]):
         self._chunks, self._pending = filter(None, chunks), memoryview(b"")

@@ -13,21 +13,22 @@ from operator import itemgetter
 from posixpath import basename
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_risk.llm.batches import map_rows
-from ledger_risk.llm.warc.files import open_range, resolve
+from ledger_risk.llm.warc.files import open_range
 from ledger_risk.llm.warc.records import contradicts_digest, read_records, unzipped
 from ledger_risk.llm.warc.zip_directory import DEFLATED, STORED, Member, read_directory
 from ledger_risk.operators.grouped import with_group_totals
 from ledger_risk.session import shuffle_tasks
+from ledger_risk.sources.arrow_files import files_in, open_file
 from ledger_risk.sources.scratch import scratch_table
 
 SPLIT_BYTES = 16 << 20
 
-_ARCHIVES, _WARCS = (".wacz", ".zip"), (".warc", ".warc.gz")
+_ARCHIVES = r"\.(wacz|zip)\z"
+_WARCS = (".warc", ".warc.gz")
 _INDEXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 
 # What damaged bytes raise. Failures of the file system are left to Spark, which retries the task.
@@ -59,8 +60,7 @@ def _per_archive(
 ) -> Iterator[dict]:
     """Open each archive once for all its consecutive rows."""
     for archive, own in groupby(rows, itemgetter("archive")):
-        file_system, path = resolve(archive)
-        with file_system.open_input_file(path) as file:
+        with open_file(archive) as file:
             for found in read(file, own):
                 yield found | {"archive": archive}
 
@@ -93,11 +93,9 @@ def list_members(spark: SparkSession, folder: str) -> DataFrame:
         unpacked `size`, an `error`, and a `role`: `index`, `indexed` for a stored WARC file with
         an index, `unindexed` for one that can only be read from its beginning, or `other`.
     """
-    file_system, root = resolve(folder.rstrip("/"))
-    entries = file_system.get_file_info(FileSelector(root, recursive=True))
-    names = sorted(e.path for e in entries if e.is_file and e.path.endswith(_ARCHIVES))
-    paths = pa.array([folder.rstrip("/") + name.removeprefix(root) for name in names], pa.string())
-    archives = spark.createDataFrame(pa.table({"archive": paths}))
+    paths = files_in(spark, folder).selectExpr("file_path AS archive")
+    archives = paths.where(F.col("archive").rlike(_ARCHIVES))
+    archives = archives.repartition(shuffle_tasks(spark), "archive")
     return map_rows(archives, partial(_per_archive, _members), _MEMBER)
 
 

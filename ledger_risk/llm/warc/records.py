@@ -31,7 +31,7 @@ def _read_headers(stream: BinaryIO) -> dict[str, str]:
     headers, name = {}, None
     while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t" and name:
-            headers[name] += f" {line.strip()}"
+            headers[name] = f"{headers[name]} {line.strip()}".lstrip()
         else:
             name, _, value = line.partition(":")
             headers[name := name.lower()] = value.strip()
@@ -44,9 +44,9 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     The payload of an HTTP message is its body as it was stored; otherwise it is the whole block.
     """
     stream = unzipped(stream)
-    while line := stream.readline():
-        if line.isspace():
-            continue
+    first_lines = (line for line in iter(stream.readline, b"") if not line.isspace())
+    line = next(first_lines, None)
+    while line:
         if not line.startswith(b"WARC/"):
             raise ValueError("no WARC record starts here")
         headers = _read_headers(stream)
@@ -57,6 +57,8 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         if headers.get("content-type", "").lower().startswith("application/http"):
             body = re.search(rb"\r?\n\r?\n", block)
             block = block[body.end() :] if body else b""
+        # Reading on first lets gzip check this record's sum before the record is handed out.
+        line = next(first_lines, None)
         yield headers, block
 
 

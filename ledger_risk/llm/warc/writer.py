@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_risk.llm.batches import map_rows
-from ledger_risk.llm.warc.files import resolve
 from ledger_risk.llm.warc.records import digest_label, format_record
 from ledger_risk.operators.grouped import with_group_totals
-from ledger_risk.sources.filesystem import create_folder, replacing
+from ledger_risk.sources.arrow_files import resolve
+from ledger_risk.sources.filesystem import create_folder, qualified, replacing
 from ledger_risk.sources.scratch import Workspace
 
 PAGE_ID_HEADER = "WARC-Page-ID"
@@ -137,6 +137,7 @@ def write_archives(pages: DataFrame, folder: str, fetched_at: datetime | None =
             .select("identity.*", "original_id", "url", "payload")
         )
         create_folder(spark, target)
-        write = partial(_write_partition, target, (fetched_at or datetime.now()).astimezone(UTC))
+        moment = (fetched_at or datetime.now()).astimezone(UTC)
+        write = partial(_write_partition, qualified(spark, target), moment)
         written = workspace.store(map_rows(decided, write, pa.schema({"records": pa.int64()})))
         return written.selectExpr("zeroifnull(sum(records))").first()[0]

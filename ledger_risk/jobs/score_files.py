@@ -1,17 +1,23 @@
-"""Score a folder of ledger JSON files."""
+"""Audit and score a folder of ledger JSON files."""
 
 import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledger_risk.functions.numbers import ledger_amount
 from ledger_risk.functions.scores import band_label
+from ledger_risk.functions.times import valid_seconds
 from ledger_risk.ledger.events import clean_events
+from ledger_risk.ledger.validation import BadAmountError
 from ledger_risk.rules import DEFAULT_WEIGHTS
 from ledger_risk.scoring.reports import band, score_distribution
 from ledger_risk.scoring.scale import score_events
 from ledger_risk.sources.csv_files import write_csv, write_scores
-from ledger_risk.sources.ledger_folder import read_ledger_files, unnest_pieces
+from ledger_risk.sources.ledger_folder import ParsedFiles, ledger_files, parse_ledger_files
+from ledger_risk.sources.ledger_json import read_ledger_lines
+from ledger_risk.sources.scratch import write_table
 
 logger = logging.getLogger(__name__)
 
@@ -24,21 +30,77 @@ def publish_scores(scores: DataFrame, output_dir: str, one_file: bool = False) -
     return scores.withColumn("score_range", band_label(band()))
 
 
+def _parse_for_scoring(spark: SparkSession, input_dir: str) -> ParsedFiles:
+    action_data = F.struct("action_data.amount", "action_data.asset_symbol").alias("action_data")
+    columns = ["user_wallet", "epoch_seconds", "action", action_data]
+    return parse_ledger_files(ledger_files(spark, input_dir), columns)
+
+
+def _audit(parsed: ParsedFiles) -> DataFrame:
+    is_bad = ledger_amount(F.col("action_data.amount")).isNull()
+    counts = {
+        "records": F.count("*"),
+        "null_wallets": F.count_if(F.col("user_wallet").isNull()),
+        "bad_times": F.count_if(valid_seconds(F.col("epoch_seconds")).isNull()),
+        "bad_amounts": F.count_if(is_bad),
+    }
+    per_file = parsed.records.groupBy("file_path").agg(
+        *(count.alias(name) for name, count in counts.items()),
+        F.min(F.when(is_bad, F.col("pos"))).alias("first_bad_pos"),
+    )
+    return parsed.files.drop("size").join(per_file, "file_path", "left").fillna(0, list(counts))
+
+
+def audit_ledger_folder(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Account for every file in a folder: whether it `is_sound`, and what scoring would lose.
+
+    Of a sound file's `records`, `null_wallets` are dropped, `bad_times` have no usable time, and
+    `bad_amounts` add nothing to any total; the first of those is at `first_bad_pos`.
+    """
+    return _audit(_parse_for_scoring(spark, input_dir))
+
+
+def _report_bad_amounts(count: int, strict: bool) -> None:
+    if count and strict:
+        raise BadAmountError(f"{count} records have an unreadable amount")
+    if count:
+        logger.warning("%d records have an unreadable amount, which adds to no total", count)
+
+
 def score_ledger_folder(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
     weights: Mapping[str, float] = DEFAULT_WEIGHTS,
     one_file: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Score the wallets of all files in `input_dir` as one population and publish the result.
 
     A file that is not one complete JSON array of objects adds nothing. It is named in
-    `<output_dir>/unsound_files`, and the run goes on.
+    `<output_dir>/unsound_files`, and the run goes on. `<output_dir>/audit` holds the table of
+    `audit_ledger_folder`.
+
+    Raises:
+        BadAmountError: In `strict` mode, before any score is published, if an amount is unreadable.
     """
-    rows = unnest_pieces(read_ledger_files(spark, input_dir))
-    records, unsound = rows.where("pos IS NOT NULL"), rows.where("NOT is_sound").select("file_path")
-    write_csv(unsound, f"{output_dir}/unsound_files")
-    if skipped := unsound.count():
+    parsed = _parse_for_scoring(spark, input_dir)
+    audit = write_table(_audit(parsed), f"{output_dir}/audit")
+    write_csv(audit.where("NOT is_sound").select("file_path"), f"{output_dir}/unsound_files")
+    skipped, bad_amounts = audit.selectExpr("count_if(NOT is_sound)", "sum(bad_amounts)").first()
+    if skipped:
         logger.warning("Skipped %d unsound files; see %s/unsound_files", skipped, output_dir)
-    return publish_scores(score_events(clean_events(records), weights), output_dir, one_file)
+    _report_bad_amounts(bad_amounts, strict)
+    return publish_scores(score_events(clean_events(parsed.records), weights), output_dir, one_file)
+
+
+def score_ledger_lines(
+    spark: SparkSession, path: str, output_dir: str, one_file: bool = False, strict: bool = False
+) -> DataFrame:
+    """Like `score_ledger_folder` for JSON Lines; bad lines go to `<output_dir>/damaged_lines`."""
+    records, damaged = read_ledger_lines(spark, path)
+    if skipped := write_table(damaged, f"{output_dir}/damaged_lines").count():
+        logger.warning("Skipped %d damaged lines; see %s/damaged_lines", skipped, output_dir)
+    is_bad = ledger_amount(F.col("action_data.amount")).isNull()
+    _report_bad_amounts(records.where(is_bad).count(), strict)
+    return publish_scores(score_events(clean_events(records)), output_dir, one_file)

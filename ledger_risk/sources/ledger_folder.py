@@ -1,138 +1,115 @@
 """Reading a folder of ledger JSON files, of which a single one may be larger than any task.
 
-Spark reads a JSON array in one task. Here a large file is cut wherever a record seems to start,
-and each piece is closed into an array of its own. The guess checks itself: a piece that starts
-between two records parses only if it also ends between two, so if all pieces parse, they hold
-exactly the file's records. A file whose cuts cannot be confirmed is read whole instead.
+Every file is accounted for, and neither its size nor its name changes what becomes of it.
 """
 
-import re
-from collections.abc import Callable
-from urllib.parse import unquote
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from ledger_risk.operators.lookup import lookup_join
-from ledger_risk.sources.ledger_json import unnest_ledger_files
-from ledger_risk.sources.scratch import scratch_table
+from ledger_risk.sources.arrow_files import byte_ranges, files_in, list_files, read_ranges
+from ledger_risk.sources.filesystem import qualified
+from ledger_risk.sources.json_arrays import array_pieces
+from ledger_risk.sources.ledger_json import LEDGER_COLUMNS, unnest_ledger_files
+from ledger_risk.sources.scratch import checkpoint, scratch_table
 from ledger_risk.sources.tables import landing_reader
 
-LARGEST_WHOLE_FILE = 16 * 2**20
+RANGE_BYTES = 4 << 20
 
-_FIRST_KEY = '"_id"'
+# No record is this long. Such a stretch without a cut follows a lost quote or bracket.
+_LONGEST_RECORD = 64 << 20
 
-# The start of an array, and a piece's end that opens the array's first or next record.
-_ARRAY_START = r"\A[ \t\r\n]*\["
-_OPEN_RECORD = rf"(?:({_ARRAY_START})|(\}})[ \t\r\n]*,)[ \t\r\n]*\{{[ \t\r\n]*\z"
+# Spark's file stream never delivers these files.
+_PASSED_OVER = r"size = 0 OR file_path RLIKE '/[_.]'"
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+def ledger_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_path` and `size` of all files in and below a folder, or of a single file."""
+    return checkpoint(files_in(spark, folder))
 
-def _as_files(texts: DataFrame) -> DataFrame:
-    return texts.select("_metadata.file_path", F.col("value").alias("file_text"))
 
+def stream_ledger_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """A stream of the files that land in a folder, for `landed_files`.
 
-def _as_pieces(fragments: DataFrame) -> DataFrame:
-    """Close the text between two cuts into an array, and note where in the file it was `cut`."""
-    fragment = F.col("value")
-    starts_array = fragment.rlike(_ARRAY_START)
-    closed = F.regexp_replace(fragment, _OPEN_RECORD, "$1$2]")
-    opening = F.when(starts_array, "").otherwise(f"[{{{_FIRST_KEY}")
-    cut = F.struct(
-        F.col("_metadata.file_block_start").alias("block"),
-        starts_array.alias("starts_array"),
-        (closed != fragment).alias("continues"),
+    Each batch also names the `folder` itself, to be searched for files that Spark passes over.
+    """
+    landed = (
+        landing_reader(spark, files_per_batch)
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .load(folder, "binaryFile", recursiveFileLookup=True)
+        .selectExpr("path AS file_path", "length AS size")
     )
-    text = F.concat(opening, closed).alias("file_text")
-    return fragments.select("_metadata.file_path", text, cut.alias("cut"))
+    beats = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    searches = beats.select(F.lit(qualified(spark, folder)).alias("folder"))
+    return landed.unionByName(searches, allowMissingColumns=True)
 
 
-def _pieces_in(
-    folder: str, new_reader: Callable[[], DataFrameReader | DataStreamReader], largest_whole: int
-) -> DataFrame:
-    is_large = F.col("_metadata.file_size") > largest_whole
-    texts = new_reader().text(folder, wholetext=True, recursiveFileLookup=True)
-    fragments = new_reader().text(folder, lineSep=_FIRST_KEY, recursiveFileLookup=True)
-    small, large = _as_files(texts.where(~is_large)), _as_pieces(fragments.where(is_large))
-    return small.unionByName(large, allowMissingColumns=True)
+def landed_files(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The files that a batch of `stream_ledger_files` brings, given those of `earlier` batches."""
+    delivered = batch.where("folder IS NULL").drop("folder")
+    found = list_files(batch.select("folder").dropna()).where(_PASSED_OVER)
+    new = found.join(earlier.where(_PASSED_OVER), "file_path", "left_anti")
+    return delivered.where(f"NOT ({_PASSED_OVER})").unionByName(new)
 
 
-def read_ledger_files(
-    spark: SparkSession, folder: str, largest_whole: int = LARGEST_WHOLE_FILE
-) -> DataFrame:
-    """The files of a folder, or a single file, as pieces for `unnest_pieces`.
+@dataclass(frozen=True)
+class ParsedFiles:
+    """What some ledger files hold.
 
-    A file of up to `largest_whole` bytes is one piece. Spark passes over files of zero bytes.
+    Attributes:
+        files: Each `file_path` with its `size`, and whether it `is_sound`.
+        records: The records of the sound files, with their `file_path` and `pos`.
     """
-    return _pieces_in(folder, lambda: spark.read, largest_whole)
 
+    files: DataFrame
+    records: DataFrame
 
-def stream_ledger_files(
-    spark: SparkSession, folder: str, files_per_batch: int, largest_whole: int = LARGEST_WHOLE_FILE
-) -> DataFrame:
-    """The pieces of `read_ledger_files` as files land. Those of one file come in the same batch.
 
-    Spark would start a task per file just to look up its size. Unless the session has its own
-    limit for such tasks, it is given one.
-    """
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    return _pieces_in(folder, lambda: landing_reader(spark, files_per_batch), largest_whole)
+def _parsed_pieces(files: DataFrame, range_bytes: int) -> DataFrame:
+    pieces = array_pieces(files, range_bytes).withColumn("is_last", F.expr("end = size"))
+    is_overlong = F.col("end") - F.col("start") > 2 * range_bytes + _LONGEST_RECORD
+    bounded = pieces.withColumn("end", F.when(is_overlong, F.col("start")).otherwise(F.col("end")))
+    closed = read_ranges(bounded).selectExpr(
+        "file_path",
+        "size",
+        "start",
+        "start = 0 AND is_last AS is_whole",
+        "concat(if(start = 0, '', '['), string(content), if(is_last, '', ']')) AS file_text",
+    )
+    return unnest_ledger_files(closed)
 
 
-def _paths_by_verdict(cut_rows: DataFrame) -> dict[str, list[str]]:
-    """The large files that are 'sound', 'damaged' at their end, or 'doubtful' in their cuts.
+def parse_ledger_files(
+    files: DataFrame,
+    columns: Sequence[Column | str] = LEDGER_COLUMNS,
+    range_bytes: int = RANGE_BYTES,
+) -> ParsedFiles:
+    """Parse listed files once, in pieces of about `range_bytes`, keeping only some `columns`.
 
-    They are fewer than the paths in the folder's listing, which Spark holds in memory anyway.
-    """
-    verdict = F.expr("""
-        CASE WHEN NOT max(place) FILTER (WHERE starts_array) <=> min(place)
-               OR min(place) FILTER (WHERE NOT (is_sound AND continues)) < max(place)
-             THEN 'doubtful'
-             WHEN bool_and(is_sound) AND NOT bool_and(continues) THEN 'sound'
-             ELSE 'damaged' END AS verdict
-    """)
-    placed = cut_rows.selectExpr("*", "cut.*", "struct(cut.block, piece) AS place")
-    paths = {}
-    for file in placed.groupBy("file_path").agg(verdict).collect():
-        paths.setdefault(file.verdict, []).append(file.file_path)
-    return paths
-
-
-def _numbered_through(cut_rows: DataFrame) -> DataFrame:
-    """Count `pos` from the start of the file instead of the piece, without moving any record."""
-    block = ["file_path", "block"]
-    rows = cut_rows.select("*", "cut.block").where("pos IS NOT NULL OR NOT cut.continues")
-    sizes = rows.groupBy(*block).agg(F.count("*").alias("size"), F.max("serial").alias("last"))
-    through_block = F.sum("size").over(Window.partitionBy("file_path").orderBy("block"))
-    shifts = sizes.select(*block, (through_block - 1 - F.col("last")).alias("shift"))
-    pos = F.expr("if(pos IS NULL, NULL, serial + shift)")
-    return lookup_join(rows, shifts, block).withColumn("pos", pos).select(*cut_rows.columns)
-
-
-def _read_whole(spark: SparkSession, paths: list[str]) -> DataFrame:
-    literal_paths = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(path)) for path in paths]
-    return unnest_ledger_files(_as_files(spark.read.text(literal_paths, wholetext=True)))
-
-
-def unnest_pieces(pieces: DataFrame) -> DataFrame:
-    """The rows that `unnest_ledger_files` gives for the files behind `pieces`, parsed once.
-
-    A large file that is found to be unsound does not keep its `file_text`.
+    A file is sound if it is one complete JSON array of objects.
     """
-    # A task reads a block of a file from start to end, so these numbers follow the file's order.
-    in_order = unnest_ledger_files(pieces.withColumn("piece", F.monotonically_increasing_id()))
-    parsed = scratch_table(in_order.withColumn("serial", F.monotonically_increasing_id()))
-    rows, cut_rows = parsed.where("cut IS NULL"), parsed.where("cut IS NOT NULL")
-    for verdict, paths in _paths_by_verdict(cut_rows).items():
-        of_files = cut_rows.where(F.col("file_path").isin(paths))
-        if verdict == "sound":
-            more = _numbered_through(of_files)
-        elif verdict == "damaged":
-            more = of_files.selectExpr("file_path", "false AS is_sound").distinct()
-        else:
-            more = scratch_table(_read_whole(pieces.sparkSession, paths))
-        rows = rows.unionByName(more, allowMissingColumns=True)
-    return rows.withColumn("pos", F.col("pos").cast("long")).drop("cut", "piece", "serial")
+    piece = ["file_path", "size", "start", "is_whole", "is_sound"]
+    rows = scratch_table(_parsed_pieces(files, range_bytes).select(*piece, "pos", *columns))
+    in_file, count = Window.partitionBy("file_path"), F.count("pos")
+    fits = F.col("is_sound") & (F.col("is_whole") | (count > 0))
+    judged = rows.groupBy(*piece).agg(
+        F.bool_and(fits).over(in_file).alias("all_fit"),
+        (F.sum(count).over(in_file.orderBy("start")) - count).alias("earlier"),
+    )
+    pieces = scratch_table(judged)
+    records = rows.where("pos IS NOT NULL")
+    shifts = pieces.where("all_fit AND NOT is_whole").select("file_path", "start", "earlier")
+    shifted = records.where("NOT is_whole").join(shifts, ["file_path", "start"])
+    numbered = records.where("is_whole").withColumn("earlier", F.lit(0)).unionByName(shifted)
+    return ParsedFiles(
+        pieces.where("start = 0").selectExpr("file_path", "size", "all_fit AS is_sound"),
+        numbered.withColumn("pos", F.expr("earlier + pos")).drop("earlier", *piece[1:]),
+    )
+
+
+def file_contents(files: DataFrame) -> DataFrame:
+    """The unchanged bytes of listed files, as rows of `file_path`, `start` and `content`."""
+    ranges = byte_ranges(files.select("file_path", "size"), RANGE_BYTES)
+    return read_ranges(ranges).select("file_path", "start", "content")

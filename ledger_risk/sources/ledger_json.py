@@ -1,21 +1,27 @@
-"""The ledger's JSON form: delivered files that hold one array each, and JSON Lines."""
+"""The ledger's JSON form: files that hold one array each, and JSON Lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_risk.functions.text import is_array_of_objects, parse_whole_json
-from ledger_risk.sources.filesystem import exists, replacing
+from ledger_risk.sources.filesystem import Draft, list_names, move, set_aside
 from ledger_risk.sources.scratch import scratch_table
 
 # Ledger columns and the JSON keys that hold them.
-_TEXT_KEYS = {
+_PLAIN_KEYS = {
     "user_wallet": "userWallet",
     "network": "network",
     "protocol": "protocol",
     "tx_hash": "txHash",
     "log_id": "logId",
+    "epoch_seconds": "timestamp",
+    "block_number": "blockNumber",
+    "action": "action",
 }
-_INTEGER_KEYS = {"epoch_seconds": "timestamp", "block_number": "blockNumber"}
 _ACTION_DATA_KEYS = {
     "action_type": "type",
     "amount": "amount",
@@ -25,33 +31,20 @@ _ACTION_DATA_KEYS = {
     "user_id": "userId",
 }
 
-_RECORD = """
+LEDGER_COLUMNS = ("record_id", *_PLAIN_KEYS, "action_data")
+
+_RECORD = f"""
     _id struct<`$oid`: string>, userWallet string, network string, protocol string, txHash string,
-    logId string, timestamp {integer}, blockNumber {integer}, action string, actionData {nested}
+    logId string, timestamp bigint, blockNumber bigint, action string,
+    actionData struct<{", ".join(f"{key} string" for key in _ACTION_DATA_KEYS.values())}>
 """
-_ACTION_DATA = "struct<{}>".format(", ".join(f"{key} string" for key in _ACTION_DATA_KEYS.values()))
-_WRITTEN_RECORD = _RECORD.format(integer="bigint", nested=_ACTION_DATA)
-
-# Keys whose JSON type varies are variants, so one odd value never costs a record its other keys.
-_DELIVERED_RECORD = _RECORD.format(integer="variant", nested="variant")
-
-
-def _settle_types(delivered: DataFrame) -> DataFrame:
-    """Give the variants their proper types; a value of another JSON type becomes null."""
-    integers = {
-        key: F.when(F.schema_of_variant(key) == "BIGINT", F.try_variant_get(key, "$", "bigint"))
-        for key in _INTEGER_KEYS.values()
-    }
-    action_data = F.try_variant_get("actionData", "$", _ACTION_DATA)
-    return delivered.withColumns({**integers, "actionData": action_data})
 
 
 def _ledger_columns() -> list[str]:
     fields = ", ".join(f"actionData.{key} AS {name}" for name, key in _ACTION_DATA_KEYS.items())
     return [
         "_id.`$oid` AS record_id",
-        *(f"{key} AS {name}" for name, key in (_TEXT_KEYS | _INTEGER_KEYS).items()),
-        "action",
+        *(f"{key} AS {name}" for name, key in _PLAIN_KEYS.items()),
         f"struct({fields}) AS action_data",
     ]
 
@@ -59,12 +52,14 @@ def _ledger_columns() -> list[str]:
 def unnest_ledger_files(files: DataFrame) -> DataFrame:
     """Parse each `file_text` into ledger records, numbered by `pos`; other columns are kept.
 
-    A file `is_sound` if it is one complete JSON array of objects. A file that is unsound or empty
-    gives a single row with a null `pos`, and only an unsound one keeps its `file_text`.
+    A file `is_sound` if it is one complete JSON array of objects. A value of the wrong JSON type
+    becomes null, and of repeated keys the last counts. A file that is unsound or empty gives a
+    single row with a null `pos`, and only an unsound one keeps its `file_text`.
     """
     text, is_sound = F.col("file_text"), F.col("is_sound")
+    parsed = parse_whole_json(text, f"array<struct<{_RECORD}>>", "array<struct<action: string>>")
     judged = (
-        files.withColumn("records", parse_whole_json(text, f"array<struct<{_DELIVERED_RECORD}>>"))
+        files.withColumn("records", parsed)
         .withColumn("is_sound", is_array_of_objects(F.col("records")))
         .withColumn("file_text", F.when(~is_sound, text))
     )
@@ -72,7 +67,6 @@ def unnest_ledger_files(files: DataFrame) -> DataFrame:
     return (
         judged.select(*files.columns, is_sound, records)
         .select("*", "record.*")
-        .transform(_settle_types)
         .selectExpr(*files.columns, "is_sound", "pos", *_ledger_columns())
     )
 
@@ -84,30 +78,64 @@ def split_ledger_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records, rows.where("NOT is_sound").select(*files.columns)
 
 
-def read_ledger_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ledger in JSON Lines, which unlike one big array is split among tasks."""
-    lines = spark.read.schema(_DELIVERED_RECORD).json(path, mode="FAILFAST")
-    return _settle_types(lines).selectExpr(*_ledger_columns())
+def read_ledger_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The records of a ledger in JSON Lines, and each damaged `line` with its `file_path`."""
+    lines = spark.read.text(path).selectExpr("_metadata.file_path", "'[' || value || ']'")
+    records, damaged = split_ledger_files(lines.toDF("file_path", "file_text"))
+    line = "substring(file_text, 2, length(file_text) - 2) AS line"
+    return records.select(*LEDGER_COLUMNS), damaged.selectExpr("file_path", line)
 
 
-def write_ledger_lines(ledger: DataFrame, path: str) -> DataFrame:
-    """Write a ledger as JSON Lines with nulls kept, and return it as read back.
-
-    An empty ledger creates no output, but it does replace that of an earlier run.
-    """
-    spark = ledger.sparkSession
-    if not exists(spark, path) and ledger.isEmpty():
-        return ledger
+def _publish(ledger: DataFrame, path: str, write: Callable[[DataFrame, str], None]) -> bool:
+    """Have the records written under their JSON keys, in place of `path`, unless there are none."""
     action_data = [
         F.col(f"action_data.{name}").alias(key) for name, key in _ACTION_DATA_KEYS.items()
     ]
     records = ledger.select(
         F.struct(F.col("record_id").alias("$oid")).alias("_id"),
-        *(F.col(name).alias(key) for name, key in (_TEXT_KEYS | _INTEGER_KEYS).items()),
-        "action",
+        *(F.col(name).alias(key) for name, key in _PLAIN_KEYS.items()),
         F.struct(*action_data).alias("actionData"),
     )
-    with replacing(spark, path) as target:
-        records.write.json(target, ignoreNullFields=False)
-    written = spark.read.schema(_WRITTEN_RECORD).json(path, mode="FAILFAST")
+    written = Observation()
+    with Draft(ledger.sparkSession, path) as draft:
+        write(records.observe(written, F.count("*").alias("records")), draft.path)
+        if not written.get.get("records"):
+            set_aside(ledger.sparkSession, path)
+            return False
+        draft.publish()
+        return True
+
+
+def write_ledger_lines(ledger: DataFrame, path: str) -> DataFrame:
+    """Write a ledger as JSON Lines with nulls kept, and return it as read back.
+
+    An empty ledger leaves nothing at `path`, not even the output of an earlier run.
+    """
+    if not _publish(ledger, path, lambda rows, to: rows.write.json(to, ignoreNullFields=False)):
+        return ledger.limit(0)
+    written = ledger.sparkSession.read.schema(_RECORD).json(path, mode="FAILFAST")
     return written.selectExpr(*_ledger_columns())
+
+
+def write_ledger_arrays(ledger: DataFrame, path: str, one_file: bool = False) -> None:
+    """Write a ledger as files of one JSON array each, with nulls kept.
+
+    An empty ledger leaves nothing at `path`. `one_file` leaves all the writing to one task.
+    """
+
+    def bracket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"line": ["["]})
+        for number, batch in enumerate(filter(len, batches)):
+            commas = pa.array(["," if number else " ", *"," * (len(batch) - 1)])
+            yield pa.record_batch({"line": pc.binary_join_element_wise(commas, batch[0], "")})
+        yield pa.record_batch({"line": ["]"]})
+
+    def write(records: DataFrame, folder: str) -> None:
+        lines = records.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line"))
+        gathered = lines.repartition(1) if one_file else lines
+        gathered.mapInArrow(bracket, "line string").write.text(folder)
+        for name in list_names(ledger.sparkSession, folder):
+            if name.endswith(".txt"):
+                move(ledger.sparkSession, f"{folder}/{name}", f"{folder}/{name[:-3]}json")
+
+    _publish(ledger, path, write)

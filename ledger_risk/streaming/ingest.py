@@ -8,7 +8,12 @@ from ledger_risk.feeds.records import TRANSACTION_KEY, kept_records, malformed_r
 from ledger_risk.feeds.responses import RECORD_KEYS, failed_responses, triage_responses
 from ledger_risk.rules import DEFAULT_RULES, FeedRules
 from ledger_risk.sources.batch_tables import BatchTable, MergeTable, last_write_wins
-from ledger_risk.sources.ledger_folder import unnest_pieces
+from ledger_risk.sources.ledger_folder import (
+    RANGE_BYTES,
+    file_contents,
+    landed_files,
+    parse_ledger_files,
+)
 from ledger_risk.sources.scratch import checkpoint
 from ledger_risk.sources.tables import LEDGER_RECORD, SCHEMAS
 from ledger_risk.streaming.job import StreamingJob, cached
@@ -17,6 +22,10 @@ from ledger_risk.streaming.state import LARGE_STATE, STATE_PARTITIONS, first_arr
 _EVENT_KEY = ("user_wallet", "log_id")
 _HAS_NO_KEY = "user_wallet IS NULL OR log_id IS NULL"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+_FILE_SCHEMA = "file_path string, size bigint, is_sound boolean"
+_QUARANTINE_SCHEMA = "file_path string, start bigint, content binary"
 _TRANSACTION_SCHEMA = """
     wallet string, tx_hash string, epoch_seconds bigint, block_number bigint, action string,
     amount double, asset_symbol string, pool_id string,
@@ -30,33 +39,44 @@ _RAW_RECORD_SCHEMA = ", ".join(
 
 
 class LedgerFileLoader(StreamingJob):
-    """Append the records of a `stream_ledger_files` stream to a `ledger` table."""
+    """Append the records of a `stream_ledger_files` stream to a `ledger` table.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
+    The `quarantine` holds the unchanged bytes of each unsound file, in ranges from `start`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES):
+        # Spark would start a task per file just to look up its size.
+        super().__init__(folder, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
+        self._range_bytes = range_bytes
         record_schema = f"file_path string, pos bigint, {LEDGER_RECORD}"
         self.ledger = BatchTable(spark, f"{folder}/ledger", record_schema)
-        self.loaded_files = BatchTable(spark, f"{folder}/loaded_files", "file_path string")
-        self.quarantine = BatchTable(
-            spark, f"{folder}/quarantine", "file_path string, file_text string"
-        )
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA)
+        self.files = BatchTable(spark, f"{folder}/files", _FILE_SCHEMA)
+        self._landed = BatchTable(spark, f"{folder}/landed", "file_path string, size bigint")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         """Load the sound files and put the others into the quarantine."""
-        parsed = unnest_pieces(rows)
-        self.ledger.write(batch, parsed.where("pos IS NOT NULL"))
-        self.quarantine.write(batch, parsed.where("NOT is_sound"))
-        self.loaded_files.write(batch, parsed.where("is_sound AND zeroifnull(pos) = 0"))
+        # The folder may change, so a batch that comes again must find its files on record.
+        if batch not in self._landed.batches():
+            landed = checkpoint(landed_files(rows, self._landed.read()))
+            if landed.isEmpty():
+                return
+            self._landed.write(batch, landed.hint("rebalance"))
+        files = self._landed.read_batches([batch])
+        parsed = parse_ledger_files(files, range_bytes=self._range_bytes)
+        self.ledger.write(batch, parsed.records)
+        self.quarantine.write(batch, file_contents(parsed.files.where("NOT is_sound")))
+        self.files.write(batch, parsed.files)
 
     def read(self) -> DataFrame:
         """Each file's `outcome`, 'loaded' or 'rejected', and its `records` and `wallets`."""
-        loaded = self.loaded_files.read().withColumn("outcome", F.lit("loaded"))
-        rejected = self.quarantine.read().select("file_path", F.lit("rejected").alias("outcome"))
+        outcome = "if(is_sound, 'loaded', 'rejected') AS outcome"
         per_file = self.ledger.read().groupBy("file_path")
         counts = per_file.agg(
             F.count("*").alias("records"), F.count_distinct("user_wallet").alias("wallets")
         )
-        return loaded.unionByName(rejected).join(counts, "file_path", "left").fillna(0)
+        files = self.files.read().selectExpr("file_path", outcome)
+        return files.join(counts, "file_path", "left").fillna(0)
 
 
 class FeedLedgerStream(StreamingJob):

@@ -13,14 +13,30 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The longest start of a file in which every quoted field is closed right before its delimiter.
+_WELL_QUOTED = r'\A\uFEFF?+(?:(?:"(?:[^"]++|"")*+"|[^",\r\n][^,\r\n]*+)?+(?:[,\r\n]|\z))*+'
+
+
+def _check_quotes(spark: SparkSession, path: str) -> None:
+    sound = F.regexp_extract("value", _WELL_QUOTED, 0)
+    line = F.regexp_count(sound, F.lit("\n")) + 1
+    files = spark.read.text(path, wholetext=True)
+    if fault := files.where(sound != F.col("value")).select("_metadata.file_path", line).first():
+        raise ValueError("{}, line {}: a quoted field is not closed properly".format(*fault))
+
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read the leading columns of CSV files by position, whatever their header calls them.
 
     Files are split among tasks, unless a line ends inside quotes.
+
+    Raises:
+        ValueError: If a quote is left open, since it would swallow the lines after it.
     """
     quotes = F.regexp_count("value", F.lit('"'))
     spans_lines = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    if spans_lines:
+        _check_quotes(spark, path)
     return spark.read.schema(schema).options(multiLine=spans_lines, **_DIALECT).csv(path)
 
 

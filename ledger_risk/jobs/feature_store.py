@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from ledger_risk.ledger.events import clean_events
 from ledger_risk.scoring.features import features_from_tallies, merged_measures, tally_events
-from ledger_risk.sources.batch_tables import COMPACT_AFTER, MergeTable, last_write_wins
+from ledger_risk.session import shuffle_tasks
+from ledger_risk.sources.batch_tables import COMPACT_AFTER, last_write_wins
+from ledger_risk.sources.bucket_tables import BucketTable
+from ledger_risk.sources.filesystem import exists, read_text, write_text
 
 _TALLY_SCHEMA = """
     wallet string, action string, month_start date, events bigint, timed_events bigint,
@@ -32,14 +35,29 @@ def _merge_tallies(tallies: DataFrame) -> DataFrame:
 
 
 class FeatureStore:
-    """Every wallet's `features`, and the mergeable `tallies` from which they are refreshed."""
+    """Every wallet's `features`, and the mergeable `tallies` from which they are refreshed.
 
-    def __init__(self, spark: SparkSession, folder: str, compact_after: int = COMPACT_AFTER):
-        table = partial(MergeTable, spark, compact_after=compact_after)
-        self._tallies = table(f"{folder}/tallies", _TALLY_SCHEMA, _merge_tallies)
+    Both tables are divided by a hash of the wallet, and a delivery reads and compacts only the
+    buckets of its own wallets. Creating the store fixes the number of `buckets` for good; by
+    default there is one per shuffle partition.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        compact_after: int = COMPACT_AFTER,
+        buckets: int | None = None,
+    ):
+        if not exists(spark, f"{folder}/_bucket_count"):
+            write_text(spark, f"{folder}/_bucket_count", str(buckets or shuffle_tasks(spark)))
+        count = int(read_text(spark, f"{folder}/_bucket_count"))
+        bucket = F.pmod(F.xxhash64("wallet"), F.lit(count))
+        table = partial(BucketTable, spark, bucket=bucket, compact_after=compact_after)
+        self._tallies = table(f"{folder}/tallies", _TALLY_SCHEMA, merge=_merge_tallies)
         # Each delivery writes its wallets with `deliveries` of 1, and merging adds those up.
         newest = last_write_wins("wallet", deliveries=F.sum)
-        self._features = table(f"{folder}/features", _FEATURE_SCHEMA, newest)
+        self._features = table(f"{folder}/features", _FEATURE_SCHEMA, merge=newest)
 
     def apply(self, delivery: int, ledger: DataFrame) -> None:
         """Upsert the wallets of a delivery, which may be empty or hold events of any age.
@@ -59,7 +77,7 @@ class FeatureStore:
         number = F.lit(delivery).cast("long").alias("last_delivery")
         fresh = tally_events(clean_events(ledger), ["wallet"], arrival, number)
         self._tallies.upsert(delivery, fresh)
-        tallies = self._tallies.versions()
+        tallies = self._tallies.versions(self._tallies.buckets_of(delivery))
         changed = tallies.where(F.col("last_delivery") == delivery).select("wallet").distinct()
         features = features_from_tallies(tallies.join(changed, "wallet"), extra=_ARRIVAL)
         self._features.upsert(delivery, features.withColumn("deliveries", F.lit(1)))

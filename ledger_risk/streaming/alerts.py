@@ -1,16 +1,21 @@
 """Alerts for wallets that are liquidated soon after borrowing."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_risk.functions.times import DAY, period_number
+from ledger_risk.functions.times import DAY, WEEK, period_number
 from ledger_risk.ledger.events import action_is, clean_events
+from ledger_risk.operators.tiles import tiled_pairs
 from ledger_risk.rules import BORROW, LIQUIDATION
 from ledger_risk.sources.batch_tables import BatchTable
+from ledger_risk.sources.bucket_tables import BucketTable
 from ledger_risk.streaming.job import StreamingJob
-from ledger_risk.streaming.state import near_in_time
 
-_WATCHED_SCHEMA = "record_id string, wallet string, asset string, action string, seconds bigint"
+_WATCHED_SCHEMA = """
+    record_id string, wallet string, asset string, action string, seconds bigint, arrival bigint
+"""
 _ALERT_SCHEMA = """
     liquidation_id string, borrow_id string, wallet string, asset string,
     seconds_after_borrow bigint
@@ -18,52 +23,68 @@ _ALERT_SCHEMA = """
 _BUCKETS_PER_SPAN = 6
 
 
-def _quick_liquidations(borrows: DataFrame, liquidations: DataFrame, within: int) -> DataFrame:
-    """Match records through time buckets, so a busy wallet meets only its nearby borrows."""
+def _week() -> Column:
+    """The week of a record. Valid event times span fewer than 17,000."""
+    return period_number(F.col("seconds"), WEEK)
+
+
+def _quick_liquidations(records: DataFrame, within: int) -> DataFrame:
+    """The pairs of which at least one record `is_new`.
+
+    Records meet in time buckets, so a busy wallet's liquidation meets only its nearby borrows.
+    """
     width = max(within // _BUCKETS_PER_SPAN, 1)
     seconds = F.col("seconds")
     reach = F.sequence(period_number(seconds - within, width), period_number(seconds, width))
-    loans = borrows.where(action_is(BORROW)).withColumn("bucket", period_number(seconds, width))
-    calls = liquidations.where(action_is(LIQUIDATION)).withColumn("bucket", F.explode(reach))
-    pairs = loans.alias("loan").join(calls.alias("call"), ["wallet", "asset", "bucket"])
-    return pairs.selectExpr(
+    loans = records.where(action_is(BORROW)).withColumns(
+        {"bucket": period_number(seconds, width), "loan_is_new": F.col("is_new")}
+    )
+    calls = (
+        records.where(action_is(LIQUIDATION))
+        .withColumn("bucket", F.explode(reach))
+        .withColumn("loan_is_new", F.expr("explode(if(is_new, array(true, false), array(true)))"))
+    )
+    pairs = tiled_pairs(loans, calls, ["wallet", "asset", "bucket", "loan_is_new"])
+    alerts = pairs.toDF("loan", "call").selectExpr(
         "call.record_id AS liquidation_id",
         "loan.record_id AS borrow_id",
-        "wallet",
-        "asset",
+        "loan.wallet",
+        "loan.asset",
         "call.seconds - loan.seconds AS seconds_after_borrow",
-    ).where(F.col("seconds_after_borrow").between(0, within))
+    )
+    return alerts.where(F.col("seconds_after_borrow").between(0, within))
 
 
 class LiquidationAlerts(StreamingJob):
     """Raise an alert for each liquidation `within` seconds after a borrow of the same asset.
 
     Either record may arrive first and at any time, so both kinds are remembered. They are kept in
-    a table, of which a batch reads only the weeks that it touches. A stream-stream join would hold
-    them all in its state, and look up each pair of a busy wallet on its own.
+    a table divided by week, of which a batch opens only the weeks near its own. A stream-stream
+    join would hold them all in its state, and look up each pair of a busy wallet on its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str, within: int = DAY):
         super().__init__(folder)
         self._within = within
-        self._watched = BatchTable(spark, f"{folder}/watched", _WATCHED_SCHEMA)
+        self._watched = BucketTable(spark, f"{folder}/watched", _WATCHED_SCHEMA, _week())
         self._alerts = BatchTable(spark, f"{folder}/alerts", _ALERT_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Narrow a stream of `ledger_events` to the borrows and liquidations that can match."""
         relevant = clean_events(stream).where(action_is(BORROW, LIQUIDATION))
-        return relevant.select(*self._watched.columns).dropna()
+        return relevant.select("record_id", "wallet", "asset", "action", "seconds").dropna()
 
     def store(self, rows: DataFrame, batch: int) -> None:
         """Append the pairs whose later-arriving record is in this batch."""
-        earlier = self._watched.read_batches([n for n in self._watched.batches() if n < batch])
-        known = earlier.where(near_in_time(rows.select("seconds"), self._within))
-        unseen = rows.distinct().join(known, self._watched.columns, "left_anti")
-        self._watched.write(batch, unseen.sortWithinPartitions("seconds"))
-        new = self._watched.read_batches([batch])
-        of_new_borrows = _quick_liquidations(new, known.unionByName(new), self._within)
-        of_known_borrows = _quick_liquidations(known, new, self._within)
-        self._alerts.write(batch, of_new_borrows.unionByName(of_known_borrows))
+        if batch in self._alerts.batches():
+            return
+        weeks = [week for (week,) in rows.select(_week()).distinct().collect()]
+        reach = math.ceil(self._within / WEEK)
+        nearby = {week + step for week in weeks for step in range(-reach, reach + 1)}
+        unseen = rows.distinct().join(self._watched.read(nearby), rows.columns, "left_anti")
+        self._watched.upsert(batch, unseen.withColumn("arrival", F.lit(batch).cast("long")))
+        records = self._watched.read(nearby).withColumn("is_new", F.col("arrival") == batch)
+        self._alerts.write(batch, _quick_liquidations(records, self._within))
 
     def read(self) -> DataFrame:
         """All alerts so far."""

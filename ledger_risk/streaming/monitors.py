@@ -24,8 +24,8 @@ class _Monitor(StreamingJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, *keys: str):
-        super().__init__(folder, {STATE_PARTITIONS: "8"})
+    def __init__(self, spark: SparkSession, folder: str, partitions: int, schema: str, *keys: str):
+        super().__init__(folder, {STATE_PARTITIONS: str(partitions)})
         self._totals = MergeTable(spark, f"{folder}/totals", schema, last_write_wins(*keys))
 
     def store(self, rows: DataFrame, batch: int) -> None:
@@ -44,8 +44,8 @@ class _Monitor(StreamingJob):
 class HourlyActivityMonitor(_Monitor):
     """Lending activity and liquidations per asset and hour of event time."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, _ACTIVITY_SCHEMA, "hour_start", "asset")
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int = 8):
+        super().__init__(spark, folder, state_partitions, _ACTIVITY_SCHEMA, "hour_start", "asset")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Aggregate a stream of `ledger_events`."""
@@ -55,8 +55,8 @@ class HourlyActivityMonitor(_Monitor):
 class FetchHealthMonitor(_Monitor):
     """The explorer's failure rate over a sliding hour, since gaps in fetching distort scores."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, _HEALTH_SCHEMA, "period_start", "feed")
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int = 8):
+        super().__init__(spark, folder, state_partitions, _HEALTH_SCHEMA, "period_start", "feed")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Aggregate a stream of `explorer_responses`."""

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from ledger_risk.functions.numbers import ledger_amount
 from ledger_risk.sources import csv_files, ledger_json, scratch
 from ledger_risk.sources.batch_tables import BatchTable, MergeTable, last_write_wins
-from ledger_risk.sources.filesystem import REPLACED
-from ledger_risk.sources.ledger_folder import read_ledger_files, unnest_pieces
+from ledger_risk.sources.bucket_tables import BucketTable
+from ledger_risk.sources.filesystem import REPLACED, exists
+from ledger_risk.sources.json_arrays import array_pieces
+from ledger_risk.sources.ledger_folder import file_contents, ledger_files, parse_ledger_files
 from ledger_risk.sources.tables import SCHEMAS, read_table
 from tests.builders import NEW_YEAR, csv_lines, event, frame, json_record, rows_of
 
@@ -40,6 +42,13 @@ def test_wallet_csv_is_read_by_position(spark, tmp_path):
     assert entries == [(' 0x1, "ü" ',), ("#2",), ("0xAb",), ("a\nb",)]
 
 
+@pytest.mark.parametrize("later", ["0x3", '"0x3'])
+def test_an_unclosed_quote_is_refused_with_its_line(spark, tmp_path, later):
+    (tmp_path / "wallets.csv").write_text(f'address\n0x1 5"\n"0x2\n{later}\n0x4\n')
+    with pytest.raises(ValueError, match="wallets.csv, line 3"):
+        csv_files.read_wallet_list(spark, str(tmp_path / "wallets.csv"))
+
+
 def test_a_plain_wallet_csv_is_read_by_many_tasks(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", "200")
     entries = [f' 0x{number:02}, "ü"' for number in range(50)]
@@ -113,6 +122,10 @@ def test_cutting_large_files_changes_no_result(spark, configure, tmp_path):
         "id not first [100%+]": json.dumps([{"action": "first", **record} for record in plain]),
         "nested ids": json.dumps([*plain, json_record("outer", parts=plain[:3]), *plain]),
         "no records": " [ ] ",
+        "no ids": json.dumps([{"action": "é\\" * n + '"'} for n in range(40)], ensure_ascii=False),
+        "backslashes": json.dumps([{"action": "\\" * n} for n in (5_000, 1, 301, 2)]),
+        "_underscore": whole,
+        ".dot": whole,
     }
     # The damaged files are made up for this test.
     unsound = {
@@ -123,26 +136,50 @@ def test_cutting_large_files_changes_no_result(spark, configure, tmp_path):
         "number among records": json.dumps([*plain, 1, *plain]),
         "no array": whole[1:-1],
         "text after": whole + " x",
+        "key after": whole + '"_id"',
+        "quote missing": whole[:900] + whole[900:].replace('"', "", 1),
+        "comma doubled": f"[{{}},{' ' * 400},{' ' * 400}{{}}]",
+        "comma at the end": f"[{{}}{' ' * 400},{' ' * 400}]",
+        "zero bytes": "",
     }
-    for name, text in (sound | unsound).items():
-        (tmp_path / name).write_text(text)
-
-    def read(largest_whole):
-        rows = unnest_pieces(read_ledger_files(spark, str(tmp_path), largest_whole))
-        return rows.select("*", "action_data.*").drop("action_data", "file_text")
-
-    cut, uncut = read(largest_whole=0), read(largest_whole=10**6)
-    assert rows_of(cut) == rows_of(uncut)
-    assert cut.where("pos >= 0").count() == sum(len(json.loads(text)) for text in sound.values())
-    assert cut.where("NOT is_sound").count() == len(unsound)
-    pieces = read_ledger_files(spark, str(tmp_path / "indented"), largest_whole=0)
-    assert pieces.select(F.spark_partition_id()).distinct().count() > 1
+    for name, text in (sound | unsound | {"_SUCCESS": ""}).items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    files = ledger_files(spark, str(tmp_path))
+
+    def read(range_bytes):
+        parsed = parse_ledger_files(files, range_bytes=range_bytes)
+        records = parsed.records.select("*", "action_data.*").drop("action_data")
+        quarantine = file_contents(parsed.files.where("NOT is_sound"))
+        return rows_of(parsed.files), rows_of(records), rows_of(quarantine)
+
+    verdicts, records, quarantine = uncut = read(range_bytes=10**6)
+    assert read(range_bytes=97) == uncut
+    assert {path.split("/")[-1] for path, _, is_sound in verdicts if is_sound} == sound.keys()
+    assert len(records) == sum(len(json.loads(text)) for text in sound.values())
+    assert {path.split("/")[-1]: content.decode() for path, _, content in quarantine} == unsound
+
+
+def test_files_without_ids_or_with_damage_are_cut_into_small_pieces(spark, tmp_path):
+    whole = json.dumps([{"action": "deposit", "actionData": {"amount": n}} for n in range(500)])
+    (tmp_path / "no ids").write_text(whole)
+    # This damage is made up for the test.
+    (tmp_path / "damaged").write_text(whole.replace("250", "oops"))
+    pieces = array_pieces(ledger_files(spark, str(tmp_path)), 1_000)
+    assert max(end - start for start, end in rows_of(pieces, "start", "end")) < 1_100
+
+
+def test_a_repeated_key_costs_no_record(spark):
+    text = '[{"actionData": {"amount": "1", "x": 1, "x": 2, "amount": "2"}}, {"action": "a"}]'
+    records, _ = ledger_json.split_ledger_files(frame(spark, [(text,)], "file_text string"))
+    assert rows_of(records, "pos", "action_data.amount") == [(0, "2"), (1, None)]
 
 
 def test_delivered_json_lines_may_hold_odd_values(spark, tmp_path):
     records = [json_record("1", amount=2.5), json_record("2", actionData=[1], timestamp="soon")]
-    (tmp_path / "ledger.jsonl").write_text("\n".join(map(json.dumps, records)))
-    ledger = ledger_json.read_ledger_lines(spark, str(tmp_path))
+    # The cut-off line is made up for this test.
+    (tmp_path / "ledger.jsonl").write_text("\n".join(['{"act', "", *map(json.dumps, records)]))
+    ledger, damaged = ledger_json.read_ledger_lines(spark, str(tmp_path))
+    assert rows_of(damaged, "line") == [('{"act',)]
     found = rows_of(ledger, "record_id", "epoch_seconds", "action_data.amount")
     assert found == [("1", NEW_YEAR, "2.5"), ("2", None, None)]
 
@@ -162,6 +199,7 @@ def test_a_batch_is_visible_whole_and_once(spark, tmp_path):
     table.write(0, frame(spark, [("a", 1)], PAIR))
     table.stage(1, frame(spark, [("never committed", 0)], PAIR))
     assert rows_of(table.read()) == [("a", 1)]
+    assert {path.name for path in tmp_path.iterdir()} == {"_commits", "batch=0"}
 
     table.write(1, frame(spark, [("b", 2)], PAIR))
     table.write(0, frame(spark, [("offered again", 0)], PAIR))
@@ -186,6 +224,28 @@ def test_upserts_survive_compaction(spark, tmp_path):
     assert rows_of(table.read(frame(spark, [("a",), ("a",)], "key string"))) == [("a", 2)]
 
 
+def test_only_touched_buckets_are_read_and_compacted(spark, tmp_path):
+    path, bucket = str(tmp_path / "table"), F.length("key")
+    table = BucketTable(spark, path, PAIR, bucket, last_write_wins("key"), compact_after=2)
+    for batch, keys in enumerate([["a", "idle"], ["a", "b"], [], ["a", "cc"], ["b"]]):
+        table.upsert(batch, frame(spark, [(key, batch) for key in keys], PAIR))
+
+    def folders(rows):
+        return {"/".join(file.split("/")[-3:-1]) for file in rows.inputFiles()}
+
+    assert dict(rows_of(table.read())) == {"a": 3, "b": 4, "cc": 3, "idle": 0}
+    assert folders(table.read([1, 9])) == {"batch=3/bucket=1", "batch=4/bucket=1"}
+    assert folders(table.read([4])) == {"batch=0/bucket=4"}
+
+
+def test_a_workspace_removes_its_tables_but_not_its_results(spark):
+    with scratch.Workspace(spark) as workspace:
+        stored = workspace.store(spark.range(3))
+        result = workspace.keep(stored)
+    assert not any(exists(spark, file) for file in stored.inputFiles())
+    assert result.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):

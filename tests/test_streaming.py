@@ -73,29 +73,36 @@ def run_in_waves(spark, tmp_path):
     return run
 
 
-@pytest.mark.parametrize("largest_whole", [100, 10**6])
-def test_each_file_is_loaded_once(spark, tmp_path, largest_whole):
-    landing = tmp_path / "landing"
+@pytest.mark.parametrize("range_bytes", [5, 10**6])
+def test_each_file_is_loaded_once(spark, tmp_path, range_bytes):
+    landing = tmp_path / "landing place"
     landing.mkdir()
     records = [json_record("1", "a"), json_record("1", "a"), json_record("2", None)]
     # The cut-off file is made up for this test.
     texts = {"a": json.dumps(records), "b": "[]", "c": "[{}, {", "d": json.dumps(records[:1])}
     for name, text in texts.items():
         (landing / name).write_text(text)
-    stream = stream_ledger_files(spark, str(landing), 2, largest_whole)
-    crash_after_storing(LedgerFileLoader(spark, str(tmp_path / "job")), stream)
-    job = LedgerFileLoader(spark, str(tmp_path / "job"))
+    stream = stream_ledger_files(spark, str(landing), 2)
+    crash_after_storing(LedgerFileLoader(spark, str(tmp_path / "job"), range_bytes), stream)
+    job = LedgerFileLoader(spark, str(tmp_path / "job"), range_bytes)
     job.start(stream).awaitTermination()
 
     report = [row[1:] for row in rows_of(job.read())]
     assert report == [("loaded", 3, 1), ("loaded", 0, 0), ("rejected", 0, 0), ("loaded", 1, 1)]
-    assert rows_of(job.quarantine.read(), "file_text") == [(texts["c"],)]
+    assert rows_of(job.quarantine.read(), "content") == [(texts["c"].encode(),)]
     assert job.ledger.batches() == [0, 1]
 
     (landing / "restored").write_text("[]")
     os.utime(landing / "restored", (0, 0))
     job.start(stream).awaitTermination()
-    assert job.loaded_files.read().count() == 4
+    assert job.files.read().where("is_sound").count() == 4
+
+    for name, text in {"_underscore": "[{}]", "zero bytes": ""}.items():
+        (landing / name).write_text(text)
+        job.start(stream).awaitTermination()
+        outcomes = [row[1:3] for row in rows_of(job.read()) if row[0].endswith(name)]
+        assert outcomes == [("loaded", 1) if text else ("rejected", 0)]
+    assert job.read().count() == 7
 
 
 def test_a_late_transfer_does_not_replace_its_call(spark, run_in_waves):
@@ -226,6 +233,20 @@ def test_an_alert_is_raised_once_whichever_record_comes_first(run_in_waves):
     ]
 
 
+def test_alerts_open_only_the_weeks_near_a_batch(spark, tmp_path):
+    job = LiquidationAlerts(spark, str(tmp_path))
+
+    def store(batch, *rows):
+        job.store(job.transform(frame(spark, rows, "ledger_events")), batch)
+
+    store(0, event("a", 0, "borrow"), event("a", 9 * WEEK - 1, "borrow"))
+    (distant,) = tmp_path.glob("watched/batch=0/bucket=0/*.parquet")
+    # Made unreadable for this test, so that opening it would fail.
+    distant.write_text("not Parquet")
+    store(1, event("a", 9 * WEEK, "liquidationcall"))
+    assert rows_of(job.read(), "seconds_after_borrow") == [(1,)]
+
+
 def test_job_settings_reach_the_stream_but_not_the_session(spark, configure, tmp_path):
     configure("spark.sql.shuffle.partitions", "500")
     write_rows(tmp_path / "landing" / "0.parquet", [event("a")], "ledger_events")

@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ledger_risk.jobs.export_merge import StoredLedger
 from ledger_risk.jobs.feature_store import FeatureStore
 from ledger_risk.jobs.feed_ingest import FeedIngest
-from ledger_risk.jobs.score_feeds import score_feeds
-from ledger_risk.jobs.score_files import publish_scores, score_ledger_folder
+from ledger_risk.jobs.score_feeds import export_feed_ledger, score_feeds
+from ledger_risk.jobs.score_files import (
+    audit_ledger_folder,
+    publish_scores,
+    score_ledger_folder,
+    score_ledger_lines,
+)
 from ledger_risk.jobs.score_table import ScoreTable
 from ledger_risk.ledger.events import clean_events
 from ledger_risk.ledger.validation import validate_ledger
@@ -25,7 +30,6 @@ from ledger_risk.scoring.scale import Population, ScoreScale, score_events
 from ledger_risk.session import build_session
 from ledger_risk.sources.csv_files import read_wallet_list
 from ledger_risk.sources.ledger_folder import stream_ledger_files
-from ledger_risk.sources.ledger_json import read_ledger_lines
 from ledger_risk.sources.scratch import checkpoint, write_table
 from ledger_risk.sources.tables import read_parquet, stream_parquet
 from ledger_risk.streaming.alerts import LiquidationAlerts
@@ -73,7 +77,7 @@ _ARGUMENTS = {
     "--cutoff": {"type": _utc_midnight, "help": "YYYY-MM-DD, for queries that divide time"},
     "--strict": {"action": "store_true", "help": "fail if any amount is not a number"},
     "--lines": {"action": "store_true", "help": "read JSON Lines, not one array per file"},
-    "--one-file": {"action": "store_true", "help": "write the scores as a single CSV file"},
+    "--one-file": {"action": "store_true", "help": "write the scores or ledger as one file"},
     "--corrected": {"action": "store_true", "help": "use the corrected feed rules"},
     "--every": {"help": "keep running at an interval such as '1 minute'"},
     "--files-per-batch": {"type": int, "default": 1_000, "help": "most files in one batch"},
@@ -94,11 +98,13 @@ def _events(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _score_files(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score ledger JSON files; write the scores and their distribution as CSV."""
-    if options.lines:
-        events = clean_events(read_ledger_lines(spark, options.input))
-        publish_scores(score_events(events), options.output, options.one_file)
-    else:
-        score_ledger_folder(spark, options.input, options.output, one_file=options.one_file)
+    score = score_ledger_lines if options.lines else score_ledger_folder
+    score(spark, options.input, options.output, one_file=options.one_file, strict=options.strict)
+
+
+def _audit_files(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Account for every ledger JSON file and its faulty records, in <output>/audit."""
+    write_table(audit_ledger_folder(spark, options.input), f"{options.output}/audit")
 
 
 def _score_feeds(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -107,6 +113,13 @@ def _score_feeds(spark: SparkSession, options: argparse.Namespace) -> None:
     score_feeds(options.wallets, responses, options.output, _rules(options), options.one_file)
 
 
+def _export_feeds(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the listed wallets' ledger as JSON array files, in <output>/ledger_files."""
+    wallet_list = read_wallet_list(spark, options.wallets)
+    responses = read_parquet(spark, options.responses, "explorer_responses")
+    export_feed_ledger(wallet_list, responses, options.output, _rules(options), options.one_file)
+
+
 def _ingest_feeds(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build a stored feed ledger in batches; run it again to resume."""
     responses = read_parquet(spark, options.responses, "explorer_responses")
@@ -215,8 +228,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 _STREAM_OPTIONS = ("--every", "--files-per-batch")
 _COMMANDS = {
-    "score-files": (_score_files, "input", "output", "--lines", "--one-file"),
+    "score-files": (_score_files, "input", "output", "--lines", "--one-file", "--strict"),
+    "audit-files": (_audit_files, "input", "output"),
     "score-feeds": (_score_feeds, "wallets", "responses", "output", "--corrected", "--one-file"),
+    "export-feeds": (_export_feeds, "wallets", "responses", "output", "--corrected", "--one-file"),
     "ingest-feeds": (_ingest_feeds, "wallets", "responses", "output", "--batches", "--corrected"),
     "validate": (_validate, "ledger", "output", "--strict"),
     "merge-exports": (_merge_exports, "ledger", "exports", "output", "--run"),

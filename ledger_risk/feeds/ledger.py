@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_risk.feeds.records import dedupe_transactions
+from ledger_risk.feeds.records import TRANSACTION_KEY, candidate
 from ledger_risk.feeds.wallets import check_entries, listed_wallets
 from ledger_risk.functions import transactions as tx
+from ledger_risk.operators.latest import latest_per_key
 from ledger_risk.operators.lookup import lookup_join
 from ledger_risk.rules import DEFAULT_RULES, FeedRules
-from ledger_risk.sources.scratch import checkpoint
+from ledger_risk.sources.scratch import scratch_table
 
 
 def transaction_facts(rules: FeedRules = DEFAULT_RULES) -> list[Column]:
@@ -23,14 +24,22 @@ def transaction_facts(rules: FeedRules = DEFAULT_RULES) -> list[Column]:
     ]
 
 
+def listed_winners(candidates: DataFrame, wallet_list: DataFrame) -> DataFrame:
+    """The winning `candidate` of each transaction of a listed wallet, with `times_listed`.
+
+    Other wallets are dropped before the shuffle that finds the winners. Store `candidates` first.
+    """
+    flat = candidates.select("candidate.*").where("wallet IS NOT NULL")
+    listed = lookup_join(flat, listed_wallets(wallet_list), ["wallet"])
+    return latest_per_key(listed, TRANSACTION_KEY, ["precedence"])
+
+
 def listed_transactions(
     kept: DataFrame, wallet_list: DataFrame, rules: FeedRules = DEFAULT_RULES
 ) -> DataFrame:
     """The `transaction_facts` of each transaction of a listed wallet, with `times_listed`."""
-    transactions = dedupe_transactions(kept, *transaction_facts(rules))
-    return lookup_join(
-        checkpoint(transactions.drop("copies")), listed_wallets(wallet_list), ["wallet"]
-    )
+    candidates = scratch_table(kept.select(candidate(*transaction_facts(rules))))
+    return listed_winners(candidates, wallet_list)
 
 
 def to_ledger(transactions: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:

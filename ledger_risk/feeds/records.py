@@ -14,6 +14,7 @@ MALFORMED = "malformed"
 
 TRANSACTION_KEY = ("wallet", "tx_hash")
 FETCH_ORDER = ("fetched_at", "response_id", "pos")
+RAW_COLUMNS = ("response_id", "pos", "wallet", "kind", "fetched_at", *RECORD_KEYS)
 
 # The least and greatest number of digits of each numeric field.
 _DIGITS = {
@@ -24,17 +25,28 @@ _DIGITS = {
 }
 
 
+def _record_columns() -> list[Column]:
+    kind = F.when(F.col("feed") == CALL_FEED, CALL).otherwise(TRANSFER).alias("kind")
+    return [kind, *(F.expr(f"record.`{key}` AS {name}") for name, key in RECORD_KEYS.items())]
+
+
 def feed_records(triaged: DataFrame) -> DataFrame:
     """One row of unchanged text per record of either feed, with its origin and position."""
-    kind = F.when(F.col("feed") == CALL_FEED, CALL).otherwise(TRANSFER).alias("kind")
-    fields = [F.expr(f"record.`{key}` AS {name}") for name, key in RECORD_KEYS.items()]
     return (
         triaged.where(F.col("feed").isin(*FEED_KINDS))
         .select("*", F.posexplode("result").alias("pos", "record"))
-        .select("response_id", "pos", "wallet", kind, "fetched_at", *fields)
+        .select("*", *_record_columns())
+        .select(*RAW_COLUMNS)
     )
 
 
+def records_and_responses(triaged: DataFrame) -> DataFrame:
+    """The `feed_records` beside their responses; a response without any has a null `pos`."""
+    records = F.when(F.col("feed").isin(*FEED_KINDS), F.col("result"))
+    unnested = triaged.select("*", F.posexplode_outer(records).alias("pos", "record"))
+    return unnested.select("*", *_record_columns()).drop("result", "record")
+
+
 def screen_records(records: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
     """Add a `verdict`: the first reason for which a record drops out, or 'kept'."""
     is_listed_token = F.coalesce(F.col("token_symbol").isin(*rules.tokens), F.lit(False))
@@ -71,11 +83,16 @@ def precedence() -> Column:
     return F.struct(is_call().alias("is_call"), *FETCH_ORDER).alias("precedence")
 
 
+def candidate(*columns: Column | str) -> Column:
+    """A record as it competes for its transaction: its key, `columns` and `precedence`."""
+    return F.struct(*TRANSACTION_KEY, *columns, precedence()).alias("candidate")
+
+
 def dedupe_transactions(kept: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per wallet and hash with the `columns` of its winning record.
 
     `columns` are computed before the shuffle, so the raw text behind them does not travel. The
     result also has the winner's `precedence`, and the number of `copies` that competed.
     """
-    candidates = kept.select(*TRANSACTION_KEY, *columns, precedence())
+    candidates = kept.select(candidate(*columns)).select("candidate.*")
     return latest_per_key(candidates, TRANSACTION_KEY, ["precedence"], copies=F.count("*"))

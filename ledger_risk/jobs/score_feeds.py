@@ -1,34 +1,63 @@
 """Build a ledger from explorer responses for a list of wallets, and score it."""
 
 import logging
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ledger_risk.feeds.ledger import build_ledger
-from ledger_risk.feeds.records import kept_records, malformed_records
-from ledger_risk.feeds.responses import failed_responses, triage_responses
+from ledger_risk.feeds import records
+from ledger_risk.feeds.ledger import listed_winners, to_ledger, transaction_facts
+from ledger_risk.feeds.responses import failed_responses, has_failed, triage_responses
 from ledger_risk.feeds.wallets import check_entries
 from ledger_risk.ledger.events import clean_events
 from ledger_risk.rules import DEFAULT_RULES, FeedRules
 from ledger_risk.scoring.features import wallet_features
 from ledger_risk.scoring.scale import Population
 from ledger_risk.sources.csv_files import read_wallet_list, write_scores
-from ledger_risk.sources.ledger_json import write_ledger_lines
-from ledger_risk.sources.scratch import checkpoint, write_table
+from ledger_risk.sources.filesystem import create_folder
+from ledger_risk.sources.ledger_json import write_ledger_arrays, write_ledger_lines
+from ledger_risk.sources.scratch import Workspace, write_table
 
 logger = logging.getLogger(__name__)
 
 
 def _report(output_dir: str, **reports: DataFrame) -> None:
     """Write each report as a table of its name, and warn of those that have rows."""
-    written = [
-        write_table(rows, f"{output_dir}/{name}").select(F.lit(name).alias("report"))
-        for name, rows in reports.items()
-    ]
-    for name, count in reduce(DataFrame.union, written).groupBy("report").count().collect():
-        logger.warning("%d %s; see %s/%s", count, name.replace("_", " "), output_dir, name)
+    for name, rows in reports.items():
+        written = Observation()
+        write_table(rows.observe(written, F.count("*").alias("rows")), f"{output_dir}/{name}")
+        if count := written.get.get("rows"):
+            logger.warning("%d %s; see %s/%s", count, name.replace("_", " "), output_dir, name)
+
+
+def _sorted_out(responses: DataFrame, rules: FeedRules) -> DataFrame:
+    """From one parse, rows that each hold a `failure`, a `malformed` record or a `candidate`."""
+    triaged = triage_responses(responses)
+    screened = records.screen_records(records.records_and_responses(triaged), rules)
+    verdict = F.when(F.col("pos").isNotNull(), F.col("verdict"))
+    kinds = {
+        "failure": (has_failed(), F.struct(*failed_responses(triaged).columns)),
+        "malformed": (verdict == records.MALFORMED, F.struct(*records.RAW_COLUMNS)),
+        "candidate": (verdict == records.KEPT, records.candidate(*transaction_facts(rules))),
+    }
+    return screened.select(*(F.when(*kind).alias(name) for name, kind in kinds.items()))
+
+
+def _reported_ledger(
+    wallet_list: DataFrame,
+    responses: DataFrame,
+    output_dir: str,
+    rules: FeedRules,
+    workspace: Workspace,
+) -> DataFrame:
+    rows = workspace.store(_sorted_out(responses, rules))
+    _report(
+        output_dir,
+        skipped_addresses=check_entries(wallet_list).where("NOT is_valid"),
+        failed_responses=rows.where("failure IS NOT NULL").select("failure.*"),
+        malformed_records=rows.where("malformed IS NOT NULL").select("malformed.*"),
+    )
+    return to_ledger(listed_winners(rows, wallet_list), rules)
 
 
 def write_feed_ledger(
@@ -39,15 +68,29 @@ def write_feed_ledger(
     Bad input never stops the run. It is reported in `skipped_addresses`, `failed_responses` and
     `malformed_records` beside the ledger.
     """
-    triaged = checkpoint(triage_responses(responses))
-    _report(
-        output_dir,
-        skipped_addresses=check_entries(wallet_list).where("NOT is_valid"),
-        failed_responses=failed_responses(triaged),
-        malformed_records=malformed_records(triaged, rules),
-    )
-    ledger = build_ledger(kept_records(triaged, rules), wallet_list, rules)
-    return write_ledger_lines(ledger, f"{output_dir}/ledger")
+    with Workspace(responses.sparkSession) as workspace:
+        ledger = _reported_ledger(wallet_list, responses, output_dir, rules, workspace)
+        return write_ledger_lines(ledger, f"{output_dir}/ledger")
+
+
+def export_feed_ledger(
+    wallet_list: DataFrame,
+    responses: DataFrame,
+    output_dir: str,
+    rules: FeedRules = DEFAULT_RULES,
+    one_file: bool = False,
+) -> str:
+    """Like `write_feed_ledger`, but as the JSON array files that the ledger file jobs take.
+
+    Returns:
+        The folder of the files, which is empty if there are no transactions.
+    """
+    folder = f"{output_dir}/ledger_files"
+    with Workspace(responses.sparkSession) as workspace:
+        ledger = _reported_ledger(wallet_list, responses, output_dir, rules, workspace)
+        write_ledger_arrays(ledger, folder, one_file)
+    create_folder(responses.sparkSession, folder)
+    return folder
 
 
 def score_feeds(

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_risk.feeds import audits, ledger, records, responses, signals
-from ledger_risk.jobs.score_feeds import write_feed_ledger
+from ledger_risk.jobs.score_feeds import export_feed_ledger, write_feed_ledger
 from ledger_risk.plans.inputs import load_feeds, load_kept_records, load_responses
+from ledger_risk.sources.filesystem import replacing
+from ledger_risk.sources.ledger_folder import stream_ledger_files
 from ledger_risk.sources.scratch import checkpoint, scratch_folder, write_table
 from ledger_risk.sources.tables import read_table
+from ledger_risk.streaming.ingest import LedgerFileLoader
 
 logger = logging.getLogger(__name__)
 
@@ -69,6 +72,23 @@ def feeds_to_ledger(spark: SparkSession, data_dir: str, output_dir: str | None =
     return flat.withColumn("amount", F.col("amount").cast("double"))
 
 
+def feed_ledger_handover(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, one_file: bool = False
+) -> DataFrame:
+    """The feed ledger, published as JSON array files and loaded again by the file stream."""
+    output_dir = output_dir or scratch_folder(spark, "handover")
+    inputs = (read_table(spark, data_dir, name) for name in ("wallet_list", "explorer_responses"))
+    files = export_feed_ledger(*inputs, output_dir, one_file=one_file)
+    with replacing(spark, f"{output_dir}/loaded") as folder:
+        stream = stream_ledger_files(spark, files, files_per_batch=1_000)
+        LedgerFileLoader(spark, folder).start(stream).awaitTermination()
+    loaded = LedgerFileLoader(spark, f"{output_dir}/loaded").ledger.read()
+    facts = ["epoch_seconds", "block_number", "action", "action_data.asset_symbol"]
+    amount = F.col("action_data.amount").cast("double").alias("amount")
+    transactions = loaded.groupBy("user_wallet", "tx_hash", *facts, amount)
+    return transactions.agg(F.count("*").alias("copies"))
+
+
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every listed address; the run's totals are logged."""
     counts = checkpoint(ledger.ingest_counts(*load_feeds(spark, data_dir)))

@@ -1,13 +1,13 @@
 """Scores from explorer feeds, alone and together with the ledger's history.
 
-Transactions are tallied before they meet the wallet list. A hot wallet is then only a few rows in
-that join, and a wallet listed many times has its tallies multiplied, not its events copied.
+A wallet that is listed many times has its tallies multiplied, not its events copied.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_risk.feeds.records import dedupe_transactions
+from ledger_risk.feeds.ledger import listed_winners
+from ledger_risk.feeds.records import candidate
 from ledger_risk.feeds.wallets import listed_wallets
 from ledger_risk.functions import transactions as tx
 from ledger_risk.functions.times import utc_date
@@ -15,7 +15,7 @@ from ledger_risk.ledger.events import each_record_once
 from ledger_risk.rules import CORRECTED_RULES, DEFAULT_RULES, LIQUIDATION, REDEEM, FeedRules
 from ledger_risk.scoring.features import features_from_tallies, tally_events
 from ledger_risk.scoring.scale import Population
-from ledger_risk.sources.scratch import checkpoint
+from ledger_risk.sources.scratch import checkpoint, scratch_table
 
 # The feeds' names for actions that the ledger's history names differently.
 _LEDGER_NAMES = {"liquidate": LIQUIDATION, "withdraw": REDEEM}
@@ -27,15 +27,15 @@ def _listed_tallies(
     kept: DataFrame, wallet_list: DataFrame, rules: FeedRules, **apart_by: Column
 ) -> DataFrame:
     """Tallies of the listed wallets' transactions, each counted once, with `times_listed`."""
-    transactions = dedupe_transactions(
-        kept,
+    described = candidate(
         tx.number_or_zero("time_text").alias("seconds"),
         F.lower(tx.record_action(rules)).alias("action"),
         tx.token_amount().alias("amount"),
         *(column.alias(name) for name, column in apart_by.items()),
     )
+    transactions = listed_winners(scratch_table(kept.select(described)), wallet_list)
     events = transactions.withColumn("event_date", utc_date(F.col("seconds")))
-    return tally_events(events, ["wallet", *apart_by]).join(listed_wallets(wallet_list), "wallet")
+    return tally_events(events, ["wallet", "times_listed", *apart_by])
 
 
 def _features_under(rules: FeedRules, tallies: DataFrame) -> DataFrame:

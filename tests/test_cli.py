@@ -80,6 +80,13 @@ def test_scoring_commands(run, tmp_path, line):
     assert file.read_text().splitlines() == SCORES
 
 
+def test_an_exported_feed_ledger_passes_the_audit(spark, run):
+    run("export-feeds {wallets} {explorer_responses} {out}")
+    out = run("audit-files {out}/ledger_files {out}")
+    audit = spark.read.parquet(f"{out}/audit").selectExpr("bool_and(is_sound)", "sum(records)")
+    assert rows_of(audit) == [(True, 2)]
+
+
 def test_a_named_query_writes_its_result_and_its_own_files(spark, run, tmp_path):
     run("query credit_scores {data} {out}")
     assert csv_lines(tmp_path / "scores") == SCORES

@@ -7,9 +7,10 @@ import pytest
 from ledger_risk.jobs.export_merge import StoredLedger
 from ledger_risk.jobs.feature_store import FeatureStore
 from ledger_risk.jobs.feed_ingest import FeedIngest
-from ledger_risk.jobs.score_feeds import score_feeds
+from ledger_risk.jobs.score_feeds import export_feed_ledger, score_feeds
 from ledger_risk.jobs.score_files import score_ledger_folder
 from ledger_risk.jobs.score_table import ScoreTable
+from ledger_risk.ledger.validation import BadAmountError
 from ledger_risk.rules import FEATURES
 from ledger_risk.scoring.features import wallet_features
 from tests.builders import (
@@ -78,7 +79,39 @@ def test_scoring_feeds_sets_bad_input_aside(spark, tmp_path):
     assert report("malformed_records", "tx_hash") == [("bad",)]
 
     assert run() == []
-    assert spark.read.text(str(out / "ledger")).isEmpty()
+    assert not (out / "ledger").exists()
+
+
+def test_unreadable_amounts_are_reported_and_stop_a_strict_run(spark, tmp_path, caplog):
+    inbox, out = tmp_path / "inbox", tmp_path / "out"
+    inbox.mkdir()
+    faulty = [json_record("2", None, amount="n/a"), json_record("3", amount=[], timestamp=-1)]
+    (inbox / "_a.json").write_text(json.dumps([json_record("1", "", amount=None), *faulty]))
+    (inbox / "b.json").touch()
+    with pytest.raises(BadAmountError, match="2 records"):
+        score_ledger_folder(spark, str(inbox), str(out), strict=True)
+    assert not (out / "scores").exists()
+    audit = [row[1:] for row in rows_of(spark.read.parquet(str(out / "audit")))]
+    assert audit == [(True, 3, 1, 1, 2, 1), (False, 0, 0, 0, 0, None)]
+    assert score_ledger_folder(spark, str(inbox), str(out)).count() == 2
+    assert "2 records have an unreadable amount" in caplog.text
+
+
+def test_the_exported_feed_ledger_scores_like_the_feeds(spark, tmp_path):
+    rows = [response("txlist", call("h", "repay")), response("txlist", call("h"), address=BOB)]
+    responses = frame(spark, rows, "explorer_responses")
+
+    def export(*entries):
+        wallet_list = wallet_list_of(spark, *entries)
+        return export_feed_ledger(wallet_list, responses, str(tmp_path), one_file=True)
+
+    scores = score_ledger_folder(spark, export(ALICE, ALICE, BOB), str(tmp_path))
+    assert rows_of(scores, "wallet", "credit_score") == [(ALICE, 1000), (BOB, 0)]
+    assert csv_lines(tmp_path / "unsound_files")[1:] == []
+    (array,) = tmp_path.glob("ledger_files/*.json")
+    assert len(json.loads(array.read_text())) == 3
+    export()
+    assert not list(tmp_path.glob("ledger_files/*"))
 
 
 def test_a_stopped_ingest_resumes_with_its_first_plan(spark, tmp_path):
@@ -88,14 +121,15 @@ def test_a_stopped_ingest_resumes_with_its_first_plan(spark, tmp_path):
 
     assert not FeedIngest(spark, str(tmp_path)).run(*inputs, 3, lambda batch: batch == 1)
     ingest = FeedIngest(spark, str(tmp_path))
-    half_written = list(tmp_path.glob("ledger/batch=1/*.parquet"))
+    half_written = {file.name for file in tmp_path.glob("_draft*/**/batch=1/*.parquet")}
     assert half_written and ingest.ledger.batches() == [0]
+    assert half_written.isdisjoint(file.name for file in tmp_path.glob("ledger/**/*"))
 
     worked_on = []
     assert ingest.run(*inputs, 5, worked_on.append)
     assert ingest.run(*inputs, 3, worked_on.append)
     assert worked_on == [1, 2]
-    assert not any(file.exists() for file in half_written)
+    assert half_written.isdisjoint(file.name for file in tmp_path.glob("ledger/**/*"))
     assert rows_of(ingest.coverage()) == [(wallet.lower(), 1, 1, 7, 7) for wallet in wallets]
 
 
@@ -151,6 +185,23 @@ def test_a_delivery_is_applied_once_even_after_a_stop(spark, tmp_path, compact_a
     assert rows_of(stored, "deliveries", "last_ingested_at") == [(1, instant(NEW_YEAR)), (2, later)]
 
 
+def test_a_delivery_of_one_wallet_needs_only_its_own_bucket(spark, tmp_path):
+    def deliver(number, wallets, buckets):
+        ledger = frame(spark, map(event, wallets), "ledger_events")
+        FeatureStore(spark, str(tmp_path), compact_after=2, buckets=buckets).apply(number, ledger)
+
+    deliver(0, "a", buckets=4)
+    (own,) = tmp_path.glob("tallies/batch=0/bucket=*")
+    deliver(1, "abcdefghij", buckets=99)
+    others = [f for f in tmp_path.glob("tallies/*/*/*.parquet") if f.parent.name != own.name]
+    for file in others:
+        # Made unreadable for this test, so that opening it would fail.
+        file.write_text("not Parquet")
+    deliver(2, "a", buckets=None)
+    stored = FeatureStore(spark, str(tmp_path)).read().where("wallet = 'a'")
+    assert len(others) == 3 and rows_of(stored, "num_actions") == [(3,)]
+
+
 def test_a_score_run_is_published_whole_and_logged_once(spark, tmp_path):
     table = ScoreTable(spark, str(tmp_path))
 

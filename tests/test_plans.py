@@ -52,3 +52,12 @@ def test_features_read_four_fields_and_reduce_before_the_shuffle(spark, data_dir
 
 def test_the_records_of_a_response_are_parsed_once(spark, data_dir):
     assert plan_of(spark, data_dir, "dedupe_transactions").count("StructField(functionName") == 1
+
+
+def test_unlisted_wallets_are_dropped_before_records_are_shuffled(spark, data_dir):
+    operators = operators_in(plan_of(spark, data_dir, "feed_wallet_features"))
+    assert operators.index("BroadcastHashJoin") < operators.index("Exchange")
+
+
+def test_chained_running_totals_shuffle_the_rows_once(spark, data_dir):
+    assert operators_in(plan_of(spark, data_dir, "running_debt")).count("Exchange") == 1

@@ -1,8 +1,10 @@
 """Wallets that keep doing the same thing in the same block, a sign of one script behind them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledger_risk.operators.grouped import with_group_totals
+from ledger_risk.operators.lookup import lookup_join
 from ledger_risk.operators.overlap import overlapping_pairs
 from ledger_risk.sources.scratch import checkpoint
 
@@ -12,16 +14,20 @@ TELLING_OVERLAP = 0.1
 _SLOT = ("network", "block_number", "action", "asset")
 
 
+def _memberships(events: DataFrame) -> DataFrame:
+    placed = events.dropna(subset=_SLOT).where("block_number > 0")
+    return checkpoint(
+        placed.select(F.col("wallet").alias("owner"), F.struct(*_SLOT).alias("item")).distinct()
+    )
+
+
 def lockstep_pairs(events: DataFrame, min_shared: int = 3) -> DataFrame:
     """Pairs of wallets that share at least `min_shared` slots, however crowded those are.
 
     A slot is one action on one asset in one block of a network. `overlap` is the shared part of
     all slots that hold either wallet.
     """
-    placed = events.dropna(subset=_SLOT).where("block_number > 0")
-    memberships = checkpoint(
-        placed.select(F.col("wallet").alias("owner"), F.struct(*_SLOT).alias("item")).distinct()
-    )
+    memberships = _memberships(events)
     sizes = checkpoint(memberships.groupBy("owner").count())
     pairs = overlapping_pairs(memberships, min_shared).toDF("wallet_a", "wallet_b", "shared_slots")
     return (
@@ -29,3 +35,48 @@ def lockstep_pairs(events: DataFrame, min_shared: int = 3) -> DataFrame:
         .join(sizes.toDF("wallet_b", "slots_b"), "wallet_b")
         .selectExpr(*pairs.columns, "shared_slots / (slots_a + slots_b - shared_slots) AS overlap")
     )
+
+
+def _sharing(memberships: DataFrame) -> DataFrame:
+    crowded = with_group_totals(memberships, ["item"], crowd=F.count("*"))
+    halves = [f"bit_xor(xxhash64({half}, item)) FILTER (WHERE crowd > 1)" for half in (0, 1)]
+    return crowded.groupBy(F.col("owner").alias("wallet")).agg(
+        F.count("*").alias("slots"),
+        F.count_if(F.col("crowd") > 1).alias("shared_slots"),
+        F.expr(f"struct({', '.join(halves)}) AS signature"),
+    )
+
+
+def slot_sharing(events: DataFrame) -> DataFrame:
+    """Each wallet's `slots`, the `shared_slots` that others hold too, and a `signature` of those.
+
+    No pair of wallets is formed, so the cost is the same however large a farm is.
+    """
+    return _sharing(_memberships(events))
+
+
+def lockstep_links(events: DataFrame, min_overlap: float, min_shared: int = 3) -> DataFrame:
+    """Some of the `lockstep_pairs` with `min_overlap`, which connect the same wallets as all do.
+
+    Wallets with the same shared slots form a farm. Its leader is the one with the fewest other
+    slots, and so overlaps with any wallet at least as much as the rest do. Only leaders are
+    searched for pairs, and every link has a leader at one end.
+    """
+    memberships = _memberships(events)
+    sharing = checkpoint(_sharing(memberships).where(F.col("shared_slots") >= min_shared))
+    farms = with_group_totals(sharing, ["signature"], leader=F.min(F.struct("slots", "wallet")))
+
+    def overlaps(shared: str, other: str) -> Column:
+        return F.expr(f"{shared} / (slots + {other}.slots - {shared})") >= min_overlap
+
+    follows = overlaps("shared_slots", "leader") & F.expr("wallet != leader.wallet")
+    members = checkpoint(farms.withColumn("follows", follows))
+    leaders = members.where("wallet = leader.wallet").selectExpr("wallet AS owner", "leader")
+    led = lookup_join(memberships, leaders, ["owner"]).selectExpr("leader AS owner", "item")
+    partners = overlapping_pairs(checkpoint(led), min_shared).selectExpr(
+        "stack(2, owner_a, owner_b, owner_b, owner_a) AS (leader, partner)", "shared"
+    )
+    across = members.where("NOT follows").join(partners, "leader").where(overlaps("shared", "partner"))
+    within = members.where("follows").select("wallet", "leader.wallet")
+    ends = within.union(across.select("wallet", "partner.wallet")).toDF("one", "other")
+    return ends.selectExpr("least(one, other) wallet_a", "greatest(one, other) wallet_b").distinct()

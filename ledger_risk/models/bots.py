@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_risk.ledger.lockstep import TELLING_OVERLAP, lockstep_pairs
+from ledger_risk.ledger.lockstep import slot_sharing
 from ledger_risk.ledger.timing import gap_regularity
 from ledger_risk.models.classifier import Classifier
 from ledger_risk.rules import FEATURES
@@ -20,7 +20,8 @@ _CLASSIFIER = Classifier(
         "median_gap",
         "usual_share - 1 / gaps",
         "ln(gaps) * (1 - variation)",
-        "int(in_lockstep)",
+        "shared_slots",
+        "shared_slots / slots",
     ),
     label="is_bot",
 )
@@ -33,15 +34,10 @@ def latest_verdicts(labels: DataFrame) -> DataFrame:
 
 
 def wallet_behaviour(events: DataFrame) -> DataFrame:
-    """Each wallet's features, the regularity of its gaps, and whether it acts in lockstep."""
-    in_lockstep = (
-        lockstep_pairs(events)
-        .where(F.col("overlap") >= TELLING_OVERLAP)
-        .selectExpr("explode(array(wallet_a, wallet_b)) AS wallet", "true AS in_lockstep")
-        .distinct()
-    )
+    """Each wallet's features, the regularity of its gaps, and how often it acts with others."""
+    sharing = slot_sharing(events).select("wallet", "slots", "shared_slots")
     with_gaps = wallet_features(events).join(gap_regularity(events), "wallet", "left")
-    return checkpoint(with_gaps.join(in_lockstep, "wallet", "left"))
+    return checkpoint(with_gaps.join(sharing, "wallet", "left"))
 
 
 def with_verdicts(behaviour: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """A logistic regression over the logarithms of non-negative inputs, kept in a folder."""
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,12 +12,10 @@ from pyspark.sql import functions as F
 from ledger_risk.sources.filesystem import replacing
 from ledger_risk.sources.scratch import checkpoint
 
-# Inputs are capped, or a single 78-digit amount would decide the scale of its column.
-_LARGEST_INPUT = 1e9
-
 
 def _input_vector(inputs: Sequence[str]) -> Column:
-    entries = [f"log1p(least(greatest({value}, 0), {_LARGEST_INPUT}D))" for value in inputs]
+    # A total that overflowed to infinity counts as the largest finite number.
+    entries = [f"log1p(least(greatest({value}, 0), {sys.float_info.max}D))" for value in inputs]
     return array_to_vector(F.expr(f"array({', '.join(entries)})")).alias("features")
 
 

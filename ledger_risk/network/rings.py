@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_risk.ledger.lockstep import TELLING_OVERLAP, lockstep_pairs
+from ledger_risk.ledger.lockstep import TELLING_OVERLAP, lockstep_links
 from ledger_risk.network.reach import first_funders
 from ledger_risk.network.transfers import round_trips, transfer_edges
 from ledger_risk.operators.graph import both_directions, connected_components
+from ledger_risk.operators.lookup import lookup_join
 from ledger_risk.sources.scratch import scratch_table
 
 _EVIDENCE = ("lockstep", "round_trip", "shared_funder")
@@ -15,58 +16,60 @@ _EVIDENCE = ("lockstep", "round_trip", "shared_funder")
 def suspicious_links(
     events: DataFrame, transfers: DataFrame, min_overlap: float = TELLING_OVERLAP
 ) -> DataFrame:
-    """Pairs of wallets that look run together, with a flag for each kind of evidence.
+    """Pairs of wallets that look run together: the evidence, and whether it `binds` them.
 
     Acting in lockstep is enough on its own, provided it makes up `min_overlap` of the pair's
     activity; two busy wallets also meet by chance. A round trip is innocent often enough that it
     counts only between wallets with the same first funder. Shared funding alone links nobody, since
-    an exchange funds thousands of strangers.
+    an exchange funds thousands of strangers. A farm of wallets that act alike is linked as a star.
     """
     transfers = scratch_table(transfers)
-    in_step = lockstep_pairs(events.withColumn("wallet", F.lower("wallet")))
-    sightings = (
-        in_step.where(F.col("overlap") >= min_overlap)
-        .selectExpr("wallet_a", "wallet_b", "true AS in_step")
-        .union(
-            round_trips(transfers).selectExpr(
-                "least(sender, receiver)", "greatest(sender, receiver)", "false"
-            )
+    in_step = lockstep_links(events.withColumn("wallet", F.lower("wallet")), min_overlap)
+    ends = ("least(sender, receiver)", "greatest(sender, receiver)")
+    trips = round_trips(transfers).selectExpr(*ends, "false")
+    sightings = in_step.withColumn("in_step", F.lit(True)).union(trips)
+    pairs = scratch_table(
+        sightings.groupBy("wallet_a", "wallet_b").agg(
+            F.bool_or("in_step").alias("lockstep"), F.bool_or(~F.col("in_step")).alias("round_trip")
         )
     )
-    pairs = sightings.groupBy("wallet_a", "wallet_b").agg(
-        F.bool_or("in_step").alias("lockstep"), F.bool_or(~F.col("in_step")).alias("round_trip")
-    )
     funders = scratch_table(first_funders(transfer_edges(transfers)).drop("funded_at"))
-    return (
-        pairs.join(funders.toDF("wallet_a", "funder_a"), "wallet_a", "left")
-        .join(funders.toDF("wallet_b", "funder_b"), "wallet_b", "left")
-        .withColumn("shared_funder", F.expr("coalesce(funder_a = funder_b, false)"))
-        .where("lockstep OR (round_trip AND shared_funder)")
-        .select("wallet_a", "wallet_b", *_EVIDENCE)
+    for wallet, funder in (("wallet_a", "funder_a"), ("wallet_b", "funder_b")):
+        pairs = lookup_join(pairs, funders.toDF(wallet, funder), [wallet], "left")
+    return pairs.withColumn("binds", F.expr("lockstep OR (round_trip AND funder_a = funder_b)"))
+
+
+def _ring_evidence(links: DataFrame, members: DataFrame) -> DataFrame:
+    """Count the links of each kind within a ring, also those that would not bind on their own."""
+    for wallet, ring in (("wallet_a", "ring_id"), ("wallet_b", "other_ring")):
+        links = lookup_join(links, members.toDF(wallet, ring), [wallet])
+    inside = scratch_table(links.where("ring_id = other_ring"))
+    ends = inside.selectExpr("ring_id", "stack(2, wallet_a, funder_a, wallet_b, funder_b)")
+    funded = ends.toDF("ring_id", "wallet", "funder").distinct().groupBy("ring_id")
+    siblings = funded.agg(F.expr("count(funder) - count(DISTINCT funder) AS shared_funder_links"))
+    counts = inside.groupBy("ring_id").agg(
+        *(F.count_if(kind).alias(f"{kind}_links") for kind in ("lockstep", "round_trip"))
     )
+    kinds = sum((F.col(f"{kind}_links") > 0).cast("int") for kind in _EVIDENCE)
+    return counts.join(siblings, "ring_id").withColumn("evidence_kinds", kinds)
 
 
 def operator_rings(links: DataFrame, scores: DataFrame, min_size: int = 3) -> DataFrame:
-    """One row per member of each group of at least `min_size` wallets joined by `suspicious_links`.
+    """One row per member of each group of at least `min_size` wallets that `suspicious_links` bind.
 
     Besides the member's `credit_score`, a row describes its ring: `ring_id` (its first wallet),
     `ring_size`, the number of links with each kind of evidence, how many kinds it shows
     (`evidence_kinds`, to sort a review queue by), and `score_lift`, the points by which its mean
-    score exceeds that of all wallets.
+    score exceeds that of all wallets. Members are in lower case, and so must `scores` be.
     """
     links = scratch_table(links)
-    members = connected_components(both_directions(links)).toDF("wallet", "ring_id")
+    binding = both_directions(links.where("binds").select("wallet_a", "wallet_b"))
+    members = connected_components(binding).toDF("wallet", "ring_id")
     scored_members = scratch_table(members.join(scores, "wallet", "left"))
-    link_counts = [F.count_if(kind).alias(f"{kind}_links") for kind in _EVIDENCE]
-    kinds = sum(F.bool_or(kind).cast("int") for kind in _EVIDENCE)
-    evidence = (
-        links.join(members, F.col("wallet_a") == F.col("wallet"))
-        .groupBy("ring_id")
-        .agg(*link_counts, kinds.alias("evidence_kinds"))
-    )
     mean_score = scores.agg(F.avg("credit_score")).first()[0]
     standing = scored_members.groupBy("ring_id").agg(
         F.count("*").alias("ring_size"), (F.avg("credit_score") - mean_score).alias("score_lift")
     )
-    rings = scratch_table(standing.where(F.col("ring_size") >= min_size).join(evidence, "ring_id"))
-    return scored_members.join(rings, "ring_id")
+    large = standing.where(F.col("ring_size") >= min_size)
+    rings = large.join(_ring_evidence(links, members), "ring_id")
+    return lookup_join(scored_members, rings, ["ring_id"])

@@ -1,9 +1,11 @@
 """Queries on the graph of transfers between wallets."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledger_risk.network import reach, rings, transfers
 from ledger_risk.plans.inputs import load_events, load_kept_records, load_population
+from ledger_risk.scoring.scale import score_events
 from ledger_risk.sources.scratch import checkpoint
 from ledger_risk.sources.tables import read_table
 
@@ -46,5 +48,6 @@ def propagated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operator_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of wallets that one operator seems to run, with the evidence and the points gained."""
-    links = rings.suspicious_links(load_events(spark, data_dir), _peer_transfers(spark, data_dir))
-    return rings.operator_rings(links, load_population(spark, data_dir).scores)
+    events = load_events(spark, data_dir).withColumn("wallet", F.lower("wallet"))
+    links = rings.suspicious_links(events, _peer_transfers(spark, data_dir))
+    return rings.operator_rings(links, score_events(events))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledger_risk.models import behaviour, bots, liquidations
+from ledger_risk.models.classifier import Classifier
 from ledger_risk.plans import models
 from ledger_risk.plans.inputs import DEFAULT_CUTOFF, load_events
 from ledger_risk.plans.sql import SqlCatalog
@@ -105,6 +106,26 @@ def test_liquidation_model_predicts_the_next_quarter(spark, large_data_dir):
     assert 0.5 < found.probability.mean() / found.liquidated_later.mean() < 2
 
 
+def test_models_tell_huge_totals_apart(spark, tmp_path):
+    rows = [(1e18, False), (1e24, True)] * 20
+    classifier = Classifier(["total"], "outcome")
+    classifier.train(frame(spark, rows, "total double, outcome boolean"), str(tmp_path / "model"))
+    totals = frame(spark, [(1e18,), (1e24,), (float("inf"),)], "total double")
+    low, high, infinite = dict(rows_of(classifier.predict(totals, str(tmp_path / "model")))).values()
+    assert low < 0.2 and 0.8 < high <= infinite
+
+
+def test_models_work_on_amounts_in_base_units(spark, large_data_dir, monkeypatch):
+    def in_base_units(*arguments):
+        return load_events(*arguments).withColumn("amount", F.col("amount") * 1e18)
+
+    monkeypatch.setattr(models, "load_events", in_base_units)
+    borrowers = models.liquidation_model(spark, large_data_dir).toPandas()
+    assert area_under_curve(borrowers.probability, borrowers.liquidated_later) > 0.7
+    held_out = models.bot_classifier(spark, large_data_dir).where("split = 'test'").toPandas()
+    assert area_under_curve(held_out.probability, held_out.is_bot) > 0.8
+
+
 def test_later_events_never_change_a_probability(spark, data_dir, tmp_path):
     def predictions(events):
         arguments = (events, DEFAULT_CUTOFF, str(tmp_path / "model"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_risk.operators.lookup import lookup_join
-from ledger_risk.sources.scratch import scratch_table
+from ledger_risk.sources.scratch import scratch_folder, scratch_table, write_table
 
 _BLEND_STATE = ("pieces", "base", "value")
 
@@ -116,29 +116,43 @@ def _with_shortcuts(links: DataFrame, stops: DataFrame) -> DataFrame:
     return links.withColumn("length", F.lit(1)).unionByName(shortcuts)
 
 
+def _nearest(routes: DataFrame) -> DataFrame:
+    winner = F.min(F.struct("hops", "source")).alias("winner")
+    return routes.groupBy("node").agg(winner).select("node", "winner.*")
+
+
 def nearest_sources(links: DataFrame, sources: DataFrame, single_hops: int = 16) -> DataFrame:
     """Search from all `sources` at once, over stored `both_directions` links.
 
     The search spreads by one hop per pass, which settles most graphs within `single_hops` passes.
     If it has not, the rest of the graph gets shortcuts, which cross any chain in a single pass.
+    A pass writes only the nodes to which it found a better route.
 
     Returns:
         Each reachable `node` with the `hops` to its nearest `source`, the least one on ties.
     """
-    start = sources.selectExpr("node", "0 AS hops", "node AS source", "true AS is_new")
-    best = frontier = scratch_table(start)
-    routes, passes = links.withColumn("length", F.lit(1)), 0
+    folder = scratch_folder(links.sparkSession, "search")
+    frontier = write_table(sources.selectExpr("node", "0 AS hops", "node AS source"), f"{folder}/0")
+    routes, passes, reader = links.withColumn("length", F.lit(1)), 0, links.sparkSession.read
+
+    def found(first: int, last: int) -> DataFrame:
+        folders = [f"{folder}/{number}" for number in range(max(first, 0), last + 1)]
+        return reader.schema(frontier.schema).parquet(*folders)
+
     while not frontier.isEmpty():
         if passes == single_hops:
-            routes = _with_shortcuts(_without_nodes(links, best.where("NOT is_new")), frontier)
+            routes = _with_shortcuts(_without_nodes(links, found(0, passes - 1)), frontier)
         offers = routes.join(frontier, "node").selectExpr(
-            "neighbour AS node", "hops + length AS hops", "source", "true AS is_new"
+            "neighbour AS node", "hops + length AS hops", "source"
         )
-        rivals = best.withColumn("is_new", F.lit(False)).unionByName(offers).groupBy("node")
-        winner = F.min(F.struct("hops", "source", "is_new")).alias("winner")
-        best = scratch_table(rivals.agg(winner).select("node", "winner.*"))
-        frontier, passes = best.where("is_new"), passes + 1
-    return best.drop("is_new")
+        # A single hop leads back no further than to the pass before.
+        known = found(min(passes, single_hops) - 1, passes).alias("known")
+        is_no_worse = F.expr("(known.hops, known.source) <= (offer.hops, offer.source)")
+        is_beaten = F.expr("known.node = offer.node") & is_no_worse
+        better = _nearest(offers).alias("offer").join(known, is_beaten, "left_anti")
+        passes += 1
+        frontier = write_table(better, f"{folder}/{passes}")
+    return _nearest(found(0, passes))
 
 
 def _blend_once(routes: DataFrame, state: DataFrame, step_size: float) -> DataFrame:

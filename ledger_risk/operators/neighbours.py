@@ -140,16 +140,30 @@ def _copy_popular_boxes(
     )
 
 
-def _visits(searchers: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Each searcher once for every box, other than its own, that lies within its `reach`."""
-    squared_gaps = [
-        f"pow(greatest({low} - vector[{axis}], vector[{axis}] - {high}, 0), 2)"
-        for axis, low, high in _WALLS
-    ]
-    in_reach = F.expr(f"sqrt({' + '.join(squared_gaps)}) < reach")
+def _visits(searchers: DataFrame, residents: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Each searcher once for every other box whose points may lie within its `reach`.
+
+    A box is judged by the true range of its points on every axis, which is far tighter than its
+    walls.
+    """
+    if not levels:
+        return searchers.limit(0)
+    axes = range(len(residents.first().vector))
+
+    def enclosing(rows: DataFrame, box: Column, lows: str, highs: str) -> DataFrame:
+        return rows.groupBy(box.alias("part")).agg(
+            F.array(*(F.min(F.col(lows)[axis]) for axis in axes)).alias("lows"),
+            F.array(*(F.max(F.col(highs)[axis]) for axis in axes)).alias("highs"),
+        )
+
+    leaves = scratch_table(enclosing(residents, F.col("box"), "vector", "vector"))
+    gaps = [f"greatest(lows[{n}] - vector[{n}], vector[{n}] - highs[{n}], 0)" for n in axes]
+    in_reach = F.sqrt(F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps))) < F.col("reach")
     visits = checkpoint(searchers.withColumns({"home": F.col("box"), "box": F.lit("")}))
-    for level in levels:
-        visits = _descend(visits, level, in_reach)
+    for depth, level in enumerate(levels, start=2):
+        bounds = enclosing(leaves, F.substring_index("part", "/", depth), "lows", "highs")
+        parts = scratch_table(level.select("box", "part").join(bounds, "part"))
+        visits = _descend(visits, parts, in_reach)
     return checkpoint(visits.where("box != home"))
 
 
@@ -176,7 +190,8 @@ def nearest_neighbours(
     radius = F.when(F.count("*") < wanted, np.inf).otherwise(F.max("distance"))
     limits = at_home.groupBy("id").agg(radius.alias("radius"))
     bounded = searchers.join(limits, "id").withColumn("reach", F.col("radius") / (1 + slack))
-    away = _copy_popular_boxes(_visits(bounded, levels), placed, _VISITS_PER_RESIDENT * box_size)
+    visits = _visits(bounded, placed, levels)
+    away = _copy_popular_boxes(visits, placed, _VISITS_PER_RESIDENT * box_size)
     matches = at_home.unionByName(_search(*away, wanted))
     shortlists = (
         first_per_key(matches, ["id"], ["distance", "neighbour"], wanted)

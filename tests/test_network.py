@@ -6,7 +6,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from ledger_risk.ledger.lockstep import lockstep_links, lockstep_pairs
 from ledger_risk.network import reach, rings, transfers
+from ledger_risk.operators import graph
 from ledger_risk.plans.network import operator_rings
 from tests.builders import (
     ALICE,
@@ -20,6 +22,7 @@ from tests.builders import (
     response,
     rows_of,
     transfer,
+    write_data_dir,
 )
 
 EDGE_SCHEMA = "sender string, receiver string, first_seconds bigint"
@@ -82,6 +85,15 @@ def test_distance_to_the_nearest_liquidation(spark, chain_length):
     assert rows_of(found) == [(wallet, *nearest(wallet)) for wallet in partners]
 
 
+def test_a_search_along_a_ladder_writes_each_node_about_once(spark):
+    rails = [(node, node + 2) for node in range(22)]
+    rungs = [(node, node + 1) for node in range(0, 24, 2)]
+    links = graph.both_directions(frame(spark, rails + rungs, "a int, b int"))
+    found = graph.nearest_sources(links, frame(spark, [(0,)], "node int"), single_hops=4)
+    assert rows_of(found) == [(node, (node + 1) // 2, 0) for node in range(24)]
+    assert spark.read.parquet(*found.inputFiles()).count() <= 26
+
+
 def test_funding_walks_go_back_in_time(spark):
     edges = tangled_edges(200)
     inflows = sorted(((at, sender, to) for sender, to, at in edges), reverse=True)
@@ -155,13 +167,49 @@ def test_rings_need_more_than_a_shared_exchange(spark):
         "ring_id": "r1",
         "ring_size": 4,
         "score_lift": 200,
-        "lockstep_links": 3,
+        "lockstep_links": 2,
         "round_trip_links": 1,
-        "shared_funder_links": 4,
+        "shared_funder_links": 3,
         "evidence_kinds": 3,
     }
 
 
+def test_lockstep_links_connect_the_same_wallets_as_all_pairs(spark):
+    chance = random.Random(5)
+    scripts = [chance.sample(range(1, 25), chance.randint(2, 7)) for _ in range(25)]
+    ledger = [
+        event(f"w{number}", **place)
+        for number in range(90)
+        for place in [{"block_number": b} for b in chance.choice(scripts)] + [{}] * (number % 9)
+    ]
+    events = events_of(spark, ledger)
+    pairs = set(rows_of(lockstep_pairs(events).where("overlap >= 0.3"), "wallet_a", "wallet_b"))
+    links = set(rows_of(lockstep_links(events, 0.3)))
+
+    def groups(found):
+        partners = partners_in((*pair, 0) for pair in found)
+        return {frozenset(hops_from(wallet, partners)) for wallet in partners}
+
+    assert links < pairs and groups(links) == groups(pairs)
+
+
+def test_a_huge_farm_is_one_ring_from_one_link_per_wallet(spark):
+    farm = spark.range(50_000).selectExpr(
+        "string(id) AS wallet",
+        "explode(array(1, 2, 3, 10 + id)) AS block_number",
+        *(f"'same' AS {name}" for name in ("network", "action", "asset")),
+    )
+    links = rings.suspicious_links(farm, frame(spark, [], TRANSFER_SCHEMA))
+    found = rings.operator_rings(links, frame(spark, [], SCORE_SCHEMA))
+    assert rows_of(found.select("ring_size", "lockstep_links").distinct()) == [(50_000, 49_999)]
+
+
+def test_members_in_mixed_case_keep_their_scores(spark, tmp_path):
+    crew = [event(f"0xA{n}", block_number=block) for n in (1, 2, 3) for block in (1, 2, 3)]
+    folder = write_data_dir(tmp_path, ledger_events=[*crew, event("0xb", action="liquidationcall")])
+    assert rows_of(operator_rings(spark, folder), "credit_score", "score_lift") == [(1000, 250)] * 3
+
+
 def test_rings_of_the_sample_are_small_and_disjoint(spark, data_dir):
     members = operator_rings(spark, data_dir).toPandas()
     assert members.wallet.is_unique

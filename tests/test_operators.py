@@ -10,12 +10,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledger_risk.operators.asof import asof_join
+from ledger_risk.operators.grouped import with_group_totals
 from ledger_risk.operators.latest import latest_per_key
 from ledger_risk.operators.lookup import lookup_join
 from ledger_risk.operators.neighbours import nearest_neighbours
 from ledger_risk.operators.ordered import OrderedRows, running_max, running_min, running_sum
 from ledger_risk.operators.overlap import overlapping_pairs
 from ledger_risk.operators.quantiles import exact_median, ranked_values
+from ledger_risk.operators.tiles import tiled_pairs
 from tests.builders import frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_slices")
@@ -104,6 +106,24 @@ def test_lookup_join_refuses_keys_of_different_types(spark):
         lookup_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
 
 
+def test_group_totals_equal_a_plain_window_without_a_hot_task(spark):
+    rows = spark.range(3_000).selectExpr("if(id % 2 = 0, -1, id % 500) AS key", "id % 7 AS value")
+    found = with_group_totals(rows, ["key"], total=F.sum("value"))
+    plain = rows.withColumn("total", F.sum("value").over(Window.partitionBy("key")))
+    assert rows_of(found) == rows_of(plain)
+    assert largest_partition_share(found.where("total >= 0")) < 0.2
+
+
+def test_the_pairs_of_one_burst_come_from_several_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    left = spark.range(300).selectExpr("id", "greatest(id, 280) AS key")
+    right = spark.range(100, 290).selectExpr("id", "greatest(id, 280) AS key")
+    pairs = tiled_pairs(left, right, ["key"], tile_rows=40)
+    plain = left.join(right.toDF("other", "key"), "key")
+    assert rows_of(pairs.selectExpr("left.id", "right.id AS other")) == rows_of(plain, "id", "other")
+    assert largest_partition_share(pairs) < 0.35
+
+
 def test_latest_row_is_kept_whole_and_twice_is_once(spark):
     rows = [("a", 1, "old"), ("a", 2, None), ("a", None, "oldest"), (None, 1, "x")]
     once = latest_per_key(frame(spark, rows, "key string, at int, text string"), ["key"], ["at"])

@@ -1,7 +1,7 @@
 WITH history AS MATERIALIZED {monthly_score_history},
 months AS (
     SELECT month_start, count(*) AS wallets, avg(credit_score) AS mean_score,
-           lag(month_start) OVER (ORDER BY month_start) AS month_before
+           month_start - INTERVAL 1 MONTH AS month_before
     FROM history
     GROUP BY month_start
 ), shares AS (

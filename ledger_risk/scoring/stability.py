@@ -56,8 +56,8 @@ def score_change_causes(earlier: Population, current: Population) -> DataFrame:
 def score_drift(history: DataFrame) -> DataFrame:
     """Each month of a `score_history` with its population stability index over the ten bands.
 
-    The index compares a month with the one before, and is null for the first. Lenders commonly
-    take more than 0.25 to mean that cut-offs set on the earlier scores no longer hold.
+    The index compares a month with the calendar month before, and is null if that one is missing.
+    Lenders commonly take more than 0.25 to mean that earlier cut-offs no longer hold.
     """
     band = score_band(F.col("credit_score"))
     per_month = history.groupBy("month_start").agg(
@@ -66,7 +66,9 @@ def score_drift(history: DataFrame) -> DataFrame:
         F.array(*(F.count_if(band == n + 1) for n in range(BAND_COUNT))).alias("band_sizes"),
     )
     share = (F.col("size") + _SMOOTHING) / (F.col("wallets") + _SMOOTHING * BAND_COUNT)
-    earlier_share = F.lag(share).over(Window.partitionBy("band").orderBy("month_start"))
+    by_month = Window.partitionBy("band").orderBy("month_start")
+    follows = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
+    earlier_share = F.when(follows, F.lag(share).over(by_month))
     return (
         per_month.select("*", F.posexplode("band_sizes").alias("band", "size"))
         .withColumn("shift", (share - earlier_share) * F.log(share / earlier_share))

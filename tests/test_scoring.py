@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledger_risk.ledger.timing import action_gaps
@@ -143,6 +144,12 @@ def test_rerunning_a_month_replaces_only_that_month(spark, tmp_path):
     assert [row[1:3] for row in stored if row[0].month == 1] == EXAMPLE_SCORES
     assert january_files == sorted(tmp_path.glob("history/month_start=2024-01-01/*")) != []
 
+    failing = history.month_end_scores(amended, date(2024, 3, 15))
+    failing = failing.selectExpr("* EXCEPT (wallet)", "string(raise_error('halfway')) AS wallet")
+    with pytest.raises(PySparkException, match="halfway"):
+        history.write_history(failing, path)
+    assert rows_of(history.read_history(spark, path)) == stored
+
 
 def test_a_newcomer_moves_scores_without_anyone_being_at_fault(spark, example):
     grown = events_of(spark, [*EXAMPLE, event("whale", amount=10**6)])
@@ -157,11 +164,11 @@ def test_a_newcomer_moves_scores_without_anyone_being_at_fault(spark, example):
 
 
 def test_drift_is_zero_until_wallets_change_bands(spark):
-    scores = {1: (0, 1000), 2: (100, 901), 4: (0, 0)}
+    scores = {1: (0, 1000), 2: (100, 901), 3: (0, 0), 5: (500, 500)}
     rows = [(date(2024, month, 1), score) for month in scores for score in scores[month]]
     drift = stability.score_drift(frame(spark, rows, "month_start date, credit_score int"))
     indexes = [index for _, index in rows_of(drift, "month_start", "stability_index")]
-    assert indexes == [None, 0, pytest.approx(math.log(5) / 7)]
+    assert indexes == [None, 0, pytest.approx(math.log(5) / 7), None]
 
 
 any_event = st.builds(

@@ -88,7 +88,7 @@ def _stretches(events: DataFrame) -> DataFrame:
 
 
 def match_repayments(events: DataFrame) -> DataFrame:
-    """One row per loan: how much of it was repaid or liquidated, and how soon it was closed.
+    """One row per loan: when it was made, how much was repaid or liquidated, and how soon.
 
     Payments settle the oldest open loans first. No loan is paired with every payment: a single
     sweep along the borrowed units meets each overlap of a loan and a payment once, at the point
@@ -111,4 +111,5 @@ def match_repayments(events: DataFrame) -> DataFrame:
         settled_by(REPAY).alias("repaid"),
         settled_by(LIQUIDATION).alias("liquidated"),
         F.min(F.when(closes, F.expr("payment.seconds - loan.seconds"))).alias("seconds_to_close"),
+        F.min("loan.seconds").alias("borrowed_at"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_risk.functions.numbers import is_finite, parse_number
-from ledger_risk.functions.times import next_whole_second
+from ledger_risk.functions.times import next_whole_second, utc_date
 from ledger_risk.ledger.events import TYPED_COLUMNS
 from ledger_risk.operators.asof import asof_join
 
@@ -27,6 +27,13 @@ def latest_prices(quotes: DataFrame) -> DataFrame:
     return _usable_quotes(quotes).groupBy("asset").agg(latest)
 
 
+def closing_prices(quotes: DataFrame) -> DataFrame:
+    """The last `price_usd` of each `asset` on each UTC `day` on which it was quoted."""
+    day = utc_date(F.unix_seconds("quote.quoted_at")).alias("day")
+    latest = F.max("quote")["price_usd"].alias("price_usd")
+    return _usable_quotes(quotes).groupBy("asset", day).agg(latest)
+
+
 def _add_prices(events: DataFrame, quotes: DataFrame) -> DataFrame:
     stated = parse_number(F.col("asset_price_usd"))
     has_price = (stated > 0).eqNullSafe(True)

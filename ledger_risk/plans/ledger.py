@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_risk.functions.numbers import ledger_amount
-from ledger_risk.ledger import activity, debt, events, lockstep, timing, validation
+from ledger_risk.ledger import activity, collateral, debt, events, lockstep, timing, validation
 from ledger_risk.plans.inputs import load_events, load_priced_records
 from ledger_risk.sources.ledger_json import unnest_ledger_files
 from ledger_risk.sources.scratch import scratch_folder
@@ -86,7 +86,13 @@ def running_debt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repayment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each loan was repaid or liquidated, oldest loans first, and how soon."""
-    return debt.match_repayments(load_events(spark, data_dir))
+    return debt.match_repayments(load_events(spark, data_dir)).drop("borrowed_at")
+
+
+def daily_loan_to_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each borrower's debt against its collateral, at every day's closing prices."""
+    quotes = read_table(spark, data_dir, "price_quotes")
+    return collateral.daily_loan_to_value(load_events(spark, data_dir), quotes)
 
 
 def market_activity_totals(spark: SparkSession, data_dir: str) -> DataFrame:

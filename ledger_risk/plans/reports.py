@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledger_risk.ledger.debt import open_debts
 from ledger_risk.ledger.prices import latest_prices
 from ledger_risk.plans.inputs import DEFAULT_CUTOFF, load_events, load_population
-from ledger_risk.scoring import backtest, explain, history, reports, stability
+from ledger_risk.scoring import backtest, explain, history, reports, stability, vintages
 from ledger_risk.sources.tables import read_table
 
 
@@ -107,3 +107,8 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that get several scores because the ledger spells them in several cases."""
     return stability.split_wallets(load_population(spark, data_dir).scored)
+
+
+def loan_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each month's loans are closed, by the borrower's score band before borrowing."""
+    return vintages.loan_vintages(load_events(spark, data_dir))

@@ -31,8 +31,8 @@ _PORTION_BYTES = ROW_BYTES << (30 - _HASH_BITS)
 # One sampled document in this many is set aside to calibrate on.
 _CALIBRATION_SHARE = 5
 
-# Each training document also gives an excerpt of up to this many characters, so that the model
-# learns to judge short texts.
+# Each sampled document also gives an excerpt of up to this many characters. Whole documents are so
+# easy that they alone would teach neither how to judge a short text nor when to be unsure.
 _EXCERPT_CHARS = 64
 
 _VECTOR = pa.struct({"features": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
@@ -148,9 +148,8 @@ def _sample(labelled: DataFrame, counts: dict[str, int], per_language: int) -> D
 def _with_excerpts(examples: DataFrame) -> DataFrame:
     length = 4 + F.pmod(F.hash("example"), F.lit(_EXCERPT_CHARS - 3))
     start = 1 + F.pmod("example", F.greatest(F.length("text") - length, F.lit(1))).cast("int")
-    return examples.union(
-        examples.select(F.xxhash64("example"), "label", F.substring("text", start, length))
-    )
+    excerpt = {"example": F.xxhash64("example"), "text": F.substring("text", start, length)}
+    return examples.union(examples.withColumns(excerpt))
 
 
 def _calibrated(model: LanguageModel, unseen: DataFrame) -> LanguageModel:
@@ -180,10 +179,10 @@ def fit_language_model(
     bits = min(_HASH_BITS, (_MOST_WEIGHTS // len(counts)).bit_length() - 1)
     idf = _inverse_frequencies(labelled, sum(counts.values()), bits)
     with Workspace(docs.sparkSession) as workspace:
-        sample = workspace.store(_sample(labelled, counts, per_language))
+        sample = _with_excerpts(workspace.store(_sample(labelled, counts, per_language)))
         vector = apply_to_text(partial(_vectors, idf), _VECTOR, size=_PORTION_BYTES)
-        training = _with_excerpts(sample.where("NOT unseen").drop("unseen"))
-        examples = training.withColumn("vector", vector).select("example", "label", "vector.*")
+        training = sample.where("NOT unseen").withColumn("vector", vector)
+        examples = training.select("example", "label", "vector.*")
         weights = fit_weights(workspace.store(examples), (len(idf), len(counts)), learner)
         model = LanguageModel(tuple(sorted(counts)), idf, weights)
         return _calibrated(model, sample.where("unseen"))

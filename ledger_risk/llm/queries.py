@@ -12,7 +12,7 @@ from ledger_risk.llm.packing import pack_pieces
 from ledger_risk.llm.pii import BASE_KINDS, find_personal_data
 from ledger_risk.llm.sharding import assign_shards, shard_of
 from ledger_risk.llm.simhash import fingerprints, with_near_counts
-from ledger_risk.llm.tables import read_benchmark, read_documents, read_pages
+from ledger_risk.llm.tables import read_benchmark, read_documents, read_pages, spread_documents
 from ledger_risk.llm.tokens import token_pieces
 from ledger_risk.llm.warc.reader import read_archives, resolve_revisits
 from ledger_risk.llm.warc.writer import PAGE_ID_HEADER, write_archives
@@ -46,7 +46,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, with a fifth held out to measure the accuracy on."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    docs = read_documents(spark, data_dir).withColumn("held_out", held_out)
+    docs = spread_documents(spark, data_dir).withColumn("held_out", held_out)
     model = fit_language_model(docs.where("doc_id IS NOT NULL AND NOT held_out"))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -63,7 +63,7 @@ def _spans_of(*kinds: str) -> Column:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the addresses and numbers in each document that point to a person."""
-    return find_personal_data(read_documents(spark, data_dir)).select(
+    return find_personal_data(spread_documents(spark, data_dir)).select(
         "doc_id",
         *(F.array_size(_spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(_listed(_spans_of(*BASE_KINDS), "kind"), 256).alias("base_sha256"),
@@ -74,7 +74,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each document is benchmark text, and from how many items."""
-    found = find_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+    found = find_contamination(spread_documents(spark, data_dir), read_benchmark(spark, data_dir))
     return found.selectExpr(
         "doc_id",
         "n_words",
@@ -88,7 +88,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share 85% of their three-word shingles, and keep one of each group."""
     rule = NearDuplicateRule(shingle_words=3, similarity=0.85)
-    return near_duplicate_groups(read_documents(spark, data_dir), rule)
+    return near_duplicate_groups(spread_documents(spark, data_dir), rule)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,20 +115,20 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document without the lines that repeat, or nearly repeat, an earlier line."""
-    cleaned = drop_duplicate_lines(read_documents(spark, data_dir))
+    cleaned = drop_duplicate_lines(spread_documents(spark, data_dir))
     return cleaned.select("doc_id", "n_lines", "n_removed", "text")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the tokens of all documents in training sequences, cutting only the long documents."""
-    pieces = token_pieces(read_documents(spark, data_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    pieces = token_pieces(spread_documents(spark, data_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack_pieces(digests, SEQUENCE_TOKENS).select(*digests.columns, "sequence_id", "offset")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the best-matching licence of each document, and locate all its licence notices."""
-    found = find_licenses(read_documents(spark, data_dir)).select("doc_id", "licenses")
+    found = find_licenses(spread_documents(spark, data_dir)).select("doc_id", "licenses")
     place = "int(array_position(licenses.coverage, array_max(licenses.coverage))) - 1"
     return found.withColumn("best", F.expr(f"get(licenses, {place})")).select(
         "doc_id",

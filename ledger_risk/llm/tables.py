@@ -7,7 +7,12 @@ from ledger_risk.sources.tables import spread_if_indivisible
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: `doc_id`, `text`, `lang` where it is known, and any other columns."""
-    return spread_if_indivisible(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
+    return spark.read.parquet(f"{data_dir}/documents.parquet")
+
+
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus for costly work on each text, shared out if its files would leave cores idle."""
+    return spread_if_indivisible(read_documents(spark, data_dir), "doc_id")
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:

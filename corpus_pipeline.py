@@ -14,7 +14,7 @@ from ledger_risk.llm.line_dedup import drop_duplicate_lines
 from ledger_risk.llm.near_dedup import drop_near_duplicates
 from ledger_risk.llm.packing import pack_pieces
 from ledger_risk.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS
-from ledger_risk.llm.tables import read_benchmark, read_documents
+from ledger_risk.llm.tables import read_benchmark, spread_documents
 from ledger_risk.llm.tokens import token_pieces
 from ledger_risk.sources.scratch import Workspace
 
@@ -31,11 +31,14 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of all equal or similar lines, and drop the documents that this empties.
 
-    A text that is null or blank to begin with stays as it is, and repeated rows fare alike.
+    A text that is null or blank to begin with stays as it is, and repeated rows fare alike. The
+    column `n_chars`, if there is one, follows the new text.
     """
     boxed = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
     emptied = (F.col("n_removed") > 0) & ~F.col("text").rlike(r"\S")
     kept = drop_duplicate_lines(boxed).where(~emptied).select("others.*", "text")
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return kept.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
 
 
@@ -78,7 +81,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`, with Parquet in the shared folder in between."""
-    docs, read = read_documents(spark, sf_dir), []
+    docs, read = spread_documents(spark, sf_dir), []
     with Workspace(spark) as workspace:
         for _, stage in STAGES[:-1]:
             docs = workspace.store(stage(spark, docs, sf_dir))

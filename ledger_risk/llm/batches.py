@@ -1,6 +1,7 @@
 """Moving Arrow batches through Python tasks in portions of bounded size."""
 
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -62,7 +63,7 @@ def _batches_of(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBa
     pending, size = [], 0
     for row in rows:
         pending.append(row)
-        size += sum(len(cell) if isinstance(cell, bytes) else ROW_BYTES for cell in row.values())
+        size += sum(map(sys.getsizeof, row.values()))
         if size >= _OUTPUT_BYTES:
             yield pa.RecordBatch.from_pylist(pending, schema)
             pending, size = [], 0

@@ -5,31 +5,41 @@
 2. A neighbourhood is cut into blocks of bounded size, which all get a copy of the leader. A task
    verifies pairs within a block, but only those it has not connected yet, so a group of copies
    costs one comparison per member.
-3. Where several blocks leave strays outside the leader's component, these are compared with all
-   other blocks. No candidate pair that could still join two components is passed over.
+3. Several blocks may leave strays outside the leader's component. The shingles that a member
+   shares with nobody bound the size of its partners, and strays meet all members whom that bound
+   allows. No candidate pair that could still join two components is passed over.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cache, partial
+from functools import cache
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_risk.llm.batches import map_rows
 from ledger_risk.llm.union_find import union_find
 from ledger_risk.operators.grouped import with_group_totals
+from ledger_risk.operators.lookup import lookup_join
 from ledger_risk.session import shuffle_tasks
 from ledger_risk.sources.scratch import Workspace
 
 _LINK = pa.schema({"item": pa.int64(), "other": pa.int64()})
+_PROFILE = pa.schema(
+    dict.fromkeys(["leader", "item", "label", "home", "seats", "size"], pa.int64())
+    | {"additions": pa.list_(pa.int64())}
+)
 
-# However long or short the texts are, a block is planned for this many of them.
-_FEWEST_IN_BLOCK, _MOST_IN_BLOCK = 4, 512
+# A block is planned for this many seats. A text takes more the longer it is, up to a quarter.
+_SEATS = 512
+
+# Sizes within this ratio of each other are searched together.
+_SIZE_STEP = 1.02
 
 
 @dataclass(frozen=True)
@@ -48,6 +58,49 @@ class JaccardTest:
     screen: Callable[[dict, list[dict]], Sequence[bool]]
     block_bytes: int
 
+    def spanning_links(self, rows: list[dict]) -> Iterator[dict]:
+        """Enough links to connect each row that `asks` with the similar later ones that `answer`.
+
+        Rows with the same `label` are known to be connected already.
+        """
+        typical = sorted(rows, key=lambda row: len(row["text"]))[len(rows) // 2]
+        base = self.shingles(typical["text"])
+        wanted, whole = self.threshold.as_integer_ratio()
+
+        # Two sets differ exactly as their differences from a third do, and those are small.
+        @cache
+        def measured(number: int) -> tuple[int, set]:
+            if rows[number] is typical:
+                return len(base), set()
+            shingles = self.shingles(rows[number]["text"])
+            return len(shingles), (shingles - base) | (base - shingles)
+
+        def similar(one: int, other: int) -> bool:
+            (size, changes), (other_size, other_changes) = measured(one), measured(other)
+            apart = len(changes) + len(other_changes) - 2 * len(changes & other_changes)
+            return whole * (size + other_size - apart) >= wanted * (size + other_size + apart)
+
+        labels = [row["label"] for row in rows]
+        targets = [number for number, row in enumerate(rows) if row["answers"]]
+        for one in (number for number, row in enumerate(rows) if row["asks"]):
+            rivals = [other for other in targets if other > one and labels[other] != labels[one]]
+            verdicts = self.screen(rows[one], [rows[other] for other in rivals]) if rivals else ()
+            for other, passed in zip(rivals, verdicts):
+                own, theirs = labels[one], labels[other]
+                if passed and own != theirs and similar(one, other):
+                    labels = [own if label == theirs else label for label in labels]
+                    yield {"item": rows[one]["item"], "other": rows[other]["item"]}
+
+    def profiles(self, rows: list[dict]) -> Iterator[dict]:
+        """The `size` of each row of a block, and hashes of its `additions` to the leader's set."""
+        base = self.shingles(rows[0]["text"])
+        # The leader heads every block, but belongs to the first.
+        for row in rows[1:] if rows[0]["block"] else rows:
+            shingles = self.shingles(row["text"])
+            added = (repr(shingle).encode() for shingle in shingles - base)
+            additions = [xxhash.xxh3_64_intdigest(shingle) >> 1 for shingle in added]
+            yield row | {"size": len(shingles), "additions": additions}
+
 
 def exact_threshold(similarity: float) -> Fraction:
     """The decimal number that `similarity` is written as, so that equality counts as reached."""
@@ -56,100 +109,94 @@ def exact_threshold(similarity: float) -> Fraction:
     return Fraction(str(similarity))
 
 
-def _spanning_links(rows: list[dict], test: JaccardTest) -> Iterator[dict]:
-    """Enough verified links to connect all similar rows of one block, or across two blocks."""
-    typical = sorted(rows, key=lambda row: len(row["text"]))[len(rows) // 2]
-    base = test.shingles(typical["text"])
-    wanted, whole = test.threshold.as_integer_ratio()
-
-    # Two sets differ exactly as their differences from a third do, and those are small.
-    @cache
-    def measured(number: int) -> tuple[int, set]:
-        if rows[number] is typical:
-            return len(base), set()
-        shingles = test.shingles(rows[number]["text"])
-        return len(shingles), (shingles - base) | (base - shingles)
-
-    def similar(one: int, other: int) -> bool:
-        (size, changes), (other_size, other_changes) = measured(one), measured(other)
-        apart = len(changes) + len(other_changes) - 2 * len(changes & other_changes)
-        return whole * (size + other_size - apart) >= wanted * (size + other_size + apart)
-
-    labels = [row["label"] for row in rows]
-    targets = [number for number, row in enumerate(rows) if row["block"] == row["high"]]
-    for one, row in enumerate(rows):
-        if row["block"] != row["low"]:
-            break
-        rivals = [other for other in targets if other > one and labels[other] != labels[one]]
-        if not rivals:
-            continue
-        for other, passed in zip(rivals, test.screen(row, [rows[other] for other in rivals])):
-            own, theirs = labels[one], labels[other]
-            if passed and own != theirs and similar(one, other):
-                labels = [own if label == theirs else label for label in labels]
-                yield {"item": row["item"], "other": rows[other]["item"]}
-
-
-def _links_in_tiles(test: JaccardTest, rows: Iterator[dict]) -> Iterator[dict]:
-    for _, tile in groupby(rows, itemgetter("leader", "low", "high")):
-        yield from _spanning_links(list(tile), test)
-
-
-def _verify(visits: DataFrame, texts: DataFrame, test: JaccardTest) -> DataFrame:
-    """Compare each `item`, which lies in `block` of its `leader`, with the block `visited`."""
-    tiles = visits.withColumns(
-        {"low": F.least("block", "visited"), "high": F.greatest("block", "visited")}
-    )
+def _per_tile(
+    tiles: DataFrame,
+    texts: DataFrame,
+    function: Callable[[list[dict]], Iterator[dict]],
+    schema: pa.Schema,
+) -> DataFrame:
+    """Call `function` with the rows of each `tile` and their texts: askers first, led by a leader."""
+
+    def apply(rows: Iterator[dict]) -> Iterator[dict]:
+        for _, tile in groupby(rows, itemgetter("leader", "tile")):
+            yield from function(list(tile))
+
     placed = (
-        tiles.drop("visited")
-        .hint("shuffle_hash")
-        .join(texts.drop("share"), "item")
-        .repartition(shuffle_tasks(texts.sparkSession), "leader", "low", "high")
-        .sortWithinPartitions("leader", "low", "high", "block", F.expr("item != leader"))
+        tiles.hint("shuffle_hash")
+        .join(texts.drop("seats"), "item")
+        .repartition(shuffle_tasks(texts.sparkSession), "leader", "tile")
+        .sortWithinPartitions("leader", "tile", F.desc("asks"), F.expr("item != leader"))
     )
-    return map_rows(placed, partial(_links_in_tiles, test), _LINK)
+    return map_rows(placed, apply, schema)
 
 
 def _neighbourhoods(lists: DataFrame) -> DataFrame:
     """The distinct `leader`, `item` of all lists with more than one item."""
-    # The item rides in the low digits of one number, whose maximum needs no sorting.
-    ranked = lists.selectExpr(
-        "key", "item", "cast(centrality AS decimal(17, 0)) * 1E20BD + 1E19BD + item AS rank"
-    )
-    led = with_group_totals(ranked, ["key"], best=F.max("rank"), length=F.count("*"))
-    leader = "bigint(best % 1E20BD - 1E19BD) AS leader"
-    return led.where("length > 1").selectExpr(leader, "item").distinct()
+    # The fraction breaks ties in the same way in all lists.
+    leader = F.max_by("item", F.col("centrality") + F.hash("item") / 2**32)
+    led = with_group_totals(lists, ["key"], leader=leader, length=F.count("*"))
+    return led.where("length > 1").select("leader", "item").distinct()
 
 
-def _own_blocks(members: DataFrame) -> DataFrame:
+def _blocks(members: DataFrame) -> DataFrame:
+    """One tile for each block, in which all rows meet."""
     blocks = "if(item = leader, sequence(0, blocks - 1), array(pmod(xxhash64(item), blocks)))"
-    placed = members.selectExpr("leader", "item", "item AS label", f"explode({blocks}) AS block")
-    return placed.withColumn("visited", F.col("block"))
+    placed = members.withColumn("block", F.explode(F.expr(blocks))).drop("blocks")
+    return placed.selectExpr("*", "block AS tile", "true AS asks", "true AS answers")
 
 
-def _stray_blocks(members: DataFrame, components: DataFrame, workspace: Workspace) -> DataFrame:
-    """Blocks of strays visit all blocks, and blocks of the leader's component those of strays."""
+def _with_strays(members: DataFrame, components: DataFrame, workspace: Workspace) -> DataFrame:
+    """The neighbourhoods in which some member's `label` is not the leader's, their `home`."""
     labels = members.join(components.toDF("item", "component"), "item", "left")
     labelled = workspace.store(labels.withColumn("label", F.coalesce("component", "item")))
     home = F.expr("max(if(item = leader, label, NULL))")
-    homed = workspace.store(with_group_totals(labelled, ["leader"], home=home))
-    sized = with_group_totals(
-        homed,
-        ["leader"],
-        strays=F.expr("sum(if(label != home, share, 0))"),
-        settled=F.expr("sum(if(label = home, share, 0))"),
+    homed = with_group_totals(labelled, ["leader"], home=home, low=F.min("label"), top=F.max("label"))
+    return workspace.store(homed.where("low < top").drop("component", "low", "top"))
+
+
+def _with_limits(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Add `limit`, the size beyond which no other member can be similar enough."""
+    additions = profiles.selectExpr("leader", "item", "explode(additions) AS shingle")
+    holders = additions.groupBy("leader", "shingle").agg(F.count("*"), F.min("item"))
+    unshared = holders.toDF("leader", "shingle", "holders", "item").where("holders = 1")
+    counted = unshared.groupBy("leader", "item").agg(F.count("*").alias("unshared"))
+    wanted, whole = threshold.as_integer_ratio()
+    overlap = "cast(size - zeroifnull(unshared) AS decimal(12, 0))"
+    limit = F.expr(f"{overlap} * {whole + wanted} DIV {wanted} - size")
+    joined = profiles.drop("additions").join(counted, ["leader", "item"], "left")
+    return joined.withColumns({"limit": limit, "is_home": F.expr("label = home")})
+
+
+def _meetings(members: DataFrame, workspace: Workspace) -> DataFrame:
+    """Tiles in which each member asks those of at most its size that its limit allows.
+
+    The smaller of a similar pair has a limit of at least its own size, so only such members
+    answer. They form classes by size, and two members of the leader's component never meet.
+    """
+    step = F.floor(F.log(_SIZE_STEP, "size")).alias("step")
+    answering = members.where("limit >= size").withColumn("class", F.struct("is_home", step))
+    smallest = answering.groupBy("leader", "class").agg(F.min("size").alias("smallest"))
+    classes = smallest.groupBy("leader").agg(F.expr("collect_list(struct(class, smallest)) classes"))
+    asking = (
+        lookup_join(members, classes, ["leader"])
+        .selectExpr("* EXCEPT (classes)", "inline(classes)")
+        .where("smallest <= least(size, limit) AND NOT (is_home AND class.is_home)")
     )
-    counted = sized.where("strays > 0").withColumns(
-        {name: F.ceil(F.col(name) / _MOST_IN_BLOCK) for name in ("strays", "settled")}
+    columns = ["leader", "class", "item", "label", "seats"]
+    both = asking.selectExpr(*columns, "true AS asks").union(answering.selectExpr(*columns, "false"))
+    sized = with_group_totals(
+        workspace.store(both),
+        ["leader", "class"],
+        asking=F.expr("sum(if(asks, seats, 0))"),
+        answering=F.expr("sum(if(asks, 0, seats))"),
     )
-    return counted.selectExpr(
-        "leader",
-        "item",
-        "label",
-        """if(label = home, strays + pmod(xxhash64(item), settled), pmod(xxhash64(item), strays))
-            AS block""",
-        "explode(sequence(0, if(label = home, strays, strays + settled) - 1)) AS visited",
+    strips = sized.where("asking > 0").selectExpr(
+        "*",
+        f"pmod(xxhash64(item), ceil(if(asks, asking, answering) / {_SEATS})) AS own",
+        f"explode(sequence(0, ceil(if(asks, answering, asking) / {_SEATS}) - 1)) AS other",
     )
+    tile = "xxhash64(class, if(asks, array(own, other), array(other, own))) AS tile"
+    return strips.selectExpr("leader", tile, "item", "label", "asks", "NOT asks AS answers")
 
 
 def verified_components(
@@ -169,19 +216,22 @@ def verified_components(
         workspace: Holds the intermediate tables and the result.
     """
     members = workspace.store(_neighbourhoods(lists))
-    seats = F.ceil(F.octet_length("text") / test.block_bytes * _MOST_IN_BLOCK)
-    share = F.least(F.greatest(seats, F.lit(1)), F.lit(_MOST_IN_BLOCK // _FEWEST_IN_BLOCK))
-    texts = workspace.store(fetch(members.select("item").distinct()).withColumn("share", share))
-    weighed = workspace.store(members.join(texts.select("item", "share"), "item"))
-    totals = with_group_totals(weighed, ["leader"], blocks=F.sum("share"))
-    blocked = workspace.store(totals.withColumn("blocks", F.ceil(F.col("blocks") / _MOST_IN_BLOCK)))
-    links = workspace.store(_verify(_own_blocks(blocked), texts, test))
+    if members.isEmpty():
+        return members.toDF("item", "component")
+    seats = F.least(F.ceil(F.octet_length("text") / test.block_bytes * _SEATS), F.lit(_SEATS // 4))
+    texts = workspace.store(fetch(members.select("item").distinct()).withColumn("seats", seats))
+    seated = workspace.store(members.join(texts.select("item", "seats"), "item"))
+    totals = with_group_totals(seated, ["leader"], blocks=F.sum("seats"))
+    blocked = workspace.store(totals.withColumn("blocks", F.ceil(F.col("blocks") / _SEATS)))
+    blocks = _blocks(blocked.drop("seats")).withColumn("label", F.col("item"))
+    links = workspace.store(_per_tile(blocks, texts, test.spanning_links, _LINK))
     components = union_find(links, workspace)
-    divided = blocked.where("blocks > 1")
-    if not divided.isEmpty():
-        visits = _stray_blocks(divided, components, workspace)
-        further = workspace.store(_verify(visits, texts, test))
+    unsettled = _with_strays(blocked.where("blocks > 1"), components, workspace)
+    if not unsettled.isEmpty():
+        profiles = workspace.store(_per_tile(_blocks(unsettled), texts, test.profiles, _PROFILE))
+        meetings = _meetings(workspace.store(_with_limits(profiles, test.threshold)), workspace)
+        further = workspace.store(_per_tile(meetings, texts, test.spanning_links, _LINK))
         if not further.isEmpty():
             components = union_find(links.union(further), workspace)
-    workspace.release(members, texts, weighed, blocked)
+    workspace.release(members, texts, seated, blocked)
     return components.toDF("item", "component")

@@ -2,12 +2,14 @@
 
 import random
 import re
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from ledger_risk.llm import near_dedup
 from ledger_risk.llm.near_dedup import (
     NearDuplicateRule,
     drop_near_duplicates,
@@ -64,6 +66,21 @@ def test_groups_equal_those_of_all_pairs(spark, rule):
     assert rows_of(found) == [(n, len(sets[n]), first, n == first) for n, first in firsts.items()]
 
 
+def test_pages_of_one_template_are_not_compared_across_blocks(spark):
+    template, rule = prose(1, 90), NearDuplicateRule(3, 0.85, block_bytes=10_000)
+    texts = [f"{template} {prose(('own', n), 10)}" for n in range(600)]
+    compared = spark.sparkContext.accumulator(0)
+
+    def counting(sketch, others, sketch_size):
+        compared.add(len(others))
+        return estimate_similarities(sketch, others, sketch_size)
+
+    with patch.object(near_dedup, "estimate_similarities", counting):
+        found = near_duplicate_groups(documents(spark, enumerate(texts)), rule)
+    assert found.where("kept").count() == len(texts)
+    assert 0 < compared.value < 30 * len(texts)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     one, other, third = prose(1, 90), prose(2, 90), prose(3, 90)
     rows = [(5, one), (5, one), (7, edited(one, 1, 1)), (None, one), (5, other), (6, other)]

@@ -47,15 +47,17 @@ def with_group_positions(
     """Number the rows of each non-null `key` from 0 without gaps, in the column `name`.
 
     Rows follow the hash of their `identity` columns, so the order looks random but is the same in
-    every run; rows of equal identity get consecutive numbers. Each range of hashes is numbered on
-    its own and shifted by the size of the earlier ranges. `rows` is read twice.
+    every run; rows of equal identity get consecutive numbers. Each task numbers one range of
+    hashes, for all keys, and adds the size of the earlier ranges. `rows` is read twice.
     """
     part, before = unused_name(rows, "_part"), unused_name(rows, "_before")
-    bits = (shuffle_tasks(rows.sparkSession) * _PIECES_PER_TASK).bit_length()
-    parted = rows.withColumn(part, F.shiftright(F.xxhash64(*identity), 64 - bits))
+    tasks, order = shuffle_tasks(rows.sparkSession), F.xxhash64(*identity)
+    own_range = F.shiftright((F.shiftright(order, 32) + 2**31) * tasks, 32)
+    parted = rows.withColumn(part, own_range.cast("int"))
     so_far = F.sum(F.count("*")).over(Window.partitionBy(key).orderBy(part))
     shifts = parted.groupBy(key, part).agg((so_far - F.count("*")).alias(before))
-    in_part = Window.partitionBy(key, part).orderBy(F.xxhash64(*identity), *identity)
+    placed, placed_shifts = (side.repartitionById(tasks, part) for side in (parted, shifts))
+    in_part = Window.partitionBy(part, key).orderBy(order, *identity)
     position = F.col(before) + F.row_number().over(in_part) - 1
-    shifted = parted.join(shifts.hint("shuffle_hash"), [key, part])
+    shifted = placed.join(placed_shifts.hint("shuffle_hash"), [key, part])
     return shifted.withColumn(name, position).drop(part, before)

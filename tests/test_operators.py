@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledger_risk.operators.asof import asof_join
-from ledger_risk.operators.grouped import with_group_totals
+from ledger_risk.operators.grouped import with_group_positions, with_group_totals
 from ledger_risk.operators.latest import latest_per_key
 from ledger_risk.operators.lookup import lookup_join
 from ledger_risk.operators.neighbours import nearest_neighbours
@@ -114,6 +114,14 @@ def test_group_totals_equal_a_plain_window_without_a_hot_task(spark):
     assert largest_partition_share(found.where("total >= 0")) < 0.2
 
 
+def test_group_positions_are_gapless_without_a_hot_task(spark):
+    rows = spark.range(3_000).selectExpr("id", "if(id % 2 = 0, -1, id % 500) AS key")
+    found = with_group_positions(rows, "key", ["id"], "position")
+    plain = rows.select("key", F.row_number().over(Window.partitionBy("key").orderBy("id")) - 1)
+    assert rows_of(found, "key", "position") == rows_of(plain)
+    assert largest_partition_share(found.where("position >= 0")) < 0.15
+
+
 def test_the_pairs_of_one_burst_come_from_several_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
     left = spark.range(300).selectExpr("id", "greatest(id, 280) AS key")

@@ -161,6 +161,8 @@ def token_pieces(
                 ids, offsets = encoder.value.encode(batch["text"][part])
                 ended = np.insert(ids.astype(TOKEN, copy=False), offsets[1:], end_id)
                 yield _pieces(batch["doc_id"][part], ended, np.diff(offsets) + 1, capacity)
+                # Arrow would otherwise hold on to every outgrown copy of the remembered words.
+                pa.default_memory_pool().release_unused()
 
     texts = docs.selectExpr("doc_id", "string(text) AS text")
     schema = f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledger_risk.llm.batches import ROW_BYTES, apply_to_text, broadcast, portions
 from ledger_risk.llm.ftrl import Ftrl, fit_temperature, fit_weights, softmax
-from ledger_risk.llm.text_arrays import code_points, run_starts
+from ledger_risk.llm.text_arrays import MULTIPLIER_32, code_points, run_starts
 from ledger_risk.operators.grouped import unused_name
 from ledger_risk.sources.scratch import Workspace
 
@@ -20,7 +20,6 @@ UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _LONGEST_NGRAM = 3
-_MULTIPLIER = np.uint32(0x9E3779B1)
 
 # N-grams are hashed to this many bits, or to fewer if the model would pass `_MOST_WEIGHTS`.
 _HASH_BITS, _MOST_WEIGHTS = 18, 1 << 22
@@ -45,12 +44,12 @@ def _ngram_counts(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, n
     Texts are put in lower case and between spaces, so even an empty one has an n-gram.
     """
     lowered = pc.utf8_lower(texts.fill_null("").cast(pa.string()))
-    points, owners = code_points(pc.binary_join_element_wise(" ", lowered, " ", ""))
-    owners <<= np.uint32(bits)
+    points, bounds = code_points(pc.binary_join_element_wise(" ", lowered, " ", ""))
+    owners = np.repeat(np.arange(len(texts), dtype=np.uint32) << bits, np.diff(bounds))
     hashes, keys = np.zeros(len(points), np.uint32), []
     for last in range(_LONGEST_NGRAM):
         count = max(len(points) - last, 0)
-        hashes = (hashes[:count] + points[last:]) * _MULTIPLIER
+        hashes = (hashes[:count] + points[last:]) * MULTIPLIER_32
         key = owners[:count] | (hashes >> np.uint32(32 - bits))
         keys.append(key[owners[:count] == owners[last:]])
     ordered = np.sort(np.concatenate(keys))

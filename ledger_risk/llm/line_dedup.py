@@ -8,21 +8,26 @@ connected component only the first line stays.
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledger_risk.llm.batches import portions
-from ledger_risk.llm.linking import JaccardTest, exact_threshold, verified_components
-from ledger_risk.llm.postings import shared_postings
-from ledger_risk.llm.text_arrays import code_points, scramble, window_hashes
+from ledger_risk.llm.banding import Banding
+from ledger_risk.llm.batches import apply_to_text
+from ledger_risk.llm.linking import (
+    JaccardTest,
+    exact_threshold,
+    neighbourhoods,
+    verified_components,
+)
+from ledger_risk.llm.postings import KEY, shared_postings
+from ledger_risk.llm.shingles import character_shingles
+from ledger_risk.llm.text_arrays import cut_bytes, offsets_of
 from ledger_risk.operators.grouped import unused_name, with_group_totals
 from ledger_risk.sources.scratch import Workspace
 
-_EMPTY = np.iinfo(np.uint32).max
-_PORTION_BYTES = 128 << 10
+_WHITE_SPACE = " \t\n\v\f\r"
 
 
 @dataclass(frozen=True)
@@ -47,54 +52,27 @@ class LineRule:
         """The chance that a pair becomes a candidate; by default 99.6% at 0.8, 99.99% at 0.85."""
         return 1 - (1 - similarity**self.band_rows) ** self.bands
 
+    def banding(self) -> Banding:
+        """What gives lines their band keys."""
+        return Banding(self.shingle_chars, self.bands, self.band_rows)
 
-def _shingles(width: int, line: str) -> set[str]:
-    return {line[start : start + width] for start in range(len(line) - width + 1)}
 
+def is_blank(text: Column | str) -> Column:
+    """Whether a text holds nothing but ASCII white space."""
+    return F.ltrim(text, F.lit(_WHITE_SPACE)) == ""
 
-def _signatures(lines: pa.Array, width: int, lenders: np.ndarray) -> np.ndarray:
-    """MinHash by one permutation: a shingle's hash picks a slot, which keeps its least value.
 
-    An empty slot borrows from the first filled one in its own column of `lenders`. Two lines then
-    agree in a slot with the chance of their similarity, as with one hash function per slot.
-    """
-    size = len(lenders)
-    points, owners = code_points(lines)
-    hashes = window_hashes(points, width)
-    slots = ((hashes >> np.uint64(48)).astype(np.uint32) * np.uint32(size)) >> np.uint32(16)
-    values = (hashes >> np.uint64(16)).astype(np.uint32) >> np.uint32(1)
-    values[owners[: len(hashes)] != owners[width - 1 :]] = _EMPTY
-    least = np.full(len(lines) * size, _EMPTY, np.uint32)
-    np.minimum.at(least, (owners[: len(hashes)] * np.uint32(size) + slots).astype(np.intp), values)
-    filled, empty = least.copy(), np.flatnonzero(least == _EMPTY)
-    slots = empty % size
-    for steps in lenders - np.arange(size):
-        if not len(empty):
-            break
-        filled[empty] = offers = least[empty + steps[slots]]
-        missing = np.flatnonzero(offers == _EMPTY)
-        empty, slots = empty[missing], slots[missing]
-    return filled.reshape(len(lines), size)
-
-
-def band_keys(lines: pa.Array, rule: LineRule) -> np.ndarray:
-    """One 64-bit key per line and band, for lines that have at least one shingle."""
-    size = rule.bands * rule.band_rows
-    noise = scramble(np.arange(1, size * size + 1, dtype=np.uint64)).reshape(size, size)
-    lenders, factors = np.argsort(noise, axis=0), noise[0] | np.uint64(1)
-    keys = [
-        (_signatures(lines[part], rule.shingle_chars, lenders) * factors)
-        .reshape(-1, rule.bands, rule.band_rows)
-        .sum(axis=2)
-        for part in portions(lines, _PORTION_BYTES)
-    ]
-    return np.concatenate(keys).view(np.int64)
-
-
-def _band_postings(rule: LineRule, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    batch = batch.filter(pc.greater_equal(pc.utf8_length(batch["text"]), rule.shingle_chars))
-    items, firsts = np.unique(batch["item"].to_numpy(), return_index=True)
-    return band_keys(batch["text"].take(firsts), rule).ravel(), np.repeat(items, rule.bands)
+def _band_keys(rule: LineRule) -> Column:
+    """The keys of each `text` as bytes; none if it is too short for a shingle."""
+    banding = rule.banding()
+
+    def keys_of(lines: pa.Array) -> pa.Array:
+        has_shingle = pc.utf8_length(lines).to_numpy() >= rule.shingle_chars
+        keys = banding.keys(lines.filter(has_shingle))
+        cuts = offsets_of(has_shingle) * rule.bands * KEY.itemsize
+        return cut_bytes(keys.tobytes(), cuts).cast(pa.binary())
+
+    return apply_to_text(keys_of, pa.binary())
 
 
 def _identity() -> Column:
@@ -102,23 +80,24 @@ def _identity() -> Column:
     return F.struct("doc_id", F.xxhash64(F.col("text").cast("string")).alias("digest"))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Each line's `place`, `text` and `item`: a hash of its text, or of its place if blank."""
-    texts = docs.select(_identity().alias("identity"), F.col("text").cast("string"))
+def _distinct_lines(texts: DataFrame, rule: LineRule) -> DataFrame:
+    """The first `place` of each distinct line and of every blank one, with its band `keys`."""
     lines = texts.select("identity", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-    placed = lines.select(
+    hashed = lines.select(
         F.struct("identity", "number").alias("place"),
-        "text",
-        F.col("text").rlike(r"\S").alias("filled"),
+        F.xxhash64("text").alias("high"),
+        F.xxhash64(F.lit(0), "text").alias("low"),
+        is_blank("text").alias("is_blank"),
+        _band_keys(rule).alias("keys"),
     )
-    return placed.withColumn("item", F.expr("if(filled, xxhash64(text), xxhash64(place))"))
+    copies = hashed.groupBy("high", "low", F.expr("if(is_blank, place, NULL)"))
+    firsts = copies.agg(F.expr("min(place) place"), F.expr("first(if(is_blank, NULL, keys)) keys"))
+    return firsts.select("place", "keys")
 
 
-def _buckets(lines: DataFrame, count: int, rule: LineRule, workspace: Workspace) -> DataFrame:
-    """The band keys that several of the `count` distinct lines share."""
-    filled = lines.where("filled").select("item", "text")
-    postings = shared_postings(filled, partial(_band_postings, rule), count * rule.bands)
-    shared = workspace.store(postings)
+def _buckets(lines: DataFrame, rule: LineRule, workspace: Workspace) -> DataFrame:
+    """The band keys that several of the stored `lines` share."""
+    shared = workspace.store(shared_postings(lines, lines.count() * rule.bands))
     sized = with_group_totals(shared, ["key"], length=F.count("*"))
     centrality = F.sum("length").over(Window.partitionBy("item"))
     buckets = workspace.store(sized.select("key", "item", centrality.alias("centrality")))
@@ -126,29 +105,56 @@ def _buckets(lines: DataFrame, count: int, rule: LineRule, workspace: Workspace)
     return buckets
 
 
+def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """The `item`, `place` and `text` of some lines. Only their own documents are split."""
+    wanted = lines.groupBy("place.identity").agg(F.expr("collect_list(struct(item, place)) wanted"))
+    found = wanted.hint("shuffle_hash").join(texts, "identity").dropDuplicates(["identity"])
+    split = found.select("wanted", F.split("text", "\n").alias("lines"))
+    each = split.select(F.inline("wanted"), "lines")
+    return each.selectExpr("item", "place", "get(lines, place.number) AS text")
+
+
+def _kept_numbers(lines: DataFrame, linked: DataFrame) -> DataFrame:
+    """By document, all distinct `lines` but the `linked` ones after the first of a `component`."""
+    firsts = linked.groupBy("component").agg(F.min("place").alias("place"))
+    places = (
+        lines.selectExpr("place.*", "'distinct' AS role")
+        .union(linked.selectExpr("place.*", "'linked'"))
+        .union(firsts.selectExpr("place.*", "'first'"))
+    )
+
+    def numbers(role: str) -> Column:
+        return F.collect_list(F.when(F.col("role") == role, F.col("number")))
+
+    kept = F.array_except(numbers("distinct"), F.array_except(numbers("linked"), numbers("first")))
+    # The lines of a document are scattered, so gathering them before the shuffle saves nothing.
+    by_document = places.repartition("identity").groupBy("identity")
+    return by_document.agg(F.sort_array(kept).alias("numbers"))
+
+
 def _kept_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
     """Each document's `identity` with the ascending `numbers` of the lines that stay, if any do."""
-    test = JaccardTest(
-        partial(_shingles, rule.shingle_chars),
-        exact_threshold(rule.similarity),
-        lambda _, rivals: [True] * len(rivals),
-        rule.block_bytes,
-    )
-    lines = _lines(docs)
+    shingles = partial(character_shingles, rule.shingle_chars)
+    test = JaccardTest(shingles, exact_threshold(rule.similarity), rule.block_bytes)
+    texts = docs.select(_identity().alias("identity"), F.col("text").cast("string"))
     with Workspace(docs.sparkSession) as workspace:
-        firsts = workspace.store(lines.groupBy("item").agg(F.min("place").alias("place")))
+        # The numbers are stored before anything reads them, so a lost task cannot change them.
+        numbered = _distinct_lines(texts, rule).withColumn("item", F.monotonically_increasing_id())
+        lines = workspace.store(numbered)
+        members = workspace.store(neighbourhoods(_buckets(lines, rule, workspace)))
+        wanted = lines.join(members.hint("shuffle_hash"), "item", "left_semi")
+        candidates = workspace.store(_with_text(wanted, texts))
+        components = verified_components(members, candidates.drop("place"), test, workspace)
+        return workspace.keep(_kept_numbers(lines, candidates.join(components, "item")))
+
 
-        def fetch(items: DataFrame) -> DataFrame:
-            wanted = items.hint("shuffle_hash").join(firsts, "item").select("place")
-            found = wanted.hint("shuffle_hash").join(lines, "place")
-            return found.dropDuplicates(["place"]).select("item", "text")
+def _only_lines(text: Column, numbers: Column) -> Column:
+    def picked(lines: Column) -> Column:
+        return F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")
 
-        buckets = _buckets(lines, firsts.count(), rule, workspace)
-        components = verified_components(buckets, fetch, test, workspace)
-        linked = firsts.join(components.hint("shuffle_hash"), "item", "left")
-        kept = linked.groupBy(F.coalesce("component", "item")).agg(F.min("place").alias("place"))
-        numbers = F.sort_array(F.collect_list("place.number")).alias("numbers")
-        return workspace.keep(kept.groupBy("place.identity").agg(numbers))
+    # As an argument the lines are split once. As a column, a later filter would have Spark split
+    # them again for every number.
+    return F.transform(F.array(F.split(text, "\n")), picked)[0]
 
 
 def drop_duplicate_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
@@ -156,7 +162,7 @@ def drop_duplicate_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFr
 
     The line that stays is the first in the order of `doc_id`, nulls first, and then of position,
     so repeats within one document go too. Lines end at a line feed and are compared whole, as
-    they are written. Equal lines are recognised by a 64-bit hash. Blank lines always stay.
+    they are written. Equal lines are recognised by a 128-bit hash. Blank lines always stay.
 
     Every row stays, with an empty text if all its lines went. A null text stays null and has no
     lines. Rows with equal id and text count as one document and get the same result; where only
@@ -165,17 +171,16 @@ def drop_duplicate_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFr
     Returns:
         The documents with the new `text`, the `n_lines` they had and how many were `n_removed`.
     """
-    key, kept, lines = (unused_name(docs, name) for name in ("_identity", "_kept", "_lines"))
+    key, kept = unused_name(docs, "_identity"), unused_name(docs, "_kept")
     survivors = _kept_lines(docs, rule).toDF(key, kept).hint("shuffle_hash")
     joined = docs.withColumn(key, _identity()).join(survivors, key, "left")
-    text = F.col("text").cast("string")
-    split = joined.withColumns({lines: F.split(text, "\n"), kept: F.coalesce(kept, F.array())})
-    count = F.zeroifnull(F.array_size(lines)).cast("long")
-    removed = count - F.array_size(kept)
-    rewritten = F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
+    text, numbers = F.col("text").cast("string"), F.coalesce(kept, F.array())
+    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+    count = F.zeroifnull(breaks + 1).cast("long")
+    removed = count - F.array_size(numbers)
     result = {
-        "text": F.when(removed > 0, rewritten).otherwise(text),
+        "text": F.when(removed > 0, _only_lines(text, numbers)).otherwise(text),
         "n_lines": count,
         "n_removed": removed,
     }
-    return split.withColumns(result).drop(key, kept, lines)
+    return joined.withColumns(result).drop(key, kept)

@@ -13,16 +13,17 @@
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cache
-from itertools import groupby
+from functools import partial
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_risk.llm.batches import map_rows
+from ledger_risk.llm.postings import KEY, shared_postings
+from ledger_risk.llm.shingles import ShingleSet
 from ledger_risk.llm.union_find import union_find
 from ledger_risk.operators.grouped import with_group_totals
 from ledger_risk.operators.lookup import lookup_join
@@ -32,54 +33,49 @@ from ledger_risk.sources.scratch import Workspace
 _LINK = pa.schema({"item": pa.int64(), "other": pa.int64()})
 _PROFILE = pa.schema(
     dict.fromkeys(["leader", "item", "label", "home", "seats", "size"], pa.int64())
-    | {"additions": pa.list_(pa.int64())}
+    | {"additions": pa.binary()}
 )
 
 # A block is planned for this many seats. A text takes more the longer it is, up to a quarter.
-_SEATS = 512
+_SEATS = 128
 
 # Sizes within this ratio of each other are searched together.
 _SIZE_STEP = 1.02
 
+# Small tiles are shingled together, until they have this many characters.
+_SHINGLED_TOGETHER = 32 << 10
+
+
+def _pass_all(_row: dict, rivals: list[dict]) -> list[bool]:
+    return [True] * len(rivals)
+
 
 @dataclass(frozen=True)
 class JaccardTest:
     """When two texts are linked.
 
     Attributes:
-        shingles: Gives the full set of a text.
+        shingles: Gives the full sets of some texts.
         threshold: The least Jaccard similarity of linked sets.
-        screen: Given a row and its rivals, tells cheaply which are worth the exact comparison.
         block_bytes: How much text makes a block, of which a task holds the sets of two.
+        screen: Given a row and its rivals, tells cheaply which are worth the exact comparison.
     """
 
-    shingles: Callable[[str], set]
+    shingles: Callable[[pa.Array], list[ShingleSet]]
     threshold: Fraction
-    screen: Callable[[dict, list[dict]], Sequence[bool]]
     block_bytes: int
+    screen: Callable[[dict, list[dict]], Sequence[bool]] = _pass_all
 
-    def spanning_links(self, rows: list[dict]) -> Iterator[dict]:
+    def are_similar(self, one: ShingleSet, other: ShingleSet) -> bool:
+        """Whether two sets reach the threshold, in exact arithmetic."""
+        wanted, whole = self.threshold.as_integer_ratio()
+        return one.is_within((one.size + other.size) * (whole - wanted) // (whole + wanted), other)
+
+    def spanning_links(self, rows: list[dict], sets: list[ShingleSet]) -> Iterator[dict]:
         """Enough links to connect each row that `asks` with the similar later ones that `answer`.
 
         Rows with the same `label` are known to be connected already.
         """
-        typical = sorted(rows, key=lambda row: len(row["text"]))[len(rows) // 2]
-        base = self.shingles(typical["text"])
-        wanted, whole = self.threshold.as_integer_ratio()
-
-        # Two sets differ exactly as their differences from a third do, and those are small.
-        @cache
-        def measured(number: int) -> tuple[int, set]:
-            if rows[number] is typical:
-                return len(base), set()
-            shingles = self.shingles(rows[number]["text"])
-            return len(shingles), (shingles - base) | (base - shingles)
-
-        def similar(one: int, other: int) -> bool:
-            (size, changes), (other_size, other_changes) = measured(one), measured(other)
-            apart = len(changes) + len(other_changes) - 2 * len(changes & other_changes)
-            return whole * (size + other_size - apart) >= wanted * (size + other_size + apart)
-
         labels = [row["label"] for row in rows]
         targets = [number for number, row in enumerate(rows) if row["answers"]]
         for one in (number for number, row in enumerate(rows) if row["asks"]):
@@ -87,20 +83,10 @@ class JaccardTest:
             verdicts = self.screen(rows[one], [rows[other] for other in rivals]) if rivals else ()
             for other, passed in zip(rivals, verdicts):
                 own, theirs = labels[one], labels[other]
-                if passed and own != theirs and similar(one, other):
+                if passed and own != theirs and self.are_similar(sets[one], sets[other]):
                     labels = [own if label == theirs else label for label in labels]
                     yield {"item": rows[one]["item"], "other": rows[other]["item"]}
 
-    def profiles(self, rows: list[dict]) -> Iterator[dict]:
-        """The `size` of each row of a block, and hashes of its `additions` to the leader's set."""
-        base = self.shingles(rows[0]["text"])
-        # The leader heads every block, but belongs to the first.
-        for row in rows[1:] if rows[0]["block"] else rows:
-            shingles = self.shingles(row["text"])
-            added = (repr(shingle).encode() for shingle in shingles - base)
-            additions = [xxhash.xxh3_64_intdigest(shingle) >> 1 for shingle in added]
-            yield row | {"size": len(shingles), "additions": additions}
-
 
 def exact_threshold(similarity: float) -> Fraction:
     """The decimal number that `similarity` is written as, so that equality counts as reached."""
@@ -109,29 +95,60 @@ def exact_threshold(similarity: float) -> Fraction:
     return Fraction(str(similarity))
 
 
+def _profiles(rows: list[dict], sets: list[ShingleSet]) -> Iterator[dict]:
+    """The `size` of each row of a block, and keys of its `additions` to the leader's set."""
+    for row, own in zip(rows, sets):
+        # The leader heads every block, but belongs to the first.
+        if row["item"] != row["leader"] or not row["block"]:
+            keys = own.hashes_beyond(sets[0]) ^ row["leader"]
+            yield row | {"size": own.size, "additions": keys.astype(KEY).tobytes()}
+
+
+def _bundled_tiles(rows: Iterator[dict]) -> Iterator[list[list[dict]]]:
+    bundle, size = [], 0
+    for _, tile in groupby(rows, itemgetter("leader", "tile")):
+        bundle.append(list(tile))
+        size += sum(len(row["text"]) for row in bundle[-1])
+        if size >= _SHINGLED_TOGETHER:
+            yield bundle
+            bundle, size = [], 0
+    if bundle:
+        yield bundle
+
+
 def _per_tile(
-    tiles: DataFrame,
     texts: DataFrame,
-    function: Callable[[list[dict]], Iterator[dict]],
+    test: JaccardTest,
+    tiles: DataFrame,
+    function: Callable[[list[dict], list[ShingleSet]], Iterator[dict]],
     schema: pa.Schema,
 ) -> DataFrame:
-    """Call `function` with the rows of each `tile` and their texts: askers first, led by a leader."""
+    """Call `function` with the rows of each `tile`, askers and leaders first, and their sets."""
 
     def apply(rows: Iterator[dict]) -> Iterator[dict]:
-        for _, tile in groupby(rows, itemgetter("leader", "tile")):
-            yield from function(list(tile))
+        for bundle in _bundled_tiles(rows):
+            sets = iter(test.shingles(pa.array([row["text"] for tile in bundle for row in tile])))
+            for tile in bundle:
+                yield from function(tile, list(islice(sets, len(tile))))
 
+    # The tiles of a leader go to consecutive tasks, where unlike hashes they cannot pile up.
+    tasks = shuffle_tasks(texts.sparkSession)
     placed = (
         tiles.hint("shuffle_hash")
-        .join(texts.drop("seats"), "item")
-        .repartition(shuffle_tasks(texts.sparkSession), "leader", "tile")
+        .join(texts, "item")
+        .repartitionById(tasks, F.expr(f"int(pmod(hash(leader) + tile % {tasks}, {tasks}))"))
         .sortWithinPartitions("leader", "tile", F.desc("asks"), F.expr("item != leader"))
     )
     return map_rows(placed, apply, schema)
 
 
-def _neighbourhoods(lists: DataFrame) -> DataFrame:
-    """The distinct `leader`, `item` of all lists with more than one item."""
+def neighbourhoods(lists: DataFrame) -> DataFrame:
+    """The distinct `leader`, `item` of all lists with more than one item.
+
+    Args:
+        lists: Stored rows of `key`, `item` and the item's `centrality`, a count that is higher
+            the more it has in common with others. Items with a common key are candidates.
+    """
     # The fraction breaks ties in the same way in all lists.
     leader = F.max_by("item", F.col("centrality") + F.hash("item") / 2**32)
     led = with_group_totals(lists, ["key"], leader=leader, length=F.count("*"))
@@ -150,88 +167,93 @@ def _with_strays(members: DataFrame, components: DataFrame, workspace: Workspace
     labels = members.join(components.toDF("item", "component"), "item", "left")
     labelled = workspace.store(labels.withColumn("label", F.coalesce("component", "item")))
     home = F.expr("max(if(item = leader, label, NULL))")
-    homed = with_group_totals(labelled, ["leader"], home=home, low=F.min("label"), top=F.max("label"))
+    totals = {"home": home, "low": F.min("label"), "top": F.max("label")}
+    homed = with_group_totals(labelled, ["leader"], **totals)
     return workspace.store(homed.where("low < top").drop("component", "low", "top"))
 
 
-def _with_limits(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+def _with_limits(profiles: DataFrame, threshold: Fraction, workspace: Workspace) -> DataFrame:
     """Add `limit`, the size beyond which no other member can be similar enough."""
-    additions = profiles.selectExpr("leader", "item", "explode(additions) AS shingle")
-    holders = additions.groupBy("leader", "shingle").agg(F.count("*"), F.min("item"))
-    unshared = holders.toDF("leader", "shingle", "holders", "item").where("holders = 1")
-    counted = unshared.groupBy("leader", "item").agg(F.count("*").alias("unshared"))
+    numbered = profiles.withColumn("member", F.monotonically_increasing_id())
+    added = F.expr(f"octet_length(additions) DIV {KEY.itemsize}")
+    members = workspace.store(numbered.withColumn("added", added))
+    postings = members.selectExpr("member AS item", "additions AS keys")
+    shared = shared_postings(postings, members.agg(F.sum("added")).first()[0])
+    counts = shared.groupBy("item").count().toDF("member", "shared")
     wanted, whole = threshold.as_integer_ratio()
-    overlap = "cast(size - zeroifnull(unshared) AS decimal(12, 0))"
+    overlap = "cast(size - added + zeroifnull(shared) AS decimal(12, 0))"
     limit = F.expr(f"{overlap} * {whole + wanted} DIV {wanted} - size")
-    joined = profiles.drop("additions").join(counted, ["leader", "item"], "left")
-    return joined.withColumns({"limit": limit, "is_home": F.expr("label = home")})
+    joined = members.drop("additions").join(counts, "member", "left")
+    return workspace.store(joined.withColumns({"limit": limit, "is_home": F.expr("label = home")}))
 
 
-def _meetings(members: DataFrame, workspace: Workspace) -> DataFrame:
+def _size_classes(members: DataFrame) -> DataFrame:
+    """Each leader's `classes` of members with close sizes, apart for those that are at home."""
+    step = F.floor(F.log(_SIZE_STEP, "size")).alias("step")
+    steps = members.groupBy("leader", "is_home", step).agg(
+        F.expr("min(size) smallest"), F.expr("max(size) largest"), F.expr("sum(seats) seats")
+    )
+    # Adjacent steps that fit in one block together form one class.
+    end = F.sum("seats").over(Window.partitionBy("leader").orderBy("is_home", "step"))
+    blocks = F.array(F.floor((end - F.col("seats")) / _SEATS), F.floor(end / _SEATS))
+    merged = "struct(is_home, min(smallest) smallest, max(largest) largest, sum(seats) seats) class"
+    classes = steps.withColumn("blocks", blocks).groupBy("leader", "is_home", "blocks")
+    return classes.agg(F.expr(merged)).groupBy("leader").agg(F.expr("collect_list(class) classes"))
+
+
+def _meetings(members: DataFrame, threshold: Fraction, workspace: Workspace) -> DataFrame:
     """Tiles in which each member asks those of at most its size that its limit allows.
 
     The smaller of a similar pair has a limit of at least its own size, so only such members
-    answer. They form classes by size, and two members of the leader's component never meet.
+    answer. Two members of the leader's component never meet.
     """
-    step = F.floor(F.log(_SIZE_STEP, "size")).alias("step")
-    answering = members.where("limit >= size").withColumn("class", F.struct("is_home", step))
-    smallest = answering.groupBy("leader", "class").agg(F.min("size").alias("smallest"))
-    classes = smallest.groupBy("leader").agg(F.expr("collect_list(struct(class, smallest)) classes"))
-    asking = (
-        lookup_join(members, classes, ["leader"])
-        .selectExpr("* EXCEPT (classes)", "inline(classes)")
-        .where("smallest <= least(size, limit) AND NOT (is_home AND class.is_home)")
-    )
-    columns = ["leader", "class", "item", "label", "seats"]
-    both = asking.selectExpr(*columns, "true AS asks").union(answering.selectExpr(*columns, "false"))
-    sized = with_group_totals(
-        workspace.store(both),
-        ["leader", "class"],
-        asking=F.expr("sum(if(asks, seats, 0))"),
-        answering=F.expr("sum(if(asks, 0, seats))"),
+    asked = f"""filter(classes, class -> class.smallest <= least(size, limit)
+        AND class.largest + 1 >= size * {float(threshold)}D AND NOT (is_home AND class.is_home))"""
+    own = """filter(classes, class -> limit >= size
+        AND class.is_home = is_home AND size >= class.smallest AND size <= class.largest)"""
+    roles = (
+        lookup_join(members, _size_classes(members.where("limit >= size")), ["leader"])
+        .selectExpr("*", f"stack(2, true, {asked}, false, {own}) AS (asks, chosen)")
+        .selectExpr("leader", "item", "label", "seats", "asks", "explode(chosen) AS class")
     )
+    asking = F.expr("sum(if(asks, seats, 0))")
+    sized = with_group_totals(workspace.store(roles), ["leader", "class"], asking=asking)
     strips = sized.where("asking > 0").selectExpr(
         "*",
-        f"pmod(xxhash64(item), ceil(if(asks, asking, answering) / {_SEATS})) AS own",
-        f"explode(sequence(0, ceil(if(asks, answering, asking) / {_SEATS}) - 1)) AS other",
+        f"pmod(xxhash64(item), ceil(if(asks, asking, class.seats) / {_SEATS})) AS own",
+        f"explode(sequence(0, ceil(if(asks, class.seats, asking) / {_SEATS}) - 1)) AS other",
     )
     tile = "xxhash64(class, if(asks, array(own, other), array(other, own))) AS tile"
     return strips.selectExpr("leader", tile, "item", "label", "asks", "NOT asks AS answers")
 
 
 def verified_components(
-    lists: DataFrame,
-    fetch: Callable[[DataFrame], DataFrame],
-    test: JaccardTest,
-    workspace: Workspace,
+    members: DataFrame, texts: DataFrame, test: JaccardTest, workspace: Workspace
 ) -> DataFrame:
     """Each `item` that has a verified link, with its `component`: the least item it reaches.
 
     Args:
-        lists: Stored rows of `key`, `item` and the item's `centrality`, a count that is higher
-            the more it has in common with others. Items with a common key are candidates.
-        fetch: Given distinct `item`s, gives one row for each with its `text` and whatever else
-            the screen of `test` reads.
+        members: The stored `neighbourhoods`.
+        texts: One stored row for each `item` of these, with its `text` and whatever else the
+            screen of `test` reads.
         test: Decides which candidates are linked.
         workspace: Holds the intermediate tables and the result.
     """
-    members = workspace.store(_neighbourhoods(lists))
-    if members.isEmpty():
-        return members.toDF("item", "component")
+    per_tile = partial(_per_tile, texts, test)
     seats = F.least(F.ceil(F.octet_length("text") / test.block_bytes * _SEATS), F.lit(_SEATS // 4))
-    texts = workspace.store(fetch(members.select("item").distinct()).withColumn("seats", seats))
-    seated = workspace.store(members.join(texts.select("item", "seats"), "item"))
+    seated = workspace.store(members.join(texts.select("item", seats.alias("seats")), "item"))
     totals = with_group_totals(seated, ["leader"], blocks=F.sum("seats"))
     blocked = workspace.store(totals.withColumn("blocks", F.ceil(F.col("blocks") / _SEATS)))
     blocks = _blocks(blocked.drop("seats")).withColumn("label", F.col("item"))
-    links = workspace.store(_per_tile(blocks, texts, test.spanning_links, _LINK))
+    links = workspace.store(per_tile(blocks, test.spanning_links, _LINK))
     components = union_find(links, workspace)
     unsettled = _with_strays(blocked.where("blocks > 1"), components, workspace)
     if not unsettled.isEmpty():
-        profiles = workspace.store(_per_tile(_blocks(unsettled), texts, test.profiles, _PROFILE))
-        meetings = _meetings(workspace.store(_with_limits(profiles, test.threshold)), workspace)
-        further = workspace.store(_per_tile(meetings, texts, test.spanning_links, _LINK))
+        profiles = per_tile(_blocks(unsettled), _profiles, _PROFILE)
+        limited = _with_limits(profiles, test.threshold, workspace)
+        meetings = _meetings(limited, test.threshold, workspace)
+        further = workspace.store(per_tile(meetings, test.spanning_links, _LINK))
         if not further.isEmpty():
             components = union_find(links.union(further), workspace)
-    workspace.release(members, texts, seated, blocked)
+    workspace.release(seated, blocked)
     return components.toDF("item", "component")

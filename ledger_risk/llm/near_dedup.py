@@ -16,14 +16,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_risk.llm.batches import apply_to_text
-from ledger_risk.llm.linking import JaccardTest, exact_threshold, verified_components
-from ledger_risk.llm.postings import shared_postings
-from ledger_risk.llm.text_arrays import NON_SPACE, Words, offsets_of, run_starts, window_hashes
+from ledger_risk.llm.linking import (
+    JaccardTest,
+    exact_threshold,
+    neighbourhoods,
+    verified_components,
+)
+from ledger_risk.llm.postings import KEY, shared_postings
+from ledger_risk.llm.shingles import word_shingles
+from ledger_risk.llm.text_arrays import NON_SPACE, Words, offsets_of, sorted_distinct, window_hashes
 from ledger_risk.operators.grouped import unused_name, with_group_totals
 from ledger_risk.sources.scratch import Workspace
 
 _SKETCH = pa.struct({"n_shingles": pa.int64(), "sketch": pa.binary()})
-_VALUE = np.dtype("<i8")
 
 
 @dataclass(frozen=True)
@@ -54,11 +59,6 @@ class NearDuplicateRule:
         return 1.0
 
 
-def _shingles(width: int, text: str) -> set[tuple[bytes, ...]]:
-    words = text.encode().lower().split()
-    return set(zip(*(words[step:] for step in range(min(width, len(words))))))
-
-
 def _sketches(rule: NearDuplicateRule, texts: pa.Array) -> pa.Array:
     words, width = Words.of(texts, NON_SPACE), rule.shingle_words
     windows, sizes, sketches = window_hashes(words.hashes, width), [], []
@@ -67,24 +67,17 @@ def _sketches(rule: NearDuplicateRule, texts: pa.Array) -> pa.Array:
             hashes = windows[first : end - width + 1]
         else:
             hashes = window_hashes(words.hashes[first:end], max(end - first, 1))
-        hashes = np.sort(hashes.view(_VALUE))
-        distinct = run_starts(hashes)
+        distinct = sorted_distinct(hashes.view(KEY))
         sizes.append(len(distinct))
-        sketches.append(hashes[distinct[: rule.sketch_size]].tobytes())
+        sketches.append(distinct[: rule.sketch_size].tobytes())
     columns = [pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())]
     return pa.StructArray.from_arrays(columns, type=_SKETCH)
 
 
-def _retained_values(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    sketches = batch["sketch"].to_pylist()
-    sizes = [len(sketch) // _VALUE.itemsize for sketch in sketches]
-    return np.frombuffer(b"".join(sketches), _VALUE), np.repeat(batch["item"].to_numpy(), sizes)
-
-
 def estimate_similarities(sketch: bytes, others: list[bytes], sketch_size: int) -> np.ndarray:
     """For each other sketch, the share of the least values of the union that both sketches hold."""
-    own, values = np.frombuffer(sketch, _VALUE), np.frombuffer(b"".join(others), _VALUE)
-    sizes = np.array([len(other) // _VALUE.itemsize for other in others])
+    own, values = np.frombuffer(sketch, KEY), np.frombuffer(b"".join(others), KEY)
+    sizes = np.array([len(other) // KEY.itemsize for other in others])
     starts = offsets_of(sizes)[:-1]
     own_below = np.searchsorted(own, values)
     shared = own.take(own_below, mode="clip") == values
@@ -102,8 +95,8 @@ def _jaccard_test(rule: NearDuplicateRule) -> JaccardTest:
         others = [rival["sketch"] for rival in rivals]
         return estimate_similarities(row["sketch"], others, rule.sketch_size) >= least
 
-    shingles = partial(_shingles, rule.shingle_words)
-    return JaccardTest(shingles, exact_threshold(rule.similarity), screen, rule.block_bytes)
+    shingles = partial(word_shingles, rule.shingle_words)
+    return JaccardTest(shingles, exact_threshold(rule.similarity), rule.block_bytes, screen)
 
 
 def _identity() -> Column:
@@ -121,10 +114,10 @@ def _overlap_lists(sketched: DataFrame, rule: NearDuplicateRule, workspace: Work
     texts = (
         sketched.where("n_shingles > 0")
         .groupBy("identity.digest")
-        .agg(F.min("item").alias("item"), F.first("sketch").alias("sketch"))
+        .agg(F.min("item").alias("item"), F.first("sketch").alias("keys"))
+        .sortWithinPartitions("digest")
     )
-    expected = sketched.count() * rule.sketch_size
-    shared = shared_postings(texts.drop("digest"), _retained_values, expected)
+    shared = shared_postings(texts, sketched.count() * rule.sketch_size)
     retained = F.least("n_shingles", F.lit(rule.sketch_size))
     needs = sketched.select("item", F.floor(retained * rule.least_estimate()).alias("needed"))
     of_item = Window.partitionBy("item")
@@ -140,6 +133,12 @@ def _overlap_lists(sketched: DataFrame, rule: NearDuplicateRule, workspace: Work
     return workspace.store(rarest.select("key", "item", "centrality"))
 
 
+def _with_text(sketched: DataFrame, docs: DataFrame) -> DataFrame:
+    texts = docs.select(_identity().alias("identity"), F.col("text").cast("string"))
+    found = sketched.hint("shuffle_hash").join(texts, "identity")
+    return found.dropDuplicates(["identity"]).select("item", "sketch", "text")
+
+
 def _classes(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """One stored row per document: `identity`, `n_shingles`, its `class` and `component_id`."""
     with Workspace(docs.sparkSession) as workspace:
@@ -149,14 +148,10 @@ def _classes(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
         sketched = workspace.store(
             described.select(F.monotonically_increasing_id().alias("item"), "identity", "found.*")
         )
-
-        def fetch(items: DataFrame) -> DataFrame:
-            wanted = items.hint("shuffle_hash").join(sketched, "item").hint("shuffle_hash")
-            found = wanted.join(docs.select(_identity().alias("identity"), "text"), "identity")
-            return found.dropDuplicates(["identity"]).select("item", "sketch", "text")
-
-        lists = _overlap_lists(sketched, rule, workspace)
-        components = verified_components(lists, fetch, _jaccard_test(rule), workspace)
+        members = workspace.store(neighbourhoods(_overlap_lists(sketched, rule, workspace)))
+        wanted = sketched.join(members.hint("shuffle_hash"), "item", "left_semi")
+        candidates = workspace.store(_with_text(wanted, docs))
+        components = verified_components(members, candidates, _jaccard_test(rule), workspace)
         narrow = sketched.select("item", "identity", "identity.digest", "n_shingles")
         linked = workspace.store(narrow.join(components, "item", "left"))
         # Of exact copies only the least item was searched, and a component is its least item.

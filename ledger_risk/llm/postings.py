@@ -1,81 +1,81 @@
 """Inverted lists of hashed keys, reduced to the few keys that several items share."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from ledger_risk.llm.text_arrays import cut_bytes, run_starts, scramble
+from ledger_risk.llm.text_arrays import cut_bytes, joined_bytes, run_starts, scramble
 from ledger_risk.session import shuffle_tasks
 
-_POSTING = np.dtype([("key", "<i8"), ("item", "<i8"), ("shared", "?")])
-_POSTINGS_PER_PART = 500_000
+KEY = np.dtype("<i8")
 
+_POSTING = np.dtype([("key", KEY), ("item", "<i8"), ("shared", "?")])
+_POSTINGS_PER_PART = 500_000
 
-def _sorted_and_marked(
-    keys: np.ndarray, items: np.ndarray, shared: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort postings by key, and mark all of a key that has several items or any marked posting."""
-    order = np.argsort(keys)
-    keys, items, shared = keys[order], items[order], shared[order]
-    shared[1:] |= (keys[1:] == keys[:-1]) & (items[1:] != items[:-1])
-    starts = run_starts(keys)
-    lengths = np.diff(starts, append=len(keys))
-    return keys, items, np.repeat(np.logical_or.reduceat(shared, starts), lengths)
 
+def _is_repeated(ordered: np.ndarray) -> np.ndarray:
+    follows_equal = np.concatenate([[False], ordered[1:] == ordered[:-1], [False]])
+    return follows_equal[:-1] | follows_equal[1:]
 
-def _parcels(keys: np.ndarray, items: np.ndarray, parts: int) -> pa.RecordBatch:
-    """Pack postings into one binary value per part.
 
-    Only the first posting of a key goes to the part of that key. Further ones are already known
-    to be shared and go by their item, so a hot key does not swell any part.
-    """
-    keys, items, shared = _sorted_and_marked(keys, items, np.zeros(len(keys), bool))
-    routes, firsts = keys ^ items, run_starts(keys)
-    routes[firsts] = keys[firsts]
-    targets = (scramble(routes.view(np.uint64)) >> np.uint64(32)) % np.uint64(parts)
-    targets = targets.astype(np.min_scalar_type(parts))
-    order = np.argsort(targets, kind="stable")
-    packed = np.rec.fromarrays([keys[order], items[order], shared[order]], dtype=_POSTING)
+def _parcels(postings: list[np.ndarray], routes: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Pack postings into one binary value for each part that their `routes` hash to."""
+    targets = (scramble(routes.view(np.uint64)) >> 32) % parts
+    order = np.argsort(targets.astype(np.min_scalar_type(parts)), kind="stable")
+    packed = np.rec.fromarrays([column[order] for column in postings], dtype=_POSTING)
     starts = run_starts(targets[order])
-    parcels = cut_bytes(packed.tobytes(), np.append(starts, len(keys)) * _POSTING.itemsize)
-    numbers = targets[order[starts]].astype(np.int64)
+    parcels = cut_bytes(packed.tobytes(), np.append(starts, len(packed)) * _POSTING.itemsize)
+    numbers = targets[order[starts]].astype(np.int32)
     return pa.record_batch({"part": numbers, "parcel": parcels.cast(pa.binary())})
 
 
+def _dealt(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send the first posting of a key to the part of that key.
+
+    Further ones, in the same batch or the next, are already known to be shared and go by their
+    item. A hot key thus adds to its own part only one posting per task.
+    """
+    recent = np.array([], KEY)
+    for batch in batches:
+        data, offsets = joined_bytes(batch["keys"])
+        keys = np.frombuffer(data, KEY)
+        items = np.repeat(batch["item"].to_numpy(), np.diff(offsets) // KEY.itemsize)
+        order = np.argsort(keys)
+        keys, items = keys[order], items[order]
+        is_further = pc.is_in(keys, pa.array(recent)).to_numpy(zero_copy_only=False)
+        is_further[1:] |= keys[1:] == keys[:-1]
+        shared = is_further | _is_repeated(keys)
+        recent = keys[is_further]
+        yield _parcels([keys, items, shared], np.where(is_further, keys ^ items, keys), parts)
+
+
 def _shared_in_part(parcels: pa.Table) -> pa.Table:
     found = np.frombuffer(b"".join(parcels["parcel"].to_pylist()), _POSTING)
-    columns = (np.ascontiguousarray(found[name]) for name in _POSTING.names)
-    keys, items, shared = _sorted_and_marked(*columns)
-    postings = pa.table({"key": keys[shared], "item": items[shared]})
-    return postings.group_by(["key", "item"], use_threads=False).aggregate([])
+    keys, shared = found["key"].copy(), found["shared"].copy()
+    order = np.argsort(keys)
+    shared[order[_is_repeated(keys[order])]] = True
+    return pa.table({"key": keys[shared], "item": found["item"][shared]})
 
 
-def shared_postings(
-    rows: DataFrame,
-    postings_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
-    expected: int,
-) -> DataFrame:
+def shared_postings(rows: DataFrame, expected: int) -> DataFrame:
     """The postings (`key`, `item`) of all keys that at least two items have.
 
     Nearly all keys of a corpus are unique, and as rows they would cost several times more to
     shuffle and count than they do in packed parcels.
 
     Args:
-        rows: The input. An item that is in several of its batches may be repeated in the result.
-        postings_of: Gives the distinct postings of a batch, as signed 64-bit keys and items.
+        rows: A unique `item` with its distinct `keys`, as the bytes of `KEY` values. They must be
+            stored or sorted, so that a task which is run again meets them in the same order.
         expected: About how many postings there are, to divide them into parts that fit in memory.
     """
     tasks = shuffle_tasks(rows.sparkSession)
     parts = tasks * max(math.ceil(expected / _POSTINGS_PER_PART / tasks), 1)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, items in map(postings_of, batches):
-            if len(keys):
-                yield _parcels(keys, items, parts)
-
-    parcels = rows.mapInArrow(pack, "part long, parcel binary")
-    placed = parcels.selectExpr("int(part) AS part", "parcel").repartitionById(tasks, "part")
+    packed = rows.select("item", "keys").where("octet_length(keys) > 0")
+    parcels = packed.mapInArrow(partial(_dealt, parts), "part int, parcel binary")
+    placed = parcels.repartitionById(tasks, "part")
     return placed.groupBy("part").applyInArrow(_shared_in_part, "key long, item long")

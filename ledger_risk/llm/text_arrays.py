@@ -8,8 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-# 2^64 divided by the golden ratio: an odd multiplier with well-spread bits.
+# Odd multipliers with well-spread bits, close to 2^64 and 2^32 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+MULTIPLIER_32 = np.uint32(0x9E3779B1)
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -40,17 +41,24 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
-def utf8_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
-    """The texts joined end to end, with their offsets. A null text is empty."""
-    encoded = texts.fill_null("").cast(pa.large_binary())
-    return b"".join(encoded.to_pylist()), offsets_of(pc.binary_length(encoded).to_numpy())
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    ordered = np.sort(values)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
+def joined_bytes(values: pa.Array) -> tuple[bytes, np.ndarray]:
+    """Binary values, or texts in UTF-8, joined end to end, with their offsets. A null is empty."""
+    encoded = values.cast(pa.large_binary()).fill_null(b"")
+    joined = b"".join(encoded.to_numpy(zero_copy_only=False))
+    return joined, offsets_of(pc.binary_length(encoded).to_numpy())
 
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The characters of non-null texts joined end to end, and the text that each belongs to."""
-    points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), "<u4")
-    lengths = pc.utf8_length(texts).to_numpy()
-    return points, np.repeat(np.arange(len(texts), dtype=np.uint32), lengths)
+    """The characters of non-null texts joined end to end, with their offsets."""
+    strings = texts.to_numpy(zero_copy_only=False)
+    points = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
+    return points, offsets_of(np.fromiter(map(len, strings), np.int64, len(strings)))
 
 
 def cut_bytes(data: bytes | np.ndarray, cuts: np.ndarray) -> pa.Array:
@@ -83,6 +91,7 @@ class Words:
 
     Attributes:
         values: Each word in UTF-8.
+        numbers: The place of each word among the distinct words of these texts.
         hashes: A 64-bit hash of each word.
         bounds: The first word of each text, and the end of the last.
         starts: The byte at which each word starts in the joined texts.
@@ -90,6 +99,7 @@ class Words:
     """
 
     values: pa.Array
+    numbers: np.ndarray
     hashes: np.ndarray
     bounds: np.ndarray
     starts: np.ndarray
@@ -98,7 +108,7 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array, word_bytes: bytes) -> "Words":
         """Take the longest runs of `word_bytes` as words. A null text has none."""
-        data, offsets = utf8_bytes(texts)
+        data, offsets = joined_bytes(texts)
         inside = in_class(data, word_bytes)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = inside[1:] != inside[:-1]
@@ -109,8 +119,8 @@ class Words:
         encoded = values.dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        bounds = np.searchsorted(starts, offsets)
-        return cls(values, hashes[encoded.indices.to_numpy()], bounds, starts, offsets)
+        numbers, bounds = encoded.indices.to_numpy(), np.searchsorted(starts, offsets)
+        return cls(values, numbers, hashes[numbers], bounds, starts, offsets)
 
     def of_text(self, number: int) -> list[bytes]:
         """The words of one text."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from ledger_risk.llm.batches import broadcast, portions
-from ledger_risk.llm.text_arrays import byte_class, cut_bytes, in_class, offsets_of, utf8_bytes
+from ledger_risk.llm.text_arrays import byte_class, cut_bytes, in_class, joined_bytes, offsets_of
 
 TOKEN = np.dtype("<u4")
 
@@ -31,7 +31,7 @@ _VISIBLE_LEAD = byte_class(rb"[\xC3-\xDF]")
 
 
 def _splits_at_words(definition: dict) -> bool:
-    """Whether this is a plain byte-level BPE, whose tokens never cross the cuts of `_chunk_cuts`."""
+    """Whether this is a plain byte-level BPE, whose tokens never cross the `_chunk_cuts`."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     return (
@@ -106,7 +106,7 @@ class Encoder:
             ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in strings]
             lists = pa.array(ids, pa.large_list(pa.uint32()))
             return lists.values.to_numpy(), lists.offsets.to_numpy()
-        data, offsets = utf8_bytes(texts)
+        data, offsets = joined_bytes(texts)
         cuts = _chunk_cuts(data, offsets)
         chunks = cut_bytes(data, cuts).dictionary_encode()
         lists = self._ids_of(chunks.dictionary).take(chunks.indices)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledger_risk.llm.line_dedup import LineRule, band_keys, drop_duplicate_lines
+from ledger_risk.llm.line_dedup import LineRule, drop_duplicate_lines
 from tests.builders import rows_of
 from tests.llm.corpus import documents, edited, has_its_extras, prose, similar_components
 
@@ -54,12 +54,17 @@ def test_nulls_and_repeated_rows_have_defined_results(spark):
     assert has_its_extras(found)
 
 
+def test_a_text_of_very_many_lines_can_be_filtered_afterwards(spark):
+    found = drop_duplicate_lines(documents(spark, [(1, "twice" + "\n" * 200_000 + "twice")]))
+    assert rows_of(found.where("text != ''"), "text") == [("twice" + "\n" * 199_999,)]
+
+
 @pytest.mark.parametrize("shingles", [9, 45, 900])
 def test_banding_finds_nearly_all_pairs_at_the_threshold(shingles):
     shift = shingles // 9
     sources = [prose(n, shingles) for n in range(1_500)]
     ones, others = ([text[at : at + shingles + 4] for text in sources] for at in (0, shift))
-    own, theirs = (band_keys(pa.array(lines), LineRule()) for lines in (ones, others))
+    own, theirs = (LineRule().banding().keys(pa.array(lines)) for lines in (ones, others))
     assert LineRule().recall(0.8) > 0.996
     assert (own == theirs).any(axis=1).mean() > 0.985
     assert not (own == np.roll(theirs, 1, axis=0)).any()

@@ -16,7 +16,7 @@ from ledger_risk.session import shuffle_tasks
 from ledger_risk.sources.scratch import checkpoint
 
 _KEY, _PLACE, _ORIGIN = "_key", "_place", "_origin"
-_CUTS, _SLICE, _TASK = "_cuts", "_slice", "_task"
+_CUTS, _IS_CUT, _SLICE, _TASK = "_cuts", "_is_cut", "_slice", "_task"
 
 # The sample only places the cuts; no result depends on it.
 _SAMPLES_PER_TASK = 32
@@ -52,7 +52,7 @@ def running_max(value: Column | str) -> Running:
 
 
 def _cuts(located: DataFrame, tasks: int) -> DataFrame:
-    """Fewer than `tasks` places that divide the rows about evenly, as a sorted list for each key."""
+    """Fewer than `tasks` places that divide the rows about evenly, as a sorted list per key."""
     share = min(_SAMPLES_PER_TASK * tasks / max(located.count(), 1), 1.0)
     sample = located.select(_KEY, _PLACE).sample(share, seed=0)
     in_order = sample.agg(F.sort_array(F.collect_list(F.struct(_KEY, _PLACE))).alias("sample"))
@@ -62,13 +62,15 @@ def _cuts(located: DataFrame, tasks: int) -> DataFrame:
 
 
 def _with_slice(rows: DataFrame, tasks: int) -> DataFrame:
-    """Count the cuts at or before each row by binary search; null for a key without cuts."""
-    rows = rows.withColumn(_SLICE, F.when(F.col(_CUTS).isNotNull(), 0))
+    """Count the cuts at or before each row by binary search."""
+    rows = rows.withColumns({_IS_CUT: F.col(_CUTS).isNotNull(), _SLICE: F.lit(0)})
     for bit in reversed(range(tasks.bit_length())):
         further = f"{_SLICE} + {1 << bit}"
         is_passed = f"get({_CUTS}, {further} - 1) <= {_PLACE}"
         rows = rows.withColumn(_SLICE, F.expr(f"if({is_passed}, {further}, {_SLICE})"))
-    return rows
+    # To trace a join key or a filter, the optimiser would inline each step three times into the
+    # next. It does not look through a generator.
+    return rows.withColumn(_SLICE, F.explode(F.array(_SLICE)))
 
 
 @dataclass(frozen=True)
@@ -92,16 +94,16 @@ class OrderedRows:
         tagged = checkpoint(rows.withColumn(_ORIGIN, F.spark_partition_id()))
         located = tagged.withColumns({_KEY: F.struct(*keys), _PLACE: F.struct(*order, _ORIGIN)})
         with_cuts = located.join(F.broadcast(_cuts(located, tasks)), _KEY, "left")
-        sliced = _with_slice(with_cuts, tasks).select(*rows.columns, _SLICE)
+        sliced = _with_slice(with_cuts, tasks).select(*rows.columns, _IS_CUT, _SLICE)
         # Hashing would send several slices of a hot key to one task.
-        task = F.pmod(F.hash(*keys) + F.zeroifnull(_SLICE).cast("long"), F.lit(tasks))
+        task = F.pmod(F.hash(*keys) + F.col(_SLICE).cast("long"), F.lit(tasks))
         sliced = sliced.withColumn(_TASK, task.cast("int"))
         return cls(sliced, sliced.repartitionById(tasks, _TASK), keys, order)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all running columns added so far."""
-        return self.sliced.drop(_SLICE, _TASK)
+        return self.sliced.drop(_IS_CUT, _SLICE, _TASK)
 
     def running(self, **measures: Running) -> "OrderedRows":
         """Add one column per measure."""
@@ -119,7 +121,7 @@ class OrderedRows:
 
     def _carried(self, measures: dict[str, Running]) -> DataFrame:
         """For each key that continues into a slice, its aggregates over the earlier slices."""
-        of_cut_keys = self.sliced.where(F.col(_SLICE).isNotNull())
+        of_cut_keys = self.sliced.where(_IS_CUT)
         totals = of_cut_keys.groupBy(*self.keys, _SLICE).agg(
             *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
         )

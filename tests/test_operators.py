@@ -46,6 +46,14 @@ def test_running_aggregates_equal_plain_windows(spark):
     )
 
 
+def test_running_aggregates_can_be_planned_for_a_large_cluster(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    configure("spark.sql.shuffle.partitions", "20000")
+    table = spark.range(100, numPartitions=1).selectExpr("id % 2 AS key", "id AS step")
+    totals = OrderedRows.of(table, ["key"], ["step"]).running(total=running_sum("step")).rows
+    assert len(totals._jdf.queryExecution().optimizedPlan().toString()) < 10_000
+
+
 def test_asof_join_finds_the_last_entry(spark):
     chance = random.Random(2)
     history = [(chance.choice("ahh"), chance.randrange(10, 60), n) for n in range(60)]
@@ -127,8 +135,8 @@ def test_the_pairs_of_one_burst_come_from_several_tasks(spark, configure):
     left = spark.range(300).selectExpr("id", "greatest(id, 280) AS key")
     right = spark.range(100, 290).selectExpr("id", "greatest(id, 280) AS key")
     pairs = tiled_pairs(left, right, ["key"], tile_rows=40)
-    plain = left.join(right.toDF("other", "key"), "key")
-    assert rows_of(pairs.selectExpr("left.id", "right.id AS other")) == rows_of(plain, "id", "other")
+    plain = left.join(right.toDF("other", "key"), "key").select("id", "other")
+    assert rows_of(pairs.selectExpr("left.id", "right.id AS other")) == rows_of(plain)
     assert largest_partition_share(pairs) < 0.35
 
 

@@ -21,14 +21,16 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 _PIECE = 256
 
 
-def _terms(words: Column) -> Column:
-    """Each word with the next one, if any, as a term with a `hash` and its length as `weight`."""
+def _vote_count(term: str, weight: str) -> Column:
+    """The aggregate that sets each bit which more than half the weight of the term hashes has.
 
-    def term(word: Column, following: Column) -> Column:
-        weight = F.length(word) + F.zeroifnull(F.length(following))
-        return F.struct(F.xxhash64(word, following).alias("hash"), weight.alias("weight"))
-
-    return F.zip_with(words, F.slice(words, 2, F.array_size(words)), term)
+    One sum counts for two bits, in its two halves.
+    """
+    half = BITS // 2
+    sums = [f"sum(({term} >> {bit} & {2**half + 1}) * {weight})" for bit in reversed(range(half))]
+    in_favour = [f"{each} >> {shift} & {2**half - 1}" for shift in (half, 0) for each in sums]
+    bits = (f"if(2 * ({votes}) > sum({weight}), '1', '0')" for votes in in_favour)
+    return F.expr(f"bigint(conv(concat({', '.join(bits)}), 2, -10))")
 
 
 def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -43,20 +45,19 @@ def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFram
     equal keys and text give one row, null keys included. Other columns are ignored, and an empty
     table gives an empty result.
     """
-    version, words, term = (unused_name(docs, name) for name in ("_version", "_words", "_term"))
+    names = ("_version", "_words", "_place", "_word", "_next", "_term", "_weight")
+    version, words, place, word, following, term, weight = (unused_name(docs, n) for n in names)
     text = F.col("text").cast("string")
-    split = docs.select(
-        *keys,
-        F.xxhash64(text).alias(version),
-        F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0).alias(words),
+    split = F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+    length = F.zeroifnull(F.length(word)) + F.zeroifnull(F.length(following))
+    terms = (
+        docs.select(*keys, F.xxhash64(text).alias(version), split.alias(words))
+        .select("*", F.posexplode_outer(words).alias(place, word))
+        .withColumn(following, F.get(words, F.col(place) + 1))
+        .withColumns({term: F.xxhash64(word, following), weight: length})
     )
-    terms = split.select(*keys, version, F.explode_outer(_terms(F.col(words))).alias(term))
-    in_favour = [f"sum(({term}.hash >> {bit} & 1) * {term}.weight)" for bit in range(BITS)]
-    bits = [
-        f"if(2 * {votes} > sum({term}.weight), '1', '0')" for votes in reversed(in_favour)
-    ]
-    fingerprint = F.expr(f"bigint(conv(concat({', '.join(bits)}), 2, -10))")
-    return terms.groupBy(*keys, version).agg(fingerprint.alias("fingerprint")).drop(version)
+    counted = terms.groupBy(*keys, version).agg(_vote_count(term, weight).alias("fingerprint"))
+    return counted.drop(version)
 
 
 def hamming_distance(one: Column, other: Column) -> Column:

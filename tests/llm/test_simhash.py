@@ -55,7 +55,8 @@ def clustered_prints():
     chance = random.Random(1)
 
     def flipped(value, places, most):
-        return value ^ sum(1 << bit for bit in chance.sample(range(places), chance.randint(0, most)))
+        bits = chance.sample(range(places), chance.randint(0, most))
+        return value ^ sum(1 << bit for bit in bits)
 
     centres = [chance.getrandbits(64) for _ in range(60)]
     values = [centres[0]] * 50 + [flipped(centres[0], 20, 7) for _ in range(600)] + centres

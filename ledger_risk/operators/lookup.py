@@ -57,10 +57,10 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     return salted.join(copied, [*keys, _TASK], how).drop(_TASK)
 
 
-def lookup_join(
+def stored_lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join to a `table` with one row per key, balanced however hot a key is.
+    """An inner or left join to a stored `table` with one row per key, balanced for hot keys too.
 
     The table is measured, and broadcast if it is within the session's broadcast limit. Beyond
     that, the rows of hot keys are cut into pieces that each get a copy of their table row. This
@@ -68,7 +68,13 @@ def lookup_join(
     """
     if rows.select(*keys).dtypes != table.select(*keys).dtypes:
         raise TypeError("keys must have the same types on both sides, or their hashes would differ")
-    table = checkpoint(table)
     if _size_in_bytes(table) <= _broadcast_limit(table.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
     return _salted_join(rows, table, keys, how)
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `stored_lookup_join` to a table that has yet to be computed."""
+    return stored_lookup_join(rows, checkpoint(table), keys, how)

@@ -105,35 +105,41 @@ def _buckets(lines: DataFrame, rule: LineRule, workspace: Workspace) -> DataFram
     return buckets
 
 
+def _by_document(lines: DataFrame, gathered: Column) -> DataFrame:
+    """Each `identity` in the `place` of some lines, with what is `gathered` from its own."""
+    # The lines of a document are scattered, so gathering them before the shuffle saves nothing.
+    # Plain keys sort much faster than a struct.
+    flat = lines.select("*", "place.identity.*").repartition("digest", "doc_id")
+    grouped = flat.groupBy("digest", "doc_id").agg(gathered.alias("gathered"))
+    return grouped.selectExpr("struct(doc_id, digest) AS identity", "gathered")
+
+
 def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """The `item`, `place` and `text` of some lines. Only their own documents are split."""
-    wanted = lines.groupBy("place.identity").agg(F.expr("collect_list(struct(item, place)) wanted"))
+    wanted = _by_document(lines, F.collect_list(F.struct("item", "place.number")))
     found = wanted.hint("shuffle_hash").join(texts, "identity").dropDuplicates(["identity"])
-    split = found.select("wanted", F.split("text", "\n").alias("lines"))
-    each = split.select(F.inline("wanted"), "lines")
-    return each.selectExpr("item", "place", "get(lines, place.number) AS text")
+    each = found.withColumn("lines", F.split("text", "\n")).select("*", F.inline("gathered"))
+    return each.selectExpr("item", "struct(identity, number) place", "get(lines, number) text")
 
 
 def _kept_numbers(lines: DataFrame, linked: DataFrame) -> DataFrame:
     """By document, all distinct `lines` but the `linked` ones after the first of a `component`."""
     firsts = linked.groupBy("component").agg(F.min("place").alias("place"))
     places = (
-        lines.selectExpr("place.*", "'distinct' AS role")
-        .union(linked.selectExpr("place.*", "'linked'"))
-        .union(firsts.selectExpr("place.*", "'first'"))
+        lines.selectExpr("place", "'distinct' AS role")
+        .union(linked.selectExpr("place", "'linked'"))
+        .union(firsts.selectExpr("place", "'first'"))
     )
 
     def numbers(role: str) -> Column:
-        return F.collect_list(F.when(F.col("role") == role, F.col("number")))
+        return F.collect_list(F.when(F.col("role") == role, F.col("place.number")))
 
     kept = F.array_except(numbers("distinct"), F.array_except(numbers("linked"), numbers("first")))
-    # The lines of a document are scattered, so gathering them before the shuffle saves nothing.
-    by_document = places.repartition("identity").groupBy("identity")
-    return by_document.agg(F.sort_array(kept).alias("numbers"))
+    return _by_document(places, F.sort_array(kept))
 
 
 def _kept_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
-    """Each document's `identity` with the ascending `numbers` of the lines that stay, if any do."""
+    """Each document's `identity` with the ascending numbers of the lines that stay, if any do."""
     shingles = partial(character_shingles, rule.shingle_chars)
     test = JaccardTest(shingles, exact_threshold(rule.similarity), rule.block_bytes)
     texts = docs.select(_identity().alias("identity"), F.col("text").cast("string"))
@@ -148,13 +154,21 @@ def _kept_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
         return workspace.keep(_kept_numbers(lines, candidates.join(components, "item")))
 
 
-def _only_lines(text: Column, numbers: Column) -> Column:
-    def picked(lines: Column) -> Column:
-        return F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")
+def _rewritten(numbers: Column) -> Column:
+    """The new `text`, `n_lines` and `n_removed` of a document that keeps the given lines."""
+
+    def rewrite(lines: Column) -> Column:
+        count = F.zeroifnull(F.array_size(lines)).cast("long")
+        text = F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")
+        return F.struct(
+            F.when(lines.isNotNull(), text).alias("text"),
+            count.alias("n_lines"),
+            (count - F.array_size(numbers)).alias("n_removed"),
+        )
 
     # As an argument the lines are split once. As a column, a later filter would have Spark split
     # them again for every number.
-    return F.transform(F.array(F.split(text, "\n")), picked)[0]
+    return F.transform(F.array(F.split(F.col("text").cast("string"), "\n")), rewrite)[0]
 
 
 def drop_duplicate_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
@@ -174,13 +188,6 @@ def drop_duplicate_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFr
     key, kept = unused_name(docs, "_identity"), unused_name(docs, "_kept")
     survivors = _kept_lines(docs, rule).toDF(key, kept).hint("shuffle_hash")
     joined = docs.withColumn(key, _identity()).join(survivors, key, "left")
-    text, numbers = F.col("text").cast("string"), F.coalesce(kept, F.array())
-    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
-    count = F.zeroifnull(breaks + 1).cast("long")
-    removed = count - F.array_size(numbers)
-    result = {
-        "text": F.when(removed > 0, _only_lines(text, numbers)).otherwise(text),
-        "n_lines": count,
-        "n_removed": removed,
-    }
-    return joined.withColumns(result).drop(key, kept)
+    rewritten = joined.withColumn(kept, _rewritten(F.coalesce(kept, F.array())))
+    results = {name: F.col(kept)[name] for name in ("text", "n_lines", "n_removed")}
+    return rewritten.withColumns(results).drop(key, kept)

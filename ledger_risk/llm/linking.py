@@ -13,7 +13,6 @@
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -26,13 +25,13 @@ from ledger_risk.llm.postings import KEY, shared_postings
 from ledger_risk.llm.shingles import ShingleSet
 from ledger_risk.llm.union_find import union_find
 from ledger_risk.operators.grouped import with_group_totals
-from ledger_risk.operators.lookup import lookup_join
+from ledger_risk.operators.lookup import stored_lookup_join
 from ledger_risk.session import shuffle_tasks
 from ledger_risk.sources.scratch import Workspace
 
-_LINK = pa.schema({"item": pa.int64(), "other": pa.int64()})
-_PROFILE = pa.schema(
-    dict.fromkeys(["leader", "item", "label", "home", "seats", "size"], pa.int64())
+# A row is either a link from `item` to `other`, or else the profile of `item` under a `leader`.
+_FINDING = pa.schema(
+    dict.fromkeys(["item", "other", "leader", "seats", "size"], pa.int64())
     | {"additions": pa.binary()}
 )
 
@@ -99,7 +98,7 @@ def _profiles(rows: list[dict], sets: list[ShingleSet]) -> Iterator[dict]:
     """The `size` of each row of a block, and keys of its `additions` to the leader's set."""
     for row, own in zip(rows, sets):
         # The leader heads every block, but belongs to the first.
-        if row["item"] != row["leader"] or not row["block"]:
+        if row["item"] != row["leader"] or not row["tile"]:
             keys = own.hashes_beyond(sets[0]) ^ row["leader"]
             yield row | {"size": own.size, "additions": keys.astype(KEY).tobytes()}
 
@@ -116,20 +115,17 @@ def _bundled_tiles(rows: Iterator[dict]) -> Iterator[list[list[dict]]]:
         yield bundle
 
 
-def _per_tile(
-    texts: DataFrame,
-    test: JaccardTest,
-    tiles: DataFrame,
-    function: Callable[[list[dict], list[ShingleSet]], Iterator[dict]],
-    schema: pa.Schema,
-) -> DataFrame:
-    """Call `function` with the rows of each `tile`, askers and leaders first, and their sets."""
+def _findings(tiles: DataFrame, texts: DataFrame, test: JaccardTest) -> DataFrame:
+    """The links within each `tile`, and the profiles of its rows where it `is_partial`."""
 
-    def apply(rows: Iterator[dict]) -> Iterator[dict]:
+    def examine(rows: Iterator[dict]) -> Iterator[dict]:
         for bundle in _bundled_tiles(rows):
             sets = iter(test.shingles(pa.array([row["text"] for tile in bundle for row in tile])))
             for tile in bundle:
-                yield from function(tile, list(islice(sets, len(tile))))
+                own_sets = list(islice(sets, len(tile)))
+                yield from test.spanning_links(tile, own_sets)
+                if tile[0]["is_partial"]:
+                    yield from _profiles(tile, own_sets)
 
     # The tiles of a leader go to consecutive tasks, where unlike hashes they cannot pile up.
     tasks = shuffle_tasks(texts.sparkSession)
@@ -139,7 +135,7 @@ def _per_tile(
         .repartitionById(tasks, F.expr(f"int(pmod(hash(leader) + tile % {tasks}, {tasks}))"))
         .sortWithinPartitions("leader", "tile", F.desc("asks"), F.expr("item != leader"))
     )
-    return map_rows(placed, apply, schema)
+    return map_rows(placed, examine, _FINDING)
 
 
 def neighbourhoods(lists: DataFrame) -> DataFrame:
@@ -155,36 +151,37 @@ def neighbourhoods(lists: DataFrame) -> DataFrame:
     return led.where("length > 1").select("leader", "item").distinct()
 
 
-def _blocks(members: DataFrame) -> DataFrame:
+def _blocks(members: DataFrame, texts: DataFrame, workspace: Workspace) -> DataFrame:
     """One tile for each block, in which all rows meet."""
-    blocks = "if(item = leader, sequence(0, blocks - 1), array(pmod(xxhash64(item), blocks)))"
-    placed = members.withColumn("block", F.explode(F.expr(blocks))).drop("blocks")
-    return placed.selectExpr("*", "block AS tile", "true AS asks", "true AS answers")
-
-
-def _with_strays(members: DataFrame, components: DataFrame, workspace: Workspace) -> DataFrame:
-    """The neighbourhoods in which some member's `label` is not the leader's, their `home`."""
-    labels = members.join(components.toDF("item", "component"), "item", "left")
-    labelled = workspace.store(labels.withColumn("label", F.coalesce("component", "item")))
-    home = F.expr("max(if(item = leader, label, NULL))")
-    totals = {"home": home, "low": F.min("label"), "top": F.max("label")}
-    homed = with_group_totals(labelled, ["leader"], **totals)
-    return workspace.store(homed.where("low < top").drop("component", "low", "top"))
-
-
-def _with_limits(profiles: DataFrame, threshold: Fraction, workspace: Workspace) -> DataFrame:
-    """Add `limit`, the size beyond which no other member can be similar enough."""
-    numbered = profiles.withColumn("member", F.monotonically_increasing_id())
-    added = F.expr(f"octet_length(additions) DIV {KEY.itemsize}")
-    members = workspace.store(numbered.withColumn("added", added))
+    seated = members.join(texts.select("item", "seats"), "item").groupBy("leader")
+    needs = seated.agg(F.ceil(F.sum("seats") / _SEATS).alias("blocks"))
+    crowded = workspace.store(needs.where("blocks > 1"))
+    counted = stored_lookup_join(members, crowded, ["leader"], "left").fillna({"blocks": 1})
+    tile = "explode(if(item = leader, sequence(0, blocks - 1), array(pmod(hash(item), blocks))))"
+    return counted.selectExpr(
+        *("leader", f"{tile} AS tile", "item", "item AS label"),
+        *("true AS asks", "true AS answers", "blocks > 1 AS is_partial"),
+    )
+
+
+def _labelled(profiles: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each member's component as `label`, and whether it `is_home` in that of its leader."""
+    for node, name in (("item", "label"), ("leader", "home")):
+        found = stored_lookup_join(profiles, components.toDF(node, name), [node], "left")
+        profiles = found.withColumn(name, F.coalesce(name, node))
+    return profiles.withColumn("is_home", F.expr("label = home"))
+
+
+def _with_limits(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Add to each stored `member` its `limit`, the size beyond which no other can be similar."""
+    added = f"(octet_length(additions) DIV {KEY.itemsize})"
     postings = members.selectExpr("member AS item", "additions AS keys")
-    shared = shared_postings(postings, members.agg(F.sum("added")).first()[0])
+    shared = shared_postings(postings, members.selectExpr(f"sum({added})").first()[0])
     counts = shared.groupBy("item").count().toDF("member", "shared")
     wanted, whole = threshold.as_integer_ratio()
-    overlap = "cast(size - added + zeroifnull(shared) AS decimal(12, 0))"
+    overlap = f"cast(size - {added} + zeroifnull(shared) AS decimal(12, 0))"
     limit = F.expr(f"{overlap} * {whole + wanted} DIV {wanted} - size")
-    joined = members.drop("additions").join(counts, "member", "left")
-    return workspace.store(joined.withColumns({"limit": limit, "is_home": F.expr("label = home")}))
+    return members.join(counts, "member", "left").withColumn("limit", limit).drop("additions")
 
 
 def _size_classes(members: DataFrame) -> DataFrame:
@@ -211,8 +208,9 @@ def _meetings(members: DataFrame, threshold: Fraction, workspace: Workspace) ->
         AND class.largest + 1 >= size * {float(threshold)}D AND NOT (is_home AND class.is_home))"""
     own = """filter(classes, class -> limit >= size
         AND class.is_home = is_home AND size >= class.smallest AND size <= class.largest)"""
+    classes = workspace.store(_size_classes(members.where("limit >= size")))
     roles = (
-        lookup_join(members, _size_classes(members.where("limit >= size")), ["leader"])
+        stored_lookup_join(members, classes, ["leader"])
         .selectExpr("*", f"stack(2, true, {asked}, false, {own}) AS (asks, chosen)")
         .selectExpr("leader", "item", "label", "seats", "asks", "explode(chosen) AS class")
     )
@@ -224,7 +222,9 @@ def _meetings(members: DataFrame, threshold: Fraction, workspace: Workspace) ->
         f"explode(sequence(0, ceil(if(asks, class.seats, asking) / {_SEATS}) - 1)) AS other",
     )
     tile = "xxhash64(class, if(asks, array(own, other), array(other, own))) AS tile"
-    return strips.selectExpr("leader", tile, "item", "label", "asks", "NOT asks AS answers")
+    return strips.selectExpr(
+        "leader", tile, "item", "label", "asks", "NOT asks AS answers", "false AS is_partial"
+    )
 
 
 def verified_components(
@@ -239,21 +239,17 @@ def verified_components(
         test: Decides which candidates are linked.
         workspace: Holds the intermediate tables and the result.
     """
-    per_tile = partial(_per_tile, texts, test)
     seats = F.least(F.ceil(F.octet_length("text") / test.block_bytes * _SEATS), F.lit(_SEATS // 4))
-    seated = workspace.store(members.join(texts.select("item", seats.alias("seats")), "item"))
-    totals = with_group_totals(seated, ["leader"], blocks=F.sum("seats"))
-    blocked = workspace.store(totals.withColumn("blocks", F.ceil(F.col("blocks") / _SEATS)))
-    blocks = _blocks(blocked.drop("seats")).withColumn("label", F.col("item"))
-    links = workspace.store(per_tile(blocks, test.spanning_links, _LINK))
+    texts = texts.withColumn("seats", seats)
+    found = workspace.store(_findings(_blocks(members, texts, workspace), texts, test))
+    links = found.select("item", "other").dropna()
     components = union_find(links, workspace)
-    unsettled = _with_strays(blocked.where("blocks > 1"), components, workspace)
-    if not unsettled.isEmpty():
-        profiles = per_tile(_blocks(unsettled), _profiles, _PROFILE)
-        limited = _with_limits(profiles, test.threshold, workspace)
+    labelled = _labelled(found.where("other IS NULL").drop("other"), components)
+    crowds = workspace.store(labelled.withColumn("member", F.monotonically_increasing_id()))
+    if not crowds.where("NOT is_home").isEmpty():
+        limited = workspace.store(_with_limits(crowds, test.threshold))
         meetings = _meetings(limited, test.threshold, workspace)
-        further = workspace.store(per_tile(meetings, test.spanning_links, _LINK))
+        further = workspace.store(_findings(meetings, texts, test).select("item", "other"))
         if not further.isEmpty():
             components = union_find(links.union(further), workspace)
-    workspace.release(seated, blocked)
     return components.toDF("item", "component")

@@ -9,7 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from ledger_risk.llm.text_arrays import cut_bytes, joined_bytes, run_starts, scramble
+from ledger_risk.llm.text_arrays import (
+    cut_bytes,
+    joined_bytes,
+    run_starts,
+    scramble,
+    sorted_distinct,
+)
 from ledger_risk.session import shuffle_tasks
 
 KEY = np.dtype("<i8")
@@ -54,12 +60,30 @@ def _dealt(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield _parcels([keys, items, shared], np.where(is_further, keys ^ items, keys), parts)
 
 
-def _shared_in_part(parcels: pa.Table) -> pa.Table:
-    found = np.frombuffer(b"".join(parcels["parcel"].to_pylist()), _POSTING)
-    keys, shared = found["key"].copy(), found["shared"].copy()
-    order = np.argsort(keys)
-    shared[order[_is_repeated(keys[order])]] = True
-    return pa.table({"key": keys[shared], "item": found["item"][shared]})
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The postings of a part: in one go, unless frequent keys have swollen it."""
+    pending = bytearray()
+    for batch in batches:
+        pending += b"".join(batch["parcel"].to_pylist())
+        if len(pending) >= 2 * _POSTINGS_PER_PART * _POSTING.itemsize:
+            yield np.frombuffer(pending, _POSTING)
+            pending = bytearray()
+    if pending:
+        yield np.frombuffer(pending, _POSTING)
+
+
+def _shared_in_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hand out shared postings as soon as they are known, and remember only one entry per key."""
+    keys = items = settled = np.array([], KEY)
+    for found in _unpacked(batches):
+        shared = np.concatenate([np.zeros(len(keys), bool), found["shared"]])
+        keys, items = np.concatenate([keys, found["key"]]), np.concatenate([items, found["item"]])
+        order = np.argsort(keys)
+        shared[order[_is_repeated(keys[order])]] = True
+        shared |= np.isin(keys, settled)
+        yield pa.record_batch({"key": keys[shared], "item": items[shared]})
+        settled = sorted_distinct(np.concatenate([settled, keys[shared]]))
+        keys, items = keys[~shared], items[~shared]
 
 
 def shared_postings(rows: DataFrame, expected: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_risk.operators.grouped import with_group_totals
-from ledger_risk.operators.lookup import lookup_join
+from ledger_risk.operators.lookup import stored_lookup_join
 from ledger_risk.sources.scratch import Workspace
 
 LINKS_PER_TASK = 1_000_000
@@ -55,7 +55,7 @@ def union_find(
     bridges = rooted.where("component != root").select("component", "root").distinct()
     merged = union_find(workspace.store(bridges), workspace, links_per_task)
     own = workspace.store(rooted.select("node", "root").distinct())
-    labelled = lookup_join(own, merged.toDF("root", "component"), ["root"], "left")
+    labelled = stored_lookup_join(own, merged.toDF("root", "component"), ["root"], "left")
     result = workspace.store(labelled.selectExpr("node", "coalesce(component, root) AS component"))
     workspace.release(forests, rooted, own, merged)
     return result

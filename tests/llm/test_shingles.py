@@ -29,13 +29,16 @@ def test_sizes_and_distances_are_exact(shingles, glue, texts, width):
 
 
 @pytest.mark.usefixtures("many_slices")
-def test_exactly_the_shared_postings_stay_also_when_shuffles_are_lost(spark, configure):
+def test_shared_postings_are_exact_with_swollen_parts_and_lost_shuffles(
+    spark, configure, monkeypatch
+):
+    monkeypatch.setattr("ledger_risk.llm.postings._POSTINGS_PER_PART", 10)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     chance = random.Random(1)
     keys = {item: chance.sample(range(1, 2_000), item % 6) for item in range(600)}
     keys |= {item: [*keys[item], -1] for item in range(0, 600, 4)}
     rows = [(item, np.array(own, KEY).tobytes()) for item, own in keys.items()]
-    found = shared_postings(frame(spark, [*rows, (600, None)], "item bigint, keys binary"), 10**7)
+    found = shared_postings(frame(spark, [*rows, (600, None)], "item bigint, keys binary"), 150)
     holders = Counter(key for own in keys.values() for key in own)
     shared = [(key, item) for item, own in keys.items() for key in own if holders[key] > 1]
     assert rows_of(found) == collect_while_losing_shuffles(found) == sorted(shared)

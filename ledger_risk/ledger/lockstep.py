@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_risk.operators.grouped import with_group_totals
-from ledger_risk.operators.lookup import lookup_join
+from ledger_risk.operators.lookup import lookup_join, stored_lookup_join
 from ledger_risk.operators.overlap import overlapping_pairs
 from ledger_risk.sources.scratch import checkpoint
 
@@ -30,11 +30,11 @@ def lockstep_pairs(events: DataFrame, min_shared: int = 3) -> DataFrame:
     memberships = _memberships(events)
     sizes = checkpoint(memberships.groupBy("owner").count())
     pairs = overlapping_pairs(memberships, min_shared).toDF("wallet_a", "wallet_b", "shared_slots")
-    return (
-        pairs.join(sizes.toDF("wallet_a", "slots_a"), "wallet_a")
-        .join(sizes.toDF("wallet_b", "slots_b"), "wallet_b")
-        .selectExpr(*pairs.columns, "shared_slots / (slots_a + slots_b - shared_slots) AS overlap")
-    )
+    sized = checkpoint(pairs)
+    for wallet, slots in (("wallet_a", "slots_a"), ("wallet_b", "slots_b")):
+        sized = stored_lookup_join(sized, sizes.toDF(wallet, slots), [wallet])
+    overlap = "shared_slots / (slots_a + slots_b - shared_slots) AS overlap"
+    return sized.selectExpr(*pairs.columns, overlap)
 
 
 def _sharing(memberships: DataFrame) -> DataFrame:
@@ -76,7 +76,8 @@ def lockstep_links(events: DataFrame, min_overlap: float, min_shared: int = 3) -
     partners = overlapping_pairs(checkpoint(led), min_shared).selectExpr(
         "stack(2, owner_a, owner_b, owner_b, owner_a) AS (leader, partner)", "shared"
     )
-    across = members.where("NOT follows").join(partners, "leader").where(overlaps("shared", "partner"))
+    unlinked = members.where("NOT follows")
+    across = unlinked.join(partners, "leader").where(overlaps("shared", "partner"))
     within = members.where("follows").select("wallet", "leader.wallet")
     ends = within.union(across.select("wallet", "partner.wallet")).toDF("one", "other")
     return ends.selectExpr("least(one, other) wallet_a", "greatest(one, other) wallet_b").distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledger_risk.functions.scores import MAX_SCORE
 from ledger_risk.ledger.events import action_is
 from ledger_risk.operators import graph
-from ledger_risk.operators.lookup import lookup_join
+from ledger_risk.operators.lookup import lookup_join, stored_lookup_join
 from ledger_risk.rules import LIQUIDATION
 from ledger_risk.sources.scratch import scratch_table
 
@@ -41,15 +41,12 @@ def funding_roots(edges: DataFrame) -> DataFrame:
     """Trace each wallet's first tokens back, as long as each funder was funded still earlier."""
     funders = scratch_table(first_funders(edges))
     upstream = funders.selectExpr("wallet AS target", "funded_at AS target_funded_at")
-    pointers = (
-        funders.withColumn("target", F.coalesce("funder", "wallet"))
-        .join(upstream, "target")
-        .selectExpr(
-            "wallet AS node",
-            "target",
-            "int(funder IS NOT NULL) AS steps",
-            "coalesce(target_funded_at < funded_at, false) AS continues",
-        )
+    targeted = funders.withColumn("target", F.coalesce("funder", "wallet"))
+    pointers = stored_lookup_join(targeted, upstream, ["target"]).selectExpr(
+        "wallet AS node",
+        "target",
+        "int(funder IS NOT NULL) AS steps",
+        "coalesce(target_funded_at < funded_at, false) AS continues",
     )
     roots = graph.follow_pointers(pointers).toDF("wallet", "root_wallet", "depth")
     return funders.drop("funded_at").join(roots, "wallet")

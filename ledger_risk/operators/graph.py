@@ -1,8 +1,8 @@
 """Graph algorithms as loops of joins.
 
 Loops write scratch tables, so plans stay short and a lost executor costs little, and they run until
-the answer is settled. A join of two stored tables lets Spark broadcast a side that is really small
-and otherwise split the partition of a hub. Where joins are chained, hubs are salted instead.
+the answer is settled. Wherever many rows can look up one node, the join broadcasts a table that
+measures small enough, and otherwise spreads the rows of hubs over tasks.
 """
 
 import math
@@ -10,8 +10,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_risk.operators.lookup import lookup_join
-from ledger_risk.sources.scratch import scratch_folder, scratch_table, write_table
+from ledger_risk.operators.lookup import lookup_join, stored_lookup_join
+from ledger_risk.sources.scratch import Workspace, scratch_folder, scratch_table, write_table
 
 _BLEND_STATE = ("pieces", "base", "value")
 
@@ -22,6 +22,16 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return pairs.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)").distinct()
 
 
+def _doubled(state: DataFrame) -> DataFrame:
+    """Extend each walk that continues by the walk of its target."""
+    onward = state.selectExpr("node AS target", "struct(target, steps, continues) AS onward")
+    longer = stored_lookup_join(state.where("continues"), onward, ["target"]).selectExpr(
+        "node", "onward.target", "steps + onward.steps AS steps", "onward.continues"
+    )
+    # Without coalescing, every pass would write more files than the one before.
+    return state.where("NOT continues").unionByName(longer).coalesce(state.rdd.getNumPartitions())
+
+
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Follow chains of pointers to their ends, doubling the distance covered in every pass.
 
@@ -32,24 +42,20 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Returns:
         `node`, its final `target` and the total `steps`, for all walks that end.
     """
-    state, unfinished = scratch_table(pointers), math.inf
-    # When a pass finishes no walk, those that are left run in circles.
-    while 0 < (left := state.where("continues").count()) < unfinished:
-        walks, unfinished = state.where("continues").alias("walk"), left
-        longer = walks.join(state.alias("onward"), F.expr("walk.target = onward.node")).selectExpr(
-            "walk.node", "onward.target", "walk.steps + onward.steps AS steps", "onward.continues"
-        )
-        # Without coalescing, every pass would write more files than the one before.
-        both = state.where("NOT continues").unionByName(longer)
-        state = scratch_table(both.coalesce(state.rdd.getNumPartitions()))
-    return state.where("NOT continues").drop("continues")
+    with Workspace(pointers.sparkSession) as workspace:
+        state, unfinished = workspace.store(pointers), math.inf
+        # When a pass finishes no walk, those that are left run in circles.
+        while 0 < (left := state.where("continues").count()) < unfinished:
+            state, unfinished = workspace.replace(state, _doubled(state)), left
+        return workspace.retain(state).where("NOT continues").drop("continues")
 
 
 def _merge_with_least_neighbour(links: DataFrame) -> DataFrame:
     """Group nodes by pointing each at its least neighbour; a group's `target` is its least node."""
     hooks = scratch_table(links.groupBy("node").agg(F.min("neighbour").alias("parent")))
+    hooked = stored_lookup_join(hooks, hooks.toDF("parent", "grandparent"), ["parent"])
     # Every chain of such pointers ends in two nodes that point at each other.
-    pointers = hooks.join(hooks.toDF("parent", "grandparent"), "parent").selectExpr(
+    pointers = hooked.selectExpr(
         "node",
         "least(parent, grandparent) AS target",
         "0 AS steps",
@@ -68,21 +74,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     if links.isEmpty():
         return links.toDF("node", "component")
     groups = _merge_with_least_neighbour(links)
-    between_groups = (
-        links.where("node < neighbour")
-        .join(groups, "node")
-        .join(groups.toDF("neighbour", "other_target"), "neighbour")
-        .select("target", "other_target")
-    )
-    merged = connected_components(both_directions(between_groups)).toDF("target", "component")
-    labelled = groups.join(merged, "target", "left")
+    ends = links.where("node < neighbour")
+    for end, group in (("node", "target"), ("neighbour", "other_target")):
+        ends = stored_lookup_join(ends, groups.toDF(end, group), [end])
+    merged = connected_components(both_directions(ends.select("target", "other_target")))
+    labelled = stored_lookup_join(groups, merged.toDF("target", "component"), ["target"], "left")
     return scratch_table(labelled.selectExpr("node", "coalesce(component, target) AS component"))
 
 
 def _without_nodes(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    gone = scratch_table(nodes.select("node"))
-    others = links.join(gone, "node", "left_anti")
-    return scratch_table(others.join(gone.toDF("neighbour"), "neighbour", "left_anti"))
+    gone = scratch_table(nodes.select("node").distinct().withColumn("gone", F.lit(True)))
+    for end in ("node", "neighbour"):
+        marked = stored_lookup_join(links, gone.toDF(end, "gone"), [end], "left")
+        links = marked.where("gone IS NULL").select("node", "neighbour")
+    return scratch_table(links)
 
 
 def _chain_shortcuts(links: DataFrame, stops: DataFrame) -> DataFrame:
@@ -99,7 +104,7 @@ def _chain_shortcuts(links: DataFrame, stops: DataFrame) -> DataFrame:
     link = F.array("node", "neighbour")
     next_link = F.array("neighbour", F.expr("if(node = one_side, other_side, one_side)"))
     passes = F.col("degree").isNotNull()
-    pointers = links.join(scratch_table(passages), "neighbour", "left").select(
+    pointers = lookup_join(links, passages, ["neighbour"], "left").select(
         link.alias("node"),
         F.when(passes, next_link).otherwise(link).alias("target"),
         F.lit(1).alias("steps"),
@@ -142,7 +147,7 @@ def nearest_sources(links: DataFrame, sources: DataFrame, single_hops: int = 16)
     while not frontier.isEmpty():
         if passes == single_hops:
             routes = _with_shortcuts(_without_nodes(links, found(0, passes - 1)), frontier)
-        offers = routes.join(frontier, "node").selectExpr(
+        offers = stored_lookup_join(routes, frontier, ["node"]).selectExpr(
             "neighbour AS node", "hops + length AS hops", "source"
         )
         # A single hop leads back no further than to the pass before.
@@ -155,6 +160,14 @@ def nearest_sources(links: DataFrame, sources: DataFrame, single_hops: int = 16)
     return _nearest(found(0, passes))
 
 
+def _routes_in_pieces(links: DataFrame, state: DataFrame) -> DataFrame:
+    # A link from each node to itself carries its own row, so a pass reads the state only once.
+    with_loops = links.unionByName(state.selectExpr("node", "node AS neighbour"))
+    hubs = state.where("pieces > 1").select("node", "pieces")
+    piece = F.expr("pmod(xxhash64(neighbour), coalesce(pieces, 1)) AS piece")
+    return stored_lookup_join(with_loops, hubs, ["node"], "left").select("node", "neighbour", piece)
+
+
 def _blend_once(routes: DataFrame, state: DataFrame, step_size: float) -> DataFrame:
     senders = state.withColumn("piece", F.explode(F.expr("sequence(0, pieces - 1)")))
     inbox = routes.join(senders, ["node", "piece"]).groupBy("neighbour")
@@ -189,18 +202,14 @@ def blend_with_neighbours(
     cycle = 6
     roots = [math.cos(math.pi * (index + 0.5) / cycle) / 2 for index in range(cycle)]
     sizes = links.groupBy("node").agg(F.ceil(F.count("*") / hub_piece).alias("pieces"))
-    state = scratch_table(bases.join(sizes, "node").withColumn("value", F.col("base")))
-    # A link from each node to itself carries its own row, so a pass reads the state only once.
-    with_loops = links.unionByName(state.selectExpr("node", "node AS neighbour"))
-    hubs = state.where("pieces > 1").select("node", "pieces")
-    piece = F.expr("pmod(xxhash64(neighbour), coalesce(pieces, 1)) AS piece")
-    routes = scratch_table(
-        lookup_join(with_loops, hubs, ["node"], "left").select("node", "neighbour", piece)
-    )
-    while True:
-        for root in roots:
-            state = _blend_once(routes, state, 1 / (1 - root))
-        state = scratch_table(state)
-        # The error was at most twice the residual before the last step, which adds less than one.
-        if state.where(3 * F.abs("residual") > tolerance).isEmpty():
-            return state.select("node", "value")
+    with Workspace(links.sparkSession) as workspace:
+        state = workspace.store(bases.join(sizes, "node").withColumn("value", F.col("base")))
+        routes = workspace.store(_routes_in_pieces(links, state))
+        while True:
+            blended = state
+            for root in roots:
+                blended = _blend_once(routes, blended, 1 / (1 - root))
+            state = workspace.replace(state, blended)
+            # The error was at most two residuals before the last step, which adds less than one.
+            if state.where(3 * F.abs("residual") > tolerance).isEmpty():
+                return workspace.retain(state).select("node", "value")

@@ -70,20 +70,28 @@ class Workspace:
     def __exit__(self, *_failure: object) -> None:
         self.release(*self._folders)
 
-    def _write(self, rows: DataFrame, path: str) -> DataFrame:
-        with temporary_settings(rows.sparkSession, _FREE_SHUFFLES):
-            return write_table(rows, path)
-
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` now, as a table that can be read until it is released."""
         folder = TemporaryFolder(self._spark, f"{_application_folder(self._spark)}/work")
-        table = self._write(rows, f"{folder.path}/table")
+        with temporary_settings(rows.sparkSession, _FREE_SHUFFLES):
+            table = write_table(rows, f"{folder.path}/table")
         self._folders[table] = folder
         return table
 
+    def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store `rows`, which may read the stored `table`, and then release that."""
+        successor = self.store(rows)
+        self.release(table)
+        return successor
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` now, as a result that outlives the workspace."""
-        return self._write(rows, scratch_folder(self._spark, "table"))
+        return self.retain(self.store(rows))
+
+    def retain(self, table: DataFrame) -> DataFrame:
+        """Let a table that `store` returned outlive the workspace."""
+        del self._folders[table]
+        return table
 
     def release(self, *tables: DataFrame) -> None:
         """Remove tables that `store` returned, once nothing will read them again."""

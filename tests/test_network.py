@@ -10,6 +10,7 @@ from ledger_risk.ledger.lockstep import lockstep_links, lockstep_pairs
 from ledger_risk.network import reach, rings, transfers
 from ledger_risk.operators import graph
 from ledger_risk.plans.network import operator_rings
+from ledger_risk.sources import scratch
 from tests.builders import (
     ALICE,
     BOB,
@@ -69,6 +70,25 @@ def test_clusters_are_the_connected_components(spark):
     assert rows_of(found) == [(wallet, min(to), len(to)) for wallet, to in reachable.items()]
 
 
+def test_hubs_are_salted_where_no_table_may_be_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spokes = [(200, leaf) for leaf in range(100, 200)]
+    chain = [(node, node + 1) for node in range(200, 204)]
+    links = graph.both_directions(frame(spark, spokes + chain, "a int, b int"))
+    assert rows_of(graph.connected_components(links)) == [(n, 100) for n in range(100, 205)]
+    found = graph.nearest_sources(links, frame(spark, [(100,)], "node int"), single_hops=2)
+    hops = {100: 0} | dict.fromkeys(range(101, 200), 2) | {n: n - 199 for n in range(200, 205)}
+    assert dict(rows_of(found, "node", "hops")) == hops
+
+
+def test_following_pointers_leaves_only_its_result_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_application_folder", lambda _: str(tmp_path))
+    chain = ["id AS node", "greatest(id - 1, 0) AS target", "1 AS steps", "id > 1 AS continues"]
+    ends = graph.follow_pointers(spark.range(1, 9).selectExpr(*chain))
+    assert rows_of(ends) == [(node, 0, node) for node in range(1, 9)]
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 @pytest.mark.parametrize("chain_length", [15, 600])
 def test_distance_to_the_nearest_liquidation(spark, chain_length):
     edges = tangled_edges(chain_length)

@@ -4,11 +4,13 @@ Rows are lost or doubled in that case if a stage sends them elsewhere when it is
 """
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledger_risk.ledger.events import clean_events
 from ledger_risk.ledger.timing import action_gaps
+from ledger_risk.operators.grouped import with_group_positions, with_group_totals
 from ledger_risk.operators.lookup import lookup_join
-from tests.builders import event, frame
+from tests.builders import event, frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_slices")
 
@@ -41,3 +43,11 @@ def test_slices_keep_their_boundaries(spark):
     ledger = frame(spark, [event("a", number // 50) for number in range(300)], "ledger_events")
     gaps = action_gaps(clean_events(ledger)).select("gap_number", "gap_seconds")
     assert collect_while_losing_shuffles(gaps) == [(n, n % 50 == 0) for n in range(1, 300)]
+
+
+def test_large_groups_keep_their_rows_and_positions(spark):
+    rows = spark.range(300).selectExpr("id", "if(id < 200, 0, id) AS key")
+    totals = with_group_totals(rows, ["key"], size=F.count("*")).select("id", "size")
+    assert collect_while_losing_shuffles(totals) == [(n, 200 if n < 200 else 1) for n in range(300)]
+    numbered = with_group_positions(rows.repartition("id"), "key", ["id"], "position")
+    assert collect_while_losing_shuffles(numbered) == rows_of(numbered)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_risk.operators.grouped import with_group_positions
+from ledger_risk.sources.filesystem import replacing
 
 # The multiplier of the algorithm's 64-bit linear congruential generator.
 _MULTIPLIER = 2862933555777941757
@@ -76,6 +77,20 @@ def assign_shards(
     return with_group_positions(sharded, "shard", [key, *tie_breakers], "slot")
 
 
+def write_shards(
+    rows: DataFrame, folder: str, shards: int, key: str = "doc_id", tie_breakers: Sequence[str] = ()
+) -> None:
+    """Write each shard as Parquet files in `<folder>/shard=<number>`, a large one by many tasks.
+
+    Taken by name, the files of a shard hold its rows in the order of their `assign_shards` slots.
+    Earlier content of `folder` is set aside once the new shards are complete.
+    """
+    order = [F.xxhash64(key, *tie_breakers), key, *tie_breakers]
+    in_order = rows.withColumn("shard", shard_of(key, shards)).orderBy("shard", *order)
+    with replacing(rows.sparkSession, folder) as target:
+        in_order.write.partitionBy("shard").parquet(target)
+
+
 def rows_to_move(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:
     """The rows that a change in the number of shards moves, from `shard` to `new_shard`."""
     both = {"shard": shard_of(key, shards), "new_shard": shard_of(key, new_shards)}

@@ -3,10 +3,11 @@
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ledger_risk.llm.sharding import assign_shards, jump_hash, rows_to_move
+from ledger_risk.llm.sharding import assign_shards, jump_hash, rows_to_move, write_shards
 from tests.builders import frame, rows_of
 from tests.llm.corpus import documents, has_its_extras
 
@@ -21,7 +22,8 @@ def plain_jump_hash(key, shards):
 
 def test_the_expression_equals_the_loop(spark):
     chance = random.Random(1)
-    keys = sorted([0, -1, 2**63 - 1, -(2**63), *(chance.getrandbits(64) - 2**63 for _ in range(500))])
+    drawn = [chance.getrandbits(64) - 2**63 for _ in range(500)]
+    keys = sorted([0, -1, 2**63 - 1, -(2**63), *drawn])
     counts = [1, 2, 24, 1_000, 2**31 - 1]
     table = frame(spark, [(key,) for key in keys], "key bigint")
     found = table.select("key", *(jump_hash(F.col("key"), n).alias(f"of_{n}") for n in counts))
@@ -54,6 +56,20 @@ def test_slots_are_gapless_and_independent_of_the_partitioning(spark, configure)
     assert rows_of(placed(), "shard", "slot", "doc_id", "text") == found
 
 
+@pytest.mark.usefixtures("many_slices")
+def test_written_shards_hold_their_rows_in_the_order_of_their_slots(spark, tmp_path):
+    docs = documents(spark, [(None, None), (7, ""), *((n, "text") for n in range(300))])
+    write_shards(docs, str(tmp_path / "shards"), 3)
+    files = sorted(tmp_path.glob("shards/*/*.parquet"))
+    written = [
+        (int(file.parent.name.removeprefix("shard=")), doc_id)
+        for file in files
+        for doc_id in pq.read_table(file)["doc_id"].to_pylist()
+    ]
+    placed = rows_of(assign_shards(docs, 3), "shard", "slot", "doc_id")
+    assert len(files) > 3 and written == [(shard, doc_id) for shard, _, doc_id in placed]
+
+
 def test_no_shards_are_refused():
     with pytest.raises(ValueError, match="number of shards"):
         jump_hash(None, 0)

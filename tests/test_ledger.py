@@ -125,7 +125,10 @@ def test_debt_and_matching_equal_a_loan_by_loan_replay(spark):
     left_out = [event("busy", None, "borrow"), event("busy", 0, "borrow", "0"), *ledger[:50]]
     events = events_of(spark, ledger + left_out)
     assert dict(rows_of(debt.running_debt(events), "record_id", "debt")) == debts
-    assert rows_of(debt.match_repayments(events).drop("wallet", "asset")) == [
+    matched = debt.match_repayments(events)
+    starts = {record_id: loan["since"] for record_id, loan in loans.items()}
+    assert dict(rows_of(matched, "record_id", "borrowed_at")) == starts
+    assert rows_of(matched.drop("wallet", "asset", "borrowed_at")) == [
         (record_id, loan["principal"], loan["repay"], loan["liquidationcall"], loan.get("took"))
         for record_id, loan in sorted(loans.items())
     ]

@@ -52,8 +52,8 @@ def _until_next(*keys: str) -> Column:
 
 def _dates_in_force(calendar: Column) -> Column:
     """Each date of the calendar from a row's `day` to the day before `until`, if that is given."""
-    until = F.col("until")
-    return F.explode(F.filter(calendar, lambda d: (d >= F.col("day")) & (until.isNull() | (d < until))))
+    day, until = F.col("day"), F.col("until")
+    return F.explode(F.filter(calendar, lambda d: (d >= day) & (until.isNull() | (d < until))))
 
 
 def daily_loan_to_value(events: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -66,7 +66,8 @@ def daily_loan_to_value(events: DataFrame, quotes: DataFrame) -> DataFrame:
     closes = checkpoint(closing_prices(quotes))
     days = sorted(day for (day,) in closes.select("day").distinct().collect())
     value_date = _dates_in_force(F.lit(days).cast("array<date>")).alias("value_date")
-    prices = closes.withColumn("until", _until_next("asset")).select("asset", value_date, "price_usd")
+    quoted = closes.withColumn("until", _until_next("asset"))
+    prices = quoted.select("asset", value_date, "price_usd")
 
     by_wallet = _closing_balances(events).repartition(shuffle_tasks(events.sparkSession), "wallet")
     spans = by_wallet.withColumns(
@@ -75,7 +76,8 @@ def daily_loan_to_value(events: DataFrame, quotes: DataFrame) -> DataFrame:
             "borrows": F.bool_or("is_debt").over(Window.partitionBy("wallet")),
         }
     )
-    positions = checkpoint(spans.where("borrows AND held > 0")).select(*_ACCOUNT, "held", value_date)
+    open_spans = checkpoint(spans.where("borrows AND held > 0"))
+    positions = open_spans.select(*_ACCOUNT, "held", value_date)
     is_debt, value = F.col("is_debt"), F.col("held") * F.col("price_usd")
     unpriced = F.collect_set(F.when(F.col("price_usd").isNull(), F.col("asset")))
     return (

@@ -78,7 +78,7 @@ def _parent(spark: SparkSession, path: str) -> str:
 
 
 def set_aside(spark: SparkSession, path: str, beside: str | None = None) -> None:
-    """Free `path` by moving what is there, if anything, to `_replaced` beside it or another path."""
+    """Free `path` by moving whatever is there to `_replaced` beside it or another path."""
     if exists(spark, path):
         version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         name = _resolve(spark, path)[1].getName()

@@ -131,7 +131,7 @@ def write_ledger_arrays(ledger: DataFrame, path: str, one_file: bool = False) ->
         yield pa.record_batch({"line": ["]"]})
 
     def write(records: DataFrame, folder: str) -> None:
-        lines = records.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line"))
+        lines = records.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toDF("line")
         gathered = lines.repartition(1) if one_file else lines
         gathered.mapInArrow(bracket, "line string").write.text(folder)
         for name in list_names(ledger.sparkSession, folder):

@@ -111,7 +111,8 @@ def test_models_tell_huge_totals_apart(spark, tmp_path):
     classifier = Classifier(["total"], "outcome")
     classifier.train(frame(spark, rows, "total double, outcome boolean"), str(tmp_path / "model"))
     totals = frame(spark, [(1e18,), (1e24,), (float("inf"),)], "total double")
-    low, high, infinite = dict(rows_of(classifier.predict(totals, str(tmp_path / "model")))).values()
+    rated = classifier.predict(totals, str(tmp_path / "model"))
+    low, high, infinite = dict(rows_of(rated)).values()
     assert low < 0.2 and 0.8 < high <= infinite
 
 

@@ -53,7 +53,9 @@ TABLES = {
     "better fails": {"ledger_events": [*LEDGER, event("B9", CUTOFF, "liquidationcall")]},
     "worse fails": {"ledger_events": [*LEDGER, event("B10", CUTOFF, "liquidationcall")]},
     "whale": {
-        "ledger_events": [event(f"w{n:02}", amount=a) for n, a in enumerate([0] * 97 + [5, 10, 1e3])]
+        "ledger_events": [
+            event(f"w{n:02}", amount=amount) for n, amount in enumerate([0] * 97 + [5, 10, 1e3])
+        ]
     },
     "actions": {
         "ledger_events": [
@@ -215,7 +217,10 @@ CASES = {
         *((CAROL, None, None, None), (DAVE, None, 1000, None)),
     ),
     # The pooled raw scores are 0.5, -0.3 and 0.
-    "cross_source_scores": ("feeds", "true", (ALICE, 1, 1, 1000), (BOB, 1, 1, 0), (DAVE, 0, 1, 375)),
+    "cross_source_scores": (
+        *("feeds", "true"),
+        *((ALICE, 1, 1, 1000), (BOB, 1, 1, 0), (DAVE, 0, 1, 375)),
+    ),
 }
 
 
@@ -224,7 +229,9 @@ def results(spark, tmp_path_factory):
     def run(name, folder):
         return rows_of(QUERIES[name](spark, folder).where(CASES[name][1]))
 
-    folders = {key: write_data_dir(tmp_path_factory.mktemp("data"), **TABLES[key]) for key in TABLES}
+    folders = {
+        key: write_data_dir(tmp_path_factory.mktemp("data"), **rows) for key, rows in TABLES.items()
+    }
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(run, name, folders[case[0]]) for name, case in CASES.items()}
 

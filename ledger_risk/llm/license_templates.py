@@ -73,7 +73,11 @@ _UNLICENSE = """
 """
 
 # The GNU licences: abbreviation, qualifier in the name, and versions.
-_GNU_LICENCES = (("GPL", "", ("2", "3")), ("LGPL", "Lesser", ("2.1", "3")), ("AGPL", "Affero", ("3",)))
+_GNU_LICENCES = (
+    ("GPL", "", ("2", "3")),
+    ("LGPL", "Lesser", ("2.1", "3")),
+    ("AGPL", "Affero", ("3",)),
+)
 
 # The Creative Commons licences, their versions, and what their abbreviations stand for.
 _CC_VARIANTS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
@@ -89,8 +93,9 @@ def _licence(name: str, category: str, *wordings: tuple[str, str]) -> Iterator[T
 
 def _gnu_templates() -> Iterator[Template]:
     for short, qualifier, versions in _GNU_LICENCES:
+        name = f"GNU {qualifier} General Public License"
         for version in versions:
-            name, key_words = f"GNU {qualifier} General Public License", f"GNU {qualifier} {version}"
+            key_words = f"GNU {qualifier} {version}"
             yield from _licence(
                 f"{short}-{float(version)}",
                 "copyleft",

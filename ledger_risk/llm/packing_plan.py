@@ -17,7 +17,7 @@ _STEPS_PER_SIZE = 40
 
 
 class Layout(NamedTuple):
-    """A number of `copies` of a sequence that holds `runs` of (length, times) and has `room` left."""
+    """Some `copies` of a sequence that holds `runs` of (length, times) and has `room` left."""
 
     room: int
     copies: int

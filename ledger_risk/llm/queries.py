@@ -53,7 +53,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _listed(spans: Column, label: str) -> Column:
     """Spans as `label:start:end`, joined by commas."""
-    each = F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"]))
+    fields = (label, "start", "end")
+    each = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
     return F.array_join(each, ",")
 
 

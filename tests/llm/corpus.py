@@ -4,6 +4,7 @@ import random
 from collections.abc import Iterable, Mapping
 from fractions import Fraction
 from itertools import combinations
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def has_its_extras(result: DataFrame) -> bool:
     return all(set(table[name].to_pylist()) <= {"extra"} for name in CLASHING_NAMES)
 
 
-def random_words(seed: object, count: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> list[str]:
+def random_words(seed: object, count: int, letters: str = ascii_lowercase) -> list[str]:
     """Words of three to eight letters."""
     chance = random.Random(str(seed))
     return ["".join(chance.choices(letters, k=chance.randint(3, 8))) for _ in range(count)]

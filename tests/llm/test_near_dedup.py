@@ -29,6 +29,8 @@ from tests.llm.corpus import (
     similar_components,
 )
 
+HASHES = st.sets(st.integers(-40, 40), min_size=1)
+
 
 def shingles_of(text, width):
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
@@ -39,8 +41,8 @@ def shingles_of(text, width):
 
 def tangled_texts():
     """Copies, a crowd around the threshold, a drifting chain, boilerplate and odd texts."""
-    crowd, passage, long_text, stream = prose(1, 150), prose(2, 120), prose(3, 30_000), prose(4, 400)
-    boundary = random_words(5, 22)
+    crowd, passage, long_text = prose(1, 150), prose(2, 120), prose(3, 30_000)
+    stream, boundary = prose(4, 400), random_words(5, 22)
     texts = [crowd] * 40 + [edited(crowd, n, n % 7) for n in range(150)]
     texts += [edited(edited(crowd, "twice", 5), n, n % 3) for n in range(10)]
     texts += [" ".join(stream.split()[start : start + 200]) for start in range(0, 200, 10)]
@@ -93,7 +95,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert kept.count() == 6 and kept.columns == docs.columns and has_its_extras(kept)
 
 
-@given(st.sets(st.integers(-40, 40), min_size=1), st.lists(st.sets(st.integers(-40, 40), min_size=1)))
+@given(HASHES, st.lists(HASHES))
 def test_the_estimate_reads_the_least_values_of_the_union(own, others):
     def sketch(values):
         return np.array(sorted(values)[:8], "<i8").tobytes()

@@ -3,7 +3,7 @@
 Every file is accounted for, and neither its size nor its name changes what becomes of it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -85,20 +85,22 @@ def parse_ledger_files(
     files: DataFrame,
     columns: Sequence[Column | str] = LEDGER_COLUMNS,
     range_bytes: int = RANGE_BYTES,
+    store: Callable[[DataFrame], DataFrame] = scratch_table,
 ) -> ParsedFiles:
     """Parse listed files once, in pieces of about `range_bytes`, keeping only some `columns`.
 
-    A file is sound if it is one complete JSON array of objects.
+    A file is sound if it is one complete JSON array of objects. The result reads from tables that
+    `store` has written.
     """
     piece = ["file_path", "size", "start", "is_whole", "is_sound"]
-    rows = scratch_table(_parsed_pieces(files, range_bytes).select(*piece, "pos", *columns))
+    rows = store(_parsed_pieces(files, range_bytes).select(*piece, "pos", *columns))
     in_file, count = Window.partitionBy("file_path"), F.count("pos")
     fits = F.col("is_sound") & (F.col("is_whole") | (count > 0))
     judged = rows.groupBy(*piece).agg(
         F.bool_and(fits).over(in_file).alias("all_fit"),
         (F.sum(count).over(in_file.orderBy("start")) - count).alias("earlier"),
     )
-    pieces = scratch_table(judged)
+    pieces = store(judged)
     records = rows.where("pos IS NOT NULL")
     shifts = pieces.where("all_fit AND NOT is_whole").select("file_path", "start", "earlier")
     shifted = records.where("NOT is_whole").join(shifts, ["file_path", "start"])

@@ -14,7 +14,7 @@ from ledger_risk.sources.ledger_folder import (
     landed_files,
     parse_ledger_files,
 )
-from ledger_risk.sources.scratch import checkpoint
+from ledger_risk.sources.scratch import Workspace, checkpoint
 from ledger_risk.sources.tables import LEDGER_RECORD, SCHEMAS
 from ledger_risk.streaming.job import StreamingJob, cached
 from ledger_risk.streaming.state import LARGE_STATE, STATE_PARTITIONS, first_arrivals
@@ -63,10 +63,11 @@ class LedgerFileLoader(StreamingJob):
                 return
             self._landed.write(batch, landed.hint("rebalance"))
         files = self._landed.read_batches([batch])
-        parsed = parse_ledger_files(files, range_bytes=self._range_bytes)
-        self.ledger.write(batch, parsed.records)
-        self.quarantine.write(batch, file_contents(parsed.files.where("NOT is_sound")))
-        self.files.write(batch, parsed.files)
+        with Workspace(rows.sparkSession) as workspace:
+            parsed = parse_ledger_files(files, range_bytes=self._range_bytes, store=workspace.store)
+            self.ledger.write(batch, parsed.records)
+            self.quarantine.write(batch, file_contents(parsed.files.where("NOT is_sound")))
+            self.files.write(batch, parsed.files)
 
     def read(self) -> DataFrame:
         """Each file's `outcome`, 'loaded' or 'rejected', and its `records` and `wallets`."""

@@ -12,13 +12,12 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from ledger_risk.llm import queries, sql
-from ledger_risk.plans.catalog import named_queries
+from ledger_risk.llm import cli, queries, sql
 from tests.compare import assert_same_table
 from tests.llm.corpus import CLASHING_NAMES, prose, random_words
 from tests.llm.test_pii import base_spans
 
-QUERIES = {"pipeline": corpus_pipeline.run} | named_queries(queries)
+QUERIES = {"pipeline": corpus_pipeline.run} | cli.QUERIES
 
 ITEM, ARTICLE = prose("item", 12), random_words("article", 300)
 
@@ -78,7 +77,8 @@ def result_of(spark, data_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def sample(data_dir):
-    return {row["doc_id"]: row for row in pq.read_table(f"{data_dir}/documents.parquet").to_pylist()}
+    rows = pq.read_table(f"{data_dir}/documents.parquet").to_pylist()
+    return {row["doc_id"]: row for row in rows}
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -157,3 +157,10 @@ def test_licence_lines_are_found_and_nothing_else(result_of, sample):
     for row in result_of("document_licenses").to_pylist():
         text = sample[row["doc_id"]]["text"].lower()
         assert (row["license"] is not None) == ("license" in text or "rights reserved" in text)
+
+
+@pytest.mark.parametrize("query", [None, queries.personal_data], ids=["named", "given"])
+def test_the_command_line_writes_the_result(result_of, data_dir, tmp_path, query):
+    name = [] if query else ["personal_data"]
+    cli.main([*name, data_dir, str(tmp_path)], query)
+    assert_same_table(pq.read_table(tmp_path / "result"), result_of("personal_data"))

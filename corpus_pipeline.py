@@ -8,6 +8,7 @@ whatever these are named. Texts of any length are read whole, and no documents g
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledger_risk.llm.cli import main
 from ledger_risk.llm.decontamination import drop_contaminated
 from ledger_risk.llm.language_id import fit_language_model, keep_identified
 from ledger_risk.llm.line_dedup import drop_duplicate_lines
@@ -89,3 +90,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             read = [docs]
         _, last_stage = STAGES[-1]
         return workspace.keep(last_stage(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    main(query=run)

@@ -5,16 +5,19 @@ signature are candidates, candidates are verified by exact Jaccard similarity, a
 connected component only the first line stays.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_risk.llm.banding import Banding
-from ledger_risk.llm.batches import apply_to_text
+from ledger_risk.llm.batches import portions
 from ledger_risk.llm.linking import (
     JaccardTest,
     exact_threshold,
@@ -27,7 +30,9 @@ from ledger_risk.llm.text_arrays import cut_bytes, offsets_of
 from ledger_risk.operators.grouped import unused_name, with_group_totals
 from ledger_risk.sources.scratch import Workspace
 
-_WHITE_SPACE = " \t\n\v\f\r"
+# Where a line stands: its document's id and the hash of that text, the line's first byte and its
+# length as the two halves of one number, and how many lines the document has.
+_PLACE = ("doc_id", "digest", "span", "n_lines")
 
 
 @dataclass(frozen=True)
@@ -57,42 +62,61 @@ class LineRule:
         return Banding(self.shingle_chars, self.bands, self.band_rows)
 
 
-def is_blank(text: Column | str) -> Column:
-    """Whether a text holds nothing but ASCII white space."""
-    return F.ltrim(text, F.lit(_WHITE_SPACE)) == ""
+def _digest() -> Column:
+    return F.xxhash64(F.col("text").cast("string")).alias("digest")
 
 
-def _band_keys(rule: LineRule) -> Column:
-    """The keys of each `text` as bytes; none if it is too short for a shingle."""
-    banding = rule.banding()
+def _identity(digest: Column | str) -> Column:
+    """The id and a hash of the text, as a key that also matches where either is null."""
+    return F.struct("doc_id", digest).alias("identity")
+
+
+def _lines_of(docs: pa.RecordBatch, rule: LineRule, banding: Banding) -> pa.RecordBatch:
+    split = pc.split_pattern(docs["text"], "\n")
+    lines, owners = split.flatten(), pc.list_parent_indices(split).to_numpy()
+    bounds, lengths = split.offsets.to_numpy(), pc.binary_length(lines).to_numpy()
+    offsets = offsets_of(lengths + 1)
+    encoded = lines.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, encoded)), KEY)
+    is_blank = pc.ascii_is_space(lines).to_numpy(zero_copy_only=False) | (lengths == 0)
+    has_keys = ~is_blank & (pc.utf8_length(lines).to_numpy() >= rule.shingle_chars)
+    keys = banding.keys(lines.filter(has_keys)).tobytes()
+    cuts = offsets_of(has_keys) * rule.bands * KEY.itemsize
+    return pa.record_batch(
+        {
+            "doc_id": docs["doc_id"].take(owners),
+            "digest": docs["digest"].take(owners),
+            "span": (offsets[:-1] - offsets[bounds[owners]]) << 32 | lengths,
+            "n_lines": np.diff(bounds).astype(np.int64)[owners],
+            "high": hashes[0::2],
+            "low": hashes[1::2],
+            "is_blank": is_blank,
+            "keys": cut_bytes(keys, cuts).cast(pa.binary()),
+        }
+    )
 
-    def keys_of(lines: pa.Array) -> pa.Array:
-        has_shingle = pc.utf8_length(lines).to_numpy() >= rule.shingle_chars
-        keys = banding.keys(lines.filter(has_shingle))
-        cuts = offsets_of(has_shingle) * rule.bands * KEY.itemsize
-        return cut_bytes(keys.tobytes(), cuts).cast(pa.binary())
 
-    return apply_to_text(keys_of, pa.binary())
+def _line_at(data: Column, span: Column) -> Column:
+    start, length = F.shiftright(span, 32), span.bitwiseAND(F.lit(2**32 - 1))
+    return F.substring(data, start.cast("int") + 1, length.cast("int")).cast("string")
 
 
-def _identity() -> Column:
-    """The id and a hash of the text, as a key that also matches where either is null."""
-    return F.struct("doc_id", F.xxhash64(F.col("text").cast("string")).alias("digest"))
+def _distinct_lines(texts: DataFrame, rule: LineRule) -> DataFrame:
+    """The first `_PLACE` of each distinct line and of every blank one, with its band `keys`."""
+    banding = rule.banding()
 
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in portions(batch["text"]):
+                yield _lines_of(batch[part], rule, banding)
 
-def _distinct_lines(texts: DataFrame, rule: LineRule) -> DataFrame:
-    """The first `place` of each distinct line and of every blank one, with its band `keys`."""
-    lines = texts.select("identity", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-    hashed = lines.select(
-        F.struct("identity", "number").alias("place"),
-        F.xxhash64("text").alias("high"),
-        F.xxhash64(F.lit(0), "text").alias("low"),
-        is_blank("text").alias("is_blank"),
-        _band_keys(rule).alias("keys"),
-    )
-    copies = hashed.groupBy("high", "low", F.expr("if(is_blank, place, NULL)"))
-    firsts = copies.agg(F.expr("min(place) place"), F.expr("first(if(is_blank, NULL, keys)) keys"))
-    return firsts.select("place", "keys")
+    schema = f"""doc_id {dict(texts.dtypes)["doc_id"]}, digest long, span long, n_lines long,
+        high long, low long, is_blank boolean, keys binary"""
+    place = F.struct(*_PLACE)
+    lines = texts.mapInArrow(describe, schema)
+    copies = lines.groupBy("high", "low", F.when(F.col("is_blank"), place))
+    firsts = copies.agg(F.min(place).alias("place"), F.first("keys").alias("keys"))
+    return firsts.select("place.*", "keys")
 
 
 def _buckets(lines: DataFrame, rule: LineRule, workspace: Workspace) -> DataFrame:
@@ -115,34 +139,38 @@ def _by_document(lines: DataFrame, gathered: Column) -> DataFrame:
 
 
 def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """The `item`, `place` and `text` of some lines. Only their own documents are split."""
-    wanted = _by_document(lines, F.collect_list(F.struct("item", "place.number")))
-    found = wanted.hint("shuffle_hash").join(texts, "identity").dropDuplicates(["identity"])
-    each = found.withColumn("lines", F.split("text", "\n")).select("*", F.inline("gathered"))
-    return each.selectExpr("item", "struct(identity, number) place", "get(lines, number) text")
+    """The `item`, `_PLACE` and `text` of some lines."""
+    wanted = lines.select(_identity("digest"), "item", *_PLACE).hint("shuffle_hash")
+    encoded = texts.select(_identity("digest"), F.col("text").cast("binary"))
+    line = _line_at(F.col("text"), F.col("span"))
+    found = wanted.join(encoded, "identity").withColumn("text", line)
+    return found.dropDuplicates(["item", "identity"]).drop("identity")
 
 
-def _kept_numbers(lines: DataFrame, linked: DataFrame) -> DataFrame:
+def _kept_spans(lines: DataFrame, linked: DataFrame) -> DataFrame:
     """By document, all distinct `lines` but the `linked` ones after the first of a `component`."""
-    firsts = linked.groupBy("component").agg(F.min("place").alias("place"))
+    firsts = linked.groupBy("component").agg(F.min(F.struct(*_PLACE)).alias("place"))
     places = (
-        lines.selectExpr("place", "'distinct' AS role")
-        .union(linked.selectExpr("place", "'linked'"))
-        .union(firsts.selectExpr("place", "'first'"))
+        lines.selectExpr(*_PLACE, "'distinct' AS role")
+        .union(linked.selectExpr(*_PLACE, "'linked'"))
+        .union(firsts.selectExpr("place.*", "'first'"))
     )
 
-    def numbers(role: str) -> Column:
-        return F.collect_list(F.when(F.col("role") == role, F.col("place.number")))
+    def spans(role: str) -> Column:
+        return F.collect_list(F.when(F.col("role") == role, F.col("span")))
 
-    kept = F.array_except(numbers("distinct"), F.array_except(numbers("linked"), numbers("first")))
-    return _by_document(places, F.sort_array(kept))
+    kept = F.array_except(spans("distinct"), F.array_except(spans("linked"), spans("first")))
+    # The lines of a document are scattered, so gathering them before the shuffle saves nothing.
+    documents = places.repartition("digest", "doc_id").groupBy("digest", "doc_id", "n_lines")
+    gathered = documents.agg(F.sort_array(kept).alias("spans"))
+    return gathered.select(_identity("digest"), F.struct("spans", "n_lines").alias("kept"))
 
 
 def _kept_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
-    """Each document's `identity` with the ascending numbers of the lines that stay, if any do."""
+    """Each document's `identity` with what is `kept` of it, if anything."""
     shingles = partial(character_shingles, rule.shingle_chars)
     test = JaccardTest(shingles, exact_threshold(rule.similarity), rule.block_bytes)
-    texts = docs.select(_identity().alias("identity"), F.col("text").cast("string"))
+    texts = docs.select("doc_id", _digest(), F.col("text").cast("string")).dropna(subset="text")
     with Workspace(docs.sparkSession) as workspace:
         # The numbers are stored before anything reads them, so a lost task cannot change them.
         numbered = _distinct_lines(texts, rule).withColumn("item", F.monotonically_increasing_id())
@@ -150,25 +178,16 @@ def _kept_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
         members = workspace.store(neighbourhoods(_buckets(lines, rule, workspace)))
         wanted = lines.join(members.hint("shuffle_hash"), "item", "left_semi")
         candidates = workspace.store(_with_text(wanted, texts))
-        components = verified_components(members, candidates.drop("place"), test, workspace)
-        return workspace.keep(_kept_numbers(lines, candidates.join(components, "item")))
-
+        components = verified_components(members, candidates.drop(*_PLACE), test, workspace)
+        return workspace.keep(_kept_spans(lines, candidates.join(components, "item")))
 
-def _rewritten(numbers: Column) -> Column:
-    """The new `text`, `n_lines` and `n_removed` of a document that keeps the given lines."""
 
-    def rewrite(lines: Column) -> Column:
-        count = F.zeroifnull(F.array_size(lines)).cast("long")
-        text = F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")
-        return F.struct(
-            F.when(lines.isNotNull(), text).alias("text"),
-            count.alias("n_lines"),
-            (count - F.array_size(numbers)).alias("n_removed"),
-        )
+def _joined_lines(text: Column, spans: Column) -> Column:
+    def join(data: Column) -> Column:
+        return F.concat_ws("\n", F.transform(spans, lambda span: _line_at(data, span)))
 
-    # As an argument the lines are split once. As a column, a later filter would have Spark split
-    # them again for every number.
-    return F.transform(F.array(F.split(F.col("text").cast("string"), "\n")), rewrite)[0]
+    # As an argument the text is encoded once, and not again for every span.
+    return F.transform(F.array(text.cast("binary")), join)[0]
 
 
 def drop_duplicate_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
@@ -187,7 +206,13 @@ def drop_duplicate_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFr
     """
     key, kept = unused_name(docs, "_identity"), unused_name(docs, "_kept")
     survivors = _kept_lines(docs, rule).toDF(key, kept).hint("shuffle_hash")
-    joined = docs.withColumn(key, _identity()).join(survivors, key, "left")
-    rewritten = joined.withColumn(kept, _rewritten(F.coalesce(kept, F.array())))
-    results = {name: F.col(kept)[name] for name in ("text", "n_lines", "n_removed")}
-    return rewritten.withColumns(results).drop(key, kept)
+    joined = docs.withColumn(key, _identity(_digest())).join(survivors, key, "left")
+    text, spans = F.col("text").cast("string"), F.col(kept)["spans"]
+    count = F.coalesce(F.col(kept)["n_lines"], F.array_size(F.split(text, "\n")), F.lit(0))
+    removed = count - F.zeroifnull(F.array_size(spans))
+    results = {
+        "text": F.when(removed > 0, _joined_lines(text, spans)).otherwise(text),
+        "n_lines": count,
+        "n_removed": removed,
+    }
+    return joined.withColumns(results).drop(key, kept)

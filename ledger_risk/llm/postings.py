@@ -24,18 +24,18 @@ _POSTING = np.dtype([("key", KEY), ("item", "<i8"), ("shared", "?")])
 _POSTINGS_PER_PART = 500_000
 
 
-def _is_repeated(ordered: np.ndarray) -> np.ndarray:
-    follows_equal = np.concatenate([[False], ordered[1:] == ordered[:-1], [False]])
-    return follows_equal[:-1] | follows_equal[1:]
+def _is_among(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return pc.is_in(keys, pa.array(others)).to_numpy(zero_copy_only=False)
 
 
 def _parcels(postings: list[np.ndarray], routes: np.ndarray, parts: int) -> pa.RecordBatch:
     """Pack postings into one binary value for each part that their `routes` hash to."""
-    targets = (scramble(routes.view(np.uint64)) >> 32) % parts
-    order = np.argsort(targets.astype(np.min_scalar_type(parts)), kind="stable")
-    packed = np.rec.fromarrays([column[order] for column in postings], dtype=_POSTING)
+    targets = (scramble(routes.view(np.uint64)) >> 32) * parts >> 32
+    targets = targets.astype(np.min_scalar_type(parts))
+    order = np.argsort(targets, kind="stable")
+    packed = np.rec.fromarrays(postings, dtype=_POSTING).take(order)
     starts = run_starts(targets[order])
-    parcels = cut_bytes(packed.tobytes(), np.append(starts, len(packed)) * _POSTING.itemsize)
+    parcels = cut_bytes(packed.view(np.uint8), np.append(starts, len(packed)) * _POSTING.itemsize)
     numbers = targets[order[starts]].astype(np.int32)
     return pa.record_batch({"part": numbers, "parcel": parcels.cast(pa.binary())})
 
@@ -53,9 +53,9 @@ def _dealt(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         items = np.repeat(batch["item"].to_numpy(), np.diff(offsets) // KEY.itemsize)
         order = np.argsort(keys)
         keys, items = keys[order], items[order]
-        is_further = pc.is_in(keys, pa.array(recent)).to_numpy(zero_copy_only=False)
+        is_further = _is_among(keys, recent)
         is_further[1:] |= keys[1:] == keys[:-1]
-        shared = is_further | _is_repeated(keys)
+        shared = is_further | np.append(keys[:-1] == keys[1:], False)
         recent = keys[is_further]
         yield _parcels([keys, items, shared], np.where(is_further, keys ^ items, keys), parts)
 
@@ -75,15 +75,15 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 def _shared_in_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hand out shared postings as soon as they are known, and remember only one entry per key."""
     keys = items = settled = np.array([], KEY)
+    shared = np.array([], bool)
     for found in _unpacked(batches):
-        shared = np.concatenate([np.zeros(len(keys), bool), found["shared"]])
-        keys, items = np.concatenate([keys, found["key"]]), np.concatenate([items, found["item"]])
-        order = np.argsort(keys)
-        shared[order[_is_repeated(keys[order])]] = True
-        shared |= np.isin(keys, settled)
-        yield pa.record_batch({"key": keys[shared], "item": items[shared]})
         settled = sorted_distinct(np.concatenate([settled, keys[shared]]))
-        keys, items = keys[~shared], items[~shared]
+        waiting = keys[~shared], items[~shared], shared[~shared]
+        keys, items, shared = map(np.append, waiting, (found[name] for name in _POSTING.names))
+        ordered = np.sort(keys)
+        repeated = np.concatenate([settled, ordered[1:][ordered[1:] == ordered[:-1]]])
+        shared |= _is_among(keys, repeated)
+        yield pa.record_batch({"key": keys[shared], "item": items[shared]})
 
 
 def shared_postings(rows: DataFrame, expected: int) -> DataFrame:

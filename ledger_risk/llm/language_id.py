@@ -7,7 +7,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_risk.llm.batches import ROW_BYTES, apply_to_text, broadcast, portions
@@ -126,7 +126,9 @@ def _inverse_frequencies(docs: DataFrame, count: int, bits: int) -> np.ndarray:
     return (1 + np.log((1 + count) / (1 + frequencies))).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, counts: dict[str, int], per_language: int) -> DataFrame:
+def _sample(
+    labelled: DataFrame, counts: dict[str, int], per_language: int, workspace: Workspace
+) -> DataFrame:
     """At most `per_language` distinct texts of each language, drawn by their hash.
 
     Some are marked `unseen`, but never the first ones of a language.
@@ -138,10 +140,12 @@ def _sample(labelled: DataFrame, counts: dict[str, int], per_language: int) -> D
     numbered = labelled.withColumn("example", F.xxhash64("lang", "text"))
     draw = F.shiftrightunsigned("example", 11) / 2**53
     drawn = numbered.join(F.broadcast(languages), "lang").where(draw < F.col("share"))
-    place = F.row_number().over(Window.partitionBy("label").orderBy("example"))
-    placed = drawn.dropDuplicates(["example"]).withColumn("place", place)
-    unseen = (F.col("place") % _CALIBRATION_SHARE == 0).alias("unseen")
-    return placed.where(F.col("place") <= per_language).select("example", "label", "text", unseen)
+    texts = workspace.store(drawn.select("example", "label", "text").dropDuplicates(["example"]))
+    # Only the hashes of a language meet in one task, never its texts.
+    chosen = F.slice(F.sort_array(F.collect_list("example")), 1, per_language)
+    ranked = texts.groupBy("label").agg(F.posexplode(chosen).alias("place", "example"))
+    roles = ranked.selectExpr("example", f"(place + 1) % {_CALIBRATION_SHARE} = 0 AS unseen")
+    return texts.join(F.broadcast(roles), "example")
 
 
 def _with_excerpts(examples: DataFrame) -> DataFrame:
@@ -178,7 +182,7 @@ def fit_language_model(
     bits = min(_HASH_BITS, (_MOST_WEIGHTS // len(counts)).bit_length() - 1)
     idf = _inverse_frequencies(labelled, sum(counts.values()), bits)
     with Workspace(docs.sparkSession) as workspace:
-        sample = _with_excerpts(workspace.store(_sample(labelled, counts, per_language)))
+        sample = _with_excerpts(_sample(labelled, counts, per_language, workspace))
         vector = apply_to_text(partial(_vectors, idf), _VECTOR, size=_PORTION_BYTES)
         training = sample.where("NOT unseen").withColumn("vector", vector)
         examples = training.select("example", "label", "vector.*")

@@ -28,6 +28,14 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A separate session on the same cluster, with `settings` on top of those of `spark`."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The width of a shuffle that must not be coalesced: as configured, or else one per core."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

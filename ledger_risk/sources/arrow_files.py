@@ -74,9 +74,9 @@ def byte_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
     return ranges.withColumn("end", F.least(F.col("start") + range_bytes, "size"))
 
 
-def spread_ranges(ranges: DataFrame) -> DataFrame:
+def spread_ranges(ranges: DataFrame, tasks: int | None = None) -> DataFrame:
     """Share ranges out among tasks, which Spark would not do for rows that are so small."""
-    return ranges.repartition(shuffle_tasks(ranges.sparkSession), "file_path", "start")
+    return ranges.repartition(tasks or shuffle_tasks(ranges.sparkSession), "file_path", "start")
 
 
 def _with_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +92,7 @@ def _with_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 contents, size = [], 0
 
 
-def read_ranges(ranges: DataFrame) -> DataFrame:
+def read_ranges(ranges: DataFrame, tasks: int | None = None) -> DataFrame:
     """Add the `content` of each `file_path` from `start` to `end`."""
     schema = StructType([*ranges.schema, StructField("content", BinaryType())])
-    return spread_ranges(ranges).mapInArrow(_with_bytes, schema.toNullable())
+    return spread_ranges(ranges, tasks).mapInArrow(_with_bytes, schema.toNullable())

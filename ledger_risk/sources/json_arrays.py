@@ -69,7 +69,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(list(map(_summary, batch.to_pylist())), _SUMMARY)
 
 
-def array_pieces(files: DataFrame, range_bytes: int) -> DataFrame:
+def array_pieces(files: DataFrame, range_bytes: int, tasks: int | None = None) -> DataFrame:
     """Cut each listed file about every `range_bytes`, leaving out the commas at the cuts.
 
     A file is one array exactly if each piece, closed with brackets where it was cut, is one and
@@ -78,7 +78,8 @@ def array_pieces(files: DataFrame, range_bytes: int) -> DataFrame:
     Returns:
         `file_path`, its `size`, and the `start` and `end` of each piece.
     """
-    ranges = spread_ranges(byte_ranges(files.where(F.col("size") > range_bytes), range_bytes))
+    large = files.where(F.col("size") > range_bytes)
+    ranges = spread_ranges(byte_ranges(large, range_bytes), tasks)
     in_file = Window.partitionBy("file_path").orderBy("start")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     in_string = (F.zeroifnull(F.sum("quotes").over(earlier)) % 2).cast("int")

@@ -9,12 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledger_risk.session import shuffle_tasks
 from ledger_risk.sources.arrow_files import byte_ranges, files_in, list_files, read_ranges
 from ledger_risk.sources.filesystem import qualified
 from ledger_risk.sources.json_arrays import array_pieces
 from ledger_risk.sources.ledger_json import LEDGER_COLUMNS, unnest_ledger_files
 from ledger_risk.sources.scratch import checkpoint, scratch_table
-from ledger_risk.sources.tables import landing_reader
+from ledger_risk.sources.tables import landing_stream
 
 RANGE_BYTES = 4 << 20
 
@@ -35,12 +36,13 @@ def stream_ledger_files(spark: SparkSession, folder: str, files_per_batch: int)
 
     Each batch also names the `folder` itself, to be searched for files that Spark passes over.
     """
-    landed = (
-        landing_reader(spark, files_per_batch)
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .load(folder, "binaryFile", recursiveFileLookup=True)
-        .selectExpr("path AS file_path", "length AS size")
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    files = landing_stream(
+        spark, folder, files_per_batch, format="binaryFile", schema=schema, recursiveFileLookup=True
     )
+    # No file is opened here, yet Spark would plan as many tasks as if all were read.
+    cores = spark.sparkContext.defaultParallelism
+    landed = files.selectExpr("path AS file_path", "length AS size").coalesce(cores)
     beats = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
     searches = beats.select(F.lit(qualified(spark, folder)).alias("folder"))
     return landed.unionByName(searches, allowMissingColumns=True)
@@ -67,11 +69,18 @@ class ParsedFiles:
     records: DataFrame
 
 
-def _parsed_pieces(files: DataFrame, range_bytes: int) -> DataFrame:
-    pieces = array_pieces(files, range_bytes).withColumn("is_last", F.expr("end = size"))
+def reading_tasks(files: DataFrame) -> int:
+    """How many tasks listed files keep busy: one per core or range, up to a shuffle's width."""
+    spark = files.sparkSession
+    ranges = (files.agg(F.sum("size")).first()[0] or 0) // RANGE_BYTES + 1
+    return min(max(ranges, spark.sparkContext.defaultParallelism), shuffle_tasks(spark))
+
+
+def _parsed_pieces(files: DataFrame, range_bytes: int, tasks: int | None) -> DataFrame:
+    pieces = array_pieces(files, range_bytes, tasks).withColumn("is_last", F.expr("end = size"))
     is_overlong = F.col("end") - F.col("start") > 2 * range_bytes + _LONGEST_RECORD
     bounded = pieces.withColumn("end", F.when(is_overlong, F.col("start")).otherwise(F.col("end")))
-    closed = read_ranges(bounded).selectExpr(
+    closed = read_ranges(bounded, tasks).selectExpr(
         "file_path",
         "size",
         "start",
@@ -86,14 +95,15 @@ def parse_ledger_files(
     columns: Sequence[Column | str] = LEDGER_COLUMNS,
     range_bytes: int = RANGE_BYTES,
     store: Callable[[DataFrame], DataFrame] = scratch_table,
+    tasks: int | None = None,
 ) -> ParsedFiles:
     """Parse listed files once, in pieces of about `range_bytes`, keeping only some `columns`.
 
     A file is sound if it is one complete JSON array of objects. The result reads from tables that
-    `store` has written.
+    `store` has written. By default, as many `tasks` read the files as a shuffle is wide.
     """
     piece = ["file_path", "size", "start", "is_whole", "is_sound"]
-    rows = store(_parsed_pieces(files, range_bytes).select(*piece, "pos", *columns))
+    rows = store(_parsed_pieces(files, range_bytes, tasks).select(*piece, "pos", *columns))
     in_file, count = Window.partitionBy("file_path"), F.count("pos")
     fits = F.col("is_sound") & (F.col("is_whole") | (count > 0))
     judged = rows.groupBy(*piece).agg(
@@ -111,7 +121,7 @@ def parse_ledger_files(
     )
 
 
-def file_contents(files: DataFrame) -> DataFrame:
+def file_contents(files: DataFrame, tasks: int | None = None) -> DataFrame:
     """The unchanged bytes of listed files, as rows of `file_path`, `start` and `content`."""
     ranges = byte_ranges(files.select("file_path", "size"), RANGE_BYTES)
-    return read_ranges(ranges).select("file_path", "start", "content")
+    return read_ranges(ranges, tasks).select("file_path", "start", "content")

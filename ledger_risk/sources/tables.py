@@ -1,8 +1,11 @@
 """The input tables and their declared schemas."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+
+from ledger_risk.session import session_with
 
 LEDGER_RECORD = """
     record_id string, user_wallet string, network string, protocol string, tx_hash string,
@@ -35,6 +38,8 @@ _JSON_TABLE_IDS = {"ledger_exports": "export_id", "explorer_responses": "respons
 # Moving JSON texts before parsing them pays off if this many times more tasks then take part.
 _SPREAD_GAIN = 4
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def spread_if_indivisible(rows: DataFrame, unique_id: str) -> DataFrame:
     """Share out the rows of a few files whose row groups are too large to keep the cores busy."""
@@ -61,11 +66,25 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{table}.parquet", table)
 
 
-def landing_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    """A file stream that, unlike Spark's default, also takes files modified over a week ago."""
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+def landing_stream(
+    spark: SparkSession, folder: str, files_per_batch: int, **options: str | bool
+) -> DataFrame:
+    """A file stream that, unlike Spark's default, also takes files modified over a week ago.
+
+    A batch's files are looked up by one task per core, where Spark would start one per file. The
+    source keeps reading that setting from the session that defined it, not from its running query,
+    so it is defined in a session of its own and handed to `spark` through a view.
+    """
+    own = session_with(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
+    reader = own.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    view = f"landing_{uuid.uuid4().hex}"
+    reader.load(folder, **options).createGlobalTempView(view)
+    try:
+        return spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def stream_parquet(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """Follow a folder in which Parquet files with the named table's schema keep landing."""
-    return landing_reader(spark, files_per_batch).schema(SCHEMAS[table]).parquet(folder)
+    return landing_stream(spark, folder, files_per_batch, format="parquet", schema=SCHEMAS[table])

@@ -13,6 +13,7 @@ from ledger_risk.sources.ledger_folder import (
     file_contents,
     landed_files,
     parse_ledger_files,
+    reading_tasks,
 )
 from ledger_risk.sources.scratch import Workspace, checkpoint
 from ledger_risk.sources.tables import LEDGER_RECORD, SCHEMAS
@@ -22,8 +23,6 @@ from ledger_risk.streaming.state import LARGE_STATE, STATE_PARTITIONS, first_arr
 _EVENT_KEY = ("user_wallet", "log_id")
 _HAS_NO_KEY = "user_wallet IS NULL OR log_id IS NULL"
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 _FILE_SCHEMA = "file_path string, size bigint, is_sound boolean"
 _QUARANTINE_SCHEMA = "file_path string, start bigint, content binary"
 _TRANSACTION_SCHEMA = """
@@ -45,8 +44,7 @@ class LedgerFileLoader(StreamingJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES):
-        # Spark would start a task per file just to look up its size.
-        super().__init__(folder, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
+        super().__init__(folder)
         self._range_bytes = range_bytes
         record_schema = f"file_path string, pos bigint, {LEDGER_RECORD}"
         self.ledger = BatchTable(spark, f"{folder}/ledger", record_schema)
@@ -63,10 +61,13 @@ class LedgerFileLoader(StreamingJob):
                 return
             self._landed.write(batch, landed.hint("rebalance"))
         files = self._landed.read_batches([batch])
+        tasks = reading_tasks(files)
         with Workspace(rows.sparkSession) as workspace:
-            parsed = parse_ledger_files(files, range_bytes=self._range_bytes, store=workspace.store)
+            parsed = parse_ledger_files(
+                files, range_bytes=self._range_bytes, store=workspace.store, tasks=tasks
+            )
             self.ledger.write(batch, parsed.records)
-            self.quarantine.write(batch, file_contents(parsed.files.where("NOT is_sound")))
+            self.quarantine.write(batch, file_contents(parsed.files.where("NOT is_sound"), tasks))
             self.files.write(batch, parsed.files)
 
     def read(self) -> DataFrame:

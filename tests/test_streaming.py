@@ -12,7 +12,7 @@ from ledger_risk.functions.times import WEEK
 from ledger_risk.rules import FEATURES
 from ledger_risk.scoring.features import wallet_features
 from ledger_risk.scoring.scale import score_events
-from ledger_risk.sources.ledger_folder import stream_ledger_files
+from ledger_risk.sources.ledger_folder import RANGE_BYTES, reading_tasks, stream_ledger_files
 from ledger_risk.sources.tables import stream_parquet
 from ledger_risk.streaming.alerts import LiquidationAlerts
 from ledger_risk.streaming.ingest import FeedLedgerStream, LedgerDeduplicator, LedgerFileLoader
@@ -105,6 +105,57 @@ def test_each_file_is_loaded_once(spark, tmp_path, range_bytes):
     assert job.read().count() == 7
 
 
+def widest_stage(spark, query):
+    """Run a query to its end, and count the tasks of its widest stage."""
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    return max(stage.numTasks for stage in stages if stage)
+
+
+def test_small_ledger_files_share_few_tasks(spark, configure, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    count = 40 + 4 * cores
+    configure("spark.sql.files.maxPartitionBytes", "4m")
+    configure("spark.sql.shuffle.partitions", str(count))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for number in range(count):
+        (landing / f"{number}.json").write_text(json.dumps([json_record(str(number), "a")]))
+    job = LedgerFileLoader(spark, str(tmp_path / "job"))
+    query = job.start(stream_ledger_files(spark, str(landing), count))
+    assert widest_stage(spark, query) <= 4 * cores
+    assert [row[1:] for row in rows_of(job.read())] == [("loaded", 1, 1)] * count
+
+
+def test_small_parquet_files_share_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    count = 40 + 4 * cores
+    for number in range(count):
+        rows = [event("a", log_id=str(number))]
+        write_rows(tmp_path / "landing" / f"{number}.parquet", rows, "ledger_events")
+    job = LedgerDeduplicator(spark, str(tmp_path / "job"))
+    query = job.start(stream_parquet(spark, str(tmp_path / "landing"), "ledger_events", count))
+    assert widest_stage(spark, query) <= 4 * cores
+    assert job.read().count() == count
+
+
+def test_reading_tasks_follow_the_bytes(spark, configure):
+    cores = spark.sparkContext.defaultParallelism
+    configure("spark.sql.shuffle.partitions", str(3 * cores))
+    sizes = [0, 2 * cores * RANGE_BYTES - 1, 100 * cores * RANGE_BYTES]
+    tasks = [reading_tasks(spark.range(size, size + 1).toDF("size")) for size in sizes]
+    assert tasks == [cores, 2 * cores, 3 * cores]
+
+
+def test_a_file_stream_belongs_to_its_session_and_leaves_it_unchanged(spark, tmp_path):
+    settings = spark.conf.getAll
+    assert stream_ledger_files(spark, str(tmp_path), 1).sparkSession is spark
+    assert spark.conf.getAll == settings
+    assert not spark.sql("SHOW VIEWS IN global_temp LIKE 'landing_*'").count()
+
+
 def test_a_late_transfer_does_not_replace_its_call(spark, run_in_waves):
     job = run_in_waves(
         partial(FeedLedgerStream, wallet_list=wallet_list_of(spark, ALICE, ALICE)),

Hold less per task in daily_loan_to_value

Symptom: daily_loan_to_value turned each balance into a row per day, then shuffled and sorted those rows for the price join and again for a set-valued aggregate, so its tasks were the first to run out of memory.
Evidence: On 0.08 GB the price join read 7.5 million rows, held up to 134 MB in a task and wrote 371 MB for the final sum.
Fix: Keep an asset's debt and collateral in one row, price and shuffle balances a month at a time, and make the days only inside the task that sums them; the number of those tasks follows the number of daily positions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1502 -> 935 s, shuffle 4.47 -> 2.16 GB, spill 1.87 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 41 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5134 -> 3048 s, shuffle 26.78 -> 13.11 GB, spill 21.45 -> 2.17 GB, read 1.39 -> 1.39 GB, longest task 190 -> 65 s, peak JVM execution memory of a task 1845 -> 1778 MB; with hot keys, at 1 GB of input CPU 1415 -> 998 s, shuffle 4.25 -> 2.02 GB, spill 1.88 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 36 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -1,5 +1,8 @@
 """Whether borrowers keep enough collateral: debt against deposits, at each day's closing prices."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +19,10 @@ from ledger_risk.sources.scratch import checkpoint
 # Protocols write "withdraw everything" as a huge amount.
 _EVERYTHING = 1e18
 
+# Idle balances count on every day, so the size of the ledger says little about the number of daily
+# positions. A task sums about this many, which takes some tens of megabytes.
+_POSITIONS_PER_TASK = 250_000
+
 _ACCOUNT = ("wallet", "asset", "is_debt")
 _EVENT_ORDER = ("seconds", "is_decrease", "record_id")
 
@@ -50,10 +57,76 @@ def _until_next(*keys: str) -> Column:
     return F.lead("day").over(Window.partitionBy(*keys).orderBy("day"))
 
 
-def _dates_in_force(calendar: Column) -> Column:
-    """Each date of the calendar from a row's `day` to the day before `until`, if that is given."""
-    day, until = F.col("day"), F.col("until")
-    return F.explode(F.filter(calendar, lambda d: (d >= day) & (until.isNull() | (d < until))))
+def _dates_in_force(dates: Sequence[date], since: Column) -> Column:
+    """Each of the dates from `since` to the day before a row's `until`, if that is given."""
+    calendar, until = F.lit(list(dates)).cast("array<date>"), F.col("until")
+    return F.explode(F.filter(calendar, lambda d: (d >= since) & (until.isNull() | (d < until))))
+
+
+def _open_spans(events: DataFrame) -> DataFrame:
+    """A borrower's `debt` and `collateral` in an asset, from `day` to the day before `until`.
+
+    Both stand in one row, so no asset of a wallet is in force twice on a day.
+    """
+    so_far = Window.partitionBy("wallet", "asset").orderBy("day")
+
+    def latest(is_wanted: Column) -> Column:
+        return F.last(F.when(is_wanted, F.col("held")), ignorenulls=True).over(so_far)
+
+    by_wallet = _closing_balances(events).repartition(shuffle_tasks(events.sparkSession), "wallet")
+    spans = by_wallet.select(
+        *("wallet", "asset", "day", _until_next("wallet", "asset").alias("until")),
+        latest(F.col("is_debt")).alias("debt"),
+        latest(~F.col("is_debt")).alias("collateral"),
+        F.bool_or("is_debt").over(Window.partitionBy("wallet")).alias("borrows"),
+    )
+    return spans.where("borrows AND (debt > 0 OR collateral > 0)").drop("borrows")
+
+
+def _by_month(spans: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The part of each span in each `month` of `days`: its first `day`, and its `length`."""
+    months = sorted({day.replace(day=1) for day in days if day})
+    month = F.col("month")
+    first, end = F.greatest("day", month), F.least("until", F.add_months(month, 1))
+    return (
+        spans.withColumn("month", _dates_in_force(months, F.trunc("day", "month")))
+        .withColumns({"day": first, "length": F.datediff(end, first)})
+        .where("length > 0")
+        .drop("until")
+    )
+
+
+def _monthly_prices(closes: DataFrame, days: Sequence[date]) -> DataFrame:
+    """An asset's `prices` in a `month`, by day of the month; null unless priced and in `days`."""
+    quoted = closes.withColumn("until", _until_next("asset"))
+    daily = quoted.withColumn("value_date", _dates_in_force(days, F.col("day")))
+    by_date = F.map_from_entries(F.collect_list(F.struct("value_date", "price_usd")))
+    dates = F.sequence("month", F.last_day("month"))
+    return (
+        daily.groupBy("asset", F.trunc("value_date", "month").alias("month"))
+        .agg(by_date.alias("by_date"))
+        .select("asset", "month", F.transform(dates, lambda d: F.col("by_date")[d]).alias("prices"))
+    )
+
+
+def _daily_positions(spans: DataFrame, closes: DataFrame) -> DataFrame:
+    """The stored `spans` on each `value_date` with quotes, with the asset's `price_usd` then.
+
+    Spans are priced and shuffled a month at a time. They become days only in the task that has
+    their wallet and `month`, so days can be summed by wallet without being sorted or shuffled.
+    """
+    days = sorted(day for (day,) in closes.select("day").distinct().collect())
+    parts = _by_month(spans, days)
+    positions = parts.selectExpr("zeroifnull(sum(length))").first()[0]
+    tasks = max(shuffle_tasks(spans.sparkSession), positions // _POSITIONS_PER_TASK + 1)
+    return (
+        lookup_join(parts, _monthly_prices(closes, days), ["asset", "month"], "left")
+        .withColumn("prices", F.slice("prices", F.dayofmonth("day"), "length"))
+        .repartition(tasks, "wallet", "month")
+        .withColumn("n", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
+        .withColumns({"value_date": F.date_add("day", "n"), "price_usd": F.get("prices", "n")})
+        .where(F.col("value_date").isin(days))
+    )
 
 
 def daily_loan_to_value(events: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -64,31 +137,17 @@ def daily_loan_to_value(events: DataFrame, quotes: DataFrame) -> DataFrame:
     one per day before they are gathered by wallet, so the calendar bounds even a busy wallet.
     """
     closes = checkpoint(closing_prices(quotes))
-    days = sorted(day for (day,) in closes.select("day").distinct().collect())
-    value_date = _dates_in_force(F.lit(days).cast("array<date>")).alias("value_date")
-    quoted = closes.withColumn("until", _until_next("asset"))
-    prices = quoted.select("asset", value_date, "price_usd")
-
-    by_wallet = _closing_balances(events).repartition(shuffle_tasks(events.sparkSession), "wallet")
-    spans = by_wallet.withColumns(
-        {
-            "until": _until_next(*_ACCOUNT),
-            "borrows": F.bool_or("is_debt").over(Window.partitionBy("wallet")),
-        }
-    )
-    open_spans = checkpoint(spans.where("borrows AND held > 0"))
-    positions = open_spans.select(*_ACCOUNT, "held", value_date)
-    is_debt, value = F.col("is_debt"), F.col("held") * F.col("price_usd")
-    unpriced = F.collect_set(F.when(F.col("price_usd").isNull(), F.col("asset")))
+    debt, collateral, price = F.col("debt"), F.col("collateral"), F.col("price_usd")
     return (
-        lookup_join(positions, prices, ["asset", "value_date"], "left")
-        .groupBy("value_date", "wallet")
+        _daily_positions(checkpoint(_open_spans(events)), closes)
+        .groupBy("month", "value_date", "wallet")
         .agg(
-            F.bool_or(is_debt).alias("in_debt"),
-            sum_where(is_debt, value).alias("debt_usd"),
-            sum_where(~is_debt, value).alias("collateral_usd"),
-            F.size(unpriced).cast("long").alias("unpriced_assets"),
+            F.bool_or(debt > 0).alias("in_debt"),
+            sum_where(debt > 0, debt * price).alias("debt_usd"),
+            sum_where(collateral > 0, collateral * price).alias("collateral_usd"),
+            F.count_if(price.isNull()).alias("unpriced_assets"),
         )
         .where("in_debt")
-        .selectExpr("* EXCEPT (in_debt)", "try_divide(debt_usd, collateral_usd) AS loan_to_value")
+        .drop("month", "in_debt")
+        .withColumn("loan_to_value", F.try_divide("debt_usd", "collateral_usd"))
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_risk.functions.scores import score_band
@@ -16,6 +16,16 @@ AGES_IN_DAYS = (7, 30, 90, 180)
 _OUTCOMES = ("repaid_loans", "liquidated_loans", "open_loans")
 
 
+def _outcome_counts(age_days: int, ledger_end: int) -> dict[str, Column]:
+    """Aggregates: how many of the loans that can be observed at an age have each outcome."""
+    age = age_days * DAY
+    is_observed = F.col("borrowed_at") + age <= ledger_end
+    is_closed = (F.col("seconds_to_close") <= age).eqNullSafe(True)
+    was_liquidated = F.col("liquidated") > 0
+    conditions = (is_closed & ~was_liquidated, is_closed & was_liquidated, ~is_closed)
+    return {name: F.count_if(is_observed & met) for name, met in zip(_OUTCOMES, conditions)}
+
+
 def loan_vintages(events: DataFrame, ages: Sequence[int] = AGES_IN_DAYS) -> DataFrame:
     """The loans of each `vintage` month and `band` that are repaid, liquidated or open at an age.
 
@@ -25,17 +35,13 @@ def loan_vintages(events: DataFrame, ages: Sequence[int] = AGES_IN_DAYS) -> Data
     """
     month = F.trunc("event_date", "month")
     month_ends = dict(timed(events).groupBy(month).agg(F.max("seconds")).collect())
-    age = F.col("age_days") * DAY
-    is_closed = (F.col("seconds_to_close") <= age).eqNullSafe(True)
-    was_liquidated = F.col("liquidated") > 0
-    conditions = (is_closed & ~was_liquidated, is_closed & was_liquidated, ~is_closed)
+    counts = [_outcome_counts(age, max(month_ends.values(), default=0)) for age in ages]
+    # All ages share a row until the band is known, so counting and joining need only one shuffle.
     per_wallet = (
         match_repayments(events)
-        .withColumn("age_days", F.explode(F.lit(list(ages))))
-        .where(F.col("borrowed_at") + age <= max(month_ends.values(), default=0))
         .withColumn("vintage", F.trunc(utc_date(F.col("borrowed_at")), "month"))
-        .groupBy("wallet", "vintage", "age_days")
-        .agg(*(F.count_if(met).alias(name) for name, met in zip(_OUTCOMES, conditions)))
+        .groupBy("wallet", "vintage")
+        .agg(*(F.array(*(at_age[name] for at_age in counts)).alias(name) for name in _OUTCOMES))
     )
     months = F.lit(sorted(month_ends)).cast("array<date>")
     next_month = F.get(months, F.array_position(months, F.col("month_start")).cast("int"))
@@ -43,9 +49,14 @@ def loan_vintages(events: DataFrame, ages: Sequence[int] = AGES_IN_DAYS) -> Data
         "wallet", next_month.alias("vintage"), score_band(F.col("credit_score")).alias("band")
     )
     loans = sum(F.sum(name) for name in _OUTCOMES)
+    # The counts have one row per key, so each task hashes an even share and neither side is sorted.
     return (
-        per_wallet.join(bands, ["wallet", "vintage"], "left")
+        per_wallet.hint("shuffle_hash")
+        .join(bands, ["wallet", "vintage"], "left")
         .fillna({"band": 0})
+        .withColumn("age_days", F.lit(list(ages)))
+        .select("vintage", "band", F.inline(F.arrays_zip("age_days", *_OUTCOMES)))
+        .where(F.greatest(*_OUTCOMES) > 0)
         .groupBy("vintage", "band", "age_days")
         .agg(
             loans.alias("loans"),

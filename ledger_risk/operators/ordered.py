@@ -16,7 +16,10 @@ from ledger_risk.session import shuffle_tasks
 from ledger_risk.sources.scratch import checkpoint
 
 _KEY, _PLACE, _ORIGIN = "_key", "_place", "_origin"
-_CUTS, _IS_CUT, _SLICE, _TASK = "_cuts", "_is_cut", "_slice", "_task"
+_CUTS, _SLICE, _TASK = "_cuts", "_slice", "_task"
+
+# The only slice of a key without cuts.
+_UNCUT = -1
 
 # The sample only places the cuts; no result depends on it.
 _SAMPLES_PER_TASK = 32
@@ -63,11 +66,12 @@ def _cuts(located: DataFrame, tasks: int) -> DataFrame:
 
 def _with_slice(rows: DataFrame, tasks: int) -> DataFrame:
     """Count the cuts at or before each row by binary search."""
-    rows = rows.withColumns({_IS_CUT: F.col(_CUTS).isNotNull(), _SLICE: F.lit(0)})
+    rows = rows.withColumn(_SLICE, F.lit(0))
     for bit in reversed(range(tasks.bit_length())):
         further = f"{_SLICE} + {1 << bit}"
         is_passed = f"get({_CUTS}, {further} - 1) <= {_PLACE}"
         rows = rows.withColumn(_SLICE, F.expr(f"if({is_passed}, {further}, {_SLICE})"))
+    rows = rows.withColumn(_SLICE, F.expr(f"if({_CUTS} IS NULL, {_UNCUT}, {_SLICE})"))
     # To trace a join key or a filter, the optimiser would inline each step three times into the
     # next. It does not look through a generator.
     return rows.withColumn(_SLICE, F.explode(F.array(_SLICE)))
@@ -94,7 +98,7 @@ class OrderedRows:
         tagged = checkpoint(rows.withColumn(_ORIGIN, F.spark_partition_id()))
         located = tagged.withColumns({_KEY: F.struct(*keys), _PLACE: F.struct(*order, _ORIGIN)})
         with_cuts = located.join(F.broadcast(_cuts(located, tasks)), _KEY, "left")
-        sliced = _with_slice(with_cuts, tasks).select(*rows.columns, _IS_CUT, _SLICE)
+        sliced = _with_slice(with_cuts, tasks).select(*rows.columns, _SLICE)
         # Hashing would send several slices of a hot key to one task.
         task = F.pmod(F.hash(*keys) + F.col(_SLICE).cast("long"), F.lit(tasks))
         sliced = sliced.withColumn(_TASK, task.cast("int"))
@@ -103,7 +107,7 @@ class OrderedRows:
     @property
     def rows(self) -> DataFrame:
         """The rows with all running columns added so far."""
-        return self.sliced.drop(_IS_CUT, _SLICE, _TASK)
+        return self.sliced.drop(_SLICE, _TASK)
 
     def running(self, **measures: Running) -> "OrderedRows":
         """Add one column per measure."""
@@ -121,7 +125,8 @@ class OrderedRows:
 
     def _carried(self, measures: dict[str, Running]) -> DataFrame:
         """For each key that continues into a slice, its aggregates over the earlier slices."""
-        of_cut_keys = self.sliced.where(_IS_CUT)
+        # Only a filter on a column that partitions the earlier windows runs before their shuffle.
+        of_cut_keys = self.sliced.where(F.col(_SLICE) != _UNCUT)
         totals = of_cut_keys.groupBy(*self.keys, _SLICE).agg(
             *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
         )

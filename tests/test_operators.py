@@ -46,6 +46,30 @@ def test_running_aggregates_equal_plain_windows(spark):
     )
 
 
+def test_chained_aggregates_keep_null_keys_and_copies(spark):
+    rows = [(None, 0, 5), ("", 0, None), *[("copies", 0, -1)] * 40]
+    table = frame(spark, rows, "key string, step int, value int")
+    totals = OrderedRows.of(table, ["key"], ["step"]).running(total=running_sum("value"))
+    found = rows_of(totals.running(low=running_min("total")).rows, "key", "total", "low")
+    assert found == [(None, 5, 5), ("", 0, 0), *(("copies", n, n) for n in range(-40, 0))]
+
+
+def test_chained_aggregates_shuffle_only_cut_keys_for_their_carried_totals(spark):
+    table = spark.range(4000).selectExpr("if(id < 1000, 0, id) AS key", "id AS step")
+    totals = OrderedRows.of(table, ["key"], ["step"]).running(total=running_sum("step"))
+    context = spark.sparkContext._jsc.sc()
+    context.setJobGroup("carry", "carried totals", False)
+    try:
+        totals.running(low=running_min("total"))
+    finally:
+        context.clearJobGroup()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("carry"))
+    stages = map(context.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds})
+    assert 1000 <= sum(stage.shuffleWriteRecords() for stage in stages) < 1100
+
+
 def test_running_aggregates_can_be_planned_for_a_large_cluster(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
     configure("spark.sql.shuffle.partitions", "20000")
